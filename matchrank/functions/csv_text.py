@@ -16,7 +16,7 @@ def records(file_text: Column) -> Column:
     """A file's lines, without its byte order mark and without lines of only spaces and tabs."""
     has_mark = file_text.startswith(BYTE_ORDER_MARK)
     lines = F.split(F.when(has_mark, F.substr(file_text, F.lit(2))).otherwise(file_text), r"\r?\n")
-    return F.filter(lines, lambda line: F.ltrim(line, F.lit(" \t")) != "")
+    return F.filter(lines, lambda line: F.btrim(line, F.lit(" \t")) != "")
 
 
 def raw_cells(record: Column) -> Column:

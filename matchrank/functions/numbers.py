@@ -3,15 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_COMPARED_DECIMALS = 9
-
 
 def comparable(value: Column | str) -> Column:
-    """``value`` as it is compared in rankings and picks.
+    """``value`` to nine decimals, as it is compared in rankings and picks.
 
     Sums of doubles differ in their last bits with the partitioning, which must not decide an order.
+    Spark's own function would go through a decimal string in every comparison of a sort.
     """
-    return F.round(value, _COMPARED_DECIMALS)
+    return F.rint((F.col(value) if isinstance(value, str) else value) * 1e9) / 1e9
 
 
 def two_decimals(value: Column) -> Column:

@@ -28,8 +28,8 @@ def parse_id(text: Column) -> Column:
     Wholeness is read off the digits, because a double cannot tell large ids apart.
     """
     whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3))
-    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
-    significant = F.ltrim(digits, F.lit("0"))
+    digits = F.regexp_extract(F.concat(whole, fraction), r"\A\d*[1-9]", 0)
+    significant = F.btrim(digits, F.lit("0"))
     zeros = F.length(whole) - F.length(digits) + F.coalesce(exponent.try_cast("double"), F.lit(0))
     sign = F.regexp_extract(text, r"\A\s*(-?)", 1)
     spelled_out = F.concat(sign, significant, F.repeat(F.lit("0"), zeros.try_cast("int")))

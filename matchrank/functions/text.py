@@ -14,7 +14,8 @@ BYTE_ORDER_MARK = "\ufeff"
 
 def strip(text: Column) -> Column:
     """``text`` without surrounding white space; Spark's plain ``trim`` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    is_bare = _starts_visibly(text) & _starts_visibly(F.substring(text, -1, 1))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def empty_as_null(text: Column) -> Column:
@@ -24,4 +25,9 @@ def empty_as_null(text: Column) -> Column:
 
 def blank_as_null(text: Column) -> Column:
     """``text`` as written, or null if it holds nothing but white space."""
-    return F.when(F.ltrim(text, F.lit(WHITE_SPACE)) != "", text)
+    return F.when(_starts_visibly(text) | (F.btrim(text, F.lit(WHITE_SPACE)) != ""), text)
+
+
+def _starts_visibly(text: Column) -> Column:
+    """A byte comparison that spares nearly all names the much slower trimming by a set of characters."""
+    return text.between("!", "~")

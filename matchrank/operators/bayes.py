@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchrank.functions.calendar import sql_date
 from matchrank.functions.numbers import sql_double
 from matchrank.operators.months import carry_forward, months_of_play, replay_months
 from matchrank.operators.sides import game_sides
@@ -86,48 +86,44 @@ def dynamic_ratings(games: DataFrame, skill_share: float = 0.5, yearly_drift: fl
     noise = sql_double((1 - skill_share) * scale.deviation**2)
     drift = sql_double(prior * yearly_drift**2 / 12)
 
-    def variance_at(month: str, side: str = "") -> str:
-        return f"({side}variance + {drift} * coalesce(months_between({month}, {side}updated), 0))"
+    def variance_now(side: str = "") -> str:
+        return f"({side}variance + {drift} * coalesce(months_between(month_start, {side}updated), 0))"
 
-    def evidence(month: date) -> dict[str, tuple[str, str]]:
-        # Rematches share the doubt about the opponent, so they enter as one mean.
-        weights = [f"1 / ({noise} / meetings + {variance_at(_literal(month), side)})" for side in ("away_", "home_")]
-        surprise = "(margin - home_strength + away_strength)"
-        return {
+    # Rematches share the doubt about the opponent, so they enter as one mean.
+    home_weight, away_weight = (f"1 / ({noise} / meetings + {variance_now(other)})" for other in ("away_", "home_"))
+    surprise = "(margin - home_strength + away_strength)"
+    posterior = f"(1 / (1 / {variance_now()} + weight))"
+    months = months_of_play(games)
+    first, *states = replay_months(
+        games,
+        months,
+        start=["0L AS games_played", "0D AS strength", f"{sql_double(prior)} AS variance", "date(NULL) AS updated"],
+        per_pairing={"meetings": "count(*)", "margin": f"avg({scale.plausible_margin()})"},
+        evidence={
             "games": ("meetings", "meetings"),
-            "weight": tuple(weights),
-            "pull": (f"{surprise} * {weights[0]}", f"-{surprise} * {weights[1]}"),
-        }
-
-    def update(month: date) -> list[str]:
-        posterior = f"1 / (1 / {variance_at(_literal(month))} + weight)"
-        return [
+            "weight": (home_weight, away_weight),
+            "pull": (f"{surprise} * {home_weight}", f"-{surprise} * {away_weight}"),
+        },
+        update=[
             "games_played + coalesce(games, 0) AS games_played",
             f"strength + coalesce(pull * {posterior}, 0) AS strength",
             f"coalesce({posterior}, variance) AS variance",
-            f"if(games > 0, {_literal(month)}, updated) AS updated",
-        ]
-
-    months = months_of_play(games)
-    start = ["0L AS games_played", "0D AS strength", f"{sql_double(prior)} AS variance", "date(NULL) AS updated"]
-    per_pairing = {"meetings": "count(*)", "margin": f"avg({scale.plausible_margin()})"}
-    first, *states = replay_months(games, months, start, per_pairing, evidence, update)
-    active = [state.where(f"updated = {_literal(month)}") for state, month in zip(states, months, strict=True)]
-    history = reduce(lambda rows, more: rows.union(more), active, first.where("false"))
+            "coalesce(month_start, updated) AS updated",
+        ],
+    )
+    history = first.limit(0)
+    for month, state in zip(months, states, strict=True):
+        history = history.union(state.where(f"updated = {sql_date(month)}"))
     return carry_forward(history.withColumn("month_start", F.col("updated")), _with_breaks(months)).selectExpr(
         "month_start",
         "team_id",
         "games_played",
         "CAST(months_between(month_start, updated) AS INT) AS idle_months",
         "strength",
-        f"sqrt({variance_at('month_start')}) AS strength_sd",
+        f"sqrt({variance_now()}) AS strength_sd",
     )
 
 
-def _literal(month: date) -> str:
-    return f"DATE '{month.isoformat()}'"
-
-
 def _with_breaks(months: list[date]) -> list[date]:
     """The months of play and the idle months between them."""
     numbers = [month.year * 12 + month.month - 1 for month in months]

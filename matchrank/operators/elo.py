@@ -36,8 +36,8 @@ def monthly_elo(games: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
         months_of_play(games),
         start=["0L AS games_played", f"{sql_double(START)} AS elo", f"{sql_double(START)} AS peak_elo"],
         per_pairing={"meetings": "count(*)", "results": f"sum({_HOME_RESULT})"},
-        evidence=lambda _: {"games": ("meetings", "meetings"), "surprise": (surprise, f"-({surprise})")},
-        update=lambda _: [
+        evidence={"games": ("meetings", "meetings"), "surprise": (surprise, f"-({surprise})")},
+        update=[
             "games_played + coalesce(games, 0) AS games_played",
             f"elo + {gain} AS elo",
             f"greatest(peak_elo, elo + {gain}) AS peak_elo",

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matchrank.operators.hooks import GamesHook, MatchupsHook
@@ -16,7 +16,7 @@ from matchrank.operators.ratings import add_ratings
 from matchrank.operators.ridge import RidgeFit, fit_ratings
 from matchrank.operators.teams import summarise_tally, tally_teams, team_aggregates
 from matchrank.options import DEFAULT_OPTIONS, ForecastOptions, RatingSpec
-from matchrank.scaling.scratch import materialize, materialize_measured
+from matchrank.scaling.scratch import materialize
 from matchrank.sources.csv_files import ENTRY_ORDER
 from matchrank.sources.roles import GAME_ROLES
 
@@ -52,7 +52,8 @@ def forecast(
     games = games_hook(games) if games_hook else games
     if options.model_type == "linear" or options.rating.passes:
         games = _parsed_once(games)
-    tally, totals = materialize_measured(tally_teams(games), games="coalesce(sum(home_games), 0)")
+    counted = Observation()
+    tally = tally_teams(games).observe(counted, F.expr("coalesce(sum(home_games), 0) AS games"))
     specs = {"rating_shrunk": RatingSpec.shrunk(options.alpha), options.rating_col: options.rating}
     stats = add_ratings(summarise_tally(tally).withColumn("rating", F.col("avg_margin")), games, specs)
     matchups = matchups_hook(matchups, stats, options.rating_col) if matchups_hook else matchups
@@ -61,7 +62,7 @@ def forecast(
         predictions = predict_linear(matchups, stats, fit, options.rating_col)
     else:
         fit, predictions = None, predict_baseline(matchups, stats, options.rating_col)
-    return Forecast(options, totals["games"], stats, predictions, fit)
+    return Forecast(options, counted.get["games"], stats, predictions, fit)
 
 
 class ForecastVariants:
@@ -77,7 +78,7 @@ class ForecastVariants:
         self._columns = {spec: f"rating{number}" for number, spec in enumerate(specs)}
         games = _parsed_once(games)
         ratings = {name: spec for spec, name in self._columns.items()}
-        self.team_stats = add_ratings(materialize(team_aggregates(games)), games, ratings)
+        self.team_stats = add_ratings(team_aggregates(games), games, ratings)
         to_fit = self._rating_columns_of("linear")
         self._fits = fit_ratings(games, self.team_stats, to_fit) if to_fit else {}
 

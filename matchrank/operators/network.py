@@ -1,13 +1,15 @@
 """The schedule as a network: which teams are linked at all, and who has beaten whom."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchrank.functions.numbers import sql_double
 from matchrank.operators.pairings import PAIR, unordered_pair
 from matchrank.operators.sides import both_sides, game_sides
-from matchrank.scaling.graph import Graph
-from matchrank.scaling.joins import lookup
+from matchrank.scaling.graph import EDGE, Graph
+from matchrank.scaling.joins import JoinStrategy, lookup
 from matchrank.scaling.scratch import materialize, materialize_measured, save_step
 
 
@@ -32,10 +34,7 @@ def schedule_components(games: DataFrame) -> DataFrame:
         )
         if totals["links"] == 0:
             break
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        followed = lookup(earlier, labels, ["node"], {"final_": ["label"]})
-        labels = materialize(followed.selectExpr("node", "coalesce(final_label, label) AS label"))
+    labels = materialize(_final_labels(merges))
     groups = labels.groupBy("label").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
     return lookup(labels, groups, ["label"]).selectExpr("node AS team_id", "component_id", "component_size")
 
@@ -45,11 +44,7 @@ def win_graph_ratings(games: DataFrame, passes: int = 20, damping: float = 0.85)
 
     An unbeaten team shares its credit with everyone, so the credits always sum to 1.
     """
-    records = materialize(
-        game_sides(games)
-        .groupBy("team_id", "opponent_id")
-        .agg(F.expr("count_if(margin > 0) AS wins"), F.expr("count_if(margin < 0) AS defeats"))
-    )
+    records = materialize(win_records(games))
     teams, totals = materialize_measured(
         records.groupBy("team_id").agg(F.sum("defeats").alias("defeats")),
         teams="greatest(count(*), 1)",
@@ -69,3 +64,19 @@ def win_graph_ratings(games: DataFrame, passes: int = 20, damping: float = 0.85)
             )
             unclaimed = totals["unclaimed"]
     return state
+
+
+def win_records(games: DataFrame) -> DataFrame:
+    """Each team's ``wins`` and ``defeats`` against each of its opponents, sorted for a :class:`Graph`."""
+    counts = F.expr("count_if(margin > 0) AS wins"), F.expr("count_if(margin < 0) AS defeats")
+    return game_sides(games).groupBy(*EDGE).agg(*counts).orderBy(*EDGE)
+
+
+def _final_labels(merges: list[DataFrame]) -> DataFrame:
+    """Follow the nodes through all ``merges``. Starting from the last and smallest, each is joined once."""
+    labels = merges[-1]
+    for later, earlier in itertools.pairwise(reversed(merges)):
+        strategy = JoinStrategy.choose(earlier, later, ["label"])
+        followed = lookup(earlier, labels, ["node"], {"final_": ["label"]}, strategy=strategy)
+        labels = followed.selectExpr("node", "coalesce(final_label, label) AS label")
+    return labels

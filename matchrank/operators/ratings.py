@@ -18,9 +18,9 @@ from matchrank.functions.numbers import or_zero, sql_double
 from matchrank.operators.sides import game_sides
 from matchrank.operators.teams import team_aggregates, team_totals, with_averages
 from matchrank.options import ALPHA, SOS_ITERS, SOS_WEIGHT, RatingSpec
-from matchrank.scaling.graph import Graph
+from matchrank.scaling.graph import EDGE, Graph
 from matchrank.scaling.joins import lookup
-from matchrank.scaling.scratch import materialize, save_step
+from matchrank.scaling.scratch import materialize, materialize_all, save_step
 from matchrank.sources.league_files import KEYED_BY_ID
 
 
@@ -39,31 +39,32 @@ def team_ratings(
 ) -> DataFrame:
     """The full team table: the aggregates plus ``rating``, ``rating_shrunk`` and ``rating_sos``."""
     specs = {"rating_shrunk": RatingSpec.shrunk(alpha), "rating_sos": RatingSpec(alpha, sos_weight, sos_iters)}
-    stats = materialize(team_aggregates(games, scope)).withColumn("rating", F.col("avg_margin"))
-    return add_ratings(stats, games, specs, scope)
+    return add_ratings(team_aggregates(games, scope).withColumn("rating", F.col("avg_margin")), games, specs, scope)
 
 
 def rate_teams(games: DataFrame, specs: Mapping[str, RatingSpec], scope: Sequence[str] = ()) -> DataFrame:
     """Record, scoring and the ratings in ``specs`` per team key, for jobs that need no names or venues."""
-    return add_ratings(with_averages(materialize(team_totals(games, scope))), games, specs, scope)
+    return add_ratings(with_averages(team_totals(games, scope)), games, specs, scope)
 
 
 def add_ratings(
     stats: DataFrame, games: DataFrame, specs: Mapping[str, RatingSpec], scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Add one column per entry of ``specs`` to the stored team statistics ``stats``.
+    """Store the team statistics ``stats``, and add one column per entry of ``specs``.
 
     All schedule-adjusted ratings share the same passes over the graph of ``games``. The graph is
     not built if no rating needs it.
     """
-    rated = stats.withColumns({name: shrunk_rating(spec.alpha) for name, spec in specs.items()})
+    shrunk = {name: shrunk_rating(spec.alpha) for name, spec in specs.items()}
     adjusted = {name: spec for name, spec in specs.items() if spec.passes}
     if not adjusted:
-        return rated
+        return materialize(stats).withColumns(shrunk)
+    stats, edges = materialize_all(stats, schedule_graph(games, scope))
+    rated = stats.withColumns(shrunk)
     keys = [*scope, "team_id"]
     start = rated.where("team_id IS NOT NULL").select(*keys, *adjusted)
     state = start.selectExpr("*", *[f"{name} AS {name}_base" for name in adjusted])
-    with Graph(materialize(schedule_graph(games, scope)), start, scope) as graph:
+    with Graph(edges, start, scope) as graph:
         for step in range(max(spec.passes for spec in adjusted.values())):
             if step:
                 state, _ = save_step(state, step)
@@ -115,13 +116,13 @@ def converged_ratings(games: DataFrame, spec: RatingSpec, tolerance: float = 5e-
     if weight >= 1:
         raise ValueError(f"ratings settle only for a sos_weight between -1 and 1, not {spec.sos_weight!r}")
     boost = sql_double(2 / (1 + math.sqrt(1 - weight**2)))
-    shrunk = rate_teams(games, {"rating_shrunk": RatingSpec.shrunk(spec.alpha)})
-    start = shrunk.where("team_id IS NOT NULL").select("team_id", "rating_shrunk")
+    shrunk = with_averages(team_totals(games)).select("team_id", shrunk_rating(spec.alpha).alias("rating_shrunk"))
+    start, edges = materialize_all(shrunk.where("team_id IS NOT NULL"), schedule_graph(games).orderBy(*EDGE))
     copies = ("rating_sos", "rating_sos_base", "rating_limit", "rating_limit_base", "guess", "earlier_guess")
     state = start.selectExpr("*", *[f"rating_shrunk AS {name}" for name in copies])
     # A double cannot hold a huge rating to the tolerance, so a move within its last digits is no move.
     moved = "max(nanvl(abs(rating_limit - guess) - 1e-12D * (abs(rating_limit) + abs(rating_shrunk)), 0D))"
-    with Graph(materialize(schedule_graph(games)), start) as graph:
+    with Graph(edges, start) as graph:
         for step in itertools.count():
             active = {"rating_limit": spec} | ({"rating_sos": spec} if step < spec.passes else {})
             state, totals = save_step(_schedule_pass(graph, state, active), step, moved=moved)

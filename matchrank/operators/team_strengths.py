@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchrank.functions.numbers import sql_double
+from matchrank.operators.network import win_records
 from matchrank.operators.sides import game_sides
 from matchrank.options import ALPHA
-from matchrank.scaling.graph import Graph
+from matchrank.scaling.graph import EDGE, Graph
 from matchrank.scaling.joins import JoinStrategy, lookup
 from matchrank.scaling.scratch import materialize, materialize_measured, save_step
 
@@ -35,13 +36,14 @@ def least_squares_ratings(games: DataFrame, penalty: float = ALPHA, tolerance: f
     """
     edges = materialize(
         game_sides(games)
-        .groupBy("team_id", "opponent_id")
+        .groupBy(*EDGE)
         .agg(
             F.expr("count(*) AS weight"),
             F.expr("sum(margin) AS net"),
             F.expr("sum(if(is_away, 0D, margin)) AS home_net"),
             F.expr("sum(if(is_away, -1, 1)) AS home_surplus"),
         )
+        .orderBy(*EDGE)
     )
     sums = [F.sum(name).alias(name) for name in ("net", "home_net", "home_surplus")]
     teams, totals = materialize_measured(
@@ -70,12 +72,7 @@ def paired_comparison_ratings(games: DataFrame, tolerance: float = 5e-4) -> Data
     curvature means that none is further from the optimum than the largest gradient, which therefore
     has to fall below ``tolerance``. A step that fails to shrink the gradients is halved.
     """
-    records = materialize(
-        game_sides(games)
-        .where("margin != 0")
-        .groupBy("team_id", "opponent_id")
-        .agg(F.expr("count_if(margin > 0) AS wins"), F.expr("count_if(margin < 0) AS defeats"))
-    )
+    records = materialize(win_records(games.where("home_score != away_score")))
     edges, system, fit = _expand_likelihood(records.selectExpr("*", "0D AS own_skill", "0D AS other_skill"))
     sides = {"own_": ["team_id"], "other_": ["opponent_id"]}
     strategy = JoinStrategy.choose(records, system, *sides.values())
@@ -105,7 +102,7 @@ def solve_on_graph(edges: DataFrame, system: DataFrame, tolerance: float, reduct
     state = system.selectExpr("*", "0D AS solution", "0D AS direction", "0D AS image")
     fixed = [name for name in system.columns if name != "residual"]
     first_norm = last_norm = length = math.inf
-    with Graph(edges.select("team_id", "opponent_id", "weight"), system) as graph:
+    with Graph(edges.select(*EDGE, "weight"), system) as graph:
         for step in range(_MOST_SOLVER_STEPS):
             state, totals = save_step(
                 graph.gather(state, ["residual / diagonal AS probe"], {"from_opponents": "weight * probe"}),

@@ -4,6 +4,8 @@ The published ratings count every row as it comes. Everything that depends on da
 rating system, works on clean games: each game once, between two known teams, with scores and a date.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,11 +65,12 @@ def validate_games(results: DataFrame) -> DataFrame:
     )
 
 
-def clean_games(results: DataFrame) -> DataFrame:
-    """The games that pass :func:`validate_games`, with :data:`CLEAN_COLUMNS`."""
-    # A filter would be pushed below the parsing and repeat it. A generator of one row or none stays put.
-    once_if_clean = F.expr(f"explode(if(status = '{CLEAN}', array(0), array()))")
-    return validate_games(results).withColumn("once", once_if_clean).select(*CLEAN_COLUMNS)
+def clean_games(results: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """``columns`` of the games that pass :func:`validate_games`."""
+    # Filters would be pushed below the parsing and repeat it. A generator of one row or none stays put,
+    # and also holds back the filters that callers add.
+    once_if_clean = f"inline(if(status = '{CLEAN}', array(struct({', '.join(columns)})), NULL))"
+    return validate_games(results).selectExpr(once_if_clean)
 
 
 def rejected_rows(results: DataFrame, validated: DataFrame) -> DataFrame:

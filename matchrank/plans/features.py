@@ -59,9 +59,9 @@ def common_opponents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def home_advantage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What playing at home is worth: per conference and season, per season and overall."""
-    return standings.home_advantage(load_clean_games(spark, tables_dir))
+    return standings.home_advantage(load_clean_games(spark, tables_dir, "home_conf"))
 
 
 def conference_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each conference fares against each other conference that it meets."""
-    return standings.conference_strength(load_clean_games(spark, tables_dir))
+    return standings.conference_strength(load_clean_games(spark, tables_dir, "home_conf", "away_conf"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchrank.filesystem import child
 from matchrank.operators.ranking import add_rank
 from matchrank.operators.result_store import RatingStore, ResultStore
+from matchrank.scaling.concurrency import together
 from matchrank.sources.tables import output_folder, read_table, store
 
 
@@ -32,8 +33,11 @@ def refresh_rankings(spark: SparkSession, tables_dir: str, out_dir: str | None =
     teams = RatingStore(spark, out_dir)
     teams.create(read_table(spark, tables_dir, "games"))
     teams.apply(read_table(spark, tables_dir, "result_feed"))
-    before = add_rank(teams.ratings(as_of=0), "rating_shrunk", "rank")
-    after = store(add_rank(teams.ratings(), "rating_shrunk", "rank"), child(out_dir, "rankings"))
+    before, after = together(
+        spark,
+        lambda: add_rank(teams.ratings(as_of=0), "rating_shrunk", "rank"),
+        lambda: store(add_rank(teams.ratings(), "rating_shrunk", "rank"), child(out_dir, "rankings")),
+    )
     movement = _labelled(before, "before").join(_labelled(after, "after"), "team_id", "full")
     return movement.fillna(0, ["games_before", "games_after"])
 

@@ -10,18 +10,18 @@ from matchrank.scaling.scratch import materialize
 from matchrank.sources.tables import load_games, read_table
 
 
-def load_clean_games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean games, for a job that reads them once."""
-    return clean_games(read_table(spark, tables_dir, "games"))
+def load_clean_games(spark: SparkSession, tables_dir: str, *details: str) -> DataFrame:
+    """The dates, ids and scores of the clean games and any ``details``, for a job that reads them once."""
+    return clean_games(read_table(spark, tables_dir, "games"), [*RESULT_COLUMNS, *details])
 
 
 def stored_clean_games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean games' dates, ids and scores, validated once for a job that reads them repeatedly."""
-    return materialize(load_clean_games(spark, tables_dir).select(*RESULT_COLUMNS))
+    """The clean games, validated once for a job that reads them repeatedly."""
+    return materialize(load_clean_games(spark, tables_dir))
 
 
 def stored_team_stats(spark: SparkSession, tables_dir: str, *rating_cols: str) -> DataFrame:
     """The aggregates of all teams over all rows of games, with the named default ratings."""
     games = load_games(spark, tables_dir)
     specs = {name: DEFAULT_RATINGS[name] for name in rating_cols}
-    return add_ratings(materialize(team_aggregates(games)), games, specs)
+    return add_ratings(team_aggregates(games), games, specs)

@@ -13,6 +13,7 @@ from matchrank.operators.ranking import rank_teams
 from matchrank.operators.ratings import rate_teams, team_ratings
 from matchrank.operators.ridge import fit_ridge
 from matchrank.options import RatingSpec
+from matchrank.scaling.concurrency import together
 from matchrank.scaling.scratch import materialize
 from matchrank.sources.league_files import check_folders, header_roles, league_games, league_matchups
 from matchrank.sources.tables import output_folder, read_table, store
@@ -34,12 +35,12 @@ def check_league_folders(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def conform_games(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store all leagues' results as one typed table, and list the files that lack a column in ``skipped``."""
+    """Store all leagues' results as one typed table, and list the files that lack a required column."""
     files, out_dir = _files(spark, tables_dir), output_folder(spark, out_dir)
     problems = check_folders(files).select("league_id", "results_problem.*")
     _report(problems.where("missing_role IS NOT NULL"), child(out_dir, "skipped_results"))
     sides = [f"{side}_{name}" for side in ("home", "away") for name in ("id", "team", "score")]
-    return _store_by_league(league_games(files).select("league_id", "row_no", *sides), child(out_dir, "games"))
+    return store(league_games(files).select("league_id", "row_no", *sides), child(out_dir, "games"))
 
 
 def conform_matchups(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,17 +49,25 @@ def conform_matchups(spark: SparkSession, tables_dir: str, out_dir: str | None =
     problems = check_folders(files).select("league_id", "matchup_file", "matchups_problem.*")
     _report(problems.where("status IS NOT NULL"), child(out_dir, "skipped_matchups"))
     columns = ["league_id", "row_no", "file_name", "match_id", "team1_id", "team1", "team2_id", "team2"]
-    return _store_by_league(league_matchups(files).select(*columns), child(out_dir, "matchups"))
+    return store(league_matchups(files).select(*columns), child(out_dir, "matchups"))
 
 
 def forecast_league_folders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The default forecast for every folder that allows one; the others are reported in ``folders``."""
     out_dir = output_folder(spark, out_dir)
     files = _files_of_ready_folders(spark, tables_dir, out_dir)
-    stats = team_ratings(league_games(files), sos_iters=0, scope=LEAGUE)
-    _store_by_league(rank_teams(stats, scope=LEAGUE).drop("team_id"), child(out_dir, "rankings"))
-    predictions = predict_baseline(materialize(league_matchups(files)), stats, scope=LEAGUE)
-    return _store_by_league(prediction_report(predictions, before=[*LEAGUE, "row_no"]), child(out_dir, "predictions"))
+    stats, matchups = together(
+        spark,
+        lambda: team_ratings(league_games(files), sos_iters=0, scope=LEAGUE),
+        lambda: materialize(league_matchups(files)),
+    )
+    report = prediction_report(predict_baseline(matchups, stats, scope=LEAGUE), before=[*LEAGUE, "row_no"])
+    predictions, _ = together(
+        spark,
+        lambda: _store_by_league(report, child(out_dir, "predictions")),
+        lambda: _store_by_league(rank_teams(stats, scope=LEAGUE).drop("team_id"), child(out_dir, "rankings")),
+    )
+    return predictions
 
 
 def rank_league_folders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from matchrank.filesystem import child
 from matchrank.operators import identity, network, standings, validation
 from matchrank.operators.teams import team_aggregates
 from matchrank.plans.inputs import load_clean_games
+from matchrank.scaling.concurrency import together
 from matchrank.scaling.scratch import materialize
 from matchrank.sources.tables import load_games, load_matchups, output_folder, read_table, store
 
@@ -16,8 +17,11 @@ def validate_games(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     results, out_dir = read_table(spark, tables_dir, "games"), output_folder(spark, out_dir)
     games = materialize(validation.validate_games(results))
     clean = games.where(F.col("status") == validation.CLEAN).select(*validation.CLEAN_COLUMNS)
-    store(clean, child(out_dir, "clean_games"))
-    store(validation.rejected_rows(results, games), child(out_dir, "quarantine"))
+    together(
+        spark,
+        lambda: store(clean, child(out_dir, "clean_games")),
+        lambda: store(validation.rejected_rows(results, games), child(out_dir, "quarantine")),
+    )
     return games.select("game_id", "copies", "status", "played_on")
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from matchrank.scaling.joins import JoinStrategy, shuffle_partitions
 
+EDGE = ("team_id", "opponent_id")
+
 
 class Graph:
     """Stored edges ``(*scope, team_id, opponent_id, ...)``, prepared for many passes.
@@ -17,6 +19,8 @@ class Graph:
     broadcast, the edges are salted, partitioned and sorted by opponent once and cached, so that a
     pass shuffles the teams but not the edges to join them. A lost cache block is rebuilt from the
     stored edges. Use the graph in a ``with`` block, which releases the cache.
+
+    For many passes it pays to store the edges sorted by team, as most sums then finish before the shuffle.
     """
 
     def __init__(self, edges: DataFrame, teams: DataFrame, scope: Sequence[str] = ()) -> None:
@@ -42,7 +46,7 @@ class Graph:
             self._edges.unpersist()
 
     def gather(self, state: DataFrame, send: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
-        """Add ``sums`` over each team's edges to ``state``, which has one row of numbers per team.
+        """Add ``sums`` over each team's edges to ``state``, which has one row per team.
 
         ``send`` are SQL expressions on the opponent's row of ``state``. Each of ``sums`` is a SQL
         expression on those and the edge's columns; it sums to 0 for a team without edges.
@@ -53,10 +57,8 @@ class Graph:
             sent = F.broadcast(sent)
         elif self._strategy.salting.hot_hashes:
             sent = sent.withColumn("_salt", self._strategy.salting.every_salt(self._opponent))
-        terms = [f"{term} AS {name}" for name, term in sums.items()]
-        received = self._edges.join(sent, self._join_keys).selectExpr(*keys, *terms)
-        # The state goes through the same aggregation as the terms, which saves joining it back.
-        kept = [f"max({name}) AS {name}" for name in state.columns if name not in keys]
-        added = [f"coalesce(sum({name}), 0) AS {name}" for name in sums]
-        merged = received.unionByName(state, allowMissingColumns=True)
-        return merged.groupBy(*keys).agg(*map(F.expr, kept + added))
+        totals = [F.expr(f"sum({term}) AS {name}") for name, term in sums.items()]
+        received = self._edges.join(sent, self._join_keys).groupBy(*keys).agg(*totals)
+        # The sums are already partitioned by team, so broadcasting them would only add a stage.
+        joined = state.join(received.hint("merge"), keys, "left")
+        return joined.selectExpr(*state.columns, *[f"coalesce({name}, 0) AS {name}" for name in sums])

@@ -8,12 +8,14 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matchrank.filesystem import child, hadoop_path
+from matchrank.scaling.concurrency import together
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -71,6 +73,11 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` for several independent tables at once."""
+    return together(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])
+
+
 def materialize_measured(rows: DataFrame, **totals: Column | str) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, also returning aggregates that are computed during the write."""
     return _measured(materialize, rows, totals)

@@ -92,5 +92,5 @@ def read_headers(spark: SparkSession, path: PathLike) -> list[str]:
 def _without_blank_lines(cells: DataFrame, positions: Sequence[str]) -> DataFrame:
     """Spark skips empty lines, but in multiline mode not those of only spaces and tabs."""
     first, *others = positions
-    is_blank = (F.ltrim(first, F.lit(" \t")) == "") & F.coalesce(*others, F.lit(None)).isNull()
+    is_blank = (F.btrim(first, F.lit(" \t")) == "") & F.coalesce(*others, F.lit(None)).isNull()
     return cells.where(~is_blank.eqNullSafe(True))

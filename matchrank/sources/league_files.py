@@ -118,7 +118,8 @@ def _typed_records(files: DataFrame, roles: Sequence[Role], keep: str) -> DataFr
         .repartition("league_id", F.floor(F.col("row_no") / _RECORDS_PER_BLOCK))
         .withColumns({"cells": raw_cells(F.col("record")), "row_no": F.col("row_no").cast("bigint")})
         .select(*row, *[F.try_element_at("cells", F.col(role.name)).alias(role.name) for role in roles])
-        .select(*row, *[cell_text(F.col(role.name)).alias(role.name) for role in roles])
+        # Coming out of a generator, the cells are not split again for every filter that is put on them.
+        .select(*row, F.inline(F.array(F.struct(*[cell_text(F.col(role.name)).alias(role.name) for role in roles]))))
         .select(*row, *[parse_cell(F.col(role.name), role).alias(role.name) for role in roles])
     )
 

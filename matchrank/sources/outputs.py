@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from matchrank.filesystem import PathLike, child, exists, finished_partitions
+from matchrank.scaling.concurrency import together
 from matchrank.scaling.joins import lookup
 from matchrank.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, read_headers, write_csv
 from matchrank.sources.tables import small_table
@@ -81,15 +82,21 @@ class RunArchive:
 
     def publish(self, stamp: str, predictions: DataFrame, rankings: DataFrame) -> tuple[int, int]:
         """Store a run, make it the latest unless there is a newer one, and return both row counts."""
-        counts = Observation(), Observation()
-        write_predictions(predictions.observe(counts[0], F.expr("count(*) AS n")), self.folder("predictions", stamp))
-        write_rankings(rankings.observe(counts[1], F.expr("count(*) AS n")), self.folder("rankings", stamp))
+        stamped_predictions, stamped_rankings = self.folder("predictions", stamp), self.folder("rankings", stamp)
+        predicted, ranked = together(
+            self._spark,
+            lambda: _write_counted(write_predictions, predictions, stamped_predictions),
+            lambda: _write_counted(write_rankings, rankings, stamped_rankings),
+        )
         if stamp >= max(self.stamps(), default=stamp):
             cells = {name: "STRING" for name in PREDICTION_TYPES if name in predictions.columns}
-            stored = _csv_reader(self._spark, cells).csv(self.folder("predictions", stamp))
-            write_predictions(stored, self.folder("predictions"))
-            write_rankings(self.rankings(stamp), self.folder("rankings"))
-        return counts[0].get["n"], counts[1].get["n"]
+            as_stored = _csv_reader(self._spark, cells).csv(stamped_predictions)
+            together(
+                self._spark,
+                lambda: write_predictions(as_stored, self.folder("predictions")),
+                lambda: write_rankings(self.rankings(stamp), self.folder("rankings")),
+            )
+        return predicted, ranked
 
     def stamps(self) -> list[str]:
         """The stamps of the complete runs, oldest first."""
@@ -145,8 +152,12 @@ class RequestArchive:
             by_run = rows.select(*self.RUN, *columns).write.partitionBy(*self.RUN)
             return by_run.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
-        writer(predictions, PREDICTION_TYPES).options(**WRITE_OPTIONS).csv(child(self._path, "predictions"))
-        writer(rankings, RANKING_TYPES).parquet(child(self._path, "rankings"))
+        as_csv = writer(predictions, PREDICTION_TYPES).options(**WRITE_OPTIONS)
+        together(
+            self._spark,
+            lambda: as_csv.csv(child(self._path, "predictions")),
+            lambda: writer(rankings, RANKING_TYPES).parquet(child(self._path, "rankings")),
+        )
 
     def predictions(self, runs: DataFrame) -> DataFrame:
         """The stored predictions of ``runs``, a table of run ids and stamps."""
@@ -163,6 +174,12 @@ class RequestArchive:
         return read_rankings(self._spark, child(self._path, "rankings", f"run_id={run_id}", f"run_stamp={stamp}"))
 
 
+def _write_counted(write: Callable[[DataFrame, str], None], rows: DataFrame, path: str) -> int:
+    counted = Observation()
+    write(rows.observe(counted, F.count("*").alias("rows")), path)
+    return counted.get["rows"]
+
+
 def _schema(types: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {sql_type}" for name, sql_type in types.items())
 
