@@ -67,7 +67,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         with scratch_scope(spark):
             args.run(spark, args)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
         print(f"matchrank: {error}", file=sys.stderr)
         return 1
     return 0

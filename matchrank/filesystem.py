@@ -26,6 +26,15 @@ def exists(spark: SparkSession, path: PathLike) -> bool:
     return file_system.exists(location)
 
 
+def replaceable(spark: SparkSession, path: PathLike) -> str:
+    """``path``, once it is certain that writing a table there replaces nothing but an earlier table."""
+    file_system, location = hadoop_path(spark, path)
+    if file_system.exists(location) and len(file_system.listStatus(location)) > 0:
+        if not file_system.globStatus(location.suffix("/{_SUCCESS,_temporary,part-*,*=*}")):
+            raise FileExistsError(f"{child(path)} is not a table that Spark has written, so it is not replaced")
+    return child(path)
+
+
 def finished_partitions(spark: SparkSession, table: PathLike, column: str) -> list[str]:
     """The values ``v`` for which a Spark job has completely written ``table/column=v``."""
     file_system, markers = hadoop_path(spark, child(table, f"{column}=*", "_SUCCESS"))

@@ -29,7 +29,11 @@ def empirical_bayes(games: DataFrame) -> DataFrame:
     teams, totals = materialize_measured(
         game_sides(games)
         .groupBy("team_id")
-        .agg(F.expr("count(*) AS games_played"), F.expr("avg(margin) AS avg_margin"), F.expr("var_pop(margin) AS variance")),
+        .agg(
+            F.count("*").alias("games_played"),
+            F.avg("margin").alias("avg_margin"),
+            F.var_pop("margin").alias("variance"),
+        ),
         noise="try_divide(sum(variance * games_played), sum(games_played - 1))",
         mean_square="avg(avg_margin * avg_margin)",
         noise_share="avg(1 / games_played)",

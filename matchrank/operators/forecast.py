@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,8 +10,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matchrank.operators.hooks import GamesHook, MatchupsHook
-from matchrank.operators.prediction import baseline_margins, linear_margins, predict_baseline, predict_linear
-from matchrank.operators.ranking import rank_teams
+from matchrank.operators.prediction import (
+    baseline_margins,
+    linear_margins,
+    predict_baseline,
+    predict_linear,
+    with_outcome,
+)
+from matchrank.operators.ranking import rank_by_each, rank_teams
 from matchrank.operators.ratings import add_ratings
 from matchrank.operators.ridge import RidgeFit, fit_ratings
 from matchrank.operators.teams import summarise_tally, tally_teams, team_aggregates
@@ -94,9 +100,22 @@ class ForecastVariants:
         """False for a linear model that had no game to learn from."""
         return options.model_type == "baseline" or self._fits[self.rating_column(options)].games_used > 0
 
-    def margins(self, matchups: DataFrame, skip_unfitted: bool = False) -> DataFrame:
+    def margins(self, matchups: DataFrame) -> DataFrame:
         """``matchups`` with a margin column for every variant."""
-        fits = {name: fit for name, fit in self._fits.items() if fit.games_used or not skip_unfitted}
+        return self._margins(matchups, self._fits)
+
+    def predictions(self, matchups: DataFrame) -> DataFrame:
+        """One prediction per matchup and per variant that can predict, told apart by ``margin_column``."""
+        wide = self._margins(matchups, {name: fit for name, fit in self._fits.items() if fit.games_used})
+        columns = sorted({self.margin_column(options) for options in self._variants if self.can_predict(options)})
+        long = wide.unpivot(["match_id", "team1", "team2"], columns, "margin_column", "margin")
+        return with_outcome(long, F.col("margin"))
+
+    def rankings(self) -> DataFrame:
+        """One ranking per distinct rating, told apart by ``rating_column``."""
+        return rank_by_each(self.team_stats, list(self._columns.values()), "rating_column")
+
+    def _margins(self, matchups: DataFrame, fits: Mapping[str, RidgeFit]) -> DataFrame:
         with_baselines = baseline_margins(matchups, self.team_stats, self._rating_columns_of("baseline"))
         return linear_margins(with_baselines, self.team_stats, fits)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchrank.operators.features import attach_by_name
 from matchrank.operators.sides import attach_to_matchups, both_sides
 from matchrank.operators.teams import display_name, tally_spellings
-from matchrank.scaling.joins import lookup
+from matchrank.scaling.joins import lookup, with_real_size
 from matchrank.scaling.scratch import materialize
 
 
@@ -27,7 +27,7 @@ def identity_conflicts(games: DataFrame) -> DataFrame:
     counted = pairs
     for key, count in (("team_id", "names_of_id"), ("team", "ids_of_name")):
         ambiguous = pairs.groupBy(key).agg(F.count("*").alias(count)).where(f"{count} > 1")
-        counted = lookup(counted, ambiguous, [key])
+        counted = lookup(counted, with_real_size(ambiguous), [key])
     conflicts = counted.where("names_of_id IS NOT NULL OR ids_of_name IS NOT NULL")
     return lookup(conflicts, display_names, ["team_id"]).selectExpr(
         "team_id",

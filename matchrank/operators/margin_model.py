@@ -33,7 +33,8 @@ def margin_features(games: DataFrame, scale: MarginScale) -> DataFrame:
     ``long_form`` are the same over the last 5 and 20 days of play, and ``head_to_head`` over the
     earlier meetings of the two teams. ``rest`` is the days since the last game, up to two weeks.
     """
-    games = games.select("*", *unordered_pair("home_id", "away_id"), F.expr(f"{scale.plausible_margin()} AS steady_margin"))
+    steady_margin = F.expr(scale.plausible_margin()).alias("steady_margin")
+    games = games.select("*", steady_margin, *unordered_pair("home_id", "away_id"))
     rest = F.datediff("played_on", F.lag("played_on").over(Window.partitionBy("team_id").orderBy("played_on")))
     team_days = (
         game_sides(games, ["played_on", "steady_margin"])

@@ -9,7 +9,7 @@ from matchrank.functions.numbers import sql_double
 from matchrank.operators.pairings import PAIR, unordered_pair
 from matchrank.operators.sides import both_sides, game_sides
 from matchrank.scaling.graph import EDGE, Graph
-from matchrank.scaling.joins import JoinStrategy, lookup
+from matchrank.scaling.joins import JoinStrategy, lookup, with_real_size
 from matchrank.scaling.scratch import materialize, materialize_measured, save_step
 
 
@@ -36,7 +36,7 @@ def schedule_components(games: DataFrame) -> DataFrame:
             break
     labels = materialize(_final_labels(merges))
     groups = labels.groupBy("label").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
-    return lookup(labels, groups, ["label"]).selectExpr("node AS team_id", "component_id", "component_size")
+    return lookup(labels, with_real_size(groups), ["label"]).drop("label").withColumnRenamed("node", "team_id")
 
 
 def win_graph_ratings(games: DataFrame, passes: int = 20, damping: float = 0.85) -> DataFrame:

@@ -19,12 +19,10 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
         .when(F.expr("sos_weight IS NULL"), "bad_sos_weight")
         .otherwise("ok")
     )
-    choices = [F.coalesce(empty_as_null(F.col(name)), defaults[name]).alias(name) for name in ("model_type", "rating_col")]
-    numbers = [finite_or_null(F.coalesce(name, defaults[name])).alias(name) for name in ("alpha", "sos_weight")]
     return requests.select(
         "run_id",
         run_stamp("requested_at").alias("run_stamp"),
-        *choices,
-        *numbers,
+        *[F.coalesce(empty_as_null(F.col(name)), defaults[name]).alias(name) for name in ("model_type", "rating_col")],
+        *[finite_or_null(F.coalesce(name, defaults[name])).alias(name) for name in ("alpha", "sos_weight")],
         F.coalesce("sos_iters", defaults["sos_iters"]).alias("sos_iters"),
     ).withColumn("status", status)

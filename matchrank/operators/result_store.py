@@ -12,7 +12,8 @@ from matchrank.operators.sides import game_sides
 from matchrank.operators.teams import TOTALS, sum_totals, team_totals, with_averages
 from matchrank.operators.validation import distinct_games, with_scores
 from matchrank.options import ALPHA
-from matchrank.scaling.joins import lookup
+from matchrank.scaling.concurrency import together
+from matchrank.scaling.joins import lookup, with_real_size
 from matchrank.scaling.scratch import materialize, materialize_measured, scratch_scope
 from matchrank.sources.incremental import AppendTable, UpsertTable
 from matchrank.sources.tables import GAME_CELLS, GAME_CELLS_SCHEMA, SCHEMAS
@@ -21,6 +22,10 @@ TOTALS_SCHEMA = "team_id BIGINT, games_played BIGINT, wins BIGINT, points_for DO
 
 _STORED_GAME_SCHEMA = f"game_id BIGINT, {GAME_CELLS_SCHEMA}, report_id BIGINT, reported_at TIMESTAMP, is_void BOOLEAN"
 
+# Moderate multiples of 1/1024 add and subtract exactly. Taking back any other score, say a mistyped
+# 1e20, would leave a rounding error behind, so the teams of such a game are counted afresh.
+_IS_INEXACT = " OR ".join(f"abs({name}) > 1e6 OR {name} * 1024 % 1 != 0" for name in ("points_for", "points_against"))
+
 
 def current_ratings(totals: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """The live team table that follows from stored totals."""
@@ -43,26 +48,32 @@ class ResultStore:
         self.unusable = UpsertTable(spark, child(path, "quarantine", "reports"), QUARANTINE_SCHEMA, "report_id")
 
     def create(self, results: DataFrame) -> None:
-        """Start from each game of ``results`` once, unless the store exists. Conflicts go to quarantine."""
-        if self.last_merge() is not None:
-            return
-        with scratch_scope(self._spark):
-            games = materialize(distinct_games(results))
-            conflicts = games.where("is_conflict").selectExpr("game_id", "'conflict' AS reason")
-            self.conflicts.write(lookup(results, conflicts, ["game_id"], how="inner"), 0)
-            unreported = ["bigint(NULL) AS report_id", "timestamp(NULL) AS reported_at", "false AS is_void"]
-            self._games.create(games.where("NOT is_conflict").selectExpr("*", *unreported))
+        """Start from each game of ``results`` once, unless the store exists.
+
+        A game whose rows are in conflict starts as cancelled, and its rows go to quarantine.
+        """
+        unreported = ["bigint(NULL) AS report_id", "timestamp(NULL) AS reported_at", "is_conflict AS is_void"]
+        self._games.create(distinct_games(results).selectExpr("*", *unreported))
+        if not self.conflicts.batches():
+            conflicts = self._games.read(as_of=0).where("is_void").selectExpr("game_id", "'conflict' AS reason")
+            with scratch_scope(self._spark):
+                self.conflicts.write(lookup(results, with_real_size(conflicts), ["game_id"], how="inner"), 0)
 
     def merge(self, feed: DataFrame) -> None:
         """Apply the usable reports of ``feed`` that are newer than what is stored; quarantine the unusable."""
         last = self.last_merge()
         if last is None:
             raise RuntimeError("create the result store before merging reports into it")
-        self.unusable.upsert(unusable_reports(feed).distinct(), last + 1)
-        decided = self._games.read(last).where("report_id IS NOT NULL")
-        stored = decided.selectExpr("game_id", "struct(reported_at, report_id) AS stored")
-        reports = deciding_reports(feed).join(stored, "game_id", "left")
-        self._games.upsert(reports.where("stored IS NULL OR struct(reported_at, report_id) > stored"), last + 1)
+        with scratch_scope(self._spark):
+            reports, _ = together(
+                self._spark,
+                lambda: materialize(deciding_reports(feed)),
+                lambda: self.unusable.upsert(unusable_reports(feed).distinct(), last + 1),
+            )
+            decided = self._games.read(as_of=last, only=reports).where("report_id IS NOT NULL")
+            stored = decided.selectExpr("game_id", "struct(reported_at, report_id) AS stored")
+            is_newer = "stored IS NULL OR struct(reported_at, report_id) > stored"
+            self._games.upsert(reports.join(stored, "game_id", "left").where(is_newer), last + 1)
 
     def last_merge(self) -> int | None:
         """The number of merges so far, or None before :meth:`create`."""
@@ -75,7 +86,7 @@ class ResultStore:
     def changes(self, merge: int) -> DataFrame:
         """The games that one merge took out, with ``sign`` -1, and put in, with ``sign`` 1."""
         new = self._games.changes(merge)
-        old = self._games.rows_for(new, as_of=merge - 1)
+        old = self._games.read(as_of=merge - 1, only=new)
         return old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1))).where("NOT is_void")
 
 
@@ -104,17 +115,14 @@ class RatingStore:
         return current_ratings(self._totals.read(as_of), alpha)
 
     def _totals_after(self, merge: int) -> DataFrame:
-        # Moderate multiples of 1/1024 add and subtract exactly. Taking back any other score, say a
-        # mistyped 1e20, would leave a rounding error behind, so its teams are counted afresh.
-        is_inexact = " OR ".join(f"abs({name}) > 1e6 OR {name} * 1024 % 1 != 0" for name in ("points_for", "points_against"))
         steps, counts = materialize_measured(
             self._sides(self.results.changes(merge), "sign")
             .groupBy("team_id")
-            .agg(*sum_totals(times="sign"), F.expr(f"count_if(sign < 0 AND ({is_inexact})) > 0 AS needs_recount")),
+            .agg(*sum_totals(times="sign"), F.expr(f"count_if(sign < 0 AND ({_IS_INEXACT})) > 0 AS needs_recount")),
             recounts="count_if(needs_recount)",
         )
         exact = steps.where("NOT needs_recount").drop("needs_recount")
-        before = self._totals.rows_for(exact, as_of=merge - 1)
+        before = self._totals.read(as_of=merge - 1, only=exact)
         parts = before.unionByName(exact)
         if counts["recounts"]:
             teams = steps.where("needs_recount").select("team_id")

@@ -118,7 +118,7 @@ def schedule_coverage(games: DataFrame) -> DataFrame:
 def with_percentile(teams: DataFrame, rating_col: str) -> DataFrame:
     """Add roughly what percentage of the stored ``teams`` each one matches or beats, without sorting them."""
     shares = [percent / 100 for percent in range(1, 101)]
-    cuts = teams.select(comparable(rating_col).alias("rating")).approxQuantile("rating", shares, 1e-4)
-    reached = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut <= F.col("_rating"))
     compared = teams.withColumn("_rating", comparable(rating_col))
-    return compared.withColumn("percentile", F.when(F.col("_rating").isNotNull(), F.array_size(reached))).drop("_rating")
+    cuts = F.lit(compared.approxQuantile("_rating", shares, 1e-4)).cast("array<double>")
+    reached = F.array_size(F.filter(cuts, lambda cut: cut <= F.col("_rating")))
+    return compared.withColumn("percentile", F.when(F.col("_rating").isNotNull(), reached)).drop("_rating")

@@ -1,34 +1,22 @@
-"""Ratings that fit one coefficient per team to all clean games at once.
-
-There are as many unknowns as teams, so the coefficients stay in a table. MLlib's linear models would
-hold them all in one vector on one machine.
-"""
-
-from __future__ import annotations
-
-import itertools
-import math
+"""Ratings that fit one coefficient per team to all clean games at once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchrank.functions.numbers import sql_double
+from matchrank.operators.conjugate_gradient import ConvergenceError, solve_on_graph
 from matchrank.operators.network import win_records
 from matchrank.operators.sides import game_sides
 from matchrank.options import ALPHA
-from matchrank.scaling.graph import EDGE, Graph
+from matchrank.scaling.graph import EDGE
 from matchrank.scaling.joins import JoinStrategy, lookup
-from matchrank.scaling.scratch import materialize, materialize_measured, save_step
+from matchrank.scaling.scratch import materialize, materialize_measured
 
-_MOST_SOLVER_STEPS = 5_000
 _MOST_NEWTON_STEPS = 200
+_MOST_HALVINGS = 20
 
 
-class ConvergenceError(ArithmeticError):
-    """An iterative fit did not reach its tolerance."""
-
-
-def least_squares_ratings(games: DataFrame, penalty: float = ALPHA, tolerance: float = 1e-6) -> DataFrame:
+def least_squares_ratings(games: DataFrame, penalty: float = ALPHA, tolerance: float = 5e-7) -> DataFrame:
     """``rating`` per team and one ``home_edge`` that best explain all margins, by ridge regression.
 
     The unpenalised home edge is the mean residual. Substituting that leaves a system in the ratings
@@ -70,70 +58,24 @@ def paired_comparison_ratings(games: DataFrame, tolerance: float = 5e-4) -> Data
 
     The log-strengths have a standard normal prior, and are found by Newton's method. The prior's
     curvature means that none is further from the optimum than the largest gradient, which therefore
-    has to fall below ``tolerance``. A step that fails to shrink the gradients is halved.
+    has to fall below ``tolerance``. A step that overshoots is halved.
     """
     records = materialize(win_records(games.where("home_score != away_score")))
     edges, system, fit = _expand_likelihood(records.selectExpr("*", "0D AS own_skill", "0D AS other_skill"))
     sides = {"own_": ["team_id"], "other_": ["opponent_id"]}
     strategy = JoinStrategy.choose(records, system, *sides.values())
-    for step in itertools.count():
+    for _ in range(_MOST_NEWTON_STEPS):
         if fit["steepest"] <= tolerance:
             return system.selectExpr("team_id", "wins", "defeats", "exp(skill) AS strength")
-        if step == _MOST_NEWTON_STEPS:
-            raise ConvergenceError(f"a gradient is still {fit['steepest']} after {step} Newton steps")
         # Far from the optimum a rough direction is as good as an exact one.
-        direction = solve_on_graph(edges, system, tolerance / 2, reduction=min(0.2, fit["typical"]))
-        for length in (0.5**halvings for halvings in range(20)):
-            skills = direction.selectExpr("team_id", f"skill + {sql_double(length)} * solution AS skill")
-            edges, system, new_fit = _expand_likelihood(lookup(records, skills, ["team_id"], sides, "inner", strategy))
-            if new_fit["loss"] < fit["loss"] or new_fit["typical"] < fit["typical"] / 2:
+        direction, before = solve_on_graph(edges, system, tolerance / 2, reduction=min(0.2, fit["typical"])), fit
+        for halvings in range(_MOST_HALVINGS):
+            skills = direction.selectExpr("team_id", f"skill + solution / {2**halvings} AS skill")
+            edges, system, fit = _expand_likelihood(lookup(records, skills, ["team_id"], sides, "inner", strategy))
+            # Close to the optimum the loss changes only in its last bits, and the gradients have to decide.
+            if fit["loss"] < before["loss"] or fit["typical"] < before["typical"] / 2:
                 break
-        fit = new_fit
-
-
-def solve_on_graph(edges: DataFrame, system: DataFrame, tolerance: float, reduction: float = 0.0) -> DataFrame:
-    """Add the ``solution`` x of ``(diag(diagonal) - weight - tilt tilt') x = residual`` to ``system``.
-
-    ``system`` has one row per team and ``edges`` the symmetric ``weight`` between teams; both are
-    stored. This is the conjugate gradient method with a diagonal preconditioner, in the form of
-    Chronopoulos and Gear (1989), whose inner products all come out of the pass over the edges.
-    It ends when no residual exceeds ``tolerance``, or when their norm has shrunk to ``reduction``.
-    """
-    state = system.selectExpr("*", "0D AS solution", "0D AS direction", "0D AS image")
-    fixed = [name for name in system.columns if name != "residual"]
-    first_norm = last_norm = length = math.inf
-    with Graph(edges.select(*EDGE, "weight"), system) as graph:
-        for step in range(_MOST_SOLVER_STEPS):
-            state, totals = save_step(
-                graph.gather(state, ["residual / diagonal AS probe"], {"from_opponents": "weight * probe"}),
-                step,
-                largest="coalesce(max(abs(residual)), 0D)",
-                norm="sum(residual / diagonal * residual)",
-                curvature="sum(residual / diagonal * (residual - from_opponents))",
-                lean="sum(residual / diagonal * tilt)",
-            )
-            norm = totals["norm"]
-            if totals["largest"] <= tolerance or (step > 0 and norm <= reduction**2 * first_norm):
-                return state.select(*fixed, "solution")
-            if not math.isfinite(norm):
-                raise ConvergenceError("the scores are too large to be squared in double precision")
-            carried = norm / last_norm
-            length = norm / (totals["curvature"] - totals["lean"] ** 2 - carried * norm / length)
-            first_norm, last_norm = first_norm if step else norm, norm
-            state = state.selectExpr(
-                *fixed,
-                "residual",
-                "solution",
-                f"residual / diagonal + {sql_double(carried)} * direction AS direction",
-                f"residual - from_opponents - {sql_double(totals['lean'])} * tilt + {sql_double(carried)} * image AS image",
-            ).selectExpr(
-                *fixed,
-                f"residual - {sql_double(length)} * image AS residual",
-                f"solution + {sql_double(length)} * direction AS solution",
-                "direction",
-                "image",
-            )
-    raise ConvergenceError(f"a residual is still {totals['largest']} after {_MOST_SOLVER_STEPS} steps")
+    raise ConvergenceError(f"a gradient is still {fit['steepest']} after {_MOST_NEWTON_STEPS} Newton steps")
 
 
 def _expand_likelihood(records: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, float]]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchrank.functions.parsing import parse_date, parse_score
 from matchrank.functions.text import empty_as_null
-from matchrank.scaling.joins import lookup
+from matchrank.scaling.joins import lookup, with_real_size
 from matchrank.sources.tables import GAME_CELL_TYPES, GAME_CELLS
 
 # The reasons to reject a game, in the order in which they are tried.
@@ -76,4 +76,4 @@ def clean_games(results: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> D
 def rejected_rows(results: DataFrame, validated: DataFrame) -> DataFrame:
     """The unchanged rows of every game that the stored ``validated`` rejects, with its ``status``."""
     rejects = validated.where(F.col("status") != CLEAN).select("game_id", "status")
-    return lookup(results, rejects, ["game_id"], how="inner")
+    return lookup(results, with_real_size(rejects), ["game_id"], how="inner")

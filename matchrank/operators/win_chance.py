@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchrank.functions.numbers import logistic, sql_double
+from matchrank.operators.conjugate_gradient import ConvergenceError
 from matchrank.operators.features import matchup_features
-from matchrank.operators.team_strengths import ConvergenceError
 from matchrank.scaling.scratch import materialize
 
 _MOST_PASSES = 200

@@ -3,7 +3,8 @@
 from matchrank.plans.inputs_sql import CLEAN, PREGAME, SPLIT, ridge, statement, team_table
 from matchrank.plans.rating_systems_sql import bayes_table, elo_table
 
-_SCORES = """count(margin) AS test_games, avg(abs(margin - predicted)) AS mae, sqrt(avg((margin - predicted) ** 2)) AS rmse,
+_SCORES = """count(margin) AS test_games, avg(abs(margin - predicted)) AS mae,
+    sqrt(avg((margin - predicted) ** 2)) AS rmse,
     avg(((round(predicted, 9) >= 0) = (margin > 0))::INT) FILTER (margin != 0) AS winner_accuracy"""
 
 # From trials (grp, is_test, a clean game) and ratings (grp, team_id, rating): both models' predictions.
@@ -27,12 +28,14 @@ _SHRUNK_RATINGS = """ratings AS (
 HOLDOUT_SCORES = statement(
     SPLIT,
     team_table("train"),
-    "columns_ (grp) AS (VALUES ('rating_shrunk'), ('rating_sos'))",
-    "trials AS (SELECT *, played_on >= DATE '2024-01-01' AS is_test FROM columns_, clean)",
-    "ratings AS (SELECT c.grp, team_id, if(c.grp = 'rating_sos', rating_sos, rating_shrunk) AS rating FROM columns_ c, teams)",
+    "choices (grp) AS (VALUES ('rating_shrunk'), ('rating_sos'))",
+    "trials AS (SELECT *, played_on >= DATE '2024-01-01' AS is_test FROM choices, clean)",
+    """ratings AS (
+        SELECT c.grp, team_id, if(c.grp = 'rating_sos', rating_sos, rating_shrunk) AS rating
+        FROM choices c, teams)""",
     _PREDICTIONS,
     f"""SELECT model_type, grp AS rating_col, {_SCORES}
-    FROM (FROM models, columns_) LEFT JOIN predictions USING (model_type, grp) GROUP BY ALL""",
+    FROM (FROM models, choices) LEFT JOIN predictions USING (model_type, grp) GROUP BY ALL""",
 )
 
 WALK_FORWARD_SCORES = statement(
@@ -95,9 +98,9 @@ RATING_SYSTEM_PICKS = statement(
 
 MARGIN_CALIBRATION = statement(
     PREGAME,
-    """SELECT greatest(-40, least(40, 2 * floor(round(rating_diff, 9) / 2)))::INT AS band_from, count(*) AS games_played,
-        avg(rating_diff) AS avg_predicted, avg(margin) AS avg_actual, avg(abs(margin - rating_diff)) AS mae,
-        avg((margin > 0)::INT) AS home_win_pct
+    """SELECT greatest(-40, least(40, 2 * floor(round(rating_diff, 9) / 2)))::INT AS band_from,
+        count(*) AS games_played, avg(rating_diff) AS avg_predicted, avg(margin) AS avg_actual,
+        avg(abs(margin - rating_diff)) AS mae, avg((margin > 0)::INT) AS home_win_pct
     FROM pregame GROUP BY ALL""",
 )
 

@@ -4,12 +4,15 @@ from matchrank.plans.inputs_sql import CLEAN, FIXTURES, NAMED, PREGAME, TEAMS, s
 
 TRAINING_FEATURES = statement(
     TEAMS,
-    """SELECT game_id, home_id, away_id, h.rating_shrunk - a.rating_shrunk AS rating_diff, home_score - away_score AS margin
-    FROM scored JOIN stats h ON h.team_id IS NOT DISTINCT FROM home_id JOIN stats a ON a.team_id IS NOT DISTINCT FROM away_id""",
+    """SELECT game_id, home_id, away_id, h.rating_shrunk - a.rating_shrunk AS rating_diff,
+        home_score - away_score AS margin
+    FROM scored JOIN stats h ON h.team_id IS NOT DISTINCT FROM home_id
+    JOIN stats a ON a.team_id IS NOT DISTINCT FROM away_id""",
 )
 
 _LOOKED_UP = f"""{TEAMS}, {FIXTURES}, {NAMED}, looked_up AS (
-    SELECT f.*, coalesce(a.rating_shrunk, 0) AS team1_rating, coalesce(b.rating_shrunk, 0) AS team2_rating FROM fixtures f
+    SELECT f.*, coalesce(a.rating_shrunk, 0) AS team1_rating, coalesce(b.rating_shrunk, 0) AS team2_rating
+    FROM fixtures f
     LEFT JOIN named a ON a.team = {stripped("team1")} LEFT JOIN named b ON b.team = {stripped("team2")})"""
 
 RATINGS_BY_NAME = statement(_LOOKED_UP, "SELECT match_id, team1, team1_rating, team2, team2_rating FROM looked_up")
@@ -21,7 +24,8 @@ MATCHUP_FEATURES = statement(
 )
 
 PREGAME_RATINGS = statement(
-    PREGAME, "SELECT game_id, played_on, home_prior, away_prior, home_rating, away_rating, rating_diff, margin FROM pregame"
+    PREGAME,
+    "SELECT game_id, played_on, home_prior, away_prior, home_rating, away_rating, rating_diff, margin FROM pregame",
 )
 
 REST_DAYS = statement(
@@ -38,7 +42,8 @@ RECENT_FORM = statement(
     CLEAN,
     "numbered AS (SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY played_on, game_id) AS n FROM played)",
     """SELECT game_id, team_id, count(*) OVER form AS form_games, count(*) FILTER (margin > 0) OVER form AS form_wins,
-        avg(margin) OVER form AS form_margin, n - 1 - coalesce(max(n) FILTER (margin <= 0) OVER earlier, 0) AS win_streak
+        avg(margin) OVER form AS form_margin,
+        n - 1 - coalesce(max(n) FILTER (margin <= 0) OVER earlier, 0) AS win_streak
     FROM numbered WINDOW form AS (PARTITION BY team_id ORDER BY n ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING),
         earlier AS (PARTITION BY team_id ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""",
 )

@@ -23,7 +23,8 @@ REFRESHED_RANKINGS = statement(
     """ranks AS (
         SELECT *, row_number() OVER (PARTITION BY grp ORDER BY round(rating_shrunk, 9) DESC, team_id) AS rank
         FROM stats WHERE team_id IS NOT NULL)""",
-    """SELECT team_id, coalesce(b.games_played, 0) AS games_before, b.rating_shrunk AS rating_before, b.rank AS rank_before,
+    """SELECT team_id,
+        coalesce(b.games_played, 0) AS games_before, b.rating_shrunk AS rating_before, b.rank AS rank_before,
         coalesce(a.games_played, 0) AS games_after, a.rating_shrunk AS rating_after, a.rank AS rank_after
     FROM (FROM ranks WHERE grp = 'before') b FULL JOIN (FROM ranks WHERE grp = 'after') a USING (team_id)""",
 )

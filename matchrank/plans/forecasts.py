@@ -15,7 +15,6 @@ from matchrank.functions.numbers import two_decimals
 from matchrank.operators import prediction
 from matchrank.operators.forecast import Forecast, ForecastVariants, forecast
 from matchrank.operators.hooks import GamesHook, MatchupsHook, add_win_pcts, scored_games_only
-from matchrank.operators.ranking import rank_by_each
 from matchrank.operators.requests import resolve_requests
 from matchrank.operators.ridge import RidgeFit
 from matchrank.options import DEFAULT_OPTIONS, MODEL_TYPES, RATING_COLUMNS, ForecastOptions
@@ -29,7 +28,7 @@ from matchrank.sources.outputs import (
     write_predictions,
 )
 from matchrank.sources.roles import RESULTS_FILE
-from matchrank.sources.tables import load_games, load_matchups, output_folder, read_table, store
+from matchrank.sources.tables import load_games, load_matchups, output_folder, read_table, small_table, store
 
 logger = logging.getLogger(__name__)
 
@@ -125,8 +124,8 @@ def feature_hooks(
 
     What the matchups hook adds is returned, but the stored predictions keep to the standard columns.
     """
-    matchups = load_matchups(spark, tables_dir)
-    predictions = forecast(load_games(spark, tables_dir), matchups, DEFAULT_OPTIONS, games_hook, matchups_hook).predictions
+    games, matchups = load_games(spark, tables_dir), load_matchups(spark, tables_dir)
+    predictions = forecast(games, matchups, DEFAULT_OPTIONS, games_hook, matchups_hook).predictions
     added = predictions.drop(*matchups.columns, *prediction.OUTCOME_COLUMNS).columns
     report = prediction.prediction_report(predictions, after=added)
     write_predictions(report, child(output_folder(spark, out_dir), "predictions"))
@@ -164,7 +163,7 @@ def forecast_requested_runs(spark: SparkSession, tables_dir: str, out_dir: str |
     out_dir = output_folder(spark, out_dir)
     archive, requests = RequestArchive(spark, out_dir), validate_run_options(spark, tables_dir)
     games, matchups = load_games(spark, tables_dir), load_matchups(spark, tables_dir)
-    queue = requests.where("status = 'ok'").toLocalIterator()
+    queue = requests.where("status = 'ok'").sortWithinPartitions(*vars(DEFAULT_OPTIONS)).toLocalIterator()
     has_scored_games = True
     while group := list(islice(queue, _REQUESTS_PER_GROUP)):
         with scratch_scope(spark):
@@ -184,24 +183,21 @@ def _forecast(spark: SparkSession, tables_dir: str, options: ForecastOptions = D
 
 
 def _serve(requests: Sequence[Row], games: DataFrame, matchups: DataFrame, archive: RequestArchive) -> bool:
-    """Forecast for a group of valid requests; False if a linear model had no game to learn from."""
-    runs = {
-        f"{row.run_id}L AS run_id, '{row.run_stamp}' AS run_stamp": ForecastOptions(
-            row.model_type, row.rating_col, row.alpha, row.sos_weight, row.sos_iters
-        )
+    """Forecast for one group of valid requests; False if a linear model had no game to learn from."""
+    wanted = {
+        (row.run_id, row.run_stamp): ForecastOptions(**{name: row[name] for name in vars(DEFAULT_OPTIONS)})
         for row in requests
     }
-    forecasts = ForecastVariants(games, runs.values())
-    runs = {run: options for run, options in runs.items() if forecasts.can_predict(options)}
-    if runs:
-        margins = ", ".join(f"struct({run}, {forecasts.margin_column(runs[run])} AS margin)" for run in runs)
-        per_run = forecasts.margins(matchups, skip_unfitted=True).selectExpr("*", f"inline(array({margins}))")
-        predictions = prediction.with_outcome(per_run, F.col("margin"))
-        ratings = {run: forecasts.rating_column(options) for run, options in runs.items()}
-        wanted = ", ".join(f"struct({run}, '{rating}' AS wanted)" for run, rating in ratings.items())
-        rankings = rank_by_each(forecasts.team_stats, sorted(set(ratings.values())), "ranked_by")
+    variants = ForecastVariants(games, wanted.values())
+    served = {run: options for run, options in wanted.items() if variants.can_predict(options)}
+    if served:
+        rows = [(*run, variants.margin_column(served[run]), variants.rating_column(served[run])) for run in served]
+        schema = "run_id BIGINT, run_stamp STRING, margin_column STRING, rating_column STRING"
+        # At most one group of requests.
+        runs = F.broadcast(small_table(games.sparkSession, rows, schema))
+        predictions = variants.predictions(matchups).join(runs, "margin_column")
         archive.write(
             prediction.prediction_report(predictions, before=RequestArchive.RUN),
-            rankings.selectExpr("*", f"inline(array({wanted}))").where("ranked_by = wanted"),
+            variants.rankings().join(runs, "rating_column"),
         )
-    return len(runs) == len(requests)
+    return len(served) == len(wanted)

@@ -37,7 +37,9 @@ BASELINE_REPORT = statement(TEAMS, FIXTURES, NAMED, f"SELECT {REPORT} FROM {base
 BASELINE_SHEET = statement(
     TEAMS, FIXTURES, NAMED, f"SELECT * EXCLUDE (grp, m), {OUTCOME} FROM {baseline_margins('rating_shrunk')}"
 )
-LINEAR_SHEET = statement(TEAMS, FIXTURES, f"SELECT * EXCLUDE (grp, m), {OUTCOME} FROM {linear_margins('rating_shrunk')}")
+LINEAR_SHEET = statement(
+    TEAMS, FIXTURES, f"SELECT * EXCLUDE (grp, m), {OUTCOME} FROM {linear_margins('rating_shrunk')}"
+)
 
 HOOKED_REPORT = statement(
     SCORED,
@@ -53,7 +55,8 @@ FORECAST_VARIANTS = statement(
     TEAMS,
     FIXTURES,
     NAMED,
-    f"""SELECT match_id, round_even(a.m * 100, 0) / 100 AS baseline_shrunk, round_even(b.m * 100, 0) / 100 AS baseline_sos,
+    f"""SELECT match_id,
+        round_even(a.m * 100, 0) / 100 AS baseline_shrunk, round_even(b.m * 100, 0) / 100 AS baseline_sos,
         round_even(c.m * 100, 0) / 100 AS linear_shrunk, round_even(d.m * 100, 0) / 100 AS linear_sos,
         greatest({_VARIANTS}) - least({_VARIANTS}) AS spread,
         greatest({_VARIANTS}) > 0 AND least({_VARIANTS}) < 0 AS is_contested
@@ -86,7 +89,9 @@ REQUESTED_PREDICTIONS = statement(
     "runs AS (FROM requests WHERE status = 'ok')",
     SCORED,
     team_table(
-        "scored, runs", "run_id", options="alpha, sos_weight AS weight, if(rating_col = 'rating_sos', sos_iters, 0) AS passes"
+        "scored, runs",
+        "run_id",
+        options="alpha, sos_weight AS weight, if(rating_col = 'rating_sos', sos_iters, 0) AS passes",
     ),
     FIXTURES,
     NAMED,

@@ -55,7 +55,8 @@ def team_table(
         SELECT {grp} AS grp, {options}, {by_id} AS by_id, {entry} AS entry, false AS is_away, {home} AS team_id,
             home_team AS team, {away} AS opponent_id, home_score AS pf, away_score AS pa FROM {games}
         UNION ALL
-        SELECT {grp}, {options}, {by_id}, {entry}, true, {away}, away_team, {home}, away_score, home_score FROM {games}),
+        SELECT {grp}, {options}, {by_id}, {entry}, true, {away}, away_team, {home}, away_score, home_score
+        FROM {games}),
     names AS (
         SELECT grp, team_id, team, alpha, weight, passes FROM sides WHERE by_id OR team_id IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY grp, team_id ORDER BY is_away, entry, team NULLS LAST) = 1),

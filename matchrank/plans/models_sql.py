@@ -6,7 +6,8 @@ from matchrank.plans.inputs_sql import TEAMS, ridge, statement
 
 def _fit(rating: str) -> str:
     return f"""
-        SELECT rating_col, coalesce(n, 0) AS games_used, coalesce(skipped, 0) AS games_skipped, slope, intercept, rmse, r2
+        SELECT rating_col, coalesce(n, 0) AS games_used, coalesce(skipped, 0) AS games_skipped,
+            slope, intercept, rmse, r2
         FROM (SELECT '{rating}' AS rating_col) LEFT JOIN {ridge(training_points(rating))} ON true"""
 
 

@@ -27,7 +27,8 @@ OPPONENT_STRENGTH = statement(
 # 0.3 to the power of 35 is below the precision of a double.
 SOS_CONVERGED = statement(
     SCORED,
-    team_table("scored, (VALUES (5), (35)) v(n)", "n", options="5::DOUBLE AS alpha, 0.3::DOUBLE AS weight, n AS passes"),
+    "lengths (n) AS (VALUES (5), (35))",
+    team_table("scored, lengths", "n", options="5::DOUBLE AS alpha, 0.3::DOUBLE AS weight, n AS passes"),
     """SELECT team_id, early.rating_shrunk, early.rating_sos, late.rating_sos AS rating_limit
     FROM teams early JOIN teams late USING (team_id) WHERE early.grp = 5 AND late.grp = 35""",
 )

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchrank.scaling.scratch import materialize
+
 Keys = Sequence[Column | str]
 
 # A key is hot from about this many rows on.
@@ -30,6 +32,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def with_real_size(table: DataFrame) -> DataFrame:
+    """A filtered or aggregated ``table``, stored unless even its input is small enough to broadcast.
+
+    Spark expects such a table to be as large as its input, and would shuffle the other side of a join
+    before finding out how small it is.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of ``rows`` starts with."""
     return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchrank.scaling.joins import with_real_size
 from matchrank.scaling.scratch import materialize
 
 _TOP_LANES = 256
@@ -21,24 +22,21 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], by: S
     runs over one row per slice. The sort is stored because its cuts are sampled and would differ
     from one evaluation to the next.
     """
-    in_order = materialize(
-        rows.orderBy(*by, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id(), "_all": F.lit(0)}
-        )
-    )
-    in_order = in_order.withColumn("_group", F.struct(*by) if by else F.col("_all"))
+    places = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id(), "_all": F.lit(0)}
+    group = list(by) or ["_all"]
+    in_order = materialize(rows.orderBy(*by, *order).withColumns(places))
+    # As a struct, a group with null values equals itself in the join.
+    in_order = in_order.withColumn("_group", F.struct(*group))
     earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum("size").over(earlier), F.lit(0))
     shifts = (
-        in_order.groupBy("_group", "_slice")
+        in_order.groupBy(*group, "_slice")
         .agg(F.count("*").alias("size"), F.min("_position").alias("start"))
+        .withColumn("_group", F.struct(*group))
         .select("_group", "_slice", (rows_before - F.col("start") + 1).alias("_shift"))
     )
-    if not by:
-        # One row per shuffle partition.
-        shifts = F.broadcast(shifts)
     number = F.col("_position") + F.col("_shift")
-    return in_order.join(shifts, ["_group", "_slice"]).select(*rows.columns, number.alias(name))
+    return in_order.join(with_real_size(shifts), ["_group", "_slice"]).select(*rows.columns, number.alias(name))
 
 
 def top_rows(rows: DataFrame, count: int, name: str, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:

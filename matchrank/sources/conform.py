@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType
 
 from matchrank.functions.parsing import parse_id, parse_score

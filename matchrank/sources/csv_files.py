@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from matchrank.filesystem import PathLike, child, exists
+from matchrank.filesystem import PathLike, child, exists, replaceable
 from matchrank.sources.conform import conform_games, conform_matchups
 from matchrank.sources.roles import MATCHUP_FILES
 
@@ -80,7 +80,7 @@ def read_csv_cells(spark: SparkSession, path: PathLike, label: str, multiline: b
 
 def write_csv(rows: DataFrame, path: PathLike) -> None:
     """Replace ``path`` with a folder of headered CSV files from which all text reads back exactly."""
-    rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(child(path))
+    rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(replaceable(rows.sparkSession, path))
 
 
 def read_headers(spark: SparkSession, path: PathLike) -> list[str]:

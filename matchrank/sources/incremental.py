@@ -87,15 +87,6 @@ class UpsertTable:
         if batch > 0 and batch % self._snapshot_every == 0 and batch not in self._snapshots.batches():
             self._snapshots.write(self.read(as_of=batch), batch)
 
-    def accumulate(self, increments: DataFrame, batch: int, derived: Sequence[str] = ()) -> None:
-        """Add stored ``increments``, one row per key, to the sums as they were before ``batch``.
-
-        The table's other columns are ``derived`` from the new sums by SQL expressions.
-        """
-        sums = [F.sum(name).alias(name) for name in increments.columns if name != self._key]
-        before = self.rows_for(increments, as_of=batch - 1).select(*increments.columns)
-        self.upsert(before.union(increments).groupBy(self._key).agg(*sums).selectExpr("*", *derived), batch)
-
     def last_batch(self) -> int | None:
         """The number of the last finished batch, if there is one."""
         return max(self._snapshots.batches() + self._changes.batches(), default=None)
@@ -104,24 +95,20 @@ class UpsertTable:
         """The rows that one batch wrote."""
         return self._changes.read_batches([batch]).drop("batch")
 
-    def rows_for(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The rows whose key occurs in ``keys``, which has each key once."""
-        return self.read(as_of).join(keys.select(self._key), self._key, "left_semi")
+    def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was after batch number ``as_of``.
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after batch number ``as_of``."""
+        ``only`` is a stored table with the keys that are wanted, each once. It is applied first, so
+        the rest of a large table is scanned but never shuffled.
+        """
         last = float("inf") if as_of is None else as_of
         snapshot = [batch for batch in self._snapshots.batches() if batch <= last][-1:]
         since = [batch for batch in self._changes.batches() if max(snapshot, default=-1) < batch <= last]
-        rows = self._snapshots.read_batches(snapshot).drop("batch")
-        if since:
-            newest = self._newest_changes(since)
-            rows = rows.join(newest.select(self._key), self._key, "left_anti").unionByName(newest)
-        return rows.select(*self.columns).where(self._keep)
-
-    def _newest_changes(self, batches: Sequence[int]) -> DataFrame:
-        if len(batches) == 1:
-            return self.changes(batches[0])
-        newest = F.max_by(F.struct(*[name for name in self.columns if name != self._key]), "batch")
-        changes = self._changes.read_batches(batches)
-        return changes.groupBy(self._key).agg(newest.alias("newest")).select(self._key, "newest.*")
+        rows, changes = self._snapshots.read_batches(snapshot), self._changes.read_batches(since)
+        if only is not None:
+            rows, changes = (part.join(only.select(self._key), self._key, "left_semi") for part in (rows, changes))
+        if len(since) > 1:
+            newest = F.max_by(F.struct(*changes.drop(self._key).columns), "batch")
+            changes = changes.groupBy(self._key).agg(newest.alias("newest")).select(self._key, "newest.*")
+        unchanged = rows.join(changes.select(self._key), self._key, "left_anti")
+        return unchanged.unionByName(changes).select(*self.columns).where(self._keep)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from matchrank.filesystem import PathLike, child, exists, finished_partitions
 from matchrank.scaling.concurrency import together
 from matchrank.scaling.joins import lookup
 from matchrank.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, read_headers, write_csv
-from matchrank.sources.tables import small_table
+from matchrank.sources.tables import small_table, store
 
 # The columns of the two published tables, in order.
 PREDICTION_TYPES = {
@@ -49,7 +48,7 @@ def write_rankings(rankings: DataFrame, path: PathLike, as_csv: bool = False) ->
     if as_csv:
         write_csv(table, path)
     else:
-        table.write.mode("overwrite").parquet(child(path))
+        store(table, path)
 
 
 def read_rankings(spark: SparkSession, path: PathLike, as_csv: bool = False) -> DataFrame:
@@ -116,16 +115,13 @@ class RunArchive:
 
     def contents(self) -> DataFrame:
         """Every stored row of runs with numeric match ids, in one shape, for auditing the archive."""
-        shapes = {
-            "predictions": ("GameID", "PredictedWinner", "Team1_WinMargin"),
-            "rankings": ("Rank", "Team", "Rating"),
-        }
-        parts = [
-            rows.select(F.lit(stamp), F.lit(dataset), *shapes[dataset])
-            for stamp in [*self.stamps(), LATEST]
-            for dataset, rows in (("predictions", self.predictions(stamp, "BIGINT")), ("rankings", self.rankings(stamp)))
-        ]
-        return reduce(lambda rows, more: rows.union(more), parts).toDF("stored_as", "dataset", "row_key", "team", "points")
+        schema = "stored_as STRING, dataset STRING, row_key BIGINT, team STRING, points DOUBLE"
+        contents = small_table(self._spark, [], schema)
+        for stamp in [*self.stamps(), LATEST]:
+            picks = self.predictions(stamp, "BIGINT").select("GameID", "PredictedWinner", "Team1_WinMargin")
+            for dataset, rows in (("predictions", picks), ("rankings", self.rankings(stamp))):
+                contents = contents.union(rows.select(F.lit(stamp), F.lit(dataset), "*"))
+        return contents
 
     def folder(self, dataset: str, stamp: str = LATEST) -> str:
         """Where a run's ``predictions`` or ``rankings`` are kept."""

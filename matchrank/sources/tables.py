@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matchrank.filesystem import PathLike, child
+from matchrank.filesystem import PathLike, child, replaceable
 from matchrank.scaling.scratch import scratch_folder
 from matchrank.sources.conform import conform_games, conform_matchups
 
@@ -68,7 +68,7 @@ def store(rows: DataFrame, path: PathLike, partition_by: Sequence[str] = ()) ->
     """Replace the Parquet table at ``path`` with ``rows``, and return it as stored."""
     # Rebalancing keeps each partition to a few files, yet splits one that is very large.
     laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-    laid_out.write.mode("overwrite").partitionBy(*partition_by).parquet(child(path))
+    laid_out.write.mode("overwrite").partitionBy(*partition_by).parquet(replaceable(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(child(path)).select(*rows.columns)
 
 

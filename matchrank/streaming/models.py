@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from dataclasses import astuple
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchrank.filesystem import PathLike, child
 from matchrank.functions.calendar import utc_day
-from matchrank.functions.numbers import sql_double
+from matchrank.functions.numbers import or_zero, sql_double
 from matchrank.operators.features import GAME_SIDES, baseline_difference, home_margin, model_difference
 from matchrank.operators.prediction import predict_linear, prediction_report
 from matchrank.operators.ratings import rate_teams
@@ -18,11 +20,11 @@ from matchrank.operators.ridge import FIT_SCHEMA, RidgeFit, fit_ratings
 from matchrank.operators.sides import attach_to_games
 from matchrank.operators.validation import with_scores
 from matchrank.options import DEFAULT_OPTIONS, RIDGE_PENALTY, RatingSpec
-from matchrank.scaling.joins import fits_broadcast, lookup
+from matchrank.scaling.joins import JoinStrategy, fits_broadcast, lookup, with_real_size
 from matchrank.scaling.scratch import materialize
-from matchrank.sources.incremental import AppendTable, UpsertTable
-from matchrank.sources.tables import small_table, store
 from matchrank.sources.conform import conform_matchups
+from matchrank.sources.incremental import AppendTable
+from matchrank.sources.tables import small_table, store
 from matchrank.streaming.job import StreamJob
 from matchrank.streaming.reports import first_deliveries
 
@@ -89,91 +91,104 @@ class PredictionStream(StreamJob):
         return self._predictions.read()
 
 
-class _NewResultsStream(StreamJob):
-    """Takes each scored result once, if its game is not among the ``games`` that the ratings come from.
+class _RunningSumsStream(StreamJob):
+    """Figures from running sums over the results of games that are not among the rated ``games``.
 
-    A correction counts as one more report, and a cancellation takes nothing back.
+    Each scored result counts once. A correction is one more result, and a cancellation takes nothing
+    back. The table is a few rows per day at most, so every batch stores all of it in ``history``.
     """
 
     table = "result_feed"
 
+    # The grouping columns, the stored table's schema, and SQL for its figures on a row of sums.
+    _keys: ClassVar[tuple[str, ...]]
+    _schema: ClassVar[str]
+    _figures: ClassVar[dict[str, str]]
+
     def __init__(self, spark: SparkSession, out_dir: PathLike, model: FrozenModel, games: DataFrame) -> None:
         super().__init__(spark, out_dir)
         self._model = model
         self._rated_game_ids = games.select("game_id")
+        self.history = AppendTable(spark, child(out_dir, "history"), self._schema)
+
+    @abstractmethod
+    def _terms(self, results: DataFrame) -> DataFrame:
+        """The keys of each result, which has ``home_rating`` and ``away_rating``, and what it adds to each sum."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
         results = with_scores(usable_reports(stream).where("kind = 'result'")).where(home_margin().isNotNull())
         sides = ["home_id", "home_score", "away_id", "away_score"]
         return first_deliveries(results.select("report_id", "game_id", "reported_at", *sides))
 
-    def _new_results(self, rows: DataFrame) -> DataFrame:
-        """The batch's results of new games, with ``home_rating`` and ``away_rating`` where known."""
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
         reports = materialize(rows)
-        # An anti join would shuffle every game id for every batch; this way they are only scanned.
-        reported = reports.select("game_id").distinct()
-        rated_before = lookup(self._rated_game_ids, reported, ["game_id"], how="inner").distinct()
-        marked = lookup(reports, materialize(rated_before.withColumn("is_rated", F.lit(True))), ["game_id"])
         ratings = self._model.ratings_for(reports, "home_id", "away_id").where("team_id IS NOT NULL")
-        return attach_to_games(marked.where("is_rated IS NULL"), ratings)
+        terms = self._terms(attach_to_games(self._of_new_games(reports), ratings)).withColumn("reports", F.lit(1))
+        so_far = self.history.read_batches([batch - 1] if batch else []).select(*terms.columns)
+        sums = [or_zero(F.sum(name)).alias(name) for name in terms.columns if name not in self._keys]
+        table = terms.union(so_far).groupBy(*self._keys).agg(*sums)
+        for name, sql in self._figures.items():
+            table = table.withColumn(name, F.expr(sql))
+        self.history.write(table, batch)
+
+    def result(self) -> DataFrame:
+        return self.history.read_batches(self.history.batches()[-1:]).select(*self._keys, "reports", *self._figures)
+
+    def _of_new_games(self, reports: DataFrame) -> DataFrame:
+        # An anti join would shuffle every rated game's id for every batch; this way they are only scanned.
+        reported = with_real_size(reports.select("game_id").distinct())
+        rated = lookup(self._rated_game_ids, reported, ["game_id"], how="inner").distinct()
+        # There are no more rated ids than reported ones, so the size of those decides.
+        strategy = JoinStrategy.choose(reports, reported, ["game_id"])
+        marked = lookup(reports, rated.withColumn("is_rated", F.lit(True)), ["game_id"], strategy=strategy)
+        return marked.where("is_rated IS NULL")
 
 
-class ForecastErrorStream(_NewResultsStream):
+class ForecastErrorStream(_RunningSumsStream):
     """Track per UTC day of sending how far the rating difference misses the margins of new results.
 
-    A late report still counts on its own day, so the days are kept in a table and never closed.
+    A late report still counts on its own day, however late, so no day is ever closed.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: PathLike, model: FrozenModel, games: DataFrame) -> None:
-        super().__init__(spark, out_dir, model, games)
-        schema = (
-            "report_day DATE, reports BIGINT, bias DOUBLE, mae DOUBLE, rmse DOUBLE, "
-            "errors DOUBLE, absolute_errors DOUBLE, squared_errors DOUBLE"
-        )
-        self._days = UpsertTable(spark, child(out_dir, "daily_error"), schema, "report_day")
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
+    _keys = ("report_day",)
+    _schema = (
+        "report_day DATE, reports BIGINT, bias DOUBLE, mae DOUBLE, rmse DOUBLE, "
+        "errors DOUBLE, absolute_errors DOUBLE, squared_errors DOUBLE"
+    )
+    _figures = {
+        "bias": "errors / reports",
+        "mae": "absolute_errors / reports",
+        "rmse": "sqrt(squared_errors / reports)",
+    }
+
+    def _terms(self, results: DataFrame) -> DataFrame:
         error = home_margin() - baseline_difference("rating", GAME_SIDES)
-        sums = (
-            self._new_results(rows)
-            .groupBy(utc_day("reported_at").alias("report_day"))
-            .agg(
-                F.count("*").alias("reports"),
-                F.sum(error).alias("errors"),
-                F.sum(F.abs(error)).alias("absolute_errors"),
-                F.sum(error * error).alias("squared_errors"),
-            )
+        return results.select(
+            utc_day("reported_at").alias("report_day"),
+            error.alias("errors"),
+            F.abs(error).alias("absolute_errors"),
+            (error * error).alias("squared_errors"),
         )
-        figures = ["errors / reports AS bias", "absolute_errors / reports AS mae", "sqrt(squared_errors / reports) AS rmse"]
-        self._days.accumulate(materialize(sums), batch, figures)
-
-    def result(self) -> DataFrame:
-        return self._days.read().select("report_day", "reports", "bias", "mae", "rmse")
 
 
-class RidgeRefitStream(_NewResultsStream):
-    """Refit the ridge model after every batch on all new results so far, from five running sums."""
+class RidgeRefitStream(_RunningSumsStream):
+    """Refit the ridge model after every batch on all new results so far."""
 
-    _SUMS = {"reports": "1", "sum_x": "x", "sum_y": "y", "sum_xx": "x * x", "sum_xy": "x * y"}
+    _keys = ()
+    _schema = "reports BIGINT, slope DOUBLE, intercept DOUBLE, sum_x DOUBLE, sum_y DOUBLE, sum_xx DOUBLE, sum_xy DOUBLE"
+    _figures = {
+        "slope": (
+            "(sum_xy - try_divide(sum_x * sum_y, reports))"
+            f" / (sum_xx - try_divide(sum_x * sum_x, reports) + {sql_double(RIDGE_PENALTY)})"
+        ),
+        "intercept": "try_divide(sum_y - slope * sum_x, reports)",
+    }
 
-    def __init__(self, spark: SparkSession, out_dir: PathLike, model: FrozenModel, games: DataFrame) -> None:
-        super().__init__(spark, out_dir, model, games)
-        schema = "reports BIGINT, slope DOUBLE, intercept DOUBLE, sum_x DOUBLE, sum_y DOUBLE, sum_xx DOUBLE, sum_xy DOUBLE"
-        self.history = AppendTable(spark, child(out_dir, "models"), schema)
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        points = self._new_results(rows).select(model_difference("rating", GAME_SIDES).alias("x"), home_margin().alias("y"))
-        terms = points.selectExpr(*[f"{term} AS {name}" for name, term in self._SUMS.items()])
-        so_far = self.history.read_batches([batch - 1] if batch else []).select(*self._SUMS)
-        model = (
-            terms.union(so_far)
-            .selectExpr(*[f"coalesce(sum({name}), 0) AS {name}" for name in self._SUMS])
-            .selectExpr("*", "try_divide(sum_x, reports) AS mean_x", "try_divide(sum_y, reports) AS mean_y")
-            .selectExpr("*", f"(sum_xy - sum_x * mean_y) / (sum_xx - sum_x * mean_x + {sql_double(RIDGE_PENALTY)}) AS slope")
-            .selectExpr("*", "mean_y - slope * mean_x AS intercept")
-        )
-        self.history.write(model, batch)
+    def _terms(self, results: DataFrame) -> DataFrame:
+        x, y = model_difference("rating", GAME_SIDES), home_margin()
+        return results.select(x.alias("sum_x"), y.alias("sum_y"), (x * x).alias("sum_xx"), (x * y).alias("sum_xy"))
 
     def result(self) -> DataFrame:
-        latest = self.history.read_batches(self.history.batches()[-1:])
-        return latest.selectExpr("coalesce(max(reports), 0) AS reports", "max(slope) AS slope", "max(intercept) AS intercept")
+        if self.history.batches():
+            return super().result()
+        return small_table(self._spark, [(0, None, None)], "reports BIGINT, slope DOUBLE, intercept DOUBLE")

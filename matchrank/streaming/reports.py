@@ -1,5 +1,9 @@
 """Landing the live result feed."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from matchrank.filesystem import PathLike, child
@@ -18,10 +22,17 @@ from matchrank.streaming.job import StreamJob
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each report once.
 
-    A report or its copy may arrive any time later, and a watermark would drop it. So the state keeps
-    every report id and nothing else; on a large feed, hold it in the RocksDB state store.
+    A report or its copy may arrive any time later, and a watermark would drop it, so the state keeps
+    every report id and nothing else. A stream's ``dropDuplicates`` combines nothing before its shuffle,
+    which would send a storm of redeliveries to one task. Each task therefore thins out its own rows first.
     """
-    return feed.dropDuplicates(["report_id"])
+
+    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["report_id"].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    return feed.mapInArrow(without_local_copies, feed.schema).dropDuplicates(["report_id"])
 
 
 class ReportIngestStream(StreamJob):

@@ -35,10 +35,12 @@ from tests.made_up import (
 )
 
 FIRST_REPORT = report(1, 0, game(100, 1, 30, 2, 20))
+CORRECTION = report(4, 49, game(101, 4, 10, 1, 15))
+OUTDATED_AND_LATE = report(7, 1, game(101, 2, 7, None, 0), delay=timedelta(days=90))
 DELIVERIES = [
     [FIRST_REPORT, FIRST_REPORT, report(2, 48, game(101, 3, 10, 99, 15)), report(3, 48, {"game_id": 5}, "void")],
-    [report(4, 49, game(101, 4, 10, 1, 15)), report(5, 49, game(102, 1, 9, 2, 0), "test"), report(6, 50, game(1, 1, 0, 2, 8))],
-    [FIRST_REPORT, report(7, 1, game(101, 2, 7, None, 0), delay=timedelta(days=90)), report(8, 60, game(103, 2, 6, 3, "?"))],
+    [CORRECTION, report(5, 49, game(102, 1, 9, 2, 0), "test"), report(6, 50, game(1, 1, 0, 2, 8))],
+    [FIRST_REPORT, OUTDATED_AND_LATE, report(8, 60, game(103, 2, 6, 3, "?"))],
 ]
 
 
@@ -100,7 +102,8 @@ def test_ingest(spark, tmp_path):
 def test_team_ratings(spark, tmp_path):
     deliveries = [SMALL_LEAGUE[:2], SMALL_LEAGUE[2:], [game(6, 4, "forfeit", None, 2), game(7, None, 1, None, 0)]]
     job = run_with_a_crash(lambda: TeamRatingsStream(spark, tmp_path), deliveries, tmp_path / "inbox")
-    assert_rows(job.result(), [(1, 3, 2, 20 / 3, 2.5), (2, 3, 1, -2, -0.75), (3, 3, 1, -2 / 3, -0.25), (4, 2, 0, -7, -2)])
+    expected = [(1, 3, 2, 20 / 3, 2.5), (2, 3, 1, -2, -0.75), (3, 3, 1, -2 / 3, -0.25), (4, 2, 0, -7, -2)]
+    assert_rows(job.result(), expected)
 
 
 def test_corrected_ratings(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import math
 from dataclasses import astuple
 
 import pytest
@@ -68,8 +69,8 @@ def test_the_default_run_from_files(spark, data_dir, tmp_path):
     summary = run_forecast(spark, data_dir, tmp_path / "out")
     archive = RunArchive(spark, tmp_path / "out")
     assert astuple(summary) == (archive.stamps()[0], 5, 5, 4, None)
-    expected = [("101", "Ash", 3.25), ("102", "Cedar", -1.75), ("103", "Ash", 2.5), ("104", "Yew", 0), ("105", "Cedar", -0.5)]
-    assert_rows(picks(archive.predictions()), expected)
+    winners, margins = ["Ash", "Cedar", "Ash", "Yew", "Cedar"], [3.25, -1.75, 2.5, 0, -0.5]
+    assert_rows(picks(archive.predictions()), zip(map(str, range(101, 106)), winners, margins, strict=True))
     assert_rows(archive.rankings(), [(1, "Ash", 2.5), (2, "Cedar", -0.25), (3, "Birch", -0.75), (4, "Dune", -2)])
     lines = next((tmp_path / "out/latest/predictions").glob("*.csv")).read_text().splitlines()
     assert lines[0] == "GameID,Team1,Team2,PredictedWinner,PredictedMargin,Team1_WinMargin"
@@ -81,7 +82,8 @@ def test_a_linear_run_from_the_command_line(spark, data_dir, tmp_path, capsys):
     assert main(["forecast", *folders, "--model-type", "linear", "--stamp", STAMP], spark) == 0
     fit = json.loads(capsys.readouterr().out)["fit"]
     assert list(fit.values()) == pytest.approx([5, 0, 75 / 28, -1.878571, 6.996176, 0.459513], abs=1e-6)
-    expected = [(101, "Ash", 6.83), (102, "Cedar", -6.57), (103, "Zed", -1.88), (104, "Zed", -1.88), (105, "Cedar", -3.22)]
+    winners, margins = ["Ash", "Cedar", "Zed", "Zed", "Cedar"], [6.83, -6.57, -1.88, -1.88, -3.22]
+    expected = zip(range(101, 106), winners, margins, strict=True)
     assert_rows(picks(RunArchive(spark, tmp_path / "out").predictions(STAMP, "BIGINT")), expected)
     assert main(["forecast", *folders, "--matchup-file", "Cup.csv"], spark) == 1
     assert "Cup.csv does not exist" in capsys.readouterr().err
@@ -102,11 +104,14 @@ def test_matchups_without_ids_are_matched_by_untrimmed_name_and_get_no_game_id(s
 
 
 def test_hooks_change_the_games_and_add_columns_that_are_not_published(spark, tmp_path):
+    def first_game_only(games):
+        return games.where("game_id = 1")
+
     def note_rating(matchups, stats, rating_col):
         return matchups.withColumn(f"team1_{rating_col}", F.lit(stats.count()))
 
     tables = write_tables(tmp_path / "tables", games=SMALL_LEAGUE, matchups=SMALL_FIXTURES[:1])
-    result = forecasts.feature_hooks(spark, tables, str(tmp_path), lambda games: games.where("game_id = 1"), note_rating)
+    result = forecasts.feature_hooks(spark, tables, str(tmp_path), first_game_only, note_rating)
     assert_rows(result, [(101, "Ash", "Birch", "Ash", 3.33, 3.33, 2)])
     assert_rows(read_predictions(spark, tmp_path / "predictions"), [("101", "Ash", "Birch", "Ash", 3.33, 3.33)])
 
@@ -134,7 +139,7 @@ def test_degenerate_fits(spark):
 
 @pytest.mark.parametrize(
     "options",
-    [{"model_type": "Linear"}, {"rating_col": "wins"}, {"alpha": -1}, {"alpha": float("nan")}, {"sos_weight": float("inf")}],
+    [{"model_type": "Linear"}, {"rating_col": "wins"}, {"alpha": -1}, {"alpha": math.nan}, {"sos_weight": math.inf}],
 )
 def test_bad_options_are_refused(options):
     with pytest.raises(ValueError, match=next(iter(options))):

@@ -38,8 +38,9 @@ def decimal(text):
 
 def test_scores(spark):
     numbers = {"064": 64, "+64": 64, "64.": 64, ".5": 0.5, "640E-1": 64, "-1": -1, "\t\v64\r\n": 64, "9" * 30: 1e30}
-    junk = [None, "NaN", "Infinity", "64d", "1f", "64,0", "forfeit", "1e999", "0x10", "\u0666\u0664", "\xa064", "\x0164"]
-    assert_maps(spark, parse_score, numbers | dict.fromkeys(junk))
+    junk = [None, "NaN", "Infinity", "64d", "1f", "64,0", "forfeit", "1e999", "0x10"]
+    other_characters = ["\u0666\u0664", "\xa064", "\x0164"]
+    assert_maps(spark, parse_score, numbers | dict.fromkeys(junk + other_characters))
 
 
 def test_all_short_texts_as_scores_and_ids(spark):
@@ -57,8 +58,9 @@ def test_ids_are_exact_up_to_64_bits(spark):
 
 def test_dates(spark):
     days = {"3/9/2023": date(2023, 3, 9), "02/29/2024": date(2024, 2, 29), "10/10/1582": date(1582, 10, 10)}
-    junk = [None, "TBD", "2/29/2023", "2023-03-09", "3/9/23", " 3/9/2023", "3/9/2023\n", "13/1/2023", "0/1/2023", "1/1/0000"]
-    assert_maps(spark, parse_date, days | dict.fromkeys(junk))
+    other_forms = [None, "TBD", "2023-03-09", "3/9/23", " 3/9/2023", "3/9/2023\n"]
+    no_such_days = ["2/29/2023", "13/1/2023", "0/1/2023", "1/1/0000"]
+    assert_maps(spark, parse_date, days | dict.fromkeys(other_forms + no_such_days))
 
 
 def test_white_space_is_that_of_unicode(spark):
@@ -85,7 +87,8 @@ def test_stamps_and_days_are_in_utc(spark):
 
 
 def test_records(spark):
-    assert_maps(spark, records, {"": [], "\ufeff": [], "\ufeffa\r\n \t\n\nb\rc\n,\n\ufeff": ["a", "b\rc", ",", "\ufeff"]})
+    lines = {"": [], "\ufeff": [], "\ufeffa\r\n \t\n\nb\rc\n,\n\ufeff": ["a", "b\rc", ",", "\ufeff"]}
+    assert_maps(spark, records, lines)
 
 
 def test_cells_read_back_what_a_csv_writer_wrote(spark):

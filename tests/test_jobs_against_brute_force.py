@@ -5,6 +5,8 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -31,6 +33,11 @@ def all_games(tables):
     return sql_rows(statement(SCORED, "FROM scored"), tables)
 
 
+@pytest.fixture(scope="module")
+def team_table(tables):
+    return sql_rows(TEAM_RATINGS, tables)
+
+
 def design_matrix(games):
     """The sorted team ids, and one row per game with 1 for the home team and -1 for the away team."""
     teams = sorted({row[side] for row in games for side in ("home_id", "away_id")})
@@ -66,7 +73,7 @@ def random_season(seed, games, teams, dates):
     chance = random.Random(seed)
     pairs = (chance.sample(range(teams), 2) for _ in range(games))
     return [
-        game(number, home, 50 + home + chance.randrange(12), away, 47 + away + chance.randrange(12), chance.choice(dates))
+        game(number, home, home + chance.randrange(50, 62), away, away + chance.randrange(47, 59), chance.choice(dates))
         for number, (home, away) in enumerate(pairs)
     ]
 
@@ -78,7 +85,7 @@ def test_schedule_components(spark, tables, all_games):
 
 def test_components_of_a_long_chain_and_a_hub(spark, as_if_large):
     ids = random.Random(1).sample(range(10**6), 400)
-    pairs = [*zip(ids[:299], ids[1:300], strict=True), *[(ids[300], other) for other in ids[301:]], (-5, -5), (-6, None)]
+    pairs = [*pairwise(ids[:300]), *[(ids[300], other) for other in ids[301:]], (-5, -5), (-6, None)]
     games = games_of(spark, [game(number, home, 1, away, 0) for number, (home, away) in enumerate(pairs)])
     assert_rows(network.schedule_components(games), components(pairs))
 
@@ -123,8 +130,8 @@ def test_league_elo_across_arrow_batches(spark, tables):
         assert_rows(leagues.league_elo_ratings(spark, tables), [(*team, played[team], elo[team]) for team in played])
 
 
-def test_fit_ridge_multi(spark, tables, all_games):
-    stats = {row["team_id"]: [row[name] for name in models.TEAM_STAT_FEATURES] for row in sql_rows(TEAM_RATINGS, tables)}
+def test_fit_ridge_multi(spark, tables, all_games, team_table):
+    stats = {row["team_id"]: [row[name] for name in models.TEAM_STAT_FEATURES] for row in team_table}
     scored = [row for row in all_games if None not in (row["home_score"], row["away_score"])]
     features = np.array([np.subtract(stats[row["home_id"]], stats[row["away_id"]]) for row in scored])
     margins = np.array([row["home_score"] - row["away_score"] for row in scored])
@@ -150,8 +157,8 @@ def test_win_probability(spark, tables, clean):
 
 def test_error_quantiles_keep_their_rank_bounds(spark, test_data):
     tables = str(test_data / "sf0.01")
-    errors = statement(PREGAME, "SELECT season, list_sort(list(margin - rating_diff)) AS errors FROM pregame GROUP BY ALL")
-    by_season = {row["season"]: row["errors"] for row in sql_rows(errors, tables)}
+    errors = statement(PREGAME, "SELECT season, list(margin - rating_diff) AS errors FROM pregame GROUP BY ALL")
+    by_season = {row["season"]: sorted(row["errors"]) for row in sql_rows(errors, tables)}
     result = evaluation.approx_error_quantiles(spark, tables).collect()
     assert sorted(row[:2] for row in result) == [(s, pct) for s in sorted(by_season) for pct in (5, 25, 50, 75, 95)]
     for season, percent, games, value in result:
@@ -165,15 +172,16 @@ def test_schedule_coverage_is_close(spark, tables, clean):
     for row in clean:
         for period in (("month", row["month_start"]), ("season", date(row["season"], 1, 1)), ("all", None)):
             periods[period].append(frozenset((row["home_id"], row["away_id"])))
+    about = partial(pytest.approx, rel=0.05, abs=2)
     expected = {
-        period: (len(pairs), *(pytest.approx(len(kinds), rel=0.05, abs=2) for kinds in (set().union(*pairs), set(pairs))))
+        period: (len(pairs), about(len(set().union(*pairs))), about(len(set(pairs))))
         for period, pairs in periods.items()
     }
     assert {row[:2]: row[2:] for row in quality.approx_schedule_coverage(spark, tables).collect()} == expected
 
 
-def test_rating_percentiles_are_close_and_ordered(spark, tables):
-    exact = {row["team_id"]: row["rating_shrunk"] for row in sql_rows(TEAM_RATINGS, tables) if row["team_id"] is not None}
+def test_rating_percentiles_are_close_and_ordered(spark, tables, team_table):
+    exact = {row["team_id"]: row["rating_shrunk"] for row in team_table if row["team_id"] is not None}
     result = rankings.approx_rating_percentiles(spark, tables).collect()
     assert {row.team_id: row.rating_shrunk for row in result} == pytest.approx(exact)
     ratings, percentiles = zip(*sorted((round(row.rating_shrunk, 9), row.percentile) for row in result), strict=True)
@@ -210,9 +218,10 @@ def test_bootstrap_equals_rating_physically_resampled_games(spark):
             ratings[team].append(rated[team])
             ranks[team].append(rank)
     played = Counter(row[side] for row in drawn for side in ("home_id", "away_id"))
+    quantiles = {team: np.sort(ranks[team][1:])[[2, 9, 17]] for team in teams}
     expected = [
-        (t, played[t], ratings[t][0], np.std(ratings[t][1:]), ranks[t][0], *np.sort(ranks[t][1:])[[2, 9, 17]], resamples)
-        for t in teams
+        (team, played[team], ratings[team][0], np.std(ratings[team][1:]), ranks[team][0], *quantiles[team], resamples)
+        for team in teams
     ]
     assert_rows(bootstrap.bootstrap_rank_ranges(games.repartition(3), RatingSpec(), resamples, level=0.75), expected)
 
@@ -223,7 +232,7 @@ def test_dynamic_ratings_equal_a_plain_filter(spark):
     scale, played = MarginScale.of(games), games.collect()
     noise, prior = scale.deviation**2 / 2, scale.deviation**2 / 4
     beliefs, counts, idle, expected = {}, Counter(), {}, []
-    for month in [date(2023, number, 1) for number in (9, 10, 11, 12)] + [date(2024, number, 1) for number in (1, 2, 3)]:
+    for month in [date(2023 + (number < 9), number, 1) for number in (9, 10, 11, 12, 1, 2, 3)]:
         margins = defaultdict(list)
         for row in played:
             if row.played_on.replace(day=1) == month:
@@ -242,7 +251,8 @@ def test_dynamic_ratings_equal_a_plain_filter(spark):
                 counts[team] += len(seen)
                 idle[team] = 0
         beliefs = {team: (weighted[team] / precision[team], 1 / precision[team]) for team in beliefs}
-        expected += [(month, t, counts[t], idle[t], mean, math.sqrt(variance)) for t, (mean, variance) in beliefs.items()]
+        for team, (mean, variance) in beliefs.items():
+            expected.append((month, team, counts[team], idle[team], mean, math.sqrt(variance)))
     assert_rows(dynamic_ratings(games), expected)
     assert np.corrcoef(range(10), [beliefs[team][0] for team in range(10)])[0, 1] > 0.8
     doubts_about_the_newcomer = [row[-1] for row in expected if row[1] == 40]

@@ -78,14 +78,14 @@ def test_a_table_is_broadcast_only_within_the_limit(spark):
         assert "Broadcast" not in plan_of(lookup(rows, table, ["id"]))
 
 
-@pytest.mark.parametrize("hot_key", ["7", "NULL"])
-def test_identical_rows_of_a_hot_key_are_spread_out(spark, as_if_large, hot_key):
+@pytest.mark.parametrize(("hot_key", "hot_row"), [("7", (7, 7)), ("NULL", (None, 1))])
+def test_identical_rows_of_a_hot_key_are_spread_out(spark, as_if_large, hot_key, hot_row):
     rows = spark.range(0, 3000, numPartitions=16).selectExpr(f"int(if(id % 4 = 0, id, {hot_key})) AS key")
     table = spark.range(3000).selectExpr("nullif(id, 1) AS key", "id AS value")
     with configured(spark, {"spark.sql.shuffle.partitions": "16"}):
         joined = lookup(rows, table, ["key"])
         assert largest_partition_share(joined) < 0.3
-        assert_rows(joined, [(key, key) for key in range(0, 3000, 4)] + [(7, 7) if hot_key == "7" else (None, 1)] * 2250)
+        assert_rows(joined, [(key, key) for key in range(0, 3000, 4)] + [hot_row] * 2250)
 
 
 def test_many_to_many_with_hot_keys_on_both_sides(spark, as_if_large):

@@ -12,7 +12,7 @@ from matchrank.plans import leagues
 from matchrank.sources.csv_files import find_matchup_file, write_csv
 from matchrank.sources.incremental import AppendTable, UpsertTable
 from matchrank.sources.roles import MissingColumnError
-from matchrank.sources.tables import small_table
+from matchrank.sources.tables import small_table, store
 from tests.compare import assert_rows
 from tests.conftest import configured
 
@@ -98,6 +98,16 @@ def test_without_game_ids_the_file_order_picks_a_teams_name(spark, tmp_path):
         assert_rows(teams.select("team_id", "team", "games_played"), [(1, "Was first", 42), (2, "Birch", 42)])
 
 
+def test_only_an_earlier_table_is_ever_replaced(spark, tmp_path):
+    notes = csv_file(tmp_path, "keep me", "notes.txt")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            store(spark.range(1), path)
+    assert notes.read_text() == "keep me"
+    store(spark.range(5), tmp_path / "table")
+    assert_rows(store(spark.range(1), tmp_path / "table"), [(0,)])
+
+
 def test_an_unfinished_batch_is_invisible_and_a_repeated_one_counts_once(spark, tmp_path):
     table = AppendTable(spark, tmp_path, "id BIGINT")
     assert_rows(table.read(), [])
@@ -113,9 +123,9 @@ def test_upserts_and_removals_across_snapshots(spark, tmp_path):
     table = UpsertTable(spark, tmp_path, schema, "id", keep="amount != 0", snapshot_every=3)
     table.create(small_table(spark, [(1, 10), (2, 20), (3, 30)], schema))
     table.create(small_table(spark, [(9, 90)], schema))
-    for batch, increments in enumerate([[(1, 1), (4, 40)], [(2, -20), (1, 1)], [(3, -30)], [(2, 5)]], 1):
+    for batch, changes in enumerate([[(1, 11), (4, 40)], [(2, 0), (1, 12)], [(3, 0)], [(2, 5)]], 1):
         for _ in range(2):
-            table.accumulate(small_table(spark, increments, schema), batch)
+            table.upsert(small_table(spark, changes, schema), batch)
     assert_rows(table.read(), [(1, 12), (2, 5), (4, 40)])
     assert_rows(table.read(as_of=2), [(1, 12), (3, 30), (4, 40)])
     folders = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
@@ -124,7 +134,7 @@ def test_upserts_and_removals_across_snapshots(spark, tmp_path):
 
 def test_league_outputs_are_retrievable_and_failures_explained(spark, tables, tmp_path):
     leagues.forecast_league_folders(spark, tables, str(tmp_path))
-    assert_rows(leagues.read_league(spark, tmp_path / "predictions", 3), [(3, 1, None, "Ash", "Birch", "Ash", 0.0, 0.0)])
+    assert_rows(leagues.read_league(spark, tmp_path / "predictions", 3), [(3, 1, None, "Ash", "Birch", "Ash", 0, 0)])
     # League 1 has the ids -3, 12, 120 and 2**53 + 1, and sides without an id.
     assert_rows(leagues.read_league(spark, tmp_path / "rankings", 1).select("Rank"), [(1,), (2,), (3,), (4,), (5,)])
     reasons = {row.league_id: row.reason for row in spark.read.parquet(str(tmp_path / "folders")).collect()}
