@@ -7,8 +7,9 @@ records are split into arrays instead, and cells are picked by position.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchrank.functions.text import BYTE_ORDER_MARK
+from matchrank.functions.text import BYTE_ORDER_MARK, empty_as_null
 
+_FIRST_RECORD = rf"\A{BYTE_ORDER_MARK}?+(?:[ \t]*+(?:\r?\n|\z))*+([^\n]*?)(?:\r?\n|\z)"
 _CELL_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 
 
@@ -19,6 +20,11 @@ def records(file_text: Column) -> Column:
     return F.filter(lines, lambda line: F.btrim(line, F.lit(" \t")) != "")
 
 
+def first_record(file_text: Column) -> Column:
+    """The first of :func:`records`, or null, found without splitting the rest of the file."""
+    return empty_as_null(F.regexp_extract(file_text, _FIRST_RECORD, 1))
+
+
 def raw_cells(record: Column) -> Column:
     """A record's cells, still in their quotes."""
     quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)

@@ -4,8 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's own cast also takes "NaN", "Infinity" and "64d", so the shape is checked first.
-# The groups are the whole digits, the fraction's digits and the exponent.
-_DECIMAL = r"\A\s*+[+-]?+(?=\.?\d)(\d*+)\.?+(\d*+)(?:[eE]([+-]?+\d++))?+\s*+\z"
+_DECIMAL = r"\A\s*+[+-]?+(?=\.?\d)\d*+\.?+\d*+(?:[eE][+-]?+\d++)?+\s*+\z"
+_ZERO = r"\A(?![^eE]*[1-9])" + _DECIMAL
+_UP_TO_19_SIGNIFICANT_DIGITS = r"\A(?![^1-9eE]*+[1-9](?:\.?\d){18}[\d.]*[1-9])" + _DECIMAL
 # Nearly all cells look like this, and take a cheaper route.
 _PLAIN_INTEGER = r"\A\d{1,18}\z"
 _MONTH_DAY_YEAR = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
@@ -25,16 +26,16 @@ def parse_score(text: Column) -> Column:
 def parse_id(text: Column) -> Column:
     """The value of a decimal that is whole and fits 64 bits, so ``12.0`` is 12 and ``12.5`` is null.
 
-    Wholeness is read off the digits, because a double cannot tell large ids apart.
+    A double cannot tell large ids apart, so it only vets the size. What is left fits a DECIMAL exactly.
+    Keep this expression short: Spark inlines it, and the JVM does not compile very long methods.
     """
-    whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3))
-    digits = F.regexp_extract(F.concat(whole, fraction), r"\A\d*[1-9]", 0)
-    significant = F.btrim(digits, F.lit("0"))
-    zeros = F.length(whole) - F.length(digits) + F.coalesce(exponent.try_cast("double"), F.lit(0))
-    sign = F.regexp_extract(text, r"\A\s*(-?)", 1)
-    spelled_out = F.concat(sign, significant, F.repeat(F.lit("0"), zeros.try_cast("int")))
-    value = F.when(significant == "", 0).when(zeros.between(0, 18), spelled_out.try_cast("bigint"))
-    return F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint")).when(text.rlike(_DECIMAL), value)
+    exact = text.try_cast("decimal(38, 19)")
+    is_exact = text.rlike(_UP_TO_19_SIGNIFICANT_DIGITS) & (F.abs(text.try_cast("double")) >= 1)
+    return (
+        F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("bigint"))
+        .when(text.rlike(_ZERO), 0)
+        .when(is_exact & (exact % 1 == 0), exact.try_cast("bigint"))
+    )
 
 
 def parse_date(text: Column) -> Column:

@@ -23,8 +23,7 @@ from matchrank.operators.ridge import RidgeFit, fit_ratings
 from matchrank.operators.teams import summarise_tally, tally_teams, team_aggregates
 from matchrank.options import DEFAULT_OPTIONS, ForecastOptions, RatingSpec
 from matchrank.scaling.scratch import materialize
-from matchrank.sources.csv_files import ENTRY_ORDER
-from matchrank.sources.roles import GAME_ROLES
+from matchrank.sources.roles import ENTRY_ORDER, GAME_ROLES
 
 
 @dataclass(frozen=True)

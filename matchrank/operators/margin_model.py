@@ -16,8 +16,8 @@ from matchrank.operators.pregame import FORM_GAMES, TEAM_DAY, attach_team_days,
 from matchrank.operators.ridge import LinearModel, fit_linear
 from matchrank.operators.sides import game_sides
 from matchrank.options import ALPHA
-from matchrank.scaling.joins import lookup
-from matchrank.scaling.scratch import materialize
+from matchrank.scaling.joins import JoinStrategy, lookup
+from matchrank.scaling.scratch import materialize_all
 
 TEAM_FEATURES = ("rating", "steady_rating", "form", "long_form", "rest")
 FEATURES = (*[f"{name}_diff" for name in TEAM_FEATURES], "head_to_head")
@@ -35,8 +35,29 @@ def margin_features(games: DataFrame, scale: MarginScale) -> DataFrame:
     """
     steady_margin = F.expr(scale.plausible_margin()).alias("steady_margin")
     games = games.select("*", steady_margin, *unordered_pair("home_id", "away_id"))
+    team_days, pair_days = materialize_all(_team_days(games), _pair_days(games))
+    pair_day = [*PAIR, "played_on"]
+    strategy = JoinStrategy.choose(games, pair_days, pair_day)
+    return lookup(attach_team_days(games, team_days), pair_days, pair_day, strategy=strategy).selectExpr(
+        "game_id",
+        "played_on",
+        "home_score - away_score AS margin",
+        "steady_margin",
+        *[f"home_{name} - away_{name} AS {name}_diff" for name in TEAM_FEATURES],
+        "coalesce(if(home_id = low_id, low_lead, -low_lead), 0D) AS head_to_head",
+    )
+
+
+def fit_margin_model(features: DataFrame, scale: MarginScale) -> LinearModel:
+    """A ridge model of the home margin; without training games, the plain rating difference."""
+    fit = fit_linear(features, FEATURES, F.col("steady_margin") + scale.centre)
+    return LinearModel({"rating_diff": 1.0}, 0.0) if fit is None else fit[0]
+
+
+def _team_days(games: DataFrame) -> DataFrame:
+    """:data:`TEAM_FEATURES` as they stood on the morning of each day that a team played."""
     rest = F.datediff("played_on", F.lag("played_on").over(Window.partitionBy("team_id").orderBy("played_on")))
-    team_days = (
+    return (
         game_sides(games, ["played_on", "steady_margin"])
         .groupBy(*TEAM_DAY)
         .agg(
@@ -53,27 +74,16 @@ def margin_features(games: DataFrame, scale: MarginScale) -> DataFrame:
             F.least(rest, F.lit(_FULLY_RESTED_DAYS)).cast("double").alias("rest"),
         )
     )
-    pair_days = (
+
+
+def _pair_days(games: DataFrame) -> DataFrame:
+    """The lower id's lead over the higher one, if any, before each day on which the two met."""
+    return (
         games.groupBy(*PAIR, "played_on")
         .agg(F.expr("count(*) AS games"), F.expr("sum(if(home_id = low_id, steady_margin, -steady_margin)) AS net"))
         .select(*PAIR, "played_on", _shrunk_mean("net", earlier_days(PAIR)).alias("low_lead"))
         .where("low_lead != 0")
     )
-    with_meetings = lookup(games, materialize(pair_days), [*PAIR, "played_on"])
-    return attach_team_days(with_meetings, team_days).selectExpr(
-        "game_id",
-        "played_on",
-        "home_score - away_score AS margin",
-        "steady_margin",
-        *[f"home_{name} - away_{name} AS {name}_diff" for name in TEAM_FEATURES],
-        "coalesce(if(home_id = low_id, low_lead, -low_lead), 0D) AS head_to_head",
-    )
-
-
-def fit_margin_model(features: DataFrame, scale: MarginScale) -> LinearModel:
-    """A ridge model of the home margin; without training games, the plain rating difference."""
-    fit = fit_linear(features, FEATURES, F.col("steady_margin") + scale.centre)
-    return LinearModel({"rating_diff": 1.0}, 0.0) if fit is None else fit[0]
 
 
 def _shrunk_mean(total: str, days: WindowSpec) -> Column:

@@ -29,9 +29,9 @@ def earlier_days(keys: Sequence[str] = ("team_id",), count: int | None = None) -
 
 
 def attach_team_days(games: DataFrame, team_days: DataFrame) -> DataFrame:
-    """Add each side's row of ``team_days`` for the game's date, as ``home_*`` and ``away_*``."""
+    """Add each side's row of the stored ``team_days`` for the game's date, as ``home_*`` and ``away_*``."""
     sides = {f"{side}_": [f"{side}_id", "played_on"] for side in ("home", "away")}
-    return lookup(games, materialize(team_days), TEAM_DAY, sides)
+    return lookup(games, team_days, TEAM_DAY, sides)
 
 
 def pregame_ratings(games: DataFrame, alpha: float = ALPHA) -> DataFrame:
@@ -44,7 +44,7 @@ def pregame_ratings(games: DataFrame, alpha: float = ALPHA) -> DataFrame:
         .select(*TEAM_DAY, prior.alias("prior"), net.alias("net"))
         .select(*TEAM_DAY, "prior", or_zero(F.try_divide("net", F.col("prior") + alpha)).alias("rating"))
     )
-    return attach_team_days(games, team_days).selectExpr(
+    return attach_team_days(games, materialize(team_days)).selectExpr(
         "*", "home_rating - away_rating AS rating_diff", "home_score - away_score AS margin"
     )
 

@@ -21,7 +21,7 @@ from matchrank.options import ALPHA, SOS_ITERS, SOS_WEIGHT, RatingSpec
 from matchrank.scaling.graph import EDGE, Graph
 from matchrank.scaling.joins import lookup
 from matchrank.scaling.scratch import materialize, materialize_all, save_step
-from matchrank.sources.league_files import KEYED_BY_ID
+from matchrank.sources.roles import KEYED_BY_ID
 
 
 def shrunk_rating(alpha: float = ALPHA) -> Column:

@@ -20,6 +20,7 @@ from matchrank.functions.numbers import sql_double
 from matchrank.operators.features import GAME_SIDES, home_margin, model_difference
 from matchrank.operators.sides import attach_to_games
 from matchrank.options import RIDGE_PENALTY
+from matchrank.scaling.joins import lookup
 
 FIT_SCHEMA = "games_used BIGINT, games_skipped BIGINT, slope DOUBLE, intercept DOUBLE, rmse DOUBLE, r2 DOUBLE"
 
@@ -100,6 +101,16 @@ def fit_ridge(features: DataFrame, scope: Sequence[str] = (), penalty: float = R
     return sums.select(*scope, fitted("sums", penalty).alias("fit")).select(*scope, "fit.*")
 
 
+def with_measured_rmse(fits: DataFrame, features: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The stored ``fits`` of :func:`fit_ridge` with their ``rmse`` taken from the residuals themselves.
+
+    A group of a few games can be fitted almost perfectly, and its moments then cancel down to noise.
+    """
+    lines = lookup(features, fits.select(*scope, "slope", "intercept"), scope, how="inner")
+    errors = lines.groupBy(*scope).agg(F.expr("sqrt(avg(pow(margin - intercept - slope * rating_diff, 2))) AS rmse"))
+    return fits.drop("rmse").join(errors, list(scope)).select(*fits.columns)
+
+
 def fit_ratings(
     games: DataFrame, stats: DataFrame, rating_cols: Sequence[str], penalty: float = RIDGE_PENALTY
 ) -> dict[str, RidgeFit]:
@@ -115,24 +126,28 @@ def fit_ratings(
 def fit_linear(
     rows: DataFrame, features: Sequence[str], label: Column, penalty: float = RIDGE_PENALTY
 ) -> tuple[LinearModel, float] | None:
-    """The ridge fit of ``label`` on ``features`` and its training RMSE, or None without labelled rows."""
+    """The ridge fit of ``label`` on ``features`` and its training RMSE, or None without labelled rows.
+
+    The features are differences between two teams. Their means are near 0, so plain sums of products
+    lose no precision, and they are few enough to stay in generated code.
+    """
     names = [*features, "_label"]
     pairs = list(itertools.combinations_with_replacement(range(len(names)), 2))
-    count, means, covariances = (
+    count, means, products = (
         rows.select(*features, label.alias("_label"))
         .where("_label IS NOT NULL")
         .selectExpr(
             "count(*)",
             f"array({', '.join(f'avg({name})' for name in names)})",
-            f"array({', '.join(f'covar_pop({names[i]}, {names[j]})' for i, j in pairs)})",
+            f"array({', '.join(f'sum({names[i]} * {names[j]})' for i, j in pairs)})",
         )
         .first()
     )
     if count == 0:
         return None
     scatter = np.empty((len(names), len(names)))
-    for (i, j), covariance in zip(pairs, covariances, strict=True):
-        scatter[i, j] = scatter[j, i] = covariance * count
+    for (i, j), product in zip(pairs, products, strict=True):
+        scatter[i, j] = scatter[j, i] = product - count * means[i] * means[j]
     slopes = np.linalg.solve(scatter[:-1, :-1] + penalty * np.eye(len(features)), scatter[:-1, -1])
     residual = np.append(-slopes, 1.0)
     model = LinearModel(dict(zip(features, slopes.tolist(), strict=True)), float(residual @ means))

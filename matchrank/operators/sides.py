@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchrank.functions.text import blank_as_null
 from matchrank.scaling.joins import JoinStrategy, lookup
-from matchrank.sources.league_files import KEYED_BY_ID
+from matchrank.sources.roles import KEYED_BY_ID
 
 
 def has_team_ids(games: DataFrame) -> bool:

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchrank.operators.sides import game_sides
-from matchrank.sources.csv_files import ENTRY_ORDER
-from matchrank.sources.league_files import KEYED_BY_ID
+from matchrank.sources.roles import ENTRY_ORDER, KEYED_BY_ID
 
 RECORD_COLUMNS = ("games_played", "wins", "losses", "win_pct")
 SCORING_COLUMNS = ("avg_points_for", "avg_points_against", "avg_margin")

@@ -11,7 +11,7 @@ from matchrank.operators.features import training_features
 from matchrank.operators.prediction import predict_baseline, prediction_report
 from matchrank.operators.ranking import rank_teams
 from matchrank.operators.ratings import rate_teams, team_ratings
-from matchrank.operators.ridge import fit_ridge
+from matchrank.operators.ridge import fit_ridge, with_measured_rmse
 from matchrank.options import RatingSpec
 from matchrank.scaling.concurrency import together
 from matchrank.scaling.scratch import materialize
@@ -82,8 +82,9 @@ def fit_league_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A ridge model of its own, with its in-sample error, for every league that has a scored game."""
     games = materialize(league_games(_files(spark, tables_dir)))
     stats = rate_teams(games, {"rating_shrunk": RatingSpec.shrunk()}, LEAGUE)
-    fits = fit_ridge(training_features(games, stats, scope=LEAGUE), LEAGUE)
-    return fits.where("games_used > 0").select("league_id", "games_used", "slope", "intercept", "rmse")
+    features = materialize(training_features(games, stats, scope=LEAGUE).select(*LEAGUE, "rating_diff", "margin"))
+    fits = materialize(fit_ridge(features, LEAGUE).where("games_used > 0"))
+    return with_measured_rmse(fits, features, LEAGUE).select(*LEAGUE, "games_used", "slope", "intercept", "rmse")
 
 
 def league_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,6 @@ Keys = Sequence[Column | str]
 HOT_KEY_SETTING = "spark.matchrank.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# Keys outside the most frequent thousand each hold under 0.1% of the rows; they join unsalted.
 _MOST_SALTED_KEYS = 1_000
 _SIGHTINGS_OF_A_HOT_KEY = 100
 
@@ -55,7 +54,12 @@ class Salting:
 
     @classmethod
     def detect(cls, rows: DataFrame, *key_sets: Keys) -> Salting:
-        """Estimate which keys are hot. The estimate steers the load only, never the join's result."""
+        """Estimate which keys are hot. The estimate steers the load only; every row joins either way.
+
+        Only the most frequent keys are salted. Any other key has less than half a partition's worth
+        of the rows, or less than a thousandth of them.
+        """
+        partitions = shuffle_partitions(rows)
         hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         sightings = min(hot_rows, _SIGHTINGS_OF_A_HOT_KEY)
         hottest = (
@@ -66,9 +70,9 @@ class Salting:
             .count()
             .where(F.col("count") >= sightings)
             .orderBy(F.desc("count"))
-            .take(_MOST_SALTED_KEYS)
+            .take(min(2 * partitions, _MOST_SALTED_KEYS))
         )
-        return cls(tuple(row.hash for row in hottest), shuffle_partitions(rows))
+        return cls(tuple(row.hash for row in hottest), partitions)
 
     def one_salt(self, keys: Keys) -> Column:
         """The salt of a row on the skewed side.
@@ -127,19 +131,21 @@ def lookup(
         for prefix, side in (sides or {"": keys}).items()
     }
     strategy = strategy or JoinStrategy.choose(rows, table, *typed_sides.values())
-    table_keys = [f"_key{position}" for position in range(len(keys))]
-    table = table.select(*keys, *values)
-    for prefix, row_keys in typed_sides.items():
+    row_keys, table_keys = ([f"_{owner}_key{number}" for number in range(len(keys))] for owner in ("row", "table"))
+    matches = [f"{own} <=> {other}" for own, other in zip(row_keys, table_keys, strict=True)]
+    if strategy.salting.hot_hashes:
+        matches.append("_row_salt = _table_salt")
+    for prefix, side_keys in typed_sides.items():
         added = [prefix + name for name in values]
-        side = table.toDF(*table_keys, *added)
-        matches = [key.eqNullSafe(side[name]) for key, name in zip(row_keys, table_keys, strict=True)]
+        side = table.select(*keys, *values).toDF(*table_keys, *added)
+        rows = rows.withColumns(dict(zip(row_keys, side_keys, strict=True))).drop(*added)
         if strategy.broadcast:
             side = F.broadcast(side)
         elif strategy.salting.hot_hashes:
             rows = rows.withColumn("_row_salt", strategy.salting.one_salt(row_keys))
-            side = side.withColumn("_salt", strategy.salting.every_salt(table_keys))
-            matches.append(rows["_row_salt"] == side["_salt"])
-        rows = rows.drop(*added).join(side, matches, how).drop(*table_keys, "_row_salt", "_salt")
+            side = side.withColumn("_table_salt", strategy.salting.every_salt(table_keys))
+        rows = rows.join(side, F.expr(" AND ".join(matches)), how)
+        rows = rows.drop(*row_keys, *table_keys, "_row_salt", "_table_salt")
     return rows
 
 

@@ -9,12 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from matchrank.filesystem import PathLike, child, exists, replaceable
 from matchrank.sources.conform import conform_games, conform_matchups
-from matchrank.sources.roles import MATCHUP_FILES
-
-# A column that rises through a results file. It decides which of a team's names is its first.
-ENTRY_ORDER = "entry_order"
-
-NO_MATCHUP_FILE_MESSAGE = f"no matchup file; accepted file names: {', '.join(MATCHUP_FILES)}"
+from matchrank.sources.roles import ENTRY_ORDER, MATCHUP_FILES, NO_MATCHUP_FILE_MESSAGE
 
 # RFC 4180 quoting. Left to its defaults, Spark trims cells and treats backslashes as escapes.
 READ_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}

@@ -9,36 +9,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchrank.functions.csv_text import cell_text, raw_cells, records
+from matchrank.functions.csv_text import cell_text, first_record, raw_cells, records
 from matchrank.sources.conform import parse_cell
-from matchrank.sources.csv_files import NO_MATCHUP_FILE_MESSAGE
 from matchrank.sources.roles import (
     GAME_ROLES,
+    KEYED_BY_ID,
     MATCHUP_FILES,
     MATCHUP_ROLES,
+    NO_MATCHUP_FILE_MESSAGE,
     RESULTS_FILE,
     Role,
     normalise_headers,
     role_position,
 )
 
-# Whether a game's league identifies teams by id. It lets leagues of both kinds share one table.
-KEYED_BY_ID = "keyed_by_id"
-
 _RECORDS_PER_BLOCK = 1_000
 
 
 def header_roles(files: DataFrame) -> DataFrame:
     """One row per results or matchup file and role, with the header cell and position that play it."""
 
-    def of(file_names: Sequence[str], roles: Sequence[Role]) -> DataFrame:
-        resolved = _with_positions(files.where(F.col("file_name").isin(*file_names)), roles)
-        names = [role.name for role in roles]
-        return resolved.unpivot(["league_id", "file_name", "headers"], names, "role_name", "column_no")
+    def positions(roles: Sequence[Role]) -> Column:
+        return F.create_map(*[part for role in roles for part in (F.lit(role.name), _position(role))])
 
-    header_cell = F.try_element_at("headers", F.col("column_no")).alias("header_cell")
-    both = of([RESULTS_FILE], GAME_ROLES).unionByName(of(MATCHUP_FILES, MATCHUP_ROLES))
-    return both.select("league_id", "file_name", "role_name", header_cell, "column_no")
+    by_role = F.when(_is_results_file(), positions(GAME_ROLES)).otherwise(positions(MATCHUP_ROLES))
+    return (
+        _with_headers(files.where(_is_results_file() | _is_matchup_file()))
+        .select("league_id", "file_name", "headers", F.explode(by_role).alias("role_name", "column_no"))
+        .withColumn("header_cell", F.try_element_at("headers", F.col("column_no")))
+        .select("league_id", "file_name", "role_name", "header_cell", "column_no")
+    )
 
 
 def check_folders(files: DataFrame) -> DataFrame:
@@ -47,94 +47,113 @@ def check_folders(files: DataFrame) -> DataFrame:
     ``status``, ``missing_role`` and ``reason`` describe the first problem. ``results_problem`` and
     ``matchups_problem`` hold the same three fields for each file on its own, or null.
     """
-    is_results, rank = F.col("file_name") == RESULTS_FILE, _matchup_file_rank()
-    headers = F.when(is_results | (rank > 0), _headers(records(F.col("file_text"))))
-    first_matchup_file = F.min(F.when(rank > 0, F.struct(rank.alias("rank"), "file_name", "headers")))
-    folders = (
-        files.select("league_id", "file_name", headers.alias("headers"))
-        .groupBy("league_id")
-        .agg(F.min(F.when(is_results, F.col("headers"))).alias("results"), first_matchup_file.alias("first"))
-        .select("league_id", "results", F.col("first.headers").alias("matchups"), "first.file_name")
-        .withColumns({f"{name}_normalised": normalise_headers(F.col(name)) for name in ("results", "matchups")})
+    results = F.struct(
+        F.when(_has_team_ids(), "id").otherwise("name").alias("key_mode"),
+        _missing_column("results_column_missing", GAME_ROLES).alias("problem"),
     )
-    id_positions = [role_position(F.col("results_normalised"), role) for role in GAME_ROLES if role.kind == "id"]
-    has_ids = F.forall(F.array(*id_positions), lambda position: position.isNotNull())
-    problems = folders.select(
-        "league_id",
-        F.col("file_name").alias("matchup_file"),
-        F.when(has_ids, "id").when(F.col("results").isNotNull(), "name").alias("key_mode"),
-        _problem("results", "results", GAME_ROLES, f"no results file {RESULTS_FILE}").alias("results_problem"),
-        _problem("matchups", "matchup", MATCHUP_ROLES, NO_MATCHUP_FILE_MESSAGE).alias("matchups_problem"),
+    matchups = F.struct(
+        _matchup_file_rank().alias("rank"),
+        "file_name",
+        _missing_column("matchup_column_missing", MATCHUP_ROLES).alias("problem"),
     )
+    no_results = _problem("no_results_file", None, F.lit(f"no results file {RESULTS_FILE}"))
+    no_matchups = _problem("no_matchup_file", None, F.lit(NO_MATCHUP_FILE_MESSAGE))
     first = F.coalesce("results_problem", "matchups_problem")
-    return problems.withColumns(
-        {"status": F.coalesce(first.status, F.lit("ok")), "missing_role": first.missing_role, "reason": first.reason}
+    return (
+        _with_headers(files)
+        .select(
+            "league_id",
+            F.when(_is_results_file(), results).alias("results"),
+            F.when(_is_matchup_file(), matchups).alias("matchups"),
+        )
+        .groupBy("league_id")
+        .agg(F.min("results").alias("results"), F.min("matchups").alias("matchups"))
+        .select(
+            "league_id",
+            F.col("matchups.file_name").alias("matchup_file"),
+            "results.key_mode",
+            F.when(F.isnull("results"), no_results).otherwise(F.col("results.problem")).alias("results_problem"),
+            F.when(F.isnull("matchups"), no_matchups).otherwise(F.col("matchups.problem")).alias("matchups_problem"),
+        )
+        .withColumn("status", F.coalesce(first.status, F.lit("ok")))
+        .withColumns({"missing_role": first.missing_role, "reason": first.reason})
     )
 
 
 def league_games(files: DataFrame) -> DataFrame:
     """The typed records of every results file that has the required columns, numbered by ``row_no``."""
-    results = _with_positions(files.where(F.col("file_name") == RESULTS_FILE), GAME_ROLES)
-    has_ids = F.col("home_id").isNotNull() & F.col("away_id").isNotNull()
-    return _typed_records(results.withColumn(KEYED_BY_ID, has_ids), GAME_ROLES, keep=KEYED_BY_ID)
+    results = _with_headers(files.where(_is_results_file())).withColumn(KEYED_BY_ID, _has_team_ids())
+    return _typed_records(results, GAME_ROLES, keep=KEYED_BY_ID)
 
 
 def league_matchups(files: DataFrame) -> DataFrame:
     """The typed records of each league's first matchup file, if that has the required columns."""
-    rank = _matchup_file_rank()
-    choice = F.row_number().over(Window.partitionBy("league_id").orderBy(rank))
-    chosen = files.where(F.col("file_name").isin(*MATCHUP_FILES)).withColumn("choice", choice).where("choice = 1")
-    return _typed_records(_with_positions(chosen, MATCHUP_ROLES), MATCHUP_ROLES, keep="file_name")
+    choice = F.row_number().over(Window.partitionBy("league_id").orderBy(_matchup_file_rank()))
+    chosen = files.where(_is_matchup_file()).withColumn("choice", choice).where("choice = 1")
+    return _typed_records(_with_headers(chosen), MATCHUP_ROLES, keep="file_name")
 
 
-def _matchup_file_rank() -> Column:
-    """1 for the preferred matchup file name, and so on; 0 for any other file."""
-    return F.array_position(F.lit(list(MATCHUP_FILES)), F.col("file_name"))
+def _is_results_file() -> Column:
+    return F.col("file_name") == RESULTS_FILE
+
 
+def _is_matchup_file() -> Column:
+    return F.col("file_name").isin(*MATCHUP_FILES)
 
-def _headers(file_records: Column) -> Column:
-    return F.coalesce(F.transform(raw_cells(F.get(file_records, 0)), cell_text), F.array())
+
+def _matchup_file_rank() -> Column:
+    return F.array_position(F.lit(list(MATCHUP_FILES)), F.col("file_name"))
 
 
-def _with_positions(files: DataFrame, roles: Sequence[Role]) -> DataFrame:
-    """Files with their ``records``, their ``headers`` and, under each role's name, its position."""
+def _with_headers(files: DataFrame) -> DataFrame:
+    """Add the header cells as written, in ``headers``, and as they are matched, in ``normalised``."""
+    headers = F.coalesce(F.transform(raw_cells(F.col("header_record")), cell_text), F.array())
     return (
-        files.select("league_id", "file_name", records(F.col("file_text")).alias("records"))
-        .withColumn("headers", _headers(F.col("records")))
+        files.withColumn("header_record", first_record(F.col("file_text")))
+        .withColumn("headers", headers)
         .withColumn("normalised", normalise_headers(F.col("headers")))
-        .withColumns({role.name: role_position(F.col("normalised"), role) for role in roles})
     )
 
 
+def _position(role: Role) -> Column:
+    return role_position(F.col("normalised"), role)
+
+
+def _has_team_ids() -> Column:
+    home, away = (_position(role).isNotNull() for role in GAME_ROLES if role.kind == "id")
+    return home & away
+
+
 def _typed_records(files: DataFrame, roles: Sequence[Role], keep: str) -> DataFrame:
-    # As a filter, this test would be pushed below the projections and split each file once per alias.
-    is_usable = F.forall(F.array(*[role.name for role in roles if role.required]), lambda at: at.isNotNull())
-    numbered = F.posexplode(F.when(is_usable, F.col("records"))).alias("row_no", "record")
+    names = [role.name for role in roles]
+    # As a filter, this test would be pushed below the projections and read each header once per alias.
+    is_usable = F.expr(" AND ".join(f"{role.name} IS NOT NULL" for role in roles if role.required))
+    numbered = F.posexplode(F.when(is_usable, records(F.col("file_text")))).alias("row_no", "record")
     row = ["league_id", keep, "row_no"]
     return (
-        files.select("league_id", keep, *[role.name for role in roles], numbered)
+        files.withColumns({role.name: _position(role) for role in roles})
+        .select("league_id", keep, *names, numbered)
         .where("row_no > 0")
         # A long file is parsed by many tasks, while a short one stays together.
         .repartition("league_id", F.floor(F.col("row_no") / _RECORDS_PER_BLOCK))
         .withColumns({"cells": raw_cells(F.col("record")), "row_no": F.col("row_no").cast("bigint")})
-        .select(*row, *[F.try_element_at("cells", F.col(role.name)).alias(role.name) for role in roles])
+        .selectExpr(*row, *[f"try_element_at(cells, {name}) AS {name}" for name in names])
         # Coming out of a generator, the cells are not split again for every filter that is put on them.
-        .select(*row, F.inline(F.array(F.struct(*[cell_text(F.col(role.name)).alias(role.name) for role in roles]))))
+        .select(*row, F.inline(F.array(F.struct(*[cell_text(F.col(name)).alias(name) for name in names]))))
         .select(*row, *[parse_cell(F.col(role.name), role).alias(role.name) for role in roles])
     )
 
 
-def _problem(headers: str, kind: str, roles: Sequence[Role], no_file_message: str) -> Column:
-    """What keeps the file whose header is in the column ``headers`` from loading, or null."""
+def _problem(status: str, role: str | None, reason: Column) -> Column:
+    missing_role = F.lit(role).cast("string")
+    return F.struct(F.lit(status).alias("status"), missing_role.alias("missing_role"), reason.alias("reason"))
+
+
+def _missing_column(status: str, roles: Sequence[Role]) -> Column:
+    """The problem of a file whose header lacks a required one of ``roles``, or null."""
 
-    def described(status: str, role: str | None, reason: Column) -> Column:
-        missing_role = F.lit(role).cast("string").alias("missing_role")
-        return F.struct(F.lit(status).alias("status"), missing_role, reason.alias("reason"))
+    def lacking(role: Role) -> Column:
+        reason = F.concat(F.lit(f"{role.missing_message}; headers found: "), F.to_json("headers"))
+        return F.when(_position(role).isNull(), _problem(status, role.name, reason))
 
-    problem = F.when(F.col(headers).isNull(), described(f"no_{kind}_file", None, F.lit(no_file_message)))
-    for role in roles:
-        if role.required:
-            reason = F.concat(F.lit(f"{role.missing_message}; headers found: "), F.to_json(headers))
-            is_missing = role_position(F.col(f"{headers}_normalised"), role).isNull()
-            problem = problem.when(is_missing, described(f"{kind}_column_missing", role.name, reason))
-    return problem
+    return F.coalesce(*[lacking(role) for role in roles if role.required])

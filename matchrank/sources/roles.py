@@ -31,6 +31,12 @@ class Role:
 # The file names of a data folder. The first matchup file that is present counts.
 RESULTS_FILE = "Train.csv"
 MATCHUP_FILES = ("Derbies.csv", "Test.csv", "Predictions.csv")
+NO_MATCHUP_FILE_MESSAGE = f"no matchup file; accepted file names: {', '.join(MATCHUP_FILES)}"
+
+# Columns that the readers add to games. The first rises through a results file, and decides which of a
+# team's names is its first. The second tells, in a table of many leagues, if a game's league has team ids.
+ENTRY_ORDER = "entry_order"
+KEYED_BY_ID = "keyed_by_id"
 
 # The header spellings that results files and matchup files are known to use.
 GAME_ROLES = (
@@ -96,6 +102,5 @@ def normalise_headers(headers: Column) -> Column:
 
 def role_position(normalised: Column, role: Role) -> Column:
     """:func:`resolve_roles` for headers that are data: the role's position from 1, or null."""
-    backwards = F.reverse(normalised)
-    from_end = F.coalesce(*[F.nullif(F.array_position(backwards, alias), F.lit(0)) for alias in role.aliases])
-    return (F.array_size(normalised) + 1 - from_end).cast("int")
+    best_alias = F.get(F.array_intersect(F.lit(list(role.aliases)), normalised), 0)
+    return (F.array_size(normalised) + 1 - F.array_position(F.reverse(normalised), best_alias)).cast("int")

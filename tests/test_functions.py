@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from matchrank.functions.calendar import run_stamp, utc_day
-from matchrank.functions.csv_text import cell_text, raw_cells, records
+from matchrank.functions.csv_text import cell_text, first_record, raw_cells, records
 from matchrank.functions.numbers import comparable, two_decimals
 from matchrank.functions.parsing import parse_date, parse_id, parse_score
 from matchrank.functions.text import WHITE_SPACE, blank_as_null, strip
@@ -52,8 +52,9 @@ def test_all_short_texts_as_scores_and_ids(spark):
 
 def test_ids_are_exact_up_to_64_bits(spark):
     ids = {"9007199254740993.0": 2**53 + 1, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63), "0" * 50 + "7": 7}
-    others = [None, "T12", str(2**63), "12." + "0" * 40 + "1", "1e-99999999999", "1e99999999999"]
-    assert_maps(spark, parse_id, ids | {"0e99999999999": 0} | dict.fromkeys(others))
+    others = [None, "T12", str(2**63), "12." + "0" * 40 + "1", "123456789012345678.5"]
+    others += [f"1e{sign}{'9' * digits}" for sign in "+-" for digits in (2, 8, 9, 11)]
+    assert_maps(spark, parse_id, ids | {"0e99999999999": 0, "5." + "0" * 5000: 5} | dict.fromkeys(others))
 
 
 def test_dates(spark):
@@ -91,6 +92,11 @@ def test_records(spark):
     assert_maps(spark, records, lines)
 
 
+def test_the_first_record_is_the_first_of_the_records(spark):
+    agrees = dict.fromkeys(texts("\ufeffa \r\n", 5), True) | {"\n" * 100_000 + "a" * 100_000: True}
+    assert_maps(spark, lambda text: first_record(text).eqNullSafe(F.get(records(text), 0)), agrees)
+
+
 def test_cells_read_back_what_a_csv_writer_wrote(spark):
     expected = {}
     for cells in [*itertools.product(texts('a", \\', 2), repeat=2), ['"long", ' * 50_000, "x"]]:
