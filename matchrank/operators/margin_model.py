@@ -6,9 +6,12 @@ a least-squares fit, so margins are held within a plausible range for both.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from dataclasses import astuple, dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from matchrank.filesystem import PathLike, child
 from matchrank.functions.numbers import or_zero
 from matchrank.operators.bayes import MarginScale
 from matchrank.operators.pairings import PAIR, unordered_pair
@@ -18,12 +21,14 @@ from matchrank.operators.sides import game_sides
 from matchrank.options import ALPHA
 from matchrank.scaling.joins import JoinStrategy, lookup
 from matchrank.scaling.scratch import materialize_all
+from matchrank.sources.tables import small_table, store
 
 TEAM_FEATURES = ("rating", "steady_rating", "form", "long_form", "rest")
 FEATURES = (*[f"{name}_diff" for name in TEAM_FEATURES], "head_to_head")
 
 _LONG_FORM_DAYS = 20
 _FULLY_RESTED_DAYS = 14
+_MODEL_SCHEMA = "centre DOUBLE, deviation DOUBLE, coefficients MAP<STRING, DOUBLE>, intercept DOUBLE"
 
 
 def margin_features(games: DataFrame, scale: MarginScale) -> DataFrame:
@@ -48,10 +53,28 @@ def margin_features(games: DataFrame, scale: MarginScale) -> DataFrame:
     )
 
 
-def fit_margin_model(features: DataFrame, scale: MarginScale) -> LinearModel:
-    """A ridge model of the home margin; without training games, the plain rating difference."""
-    fit = fit_linear(features, FEATURES, F.col("steady_margin") + scale.centre)
-    return LinearModel({"rating_diff": 1.0}, 0.0) if fit is None else fit[0]
+@dataclass(frozen=True)
+class MarginModel:
+    """A linear model on :func:`margin_features`, with the scale that those have to be built with."""
+
+    scale: MarginScale
+    linear: LinearModel
+
+    @classmethod
+    def fit(cls, features: DataFrame, scale: MarginScale) -> MarginModel:
+        """A ridge model of the home margin; without training games, the plain rating difference."""
+        fit = fit_linear(features, FEATURES, F.col("steady_margin") + scale.centre)
+        return cls(scale, LinearModel({"rating_diff": 1.0}, 0.0) if fit is None else fit[0])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: PathLike) -> MarginModel:
+        """The model that :meth:`save` has stored."""
+        centre, deviation, coefficients, intercept = spark.read.schema(_MODEL_SCHEMA).parquet(child(path)).first()
+        return cls(MarginScale(centre, deviation), LinearModel(coefficients, intercept))
+
+    def save(self, spark: SparkSession, path: PathLike) -> None:
+        """Store the model as a table of one row."""
+        store(small_table(spark, [(*astuple(self.scale), *astuple(self.linear))], _MODEL_SCHEMA), path)
 
 
 def _team_days(games: DataFrame) -> DataFrame:

@@ -30,6 +30,11 @@ def shrunk_rating(alpha: float = ALPHA) -> Column:
     return F.expr(f"try_divide(games_played, games_played + {shrinkage}) * avg_margin")
 
 
+def rate_totals(totals: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Add the record, the scoring averages and ``rating_shrunk`` to team totals, row by row."""
+    return with_averages(totals).withColumn("rating_shrunk", shrunk_rating(alpha))
+
+
 def team_ratings(
     games: DataFrame,
     alpha: float = ALPHA,
@@ -116,7 +121,7 @@ def converged_ratings(games: DataFrame, spec: RatingSpec, tolerance: float = 5e-
     if weight >= 1:
         raise ValueError(f"ratings settle only for a sos_weight between -1 and 1, not {spec.sos_weight!r}")
     boost = sql_double(2 / (1 + math.sqrt(1 - weight**2)))
-    shrunk = with_averages(team_totals(games)).select("team_id", shrunk_rating(spec.alpha).alias("rating_shrunk"))
+    shrunk = rate_totals(team_totals(games), spec.alpha).select("team_id", "rating_shrunk")
     start, edges = materialize_all(shrunk.where("team_id IS NOT NULL"), schedule_graph(games).orderBy(*EDGE))
     copies = ("rating_sos", "rating_sos_base", "rating_limit", "rating_limit_base", "guess", "earlier_guess")
     state = start.selectExpr("*", *[f"rating_shrunk AS {name}" for name in copies])

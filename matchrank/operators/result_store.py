@@ -1,4 +1,4 @@
-"""Stored results and team totals that reports keep current."""
+"""Stored results and team ratings that reports keep current."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchrank.filesystem import PathLike, child
-from matchrank.operators.ratings import shrunk_rating
+from matchrank.operators.ratings import rate_totals
 from matchrank.operators.reports import QUARANTINE_SCHEMA, deciding_reports, unusable_reports
 from matchrank.operators.sides import game_sides
-from matchrank.operators.teams import TOTALS, sum_totals, team_totals, with_averages
+from matchrank.operators.teams import TOTALS, sum_totals
 from matchrank.operators.validation import distinct_games, with_scores
 from matchrank.options import ALPHA
 from matchrank.scaling.concurrency import together
@@ -18,8 +18,9 @@ from matchrank.scaling.scratch import materialize, materialize_measured, scratch
 from matchrank.sources.incremental import AppendTable, UpsertTable
 from matchrank.sources.tables import GAME_CELLS, GAME_CELLS_SCHEMA, SCHEMAS
 
-TOTALS_SCHEMA = "team_id BIGINT, games_played BIGINT, wins BIGINT, points_for DOUBLE, points_against DOUBLE"
+LIVE_TEAM_SCHEMA = "team_id BIGINT, games_played BIGINT, wins BIGINT, avg_margin DOUBLE, rating_shrunk DOUBLE"
 
+_STORED_TEAM_SCHEMA = f"{LIVE_TEAM_SCHEMA}, points_for DOUBLE, points_against DOUBLE"
 _STORED_GAME_SCHEMA = f"game_id BIGINT, {GAME_CELLS_SCHEMA}, report_id BIGINT, reported_at TIMESTAMP, is_void BOOLEAN"
 
 # Moderate multiples of 1/1024 add and subtract exactly. Taking back any other score, say a mistyped
@@ -27,12 +28,6 @@ _STORED_GAME_SCHEMA = f"game_id BIGINT, {GAME_CELLS_SCHEMA}, report_id BIGINT, r
 _IS_INEXACT = " OR ".join(f"abs({name}) > 1e6 OR {name} * 1024 % 1 != 0" for name in ("points_for", "points_against"))
 
 
-def current_ratings(totals: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """The live team table that follows from stored totals."""
-    rated = with_averages(totals).withColumn("rating_shrunk", shrunk_rating(alpha))
-    return rated.select("team_id", "games_played", "wins", "avg_margin", "rating_shrunk")
-
-
 class ResultStore:
     """The current state of every game, with its cells as written.
 
@@ -91,30 +86,33 @@ class ResultStore:
 
 
 class RatingStore:
-    """Team totals that follow a :class:`ResultStore`, rewriting only the teams that a merge affects."""
+    """A team table that follows a :class:`ResultStore`, rewriting only the teams that a merge affects."""
 
-    def __init__(self, spark: SparkSession, path: PathLike) -> None:
+    def __init__(self, spark: SparkSession, path: PathLike, alpha: float = ALPHA) -> None:
         self._spark = spark
-        self._totals = UpsertTable(spark, child(path, "teams"), TOTALS_SCHEMA, "team_id", keep="games_played > 0")
+        self._alpha = alpha
+        self._teams = UpsertTable(spark, child(path, "teams"), _STORED_TEAM_SCHEMA, "team_id", keep="games_played > 0")
         self.results = ResultStore(spark, path)
 
     def create(self, results: DataFrame) -> None:
         """Start from ``results``, unless the store exists."""
         self.results.create(results)
-        self._totals.create(team_totals(with_scores(self.results.games(as_of=0))).where("team_id IS NOT NULL"))
+        totals = self._sides(self.results.games(as_of=0)).groupBy("team_id").agg(*sum_totals())
+        self._teams.create(rate_totals(totals, self._alpha))
 
     def apply(self, feed: DataFrame) -> None:
-        """Merge ``feed``, and catch up on every merge that the totals lack, such as one cut off by a stop."""
+        """Merge ``feed``, and catch up on every merge that the teams lack, such as one cut off by a stop."""
         self.results.merge(feed)
-        for merge in range(self._totals.last_batch() + 1, self.results.last_merge() + 1):
+        for merge in range(self._teams.last_batch() + 1, self.results.last_merge() + 1):
             with scratch_scope(self._spark):
-                self._totals.upsert(self._totals_after(merge), merge)
+                self._teams.upsert(rate_totals(self._totals_after(merge), self._alpha), merge)
 
-    def ratings(self, alpha: float = ALPHA, as_of: int | None = None) -> DataFrame:
+    def ratings(self, as_of: int | None = None) -> DataFrame:
         """Record and shrunk rating of every team that has a game, now or after merge ``as_of``."""
-        return current_ratings(self._totals.read(as_of), alpha)
+        return self._teams.read(as_of).drop("points_for", "points_against")
 
     def _totals_after(self, merge: int) -> DataFrame:
+        """The new totals of the teams that ``merge`` affects; all 0 for one that is left without games."""
         steps, counts = materialize_measured(
             self._sides(self.results.changes(merge), "sign")
             .groupBy("team_id")
@@ -122,8 +120,7 @@ class RatingStore:
             recounts="count_if(needs_recount)",
         )
         exact = steps.where("NOT needs_recount").drop("needs_recount")
-        before = self._totals.read(as_of=merge - 1, only=exact)
-        parts = before.unionByName(exact)
+        parts = self._teams.read(as_of=merge - 1, only=exact).select(*exact.columns).union(exact)
         if counts["recounts"]:
             teams = steps.where("needs_recount").select("team_id")
             sides = lookup(self._sides(self.results.games(merge)), teams, ["team_id"], how="inner")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -73,10 +73,11 @@ def run_forecast(
 
 
 def publish(result: Forecast, archive: RunArchive, stamp: str | None = None) -> RunSummary:
-    """Store a forecast's predictions and rankings under one stamp, by default the current time."""
+    """Store a forecast's predictions, rankings and summary under one stamp, by default the current time."""
     stamp = stamp or current_stamp()
     matchups, teams = archive.publish(stamp, prediction.prediction_report(result.predictions), result.rankings)
     summary = RunSummary(stamp, result.game_count, matchups, teams, result.fit)
+    archive.write_summary(stamp, asdict(summary))
     logger.info("Published %s", summary)
     return summary
 

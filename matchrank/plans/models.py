@@ -73,10 +73,9 @@ def feature_margin_model(
     games, out_dir = stored_clean_games(spark, tables_dir), output_folder(spark, out_dir)
     scale = MarginScale.of(split_by_date(games, test_from)[0])
     train, test = split_by_date(materialize(margin_model.margin_features(games, scale)), test_from)
-    model = margin_model.fit_margin_model(train, scale)
-    terms = [*model.terms(), *[(f"margin_{name}", value) for name, value in vars(scale).items()]]
-    store(small_table(spark, terms, "term STRING, coefficient DOUBLE"), child(out_dir, "model"))
-    predicted = test.select("game_id", "margin", "rating_diff", model.predict().alias("predicted_margin"))
+    model = margin_model.MarginModel.fit(train, scale)
+    model.save(spark, child(out_dir, "model"))
+    predicted = test.select("game_id", "margin", "rating_diff", model.linear.predict().alias("predicted_margin"))
     predictions = store(predicted, child(out_dir, "predictions"))
     errors = predictions.selectExpr(
         "count(*) AS test_games",

@@ -35,8 +35,10 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], by: S
         .withColumn("_group", F.struct(*group))
         .select("_group", "_slice", (rows_before - F.col("start") + 1).alias("_shift"))
     )
+    # Without groups there is one shift per shuffle partition, however many rows there are.
+    shifts = with_real_size(shifts) if by else F.broadcast(shifts)
     number = F.col("_position") + F.col("_shift")
-    return in_order.join(with_real_size(shifts), ["_group", "_slice"]).select(*rows.columns, number.alias(name))
+    return in_order.join(shifts, ["_group", "_slice"]).select(*rows.columns, number.alias(name))
 
 
 def top_rows(rows: DataFrame, count: int, name: str, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timezone
+from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +70,7 @@ class RunArchive:
 
         <path>/history/predictions/run_stamp=20250520_080000/
         <path>/history/rankings/run_stamp=20250520_080000/
+        <path>/history/summary/run_stamp=20250520_080000/
         <path>/latest/predictions/
         <path>/latest/rankings/
 
@@ -97,6 +100,15 @@ class RunArchive:
             )
         return predicted, ranked
 
+    def write_summary(self, stamp: str, summary: Mapping[str, Any]) -> None:
+        """Keep a run's counts and fit beside its outputs, as one line of JSON."""
+        line = small_table(self._spark, [(json.dumps(summary),)], "value STRING")
+        line.write.mode("overwrite").text(self.folder("summary", stamp))
+
+    def summaries(self) -> DataFrame:
+        """One row per run that has a summary."""
+        return self._spark.read.json(child(self._path, "history", "summary")).drop("run_stamp")
+
     def stamps(self) -> list[str]:
         """The stamps of the complete runs, oldest first."""
         predictions, rankings = (
@@ -124,7 +136,7 @@ class RunArchive:
         return contents
 
     def folder(self, dataset: str, stamp: str = LATEST) -> str:
-        """Where a run's ``predictions`` or ``rankings`` are kept."""
+        """Where a run's ``predictions``, ``rankings`` or ``summary`` are kept."""
         if stamp == LATEST:
             return child(self._path, LATEST, dataset)
         if not re.fullmatch(r"\d{8}_\d{6}", stamp):

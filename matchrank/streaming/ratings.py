@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchrank.filesystem import PathLike, child
-from matchrank.operators.result_store import RatingStore, current_ratings
+from matchrank.operators.ratings import rate_totals
+from matchrank.operators.result_store import LIVE_TEAM_SCHEMA, RatingStore
 from matchrank.operators.teams import team_totals
 from matchrank.operators.validation import with_scores
 from matchrank.options import ALPHA
 from matchrank.sources.incremental import UpsertTable
 from matchrank.streaming.job import StreamJob
 
-_TEAM_SCHEMA = "team_id BIGINT, games_played BIGINT, wins BIGINT, avg_margin DOUBLE, rating_shrunk DOUBLE"
-
 
 class TeamRatingsStream(StreamJob):
     """Keep each team's record and shrunk rating current as results files arrive.
@@ -24,11 +23,11 @@ class TeamRatingsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: PathLike, alpha: float = ALPHA) -> None:
         super().__init__(spark, out_dir)
-        self._teams = UpsertTable(spark, child(out_dir, "teams"), _TEAM_SCHEMA, "team_id")
+        self._teams = UpsertTable(spark, child(out_dir, "teams"), LIVE_TEAM_SCHEMA, "team_id")
         self._alpha = alpha
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return current_ratings(team_totals(with_scores(stream)).where("team_id IS NOT NULL"), self._alpha)
+        return rate_totals(team_totals(with_scores(stream)).where("team_id IS NOT NULL"), self._alpha)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self._teams.upsert(rows, batch)
@@ -48,12 +47,11 @@ class CorrectedRatingsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: PathLike, results: DataFrame, alpha: float = ALPHA) -> None:
         super().__init__(spark, out_dir)
-        self._store = RatingStore(spark, out_dir)
+        self._store = RatingStore(spark, out_dir, alpha)
         self._store.create(results)
-        self._alpha = alpha
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self._store.apply(rows)
 
     def result(self) -> DataFrame:
-        return self._store.ratings(self._alpha)
+        return self._store.ratings()

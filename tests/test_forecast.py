@@ -69,6 +69,7 @@ def test_the_default_run_from_files(spark, data_dir, tmp_path):
     summary = run_forecast(spark, data_dir, tmp_path / "out")
     archive = RunArchive(spark, tmp_path / "out")
     assert astuple(summary) == (archive.stamps()[0], 5, 5, 4, None)
+    assert_rows(archive.summaries().select(*vars(summary)), [astuple(summary)])
     winners, margins = ["Ash", "Cedar", "Ash", "Yew", "Cedar"], [3.25, -1.75, 2.5, 0, -0.5]
     assert_rows(picks(archive.predictions()), zip(map(str, range(101, 106)), winners, margins, strict=True))
     assert_rows(archive.rankings(), [(1, "Ash", 2.5), (2, "Cedar", -0.25), (3, "Birch", -0.75), (4, "Dune", -2)])

@@ -13,8 +13,10 @@ import pytest
 
 from matchrank.operators import bootstrap, network, team_strengths
 from matchrank.operators.bayes import MarginScale, dynamic_ratings
+from matchrank.operators.margin_model import MarginModel, margin_features
 from matchrank.options import RatingSpec
 from matchrank.plans import evaluation, leagues, models, quality, rankings, rating_systems
+from matchrank.plans.inputs import stored_clean_games
 from matchrank.plans.inputs_sql import CLEAN, PREGAME, SCORED, statement
 from matchrank.plans.leagues_sql import LEAGUE_GAMES
 from matchrank.plans.ratings_sql import TEAM_RATINGS
@@ -268,7 +270,9 @@ def test_margin_model_beats_the_rating_difference(spark, test_data, tmp_path):
     model_mae, plain_mae = np.abs(misses).mean(axis=0)
     assert model_mae < 0.97 * plain_mae
     assert_rows(spark.read.parquet(str(tmp_path / "errors")), [(len(misses), model_mae, plain_mae)])
-    assert "head_to_head" in {row.term for row in spark.read.parquet(str(tmp_path / "model")).collect()}
+    stored = MarginModel.load(spark, tmp_path / "model")
+    features = margin_features(stored_clean_games(spark, tables), stored.scale).where("year(played_on) >= 2024")
+    assert_rows(features.select("game_id", stored.linear.predict()), result.drop("margin", "rating_diff").collect())
 
 
 def test_margin_model_does_not_see_the_same_day_or_later(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Every job that SQL can state gives the rows of its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from matchrank.operators.ridge import NoTrainingGamesError
@@ -114,19 +116,42 @@ def for_jobs(jobs):
     return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
 
 
+@pytest.fixture(scope="module")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def check(request, spark, outcomes):
+    """Compare a job with its statement. A tiny job mostly waits, so all jobs of one test run side by side."""
+    test = request.node.originalname
+
+    def compare(job, folder):
+        assert_matches_sql(job(spark, folder), STATEMENTS[job], folder)
+
+    def check_job(job, folder):
+        if test not in outcomes:
+            jobs = [item.callspec.params["job"] for item in request.session.items if item.originalname == test]
+            with ThreadPoolExecutor(6) as pool:
+                outcomes[test] = {each: pool.submit(compare, each, folder) for each in jobs}
+        outcomes[test][job].result()
+
+    return check_job
+
+
 @for_jobs(STATEMENTS)
-def test_on_sample_and_odd_rows(spark, tables, job):
-    assert_matches_sql(job(spark, tables), STATEMENTS[job], tables)
+def test_on_sample_and_odd_rows(check, tables, job):
+    check(job, tables)
 
 
 @for_jobs(SIZE_DEPENDENT)
-def test_with_salted_shuffle_joins(spark, tables, as_if_large, job):
-    assert_matches_sql(job(spark, tables), STATEMENTS[job], tables)
+def test_with_salted_shuffle_joins(check, tables, as_if_large, job):
+    check(job, tables)
 
 
 @for_jobs([job for job in STATEMENTS if job not in NEED_A_GAME])
-def test_without_games(spark, tables_without_games, job):
-    assert_matches_sql(job(spark, tables_without_games), STATEMENTS[job], tables_without_games)
+def test_without_games(check, tables_without_games, job):
+    check(job, tables_without_games)
 
 
 @for_jobs(NEED_A_GAME)
