@@ -8,9 +8,10 @@ def comparable(value: Column | str) -> Column:
     """``value`` to nine decimals, as it is compared in rankings and picks.
 
     Sums of doubles differ in their last bits with the partitioning, which must not decide an order.
-    Spark's own function would go through a decimal string in every comparison of a sort.
+    Going by way of twelve decimals keeps equal values equal even if they lie exactly between two steps.
+    ``rint`` is used because Spark's ``round`` goes through a string in every comparison of a sort.
     """
-    return F.rint((F.col(value) if isinstance(value, str) else value) * 1e9) / 1e9
+    return F.rint(F.rint((F.col(value) if isinstance(value, str) else value) * 1e12) / 1e3) / 1e9
 
 
 def two_decimals(value: Column) -> Column:

@@ -1,4 +1,4 @@
 """DataFrame-to-DataFrame steps: team statistics, ratings, rankings, features, models and predictions.
 
-Many take a ``scope``: columns such as a league or a season within which everything is computed apart.
+Many take a ``scope``: columns without nulls, such as a league or a season, whose groups are kept apart.
 """

@@ -83,6 +83,8 @@ def with_signed_margin(picks: DataFrame) -> DataFrame:
 
 def prediction_report(predictions: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
     """The published prediction columns, between any others. Without a match id there is no ``GameID``."""
+    if "Team1_WinMargin" not in predictions.columns:
+        predictions = with_signed_margin(predictions)
     renamed = predictions.withColumnsRenamed(_PUBLISHED_NAMES)
     columns = [name for name in PREDICTION_TYPES if name != "GameID" or "match_id" in predictions.columns]
     return renamed.select(*before, *columns, *after)

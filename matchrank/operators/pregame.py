@@ -19,7 +19,7 @@ from matchrank.scaling.scratch import materialize
 TEAM_DAY = ("team_id", "played_on")
 FORM_GAMES = 5
 
-_GAMES_PER_CHUNK = 100_000
+_GAMES_PER_CHUNK = 20_000
 
 
 def earlier_days(keys: Sequence[str] = ("team_id",), count: int | None = None) -> WindowSpec:

@@ -19,7 +19,7 @@ from matchrank.operators.sides import game_sides
 from matchrank.operators.teams import team_aggregates, team_totals, with_averages
 from matchrank.options import ALPHA, SOS_ITERS, SOS_WEIGHT, RatingSpec
 from matchrank.scaling.graph import EDGE, Graph
-from matchrank.scaling.joins import lookup
+from matchrank.scaling.joins import JoinStrategy, lookup
 from matchrank.scaling.scratch import materialize, materialize_all, save_step
 from matchrank.sources.roles import KEYED_BY_ID
 
@@ -73,7 +73,8 @@ def add_ratings(
         for step in range(max(spec.passes for spec in adjusted.values())):
             if step:
                 state, _ = save_step(state, step)
-            state = _schedule_pass(graph, state, {n: spec for n, spec in adjusted.items() if step < spec.passes})
+            unfinished = {name: spec for name, spec in adjusted.items() if step < spec.passes}
+            state = _schedule_pass(graph, state, unfinished)
         return materialize(_with_new_values(rated, state, keys, list(adjusted)))
 
 
@@ -97,10 +98,11 @@ def schedule_graph(games: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def opponent_strength(games: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Per team: its games, its distinct opponents and their mean shrunk rating, one term per game."""
     ratings = rate_teams(games, {"strength": RatingSpec.shrunk(alpha)}).select("team_id", "strength")
-    pairs = game_sides(games).where("team_id IS NOT NULL").groupBy("team_id", "opponent_id").count()
+    sides = game_sides(games).where("team_id IS NOT NULL")
+    strategy = JoinStrategy.choose(sides, ratings, ["opponent_id"])
     rated_games = F.sum(F.when(F.col("strength").isNotNull(), F.col("count")))
     return (
-        lookup(pairs, ratings, ["team_id"], {"": ["opponent_id"]})
+        lookup(sides.groupBy(*EDGE).count(), ratings, ["team_id"], {"": ["opponent_id"]}, strategy=strategy)
         .groupBy("team_id")
         .agg(
             F.sum("count").alias("games_played"),

@@ -65,7 +65,7 @@ class ResultStore:
                 lambda: materialize(deciding_reports(feed)),
                 lambda: self.unusable.upsert(unusable_reports(feed).distinct(), last + 1),
             )
-            decided = self._games.read(as_of=last, only=reports).where("report_id IS NOT NULL")
+            decided = self._games.changed_rows(as_of=last, only=reports)
             stored = decided.selectExpr("game_id", "struct(reported_at, report_id) AS stored")
             is_newer = "stored IS NULL OR struct(reported_at, report_id) > stored"
             self._games.upsert(reports.join(stored, "game_id", "left").where(is_newer), last + 1)

@@ -29,7 +29,7 @@ class Graph:
         self._strategy = JoinStrategy.choose(edges, teams, self._opponent)
         self._join_keys = self._opponent
         if self._strategy.salting.hot_hashes:
-            edges = edges.withColumn("_salt", self._strategy.salting.one_salt(self._opponent))
+            edges = edges.withColumn("_salt", self._strategy.salting.one_salt(edges, self._opponent))
             self._join_keys = [*self._opponent, "_salt"]
         self._edges = edges
 

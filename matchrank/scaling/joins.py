@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from matchrank.scaling.scratch import materialize
 
@@ -19,7 +20,7 @@ Keys = Sequence[Column | str]
 
 # A key is hot from about this many rows on.
 HOT_KEY_SETTING = "spark.matchrank.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 10_000
 
 _MOST_SALTED_KEYS = 1_000
 _SIGHTINGS_OF_A_HOT_KEY = 100
@@ -74,15 +75,17 @@ class Salting:
         )
         return cls(tuple(row.hash for row in hottest), partitions)
 
-    def one_salt(self, keys: Keys) -> Column:
-        """The salt of a row on the skewed side.
+    def one_salt(self, rows: DataFrame, keys: Keys) -> Column:
+        """The salt of one of the ``rows`` on the skewed side.
 
-        It comes from the row's partition, which splits even identical rows and, unlike a random
-        number, stays the same when a lost task is run again.
+        It comes from the row's whole numbers and its partition, which splits even identical rows.
+        Unlike a random number or a sum of doubles, both stay the same when a lost task is run again.
         """
         if not self.hot_hashes:
             return F.lit(0)
-        return F.when(self._is_hot(keys), F.spark_partition_id() % self.salts).otherwise(0)
+        numbers = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, IntegralType)]
+        salt = F.pmod(F.hash(*keys, *numbers).cast("bigint") + F.spark_partition_id(), F.lit(self.salts))
+        return F.when(self._is_hot(keys), salt).otherwise(0)
 
     def every_salt(self, keys: Keys) -> Column:
         """A generator of all salts that a row on the other side has to meet."""
@@ -142,7 +145,7 @@ def lookup(
         if strategy.broadcast:
             side = F.broadcast(side)
         elif strategy.salting.hot_hashes:
-            rows = rows.withColumn("_row_salt", strategy.salting.one_salt(row_keys))
+            rows = rows.withColumn("_row_salt", strategy.salting.one_salt(rows, row_keys))
             side = side.withColumn("_table_salt", strategy.salting.every_salt(table_keys))
         rows = rows.join(side, F.expr(" AND ".join(matches)), how)
         rows = rows.drop(*row_keys, *table_keys, "_row_salt", "_table_salt")
@@ -154,8 +157,8 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(keys))
     of_left, of_right = Salting.detect(left, keys), Salting.detect(right, keys)
-    left = left.withColumn("_left_salt", of_left.one_salt(keys))
-    right = right.withColumn("_right_salt", of_right.one_salt(keys))
+    left = left.withColumn("_left_salt", of_left.one_salt(left, keys))
+    right = right.withColumn("_right_salt", of_right.one_salt(right, keys))
     left = left.withColumn("_right_salt", of_right.every_salt(keys))
     right = right.withColumn("_left_salt", of_left.every_salt(keys))
     return left.join(right, [*keys, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")

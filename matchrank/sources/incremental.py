@@ -55,41 +55,36 @@ class AppendTable:
 class UpsertTable:
     """A table with one row per non-null ``key``, where a batch writes only the rows it changes.
 
-    A reader lays the changes over the last snapshot, and every ``snapshot_every`` batches they are
-    folded into a new one. A row is removed by writing a version of it that fails ``keep``. Folders
-    from before the last snapshot are left to the storage's own retention rules.
+    A reader lays the changes over the starting rows, which are never written again. Every
+    ``fold_every`` batches the changes so far are folded into one folder, so a reader opens only a few;
+    the older ones are left to the storage's own retention rules. A row is removed by writing a version
+    of it that fails ``keep``.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: PathLike,
-        schema: str,
-        key: str,
-        keep: str = "true",
-        snapshot_every: int = 20,
+        self, spark: SparkSession, path: PathLike, schema: str, key: str, keep: str = "true", fold_every: int = 20
     ) -> None:
-        self._snapshots = AppendTable(spark, child(path, "snapshots"), schema)
+        self._start = AppendTable(spark, child(path, "start"), schema)
         self._changes = AppendTable(spark, child(path, "changes"), schema)
+        self._folded = AppendTable(spark, child(path, "folded"), schema)
         self._key = key
         self._keep = keep
-        self._snapshot_every = snapshot_every
-        self.columns = self._changes.columns
+        self._fold_every = fold_every
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows as batch 0, unless the table has been started before."""
         if self.last_batch() is None:
-            self._snapshots.write(rows, 0)
+            self._start.write(rows, 0)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows``, at most one per key, as the changes of batch number ``batch``."""
         self._changes.write(rows, batch)
-        if batch > 0 and batch % self._snapshot_every == 0 and batch not in self._snapshots.batches():
-            self._snapshots.write(self.read(as_of=batch), batch)
+        if batch > 0 and batch % self._fold_every == 0 and batch not in self._folded.batches():
+            self._folded.write(self.changed_rows(as_of=batch), batch)
 
     def last_batch(self) -> int | None:
         """The number of the last finished batch, if there is one."""
-        return max(self._snapshots.batches() + self._changes.batches(), default=None)
+        return max(self._start.batches() + self._folded.batches() + self._changes.batches(), default=None)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
@@ -99,16 +94,22 @@ class UpsertTable:
         """The table as it is now, or as it was after batch number ``as_of``.
 
         ``only`` is a stored table with the keys that are wanted, each once. It is applied first, so
-        the rest of a large table is scanned but never shuffled.
+        the rest of a large table is scanned but not shuffled.
         """
+        changes = self.changed_rows(as_of, only)
+        unchanged = self._restricted(self._start.read(), only).join(changes.select(self._key), self._key, "left_anti")
+        return unchanged.unionByName(changes).select(*self._start.columns).where(self._keep)
+
+    def changed_rows(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The newest version of each row that a batch has written, without touching the starting rows."""
         last = float("inf") if as_of is None else as_of
-        snapshot = [batch for batch in self._snapshots.batches() if batch <= last][-1:]
-        since = [batch for batch in self._changes.batches() if max(snapshot, default=-1) < batch <= last]
-        rows, changes = self._snapshots.read_batches(snapshot), self._changes.read_batches(since)
-        if only is not None:
-            rows, changes = (part.join(only.select(self._key), self._key, "left_semi") for part in (rows, changes))
-        if len(since) > 1:
+        folded = [batch for batch in self._folded.batches() if batch <= last][-1:]
+        since = [batch for batch in self._changes.batches() if max(folded, default=-1) < batch <= last]
+        changes = self._restricted(self._folded.read_batches(folded).union(self._changes.read_batches(since)), only)
+        if len(folded + since) > 1:
             newest = F.max_by(F.struct(*changes.drop(self._key).columns), "batch")
             changes = changes.groupBy(self._key).agg(newest.alias("newest")).select(self._key, "newest.*")
-        unchanged = rows.join(changes.select(self._key), self._key, "left_anti")
-        return unchanged.unionByName(changes).select(*self.columns).where(self._keep)
+        return changes.drop("batch")
+
+    def _restricted(self, rows: DataFrame, only: DataFrame | None) -> DataFrame:
+        return rows if only is None else rows.join(only.select(self._key), self._key, "left_semi")

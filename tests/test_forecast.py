@@ -3,15 +3,19 @@
 import csv
 import json
 import math
+import statistics
 from dataclasses import astuple
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from matchrank import ForecastOptions, RatingSpec, RunArchive, forecast, rank_teams, run_forecast, team_ratings
 from matchrank.cli import main
 from matchrank.operators.prediction import prediction_report, with_outcome, with_signed_margin
 from matchrank.operators.ridge import fit_ridge
+from matchrank.operators.sides import without_team_ids
 from matchrank.operators.teams import team_aggregates
 from matchrank.plans import forecasts, quality
 from matchrank.sources.outputs import RequestArchive, read_predictions, write_predictions
@@ -48,6 +52,14 @@ def test_the_full_team_table(spark):
     assert_rows(team_ratings(games_of(spark, SMALL_LEAGUE)), expected)
 
 
+def test_keys_and_partitioning_do_not_change_the_ratings(spark):
+    games = games_of(spark, SMALL_LEAGUE)
+    by_id = team_ratings(games, alpha=0, sos_weight=0.5, sos_iters=2).drop("team_id").collect()
+    by_name = team_ratings(without_team_ids(games).repartition(4), alpha=0, sos_weight=0.5, sos_iters=2)
+    assert_rows(by_name.drop("team_id"), by_id)
+    assert all(team.rating_shrunk == team.rating for team in by_id)
+
+
 def test_equal_ratings_are_ranked_by_name(spark):
     rankings = rank_teams(team_ratings(games_of(spark, SMALL_LEAGUE), sos_iters=1), "rating_sos")
     expected = [(1, "Ash", 2.325), (2, "Birch", -0.275), (3, "Cedar", -0.275), (4, "Dune", -2.075)]
@@ -126,10 +138,21 @@ def test_signed_margins_from_picks(spark):
     schema = "team1 STRING, PredictedWinner STRING, PredictedMargin DOUBLE"
     given = small_table(spark, [("Ash", "Ash", 2.0), ("Ash", "Birch", 3.0), (None, None, 1.0)], schema)
     assert_rows(with_signed_margin(given).select("Team1_WinMargin"), [(2,), (-3,), (1,)])
+    assert prediction_report(given.withColumn("team2", F.lit("Birch"))).columns[-1] == "Team1_WinMargin"
     with pytest.raises(ValueError, match="PredictedMargin"):
         with_signed_margin(given.drop("PredictedMargin"))
 
 
+def test_the_ridge_agrees_with_mllib(spark):
+    x, y = [3.25, -0.5, -2.75, 3.25, 1.75], [10.0, 0.0, -14.0, -4.0, 12.0]
+    points = small_table(spark, list(zip(x, y, strict=True)), "rating_diff DOUBLE, margin DOUBLE")
+    # MLlib divides the squared error by the number of rows and standardises the label.
+    regression = LinearRegression(labelCol="margin", standardization=False, regParam=statistics.pstdev(y) / len(y))
+    model = regression.fit(points.withColumn("features", array_to_vector(F.array("rating_diff"))))
+    expected = (5, 0, model.coefficients[0], model.intercept, model.summary.rootMeanSquaredError, model.summary.r2)
+    assert_rows(fit_ridge(points), [expected])
+
+
 def test_degenerate_fits(spark):
     points = [("one", 2.0, 3.0), ("none", 1.0, None), ("flat_x", 4.0, 1.0), ("flat_x", 4.0, 3.0)]
     points += [("flat_y", float(x), 0.1) for x in range(30)]

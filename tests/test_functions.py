@@ -80,6 +80,7 @@ def test_margins_are_rounded_as_numpy_does(spark):
 
 def test_last_bits_do_not_count_in_comparisons(spark):
     assert_maps(spark, comparable, {0.1 + 0.2: 0.3, -1e-12: 0, 2e-9: 2e-9})
+    assert_maps(spark, comparable, {1.0000000025 + noise: 1.000000002 for noise in (-1e-15, 0, 1e-15)})
 
 
 def test_stamps_and_days_are_in_utc(spark):

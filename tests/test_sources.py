@@ -118,18 +118,18 @@ def test_an_unfinished_batch_is_invisible_and_a_repeated_one_counts_once(spark,
     assert_rows(table.read(), [(0,), (1,)])
 
 
-def test_upserts_and_removals_across_snapshots(spark, tmp_path):
+def test_upserts_and_removals_across_a_fold(spark, tmp_path):
     schema = "id BIGINT, amount BIGINT"
-    table = UpsertTable(spark, tmp_path, schema, "id", keep="amount != 0", snapshot_every=3)
-    table.create(small_table(spark, [(1, 10), (2, 20), (3, 30)], schema))
+    table = UpsertTable(spark, tmp_path, schema, "id", keep="amount != 0", fold_every=3)
+    table.create(small_table(spark, [(1, 10), (2, 20), (3, 30), (5, 50)], schema))
     table.create(small_table(spark, [(9, 90)], schema))
     for batch, changes in enumerate([[(1, 11), (4, 40)], [(2, 0), (1, 12)], [(3, 0)], [(2, 5)]], 1):
         for _ in range(2):
             table.upsert(small_table(spark, changes, schema), batch)
-    assert_rows(table.read(), [(1, 12), (2, 5), (4, 40)])
-    assert_rows(table.read(as_of=2), [(1, 12), (3, 30), (4, 40)])
+    assert_rows(table.read(), [(1, 12), (2, 5), (4, 40), (5, 50)])
+    assert_rows(table.read(as_of=2), [(1, 12), (3, 30), (4, 40), (5, 50)])
     folders = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
-    assert folders == {"snapshots/batch=3", "changes/batch=4"}
+    assert folders == {"start/batch=0", "folded/batch=3", "changes/batch=4"}
 
 
 def test_league_outputs_are_retrievable_and_failures_explained(spark, tables, tmp_path):
