@@ -58,7 +58,7 @@ def run_forecast(
     games_hook: GamesHook | None = None,
     matchups_hook: MatchupsHook | None = None,
     stamp: str | None = None,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> RunSummary:
     """Forecast from the CSV files in ``data_dir``, and publish to the :class:`RunArchive` in ``out_dir``.
 

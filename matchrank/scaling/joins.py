@@ -26,10 +26,15 @@ _MOST_SALTED_KEYS = 1_000
 _SIGHTINGS_OF_A_HOT_KEY = 100
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that Spark expects ``table`` to have, going by the files it reads."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within the session's broadcast limit, going by the files it reads."""
+    """Whether ``table`` is within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit
 
 
 def with_real_size(table: DataFrame) -> DataFrame:

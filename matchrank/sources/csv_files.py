@@ -1,16 +1,24 @@
-"""Headered CSV files of games and matchups."""
+"""Headered CSV files of games and matchups.
+
+A path may name one file or a folder of files with the same header. Each file must keep to one kind of
+line end. Spark can share a file among tasks only if no quoted cell holds a line break. The readers find
+that out themselves where it matters; passing ``multiline`` saves them the scan.
+"""
 
 import csv
-from collections.abc import Sequence
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from matchrank.filesystem import PathLike, child, exists, replaceable
+from matchrank.scaling.joins import estimated_bytes
 from matchrank.sources.conform import conform_games, conform_matchups
 from matchrank.sources.roles import ENTRY_ORDER, MATCHUP_FILES, NO_MATCHUP_FILE_MESSAGE
 
+logger = logging.getLogger(__name__)
+
 # RFC 4180 quoting. Left to its defaults, Spark trims cells and treats backslashes as escapes.
 READ_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
 WRITE_OPTIONS = {
@@ -24,21 +32,23 @@ WRITE_OPTIONS = {
 _HEADER_LINES = 100
 
 
-def read_games(spark: SparkSession, path: PathLike, multiline: bool = True) -> DataFrame:
-    """A results file, or a folder of them, as canonical games with an ``entry_order`` column.
+def read_games(spark: SparkSession, path: PathLike, multiline: bool | None = None) -> DataFrame:
+    """A results file as canonical games with an ``entry_order`` column.
 
     The game id gives the order of entry. Without one, the place in the files does.
     """
-    cells = read_csv_cells(spark, path, "results file", multiline)
-    games = conform_games(cells, f"results file {child(path)}")
-    place = F.col(ENTRY_ORDER)
-    return games.withColumn(ENTRY_ORDER, F.coalesce("game_id", place.row) if "game_id" in games.columns else place)
+    source = f"results file {child(path)}"
+    games = conform_games(_read_cells(spark, child(path), source, multiline), source)
+    row = F.monotonically_increasing_id()
+    if "game_id" in games.columns:
+        return games.withColumn(ENTRY_ORDER, F.coalesce("game_id", row))
+    return games.withColumn(ENTRY_ORDER, F.struct("_metadata.file_path", "_metadata.file_block_start", row))
 
 
-def read_matchups(spark: SparkSession, path: PathLike, multiline: bool = True) -> DataFrame:
-    """A matchup file, or a folder of them, as canonical matchups. The match id stays text."""
-    cells = read_csv_cells(spark, path, "matchup file", multiline).drop(ENTRY_ORDER)
-    return conform_matchups(cells, f"matchup file {child(path)}")
+def read_matchups(spark: SparkSession, path: PathLike, multiline: bool | None = None) -> DataFrame:
+    """A matchup file as canonical matchups. The match id stays text."""
+    source = f"matchup file {child(path)}"
+    return conform_matchups(_read_cells(spark, child(path), source, multiline), source)
 
 
 def find_matchup_file(spark: SparkSession, data_dir: PathLike, file_name: str | None = None) -> str:
@@ -51,41 +61,47 @@ def find_matchup_file(spark: SparkSession, data_dir: PathLike, file_name: str |
     raise FileNotFoundError(f"{child(data_dir)}: {NO_MATCHUP_FILE_MESSAGE}")
 
 
-def read_csv_cells(spark: SparkSession, path: PathLike, label: str, multiline: bool = True) -> DataFrame:
-    """All cells as text under the file's own headers, and each record's place in ``entry_order``.
+def write_csv(rows: DataFrame, path: PathLike) -> None:
+    """Replace ``path`` with a folder of headered CSV files from which all text reads back exactly."""
+    rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(replaceable(rows.sparkSession, path))
 
-    With ``multiline``, quoted cells may hold line breaks, but Spark then has to read each file in
-    one task. Deliver large inputs as a folder of files, or turn it off to let Spark split a file.
-    """
-    path = child(path)
+
+def read_headers(spark: SparkSession, path: PathLike) -> list[str]:
+    """The first record's cells as written; Spark's own header handling renames repeated ones."""
+    lines = spark.read.text(child(path)).where(F.col("value").rlike(r"[^ \t]")).head(_HEADER_LINES)
+    return next(csv.reader(f"{line.value}\n" for line in lines), [""])
+
+
+def _read_cells(spark: SparkSession, path: str, source: str, multiline: bool | None) -> DataFrame:
+    """All cells as text, under the file's own headers."""
     if not exists(spark, path):
-        raise FileNotFoundError(f"{label} {path} does not exist")
+        raise FileNotFoundError(f"{source} does not exist")
+    if multiline is None:
+        multiline = not _is_worth_splitting(spark, path)
     headers = read_headers(spark, path)
     # Spark can check that all files of a folder share the header only if it can serve as a schema.
     is_checkable = all(headers) and len({header.lower() for header in headers}) == len(headers)
     positions = [f"_{position}" for position in range(len(headers))]
     schema = StructType([StructField(name, StringType()) for name in (headers if is_checkable else positions)])
     options = READ_OPTIONS | {"multiLine": multiline, "enforceSchema": not is_checkable}
-    place = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row")
-    )
-    cells = spark.read.options(**options).schema(schema).csv(path).select("*", place)
-    return _without_blank_lines(cells.toDF(*positions, ENTRY_ORDER), positions).toDF(*headers, ENTRY_ORDER)
-
+    cells = spark.read.options(**options).schema(schema).csv(path)
+    return _without_blank_lines(cells.toDF(*positions)).toDF(*headers)
 
-def write_csv(rows: DataFrame, path: PathLike) -> None:
-    """Replace ``path`` with a folder of headered CSV files from which all text reads back exactly."""
-    rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(replaceable(rows.sparkSession, path))
 
-
-def read_headers(spark: SparkSession, path: PathLike) -> list[str]:
-    """The first record's cells as written; Spark's own header handling renames repeated ones."""
-    lines = spark.read.text(child(path)).where(F.col("value").rlike(r"[^ \t]")).head(_HEADER_LINES)
-    return next(csv.reader(f"{line.value}\n" for line in lines), [""])
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether a file is larger than one task should read, and every line is a whole record."""
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    files = spark.read.format("binaryFile").load(path)
+    if estimated_bytes(files) <= task_bytes or files.where(F.col("length") > task_bytes).isEmpty():
+        return False
+    if spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
+        return True
+    logger.warning("%s has line breaks within cells, so each file is read by one task; deliver smaller files", path)
+    return False
 
 
-def _without_blank_lines(cells: DataFrame, positions: Sequence[str]) -> DataFrame:
+def _without_blank_lines(cells: DataFrame) -> DataFrame:
     """Spark skips empty lines, but in multiline mode not those of only spaces and tabs."""
-    first, *others = positions
+    first, *others = cells.columns
     is_blank = (F.btrim(first, F.lit(" \t")) == "") & F.coalesce(*others, F.lit(None)).isNull()
     return cells.where(~is_blank.eqNullSafe(True))

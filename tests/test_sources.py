@@ -94,8 +94,17 @@ def test_without_game_ids_the_file_order_picks_a_teams_name(spark, tmp_path):
     csv_file(tmp_path, f"{header}2,Birch,1,1,As a guest,0\n1,Was first,1,2,Birch,0\n", "2022.csv")
     csv_file(tmp_path, header + "1,Came later,1,2,Birch,0\n" * 40, "2023.csv")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        teams = team_aggregates(read_games(spark, tmp_path, multiline=False))
-        assert_rows(teams.select("team_id", "team", "games_played"), [(1, "Was first", 42), (2, "Birch", 42)])
+        games = read_games(spark, tmp_path)
+        assert games.rdd.getNumPartitions() > 2
+        teams = team_aggregates(games).select("team_id", "team", "games_played")
+        assert_rows(teams, [(1, "Was first", 42), (2, "Birch", 42)])
+
+
+def test_a_large_file_with_line_breaks_in_cells_is_not_split(spark, tmp_path, caplog):
+    path = csv_file(tmp_path, "Team1,Team2\n" + "Ash,Birch\n" * 90 + '"Two\nlines",Birch\n')
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert_rows(read_matchups(spark, path), [("Ash", "Birch")] * 90 + [("Two\nlines", "Birch")])
+    assert "deliver smaller files" in caplog.text
 
 
 def test_only_an_earlier_table_is_ever_replaced(spark, tmp_path):
