@@ -4,7 +4,7 @@ There are two rules for an unknown team, and they differ on purpose. The baselin
 and keeps the other side's rating. The learned model sets the whole difference to 0.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,12 +66,27 @@ def lookup_ratings(
     return rated.withColumns({f"{side}_rating": or_zero(f"{side}_rating") for side in MATCHUP_SIDES})
 
 
+def with_baseline_differences(
+    matchups: DataFrame, stats: DataFrame, columns: Mapping[str, str], scope: Sequence[str] = ()
+) -> DataFrame:
+    """Add the :func:`baseline_difference` of several ratings in one lookup; ``columns`` maps new names to them."""
+    if not columns:
+        return matchups
+    rated = attach_by_name(matchups, _with_copies(stats, columns), list(columns), scope)
+    return _reduced_to_differences(rated, columns, baseline_difference)
+
+
+def with_model_differences(matchups: DataFrame, stats: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add the :func:`model_difference` of several ratings in one lookup; ``columns`` maps new names to them."""
+    if not columns:
+        return matchups
+    rated = attach_for_model(matchups, _with_copies(stats, columns), list(columns))
+    return _reduced_to_differences(rated, columns, model_difference)
+
+
 def matchup_features(matchups: DataFrame, stats: DataFrame, rating_col: str = "rating_shrunk") -> DataFrame:
     """Add the learned model's input ``rating_diff`` to each matchup."""
-    rated = attach_for_model(matchups, stats.withColumn("_value", F.col(rating_col)), ["_value"])
-    return rated.withColumn("rating_diff", model_difference("_value", MATCHUP_SIDES)).drop(
-        "team1__value", "team2__value"
-    )
+    return with_model_differences(matchups, stats, {"rating_diff": rating_col})
 
 
 def training_features(
@@ -81,3 +96,14 @@ def training_features(
     rated = attach_to_games(games, stats.select(*scope, "team_id", rating_col), scope)
     features = {"rating_diff": model_difference(rating_col, GAME_SIDES), "margin": home_margin()}
     return rated.withColumns(features).drop(*[f"{side}_{rating_col}" for side in GAME_SIDES])
+
+
+def _with_copies(stats: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return stats.withColumns({name: F.col(rating_col) for name, rating_col in columns.items()})
+
+
+def _reduced_to_differences(
+    rated: DataFrame, names: Collection[str], difference: Callable[[str, Sequence[str]], Column]
+) -> DataFrame:
+    attached = [f"{side}_{name}" for side in MATCHUP_SIDES for name in names]
+    return rated.withColumns({name: difference(name, MATCHUP_SIDES) for name in names}).drop(*attached)

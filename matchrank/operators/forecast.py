@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from matchrank.operators.features import with_baseline_differences, with_model_differences
 from matchrank.operators.hooks import GamesHook, MatchupsHook
-from matchrank.operators.prediction import (
-    baseline_margins,
-    linear_margins,
-    predict_baseline,
-    predict_linear,
-    with_outcome,
-)
+from matchrank.operators.prediction import predict_baseline, predict_linear, with_outcome
 from matchrank.operators.ranking import rank_by_each, rank_teams
 from matchrank.operators.ratings import add_ratings
 from matchrank.operators.ridge import RidgeFit, fit_ratings
@@ -84,7 +79,7 @@ class ForecastVariants:
         games = _parsed_once(games)
         ratings = {name: spec for spec, name in self._columns.items()}
         self.team_stats = add_ratings(team_aggregates(games), games, ratings)
-        to_fit = self._rating_columns_of("linear")
+        to_fit = list(self._margin_sources(self._variants, "linear").values())
         self._fits = fit_ratings(games, self.team_stats, to_fit) if to_fit else {}
 
     def rating_column(self, options: ForecastOptions) -> str:
@@ -101,25 +96,29 @@ class ForecastVariants:
 
     def margins(self, matchups: DataFrame) -> DataFrame:
         """``matchups`` with a margin column for every variant."""
-        return self._margins(matchups, self._fits)
+        return self._margins(matchups, self._variants)
 
     def predictions(self, matchups: DataFrame) -> DataFrame:
         """One prediction per matchup and per variant that can predict, told apart by ``margin_column``."""
-        wide = self._margins(matchups, {name: fit for name, fit in self._fits.items() if fit.games_used})
-        columns = sorted({self.margin_column(options) for options in self._variants if self.can_predict(options)})
-        long = wide.unpivot(["match_id", "team1", "team2"], columns, "margin_column", "margin")
-        return with_outcome(long, F.col("margin"))
+        variants = [options for options in self._variants if self.can_predict(options)]
+        columns = sorted({self.margin_column(options) for options in variants})
+        long = self._margins(matchups, variants).unpivot(["match_id", "team1", "team2"], columns, "margin_column", "m")
+        return with_outcome(long, F.col("m")).drop("m")
 
     def rankings(self) -> DataFrame:
         """One ranking per distinct rating, told apart by ``rating_column``."""
         return rank_by_each(self.team_stats, list(self._columns.values()), "rating_column")
 
-    def _margins(self, matchups: DataFrame, fits: Mapping[str, RidgeFit]) -> DataFrame:
-        with_baselines = baseline_margins(matchups, self.team_stats, self._rating_columns_of("baseline"))
-        return linear_margins(with_baselines, self.team_stats, fits)
+    def _margins(self, matchups: DataFrame, variants: Sequence[ForecastOptions]) -> DataFrame:
+        baseline, linear = self._margin_sources(variants, "baseline"), self._margin_sources(variants, "linear")
+        matchups = with_baseline_differences(matchups, self.team_stats, baseline)
+        predicted = {name: self._fits[rating].predict(F.col(name)) for name, rating in linear.items()}
+        return with_model_differences(matchups, self.team_stats, linear).withColumns(predicted)
 
-    def _rating_columns_of(self, model_type: str) -> list[str]:
-        return sorted({self.rating_column(options) for options in self._variants if options.model_type == model_type})
+    def _margin_sources(self, variants: Sequence[ForecastOptions], model_type: str) -> dict[str, str]:
+        """The rating column behind each margin column of one model."""
+        of_model = [options for options in variants if options.model_type == model_type]
+        return {self.margin_column(options): self.rating_column(options) for options in of_model}
 
 
 def _parsed_once(games: DataFrame) -> DataFrame:

@@ -1,20 +1,12 @@
 """Predicted winners and margins."""
 
-from __future__ import annotations
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchrank.functions.numbers import two_decimals
-from matchrank.operators.features import (
-    MATCHUP_SIDES,
-    attach_by_name,
-    attach_for_model,
-    baseline_difference,
-    model_difference,
-)
+from matchrank.operators.features import with_baseline_differences, with_model_differences
 from matchrank.operators.ridge import RidgeFit
 from matchrank.sources.outputs import PREDICTION_TYPES
 
@@ -27,39 +19,16 @@ def predict_baseline(
     matchups: DataFrame, stats: DataFrame, rating_col: str = "rating_shrunk", scope: Sequence[str] = ()
 ) -> DataFrame:
     """Predict each matchup, at a neutral site, by the difference of its teams' ratings."""
-    margin = f"baseline_{rating_col}"
-    return with_outcome(baseline_margins(matchups, stats, [rating_col], scope), F.col(margin)).drop(margin)
+    rated = with_baseline_differences(matchups, stats, {"_difference": rating_col}, scope)
+    return with_outcome(rated, F.col("_difference")).drop("_difference")
 
 
 def predict_linear(
     matchups: DataFrame, stats: DataFrame, fit: RidgeFit, rating_col: str = "rating_shrunk"
 ) -> DataFrame:
     """Predict each matchup by a ridge model. Swapping the sides does not simply negate the margin."""
-    margin = f"linear_{rating_col}"
-    return with_outcome(linear_margins(matchups, stats, {rating_col: fit}), F.col(margin)).drop(margin)
-
-
-def baseline_margins(
-    matchups: DataFrame, stats: DataFrame, rating_cols: Sequence[str], scope: Sequence[str] = ()
-) -> DataFrame:
-    """Add team 1's unrounded margin as ``baseline_<column>`` for each rating column, in one lookup."""
-    if not rating_cols:
-        return matchups
-    stats, attached = _under_private_names(stats, rating_cols)
-    margins = {f"baseline_{name}": baseline_difference(attached[name], MATCHUP_SIDES) for name in rating_cols}
-    return _with_margins(attach_by_name(matchups, stats, list(attached.values()), scope), margins, attached)
-
-
-def linear_margins(matchups: DataFrame, stats: DataFrame, fits: Mapping[str, RidgeFit]) -> DataFrame:
-    """Add team 1's unrounded margin as ``linear_<column>`` for each fitted rating column, in one lookup."""
-    if not fits:
-        return matchups
-    stats, attached = _under_private_names(stats, list(fits))
-    margins = {
-        f"linear_{name}": fit.predict(model_difference(attached[name], MATCHUP_SIDES))
-        for name, fit in fits.items()
-    }
-    return _with_margins(attach_for_model(matchups, stats, list(attached.values())), margins, attached)
+    rated = with_model_differences(matchups, stats, {"_difference": rating_col})
+    return with_outcome(rated, fit.predict(F.col("_difference"))).drop("_difference")
 
 
 def with_outcome(matchups: DataFrame, margin: Column) -> DataFrame:
@@ -88,14 +57,3 @@ def prediction_report(predictions: DataFrame, before: Sequence[str] = (), after:
     renamed = predictions.withColumnsRenamed(_PUBLISHED_NAMES)
     columns = [name for name in PREDICTION_TYPES if name != "GameID" or "match_id" in predictions.columns]
     return renamed.select(*before, *columns, *after)
-
-
-def _under_private_names(stats: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
-    """Copies of ``columns`` that can be attached without replacing what a matchup hook has added."""
-    private = {name: f"_{name}" for name in columns}
-    return stats.selectExpr("*", *[f"{name} AS {copy}" for name, copy in private.items()]), private
-
-
-def _with_margins(rated: DataFrame, margins: Mapping[str, Column], attached: Mapping[str, str]) -> DataFrame:
-    looked_up = [f"{side}_{name}" for side in MATCHUP_SIDES for name in attached.values()]
-    return rated.withColumns(dict(margins)).drop(*looked_up)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from matchrank.functions.calendar import month_of
 from matchrank.functions.numbers import comparable
+from matchrank.operators.features import with_baseline_differences
 from matchrank.operators.months import carry_forward, months_of_play, running_ratings
 from matchrank.operators.pairings import unordered_pair
-from matchrank.operators.prediction import baseline_margins
 from matchrank.operators.ranking import add_rank
 from matchrank.operators.ratings import rate_teams
 from matchrank.operators.sides import both_sides
@@ -74,10 +74,10 @@ def projected_standings(matchups: DataFrame, stats: DataFrame, rating_col: str =
     A team is placed in the conference that its matchups name most often.
     """
     sides = both_sides(
-        baseline_margins(matchups, stats, [rating_col]),
+        with_baseline_differences(matchups, stats, {"predicted": rating_col}),
         team_id=("team1_id", "team2_id"),
         conference=("team1_conf", "team2_conf"),
-        is_win=(f"baseline_{rating_col} >= 0", f"baseline_{rating_col} < 0"),
+        is_win=("predicted >= 0", "predicted < 0"),
     )
     teams = (
         sides.where("team_id IS NOT NULL")

@@ -143,13 +143,14 @@ def lookup(
     matches = [f"{own} <=> {other}" for own, other in zip(row_keys, table_keys, strict=True)]
     if strategy.salting.hot_hashes:
         matches.append("_row_salt = _table_salt")
+    table = table.select(*keys, *values)
+    if strategy.broadcast:
+        table = F.broadcast(table)
     for prefix, side_keys in typed_sides.items():
         added = [prefix + name for name in values]
-        side = table.select(*keys, *values).toDF(*table_keys, *added)
+        side = table.toDF(*table_keys, *added)
         rows = rows.withColumns(dict(zip(row_keys, side_keys, strict=True))).drop(*added)
-        if strategy.broadcast:
-            side = F.broadcast(side)
-        elif strategy.salting.hot_hashes:
+        if strategy.salting.hot_hashes:
             rows = rows.withColumn("_row_salt", strategy.salting.one_salt(rows, row_keys))
             side = side.withColumn("_table_salt", strategy.salting.every_salt(table_keys))
         rows = rows.join(side, F.expr(" AND ".join(matches)), how)

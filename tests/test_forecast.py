@@ -203,6 +203,12 @@ def test_requests_are_stored_by_run_and_refusals_explained(spark, tmp_path, monk
     assert_rows(outcomes, [(0, "ok"), (1, "ok"), (2, "bad_alpha"), (3, "no_scored_games")])
 
 
+def test_a_request_without_matchups_still_ranks_the_teams(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", games=SMALL_LEAGUE, run_requests=[{"run_id": 7, "requested_at": SPRING}])
+    assert_rows(forecasts.forecast_requested_runs(spark, tables, str(tmp_path)), [])
+    assert RequestArchive(spark, tmp_path).rankings(7, "20250309_023000").count() == 4
+
+
 def test_rejected_rows_go_to_quarantine_unchanged(spark, tmp_path):
     rows = [game(1, 1, 3, 2, 1), game(1, 1, 3, 2, 1), game(2, 1, "", 2, 1), game(2, 1, "", 2, 1), game(3, 1, 1, 1, 1)]
     quality.validate_games(spark, write_tables(tmp_path / "tables", games=rows), str(tmp_path))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchrank.operators.pregame import recent_form
 from matchrank.operators.validation import clean_games
-from matchrank.plans import features_sql, ratings
+from matchrank.plans import features_sql, ratings, ratings_sql
 from matchrank.plans.inputs import stored_clean_games
 from matchrank.scaling.concurrency import together
 from matchrank.scaling.joins import join_many_to_many, lookup
@@ -60,6 +60,22 @@ def test_saved_steps_are_reliable_and_keep_size_estimates_small(spark):
     assert state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**20
 
 
+def test_passes_survive_the_loss_of_all_cached_blocks_and_shuffle_files(spark, tables, as_if_large, monkeypatch):
+    context, lost_caches = spark.sparkContext._jsc, []
+
+    def save_and_lose_the_executor(state, step):
+        saved, environment = save_step(state, step), context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+            lost_caches.append(cached)
+        return saved
+
+    monkeypatch.setattr("matchrank.operators.ratings.save_step", save_and_lose_the_executor)
+    assert_matches_sql(ratings.sos_rating(spark, tables), ratings_sql.SOS_RATING, tables)
+    assert lost_caches and not context.getPersistentRDDs()
+
+
 def test_actions_run_together_keep_the_job_group_and_raise(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "nightly")
