@@ -14,8 +14,8 @@ from matchrank.operators.months import carry_forward, months_of_play, replay_mon
 from matchrank.operators.sides import game_sides
 from matchrank.scaling.scratch import materialize_measured
 
-# A normal distribution's quartiles are this many standard deviations apart.
-_QUARTILE_RANGE = 1.349
+# The middle 90% of a normal distribution span this many standard deviations.
+_MIDDLE_RANGE = 3.29
 _PLAUSIBLE_DEVIATIONS = 3.0
 _LONGEST_BREAK_IN_MONTHS = 12
 
@@ -60,10 +60,10 @@ class MarginScale:
 
     @classmethod
     def of(cls, games: DataFrame) -> MarginScale:
-        """Estimate the scale from the quartiles of the margins of clean games."""
-        quartiles = games.selectExpr("approx_percentile(home_score - away_score, array(0.25, 0.5, 0.75))").first()[0]
-        low, centre, high = quartiles or (0.0, 0.0, 0.0)
-        return cls(centre, (high - low) / _QUARTILE_RANGE or 1.0)
+        """Estimate the scale from the median and the middle 90% of the margins of clean games."""
+        quantiles = games.selectExpr("approx_percentile(home_score - away_score, array(0.05, 0.5, 0.95))").first()[0]
+        low, centre, high = quantiles or (0.0, 0.0, 0.0)
+        return cls(centre, (high - low) / _MIDDLE_RANGE or 1.0)
 
     def plausible_margin(self) -> str:
         """SQL for a game's home margin beyond the typical one, with blowouts held at three deviations."""
