@@ -32,7 +32,7 @@ def solve_on_graph(edges: DataFrame, system: DataFrame, tolerance: float, reduct
     # With these, the first direction is the preconditioned residual itself.
     last_norm = length = math.inf
     small_norm = None
-    with Graph(edges.select(*EDGE, "weight"), system) as graph:
+    with Graph(edges.select(*EDGE, "weight"), state) as graph:
         for step in range(_MOST_STEPS):
             state, totals = save_step(
                 graph.gather(state, ["residual / diagonal AS probe"], {"from_opponents": "weight * probe"}),

@@ -67,9 +67,9 @@ def win_graph_ratings(games: DataFrame, passes: int = 20, damping: float = 0.85)
 
 
 def win_records(games: DataFrame) -> DataFrame:
-    """Each team's ``wins`` and ``defeats`` against each of its opponents, sorted for a :class:`Graph`."""
+    """Each team's ``wins`` and ``defeats`` against each of its opponents."""
     counts = F.expr("count_if(margin > 0) AS wins"), F.expr("count_if(margin < 0) AS defeats")
-    return game_sides(games).groupBy(*EDGE).agg(*counts).orderBy(*EDGE)
+    return game_sides(games).groupBy(*EDGE).agg(*counts)
 
 
 def _final_labels(merges: list[DataFrame]) -> DataFrame:

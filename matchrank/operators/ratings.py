@@ -69,7 +69,7 @@ def add_ratings(
     keys = [*scope, "team_id"]
     start = rated.where("team_id IS NOT NULL").select(*keys, *adjusted)
     state = start.selectExpr("*", *[f"{name} AS {name}_base" for name in adjusted])
-    with Graph(edges, start, scope) as graph:
+    with Graph(edges, state, scope) as graph:
         for step in range(max(spec.passes for spec in adjusted.values())):
             if step:
                 state, _ = save_step(state, step)
@@ -124,12 +124,12 @@ def converged_ratings(games: DataFrame, spec: RatingSpec, tolerance: float = 5e-
         raise ValueError(f"ratings settle only for a sos_weight between -1 and 1, not {spec.sos_weight!r}")
     boost = sql_double(2 / (1 + math.sqrt(1 - weight**2)))
     shrunk = rate_totals(team_totals(games), spec.alpha).select("team_id", "rating_shrunk")
-    start, edges = materialize_all(shrunk.where("team_id IS NOT NULL"), schedule_graph(games).orderBy(*EDGE))
+    start, edges = materialize_all(shrunk.where("team_id IS NOT NULL"), schedule_graph(games))
     copies = ("rating_sos", "rating_sos_base", "rating_limit", "rating_limit_base", "guess", "earlier_guess")
     state = start.selectExpr("*", *[f"rating_shrunk AS {name}" for name in copies])
     # A double cannot hold a huge rating to the tolerance, so a move within its last digits is no move.
     moved = "max(nanvl(abs(rating_limit - guess) - 1e-12D * (abs(rating_limit) + abs(rating_shrunk)), 0D))"
-    with Graph(edges, start) as graph:
+    with Graph(edges, state) as graph:
         for step in itertools.count():
             active = {"rating_limit": spec} | ({"rating_sos": spec} if step < spec.passes else {})
             state, totals = save_step(_schedule_pass(graph, state, active), step, moved=moved)

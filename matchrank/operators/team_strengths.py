@@ -31,7 +31,6 @@ def least_squares_ratings(games: DataFrame, penalty: float = ALPHA, tolerance: f
             F.expr("sum(if(is_away, 0D, margin)) AS home_net"),
             F.expr("sum(if(is_away, -1, 1)) AS home_surplus"),
         )
-        .orderBy(*EDGE)
     )
     sums = [F.sum(name).alias(name) for name in ("net", "home_net", "home_surplus")]
     teams, totals = materialize_measured(

@@ -7,58 +7,72 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchrank.scaling.joins import JoinStrategy, shuffle_partitions
+from matchrank.scaling.joins import JoinStrategy, estimated_bytes, shuffle_partitions
 
 EDGE = ("team_id", "opponent_id")
 
+_SMALLEST_PARTITION_BYTES = 200_000
+
 
 class Graph:
-    """Stored edges ``(*scope, team_id, opponent_id, ...)``, prepared for many passes.
+    """Stored edges ``(*scope, team_id, opponent_id, ...)``, laid out and cached once for many passes.
+
+    ``teams`` is the first state of all teams, read from a stored table so that its size is known.
 
-    ``teams`` is a stored table as large as the values that a pass sends. If it is too large to
-    broadcast, the edges are salted, partitioned and sorted by opponent once and cached, so that a
-    pass shuffles the teams but not the edges to join them. A lost cache block is rebuilt from the
-    stored edges. Use the graph in a ``with`` block, which releases the cache.
+    * If it can be broadcast, the edges are partitioned by team and a pass needs no shuffle at all.
+      No team has more edges than there are teams, so its group is as small as that table.
+    * Otherwise they are salted and partitioned by opponent, and a pass shuffles only the teams'
+      values and the partial sums.
 
-    For many passes it pays to store the edges sorted by team, as most sums then finish before the shuffle.
+    A lost cache block is rebuilt from the stored edges. Use the graph in a ``with`` block, which
+    releases the cache.
     """
 
     def __init__(self, edges: DataFrame, teams: DataFrame, scope: Sequence[str] = ()) -> None:
         self._scope = list(scope)
-        self._opponent = [*scope, "opponent_id"]
+        self._team, self._opponent = [*scope, "team_id"], [*scope, "opponent_id"]
         self._strategy = JoinStrategy.choose(edges, teams, self._opponent)
-        self._join_keys = self._opponent
-        if self._strategy.salting.hot_hashes:
-            edges = edges.withColumn("_salt", self._strategy.salting.one_salt(edges, self._opponent))
-            self._join_keys = [*self._opponent, "_salt"]
-        self._edges = edges
+        self._edges = self._by_team(edges, teams) if self._strategy.broadcast else self._by_opponent(edges)
 
     def __enter__(self) -> Graph:
+        self._edges.persist()
         if not self._strategy.broadcast:
-            partitioned = self._edges.repartition(shuffle_partitions(self._edges), *self._join_keys)
-            self._edges = partitioned.sortWithinPartitions(*self._join_keys).persist()
             # The planner trusts a cache's partitioning only once the cache is filled.
             self._edges.count()
         return self
 
     def __exit__(self, *_error: object) -> None:
-        if not self._strategy.broadcast:
-            self._edges.unpersist()
+        self._edges.unpersist()
 
     def gather(self, state: DataFrame, send: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
         """Add ``sums`` over each team's edges to ``state``, which has one row per team.
 
-        ``send`` are SQL expressions on the opponent's row of ``state``. Each of ``sums`` is a SQL
-        expression on those and the edge's columns; it sums to 0 for a team without edges.
+        ``send`` are SQL expressions on the opponent's row of ``state``. Each of ``sums`` is a column of
+        the edge, optionally times one of those; it sums to 0 for a team without edges.
         """
-        keys = [*self._scope, "team_id"]
         sent = state.selectExpr(*self._scope, "team_id AS opponent_id", *send)
+        totals = [F.expr(f"sum({term}) AS {name}") for name, term in sums.items()]
         if self._strategy.broadcast:
-            sent = F.broadcast(sent)
-        elif self._strategy.salting.hot_hashes:
+            received = self._edges.join(F.broadcast(sent), self._opponent).groupBy(*self._team).agg(*totals)
+            joined = received.join(F.broadcast(state), self._team)
+        else:
             sent = sent.withColumn("_salt", self._strategy.salting.every_salt(self._opponent))
-        totals = [F.expr(f"sum({term}) AS {name}") for name, term in sums.items()]
-        received = self._edges.join(sent, self._join_keys).groupBy(*keys).agg(*totals)
-        # The sums are already partitioned by team, so broadcasting them would only add a stage.
-        joined = state.join(received.hint("merge"), keys, "left")
+            received = self._edges.join(sent, self._salted_opponent).groupBy(*self._team).agg(*totals)
+            joined = state.join(received, self._team, "left")
         return joined.selectExpr(*state.columns, *[f"coalesce({name}, 0) AS {name}" for name in sums])
+
+    @property
+    def _salted_opponent(self) -> list[str]:
+        return [*self._opponent, "_salt"] if self._strategy.salting.hot_hashes else self._opponent
+
+    def _by_team(self, edges: DataFrame, teams: DataFrame) -> DataFrame:
+        partitions = min(shuffle_partitions(edges), max(2, estimated_bytes(edges) // _SMALLEST_PARTITION_BYTES))
+        # An empty edge to itself keeps a team that has no other in the result.
+        loops = teams.selectExpr(*self._team, "team_id AS opponent_id")
+        edges = edges.unionByName(loops, allowMissingColumns=True)
+        return edges.repartition(partitions, *self._team).sortWithinPartitions(*self._team)
+
+    def _by_opponent(self, edges: DataFrame) -> DataFrame:
+        edges = edges.withColumn("_salt", self._strategy.salting.one_salt(edges, self._opponent))
+        partitioned = edges.repartition(shuffle_partitions(edges), *self._salted_opponent)
+        return partitioned.sortWithinPartitions(*self._salted_opponent)

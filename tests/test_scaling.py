@@ -14,7 +14,8 @@ from matchrank.operators.validation import clean_games
 from matchrank.plans import features_sql, ratings, ratings_sql
 from matchrank.plans.inputs import stored_clean_games
 from matchrank.scaling.concurrency import together
-from matchrank.scaling.joins import join_many_to_many, lookup
+from matchrank.scaling.graph import Graph
+from matchrank.scaling.joins import HOT_KEY_SETTING, join_many_to_many, lookup
 from matchrank.scaling.ordering import number_rows, top_rows
 from matchrank.scaling.scratch import materialize, materialize_all, save_step, scratch_folder, scratch_scope
 from matchrank.sources.tables import read_table, small_table
@@ -104,6 +105,19 @@ def test_identical_rows_of_a_hot_key_are_spread_out(spark, as_if_large, hot_key,
         assert_rows(joined, [(key, key) for key in range(0, 3000, 4)] + [hot_row] * 2250)
 
 
+@pytest.mark.parametrize(("broadcast_limit", "shuffles"), [("10m", 0), ("-1", 3)])
+def test_a_pass_over_the_graph_never_shuffles_the_edges_again(spark, broadcast_limit, shuffles):
+    edges = materialize(spark.range(1, 50).selectExpr("id AS team_id", "0L AS opponent_id", "2 AS weight"))
+    teams = materialize(spark.range(50).selectExpr("id AS team_id", "id + 7 AS value"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, HOT_KEY_SETTING: "8"}):
+        with Graph(edges, teams) as graph:
+            for _ in range(2):
+                gathered = graph.gather(teams, ["value"], {"total": "weight * value"})
+                plan = plan_of(gathered)
+                assert_rows(gathered, [(team, team + 7, 14 if team else 0) for team in range(50)])
+    assert plan.count("ENSURE_REQUIREMENTS") == shuffles
+
+
 def test_many_to_many_with_hot_keys_on_both_sides(spark, as_if_large):
     left = spark.range(0, 90, numPartitions=5).selectExpr("if(id < 60, id % 2, id) AS key", "id AS a")
     right = spark.range(0, 90, numPartitions=3).selectExpr("if(id < 40, id % 2 * 70, id - 39) AS key", "id AS b")
