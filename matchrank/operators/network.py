@@ -17,16 +17,18 @@ def schedule_components(games: DataFrame) -> DataFrame:
     """Per team id, the smallest id and the size of the group that chains of games link it to.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). Every node merges into the
-    neighbour, or itself, with the lowest hash. That at least halves a chain on average, so the
-    number of steps is logarithmic in the number of teams however long the chains are.
+    neighbour, or itself, with the lowest hash. That halves a chain on average, so the number of steps
+    is logarithmic however long the chains are. In every other step a node must pick a neighbour,
+    which gathers all the guests of a hub at once.
     """
-    pairs = materialize(games.select(*unordered_pair("home_id", "away_id")).where("low_id IS NOT NULL").distinct())
     # A team that met only itself or null ids is in a pair with itself, and so gets a first label.
-    links, merges = pairs, []
-    while True:
-        lowest = f"min_by(candidate, xxhash64({len(merges)}, candidate)) AS label"
-        ends = both_sides(links, *PAIR, node=PAIR).selectExpr("node", "explode(array(low_id, high_id)) AS candidate")
-        merges.append(materialize(ends.groupBy("node").agg(F.expr(lowest))))
+    links = materialize(games.select(*unordered_pair("home_id", "away_id")).where("low_id IS NOT NULL").distinct())
+    merges = []
+    for step in itertools.count():
+        candidates = "neighbour" if step % 2 else "explode(array(node, neighbour))"
+        ends = both_sides(links, node=PAIR, neighbour=PAIR[::-1]).selectExpr("node", f"{candidates} AS candidate")
+        lowest = F.expr(f"min_by(candidate, xxhash64({step}, candidate)) AS label")
+        merges.append(materialize(ends.groupBy("node").agg(lowest)))
         merged = lookup(links, merges[-1], ["node"], {"low_": ["low_id"], "high_": ["high_id"]}, how="inner")
         links, totals = materialize_measured(
             merged.where("low_label != high_label").select(*unordered_pair("low_label", "high_label")).distinct(),
