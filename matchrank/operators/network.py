@@ -5,7 +5,6 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchrank.functions.numbers import sql_double
 from matchrank.operators.pairings import PAIR, unordered_pair
 from matchrank.operators.sides import both_sides, game_sides
 from matchrank.scaling.graph import EDGE, Graph
@@ -52,19 +51,19 @@ def win_graph_ratings(games: DataFrame, passes: int = 20, damping: float = 0.85)
         teams="greatest(count(*), 1)",
         unbeaten="count_if(defeats = 0)",
     )
-    even_share = 1 / totals["teams"]
-    unclaimed = totals["unbeaten"] * even_share
-    state = teams.withColumn("credit", F.lit(even_share))
+    # A team's credit is the part that all teams get alike, plus the damped credit of those it has beaten.
+    common, won_by_unbeaten = 1 / totals["teams"], 0.0
+    state = teams.withColumn("credit", F.lit(common))
     with Graph(records.where("wins > 0").drop("defeats"), state) as graph:
         for step in range(passes):
-            for_all = sql_double((1 - damping + damping * unclaimed) * even_share)
-            gathered = graph.gather(state, ["try_divide(credit, defeats) AS share"], {"received": "wins * share"})
-            state, totals = save_step(
-                gathered.selectExpr("team_id", "defeats", f"{for_all} + {sql_double(damping)} * received AS credit"),
+            unclaimed = totals["unbeaten"] * common + damping * won_by_unbeaten
+            gathered, sums = save_step(
+                graph.gather(state, ["try_divide(credit, defeats) AS share"], {"won": "wins * share"}).drop("credit"),
                 step,
-                unclaimed="coalesce(sum(if(defeats = 0, credit, 0D)), 0D)",
+                won_by_unbeaten="coalesce(sum(if(defeats = 0, won, 0D)), 0D)",
             )
-            unclaimed = totals["unclaimed"]
+            common, won_by_unbeaten = (1 - damping + damping * unclaimed) / totals["teams"], sums["won_by_unbeaten"]
+            state = gathered.select("team_id", "defeats", (common + damping * F.col("won")).alias("credit"))
     return state
 
 
