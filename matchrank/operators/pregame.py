@@ -1,7 +1,7 @@
 """What was known about each side before a clean game: its rating, its rest and its form.
 
-Windows run over one row per team and day, never over a team's games, so the calendar bounds every
-partition however many games one team plays.
+Windows run over one row per team and day, or over chunks of a fixed size, so every partition stays
+bounded however many games one team plays.
 """
 
 from collections.abc import Sequence

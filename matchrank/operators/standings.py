@@ -22,6 +22,7 @@ def season_rankings(games: DataFrame) -> DataFrame:
     """Each calendar year of stored clean games rated and ranked on its own, beside the year before's rank."""
     rated = rate_teams(games.withColumn("season", F.year("played_on")), DEFAULT_RATINGS, ["season"])
     teams = rated.select("season", "team_id", "games_played", *DEFAULT_RATINGS)
+    # One row per team and season.
     year_before = Window.partitionBy("team_id").orderBy("season").rangeBetween(-1, -1)
     ranked = add_rank(teams, "rating_sos", "season_rank", ["season"])
     return ranked.withColumn("previous_rank", F.max("season_rank").over(year_before))
@@ -31,6 +32,7 @@ def monthly_rankings(games: DataFrame) -> DataFrame:
     """The rankings at the end of every month of stored clean games, with idle teams carried forward."""
     teams = carry_forward(running_ratings(games), months_of_play(games))
     standing = teams.select("month_start", "team_id", "games_played", "rating_shrunk")
+    # One row per team and month.
     month_before = F.lag("month_rank").over(Window.partitionBy("team_id").orderBy("month_start"))
     ranked = add_rank(standing, "rating_shrunk", "month_rank", ["month_start"])
     return ranked.withColumn("places_gained", month_before - F.col("month_rank"))

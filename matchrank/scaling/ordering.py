@@ -19,8 +19,8 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], by: S
 
     A range sort cuts the rows into slices, which number their rows on their own. Each stretch that
     a group has in a slice is then shifted by the sizes of its earlier stretches, so the only window
-    runs over one row per slice. The sort is stored because its cuts are sampled and would differ
-    from one evaluation to the next.
+    sees one row per slice of a group. The sort is stored because its cuts are sampled and would
+    differ from one evaluation to the next.
     """
     places = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id(), "_all": F.lit(0)}
     group = list(by) or ["_all"]

@@ -95,7 +95,7 @@ class _RunningSumsStream(StreamJob):
     """Figures from running sums over the results of games that are not among the rated ``games``.
 
     Each scored result counts once. A correction is one more result, and a cancellation takes nothing
-    back. The table is a few rows per day at most, so every batch stores all of it in ``history``.
+    back. The table has at most one row per day, so every batch stores all of it in ``history``.
     """
 
     table = "result_feed"
