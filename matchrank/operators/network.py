@@ -1,41 +1,18 @@
 """The schedule as a network: which teams are linked at all, and who has beaten whom."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchrank.operators.pairings import PAIR, unordered_pair
-from matchrank.operators.sides import both_sides, game_sides
+from matchrank.operators.sides import game_sides
+from matchrank.scaling.components import component_labels
 from matchrank.scaling.graph import EDGE, Graph
-from matchrank.scaling.joins import JoinStrategy, lookup, with_real_size
+from matchrank.scaling.joins import lookup, with_real_size
 from matchrank.scaling.scratch import materialize, materialize_measured, save_step
 
 
 def schedule_components(games: DataFrame) -> DataFrame:
-    """Per team id, the smallest id and the size of the group that chains of games link it to.
-
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020). Every node merges into the
-    neighbour, or itself, with the lowest hash. That halves a chain on average, so the number of steps
-    is logarithmic however long the chains are. In every other step a node must pick a neighbour,
-    which gathers all the guests of a hub at once.
-    """
-    # A team that met only itself or null ids is in a pair with itself, and so gets a first label.
-    links = materialize(games.select(*unordered_pair("home_id", "away_id")).where("low_id IS NOT NULL").distinct())
-    merges = []
-    for step in itertools.count():
-        candidates = "neighbour" if step % 2 else "explode(array(node, neighbour))"
-        ends = both_sides(links, node=PAIR, neighbour=PAIR[::-1]).selectExpr("node", f"{candidates} AS candidate")
-        lowest = F.expr(f"min_by(candidate, xxhash64({step}, candidate)) AS label")
-        merges.append(materialize(ends.groupBy("node").agg(lowest)))
-        merged = lookup(links, merges[-1], ["node"], {"low_": ["low_id"], "high_": ["high_id"]}, how="inner")
-        links, totals = materialize_measured(
-            merged.where("low_label != high_label").select(*unordered_pair("low_label", "high_label")).distinct(),
-            links="count(*)",
-        )
-        if totals["links"] == 0:
-            break
-    labels = materialize(_final_labels(merges))
+    """Per team id, the smallest id and the size of the group that chains of games link it to."""
+    labels = component_labels(games.select("home_id", "away_id"))
     groups = labels.groupBy("label").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
     return lookup(labels, with_real_size(groups), ["label"]).drop("label").withColumnRenamed("node", "team_id")
 
@@ -71,13 +48,3 @@ def win_records(games: DataFrame) -> DataFrame:
     """Each team's ``wins`` and ``defeats`` against each of its opponents."""
     counts = F.expr("count_if(margin > 0) AS wins"), F.expr("count_if(margin < 0) AS defeats")
     return game_sides(games).groupBy(*EDGE).agg(*counts)
-
-
-def _final_labels(merges: list[DataFrame]) -> DataFrame:
-    """Follow the nodes through all ``merges``. Starting from the last and smallest, each is joined once."""
-    labels = merges[-1]
-    for later, earlier in itertools.pairwise(reversed(merges)):
-        strategy = JoinStrategy.choose(earlier, later, ["label"])
-        followed = lookup(earlier, labels, ["node"], {"final_": ["label"]}, strategy=strategy)
-        labels = followed.selectExpr("node", "coalesce(final_label, label) AS label")
-    return labels
