@@ -5,16 +5,25 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchrank.filesystem import PathLike, child
+from matchrank.llm.jaccard_join import Similarity, jaccard_components
 from matchrank.llm.licenses import scan_licenses
 from matchrank.llm.packing import pack_documents
+from matchrank.llm.piece_lattice import decode_pieces, encode_pieces
+from matchrank.llm.piece_model import PieceModel
+from matchrank.llm.pii import find_pii
+from matchrank.llm.pii_patterns import IDENTIFIERS
+from matchrank.llm.quality_classifier import classify_quality
 from matchrank.llm.quality_rules import judge_quality
 from matchrank.llm.substring_dedup import remove_repeats
+from matchrank.llm.toxicity import score_toxicity, train_toxicity
+from matchrank.llm.training_sample import agreed_labels, in_fold
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_documents(spark: SparkSession, tables_dir: PathLike) -> DataFrame:
@@ -22,6 +31,11 @@ def read_documents(spark: SparkSession, tables_dir: PathLike) -> DataFrame:
     return spark.read.parquet(child(tables_dir, "documents.parquet"))
 
 
+def read_labels(spark: SparkSession, tables_dir: PathLike) -> DataFrame:
+    """The table of labels, which covers some of the documents."""
+    return spark.read.parquet(child(tables_dir, "labels.parquet"))
+
+
 def tokenizer_file(name: str, tokenizer_dir: PathLike | None = None) -> str:
     """The vocabulary file ``name`` in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names."""
     return child(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
@@ -32,6 +46,26 @@ def license_scan(spark: SparkSession, tables_dir: PathLike) -> DataFrame:
     return scan_licenses(read_documents(spark, tables_dir))
 
 
+def ngram_jaccard_join(spark: SparkSession, tables_dir: PathLike) -> DataFrame:
+    """The groups of documents that overlaps of 90% in three-word shingles connect."""
+    return jaccard_components(read_documents(spark, tables_dir), Similarity(shingle_words=3, percent=90))
+
+
+def sentencepiece_lattice(
+    spark: SparkSession, tables_dir: PathLike, tokenizer_dir: PathLike | None = None
+) -> DataFrame:
+    """Each document's piece ids, a digest of the text that they decode to, and whether that is the original."""
+    model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    encoded = encode_pieces(read_documents(spark, tables_dir).fillna({"text": ""}), model)
+    return decode_pieces(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        "ids",
+        F.sha2("text", 256).alias("decoded_sha256"),
+        (F.xxhash64("text") == F.col("text_hash")).alias("round_trip"),
+    )
+
+
 def quality_rules(spark: SparkSession, tables_dir: PathLike) -> DataFrame:
     """Each document's counts, its removed lines, and whether the rules keep it."""
     return judge_quality(read_documents(spark, tables_dir)).drop("clean_text")
@@ -43,6 +77,20 @@ def best_fit_packing(spark: SparkSession, tables_dir: PathLike, tokenizer_dir: P
     return pack_documents(read_documents(spark, tables_dir), tokenizer, keep_ids=False)
 
 
+def toxicity(spark: SparkSession, tables_dir: PathLike) -> DataFrame:
+    """Each document's toxicity and offending sentences. A third of the labels is held out from training."""
+    docs, held_out = read_documents(spark, tables_dir), in_fold(3, 1)
+    model = train_toxicity(docs, read_labels(spark, tables_dir).where(~held_out))
+    return _with_prediction(score_toxicity(docs, model), held_out, 0.7)
+
+
+def quality_classifier(spark: SparkSession, tables_dir: PathLike) -> DataFrame:
+    """Each document's quality, learned from the good ones among four fifths of the labels."""
+    held_out = in_fold(5, 0)
+    trusted = agreed_labels(read_labels(spark, tables_dir).where(~held_out), "quality").where("label = 1")
+    return _with_prediction(classify_quality(read_documents(spark, tables_dir), trusted), held_out, 0.3)
+
+
 def suffix_array_dedup(spark: SparkSession, tables_dir: PathLike) -> DataFrame:
     """How much of each document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
     return remove_repeats(read_documents(spark, tables_dir)).select(
@@ -52,3 +100,26 @@ def suffix_array_dedup(spark: SparkSession, tables_dir: PathLike) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def pii_sanitisation(spark: SparkSession, tables_dir: PathLike) -> DataFrame:
+    """Each document's identifiers by kind, a digest of their spans, and all spans, revealing terms included."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    kinds = [identifier.kind for identifier in IDENTIFIERS]
+    return find_pii(read_documents(spark, tables_dir)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def _with_prediction(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, *scored.columns[2:])
