@@ -86,9 +86,6 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--sos-weight", type=float, help="weight of the opponents' strength (default: %(default)s)")
     forecast.add_argument("--sos-iters", type=int, help="passes of the schedule adjustment (default: %(default)s)")
     forecast.add_argument("--stamp", help="YYYYMMDD_HHMMSS; give a stopped run's stamp to finish it (default: now)")
-    forecast.add_argument(
-        "--multiline", action=argparse.BooleanOptionalAction, help="whether cells hold line breaks (default: find out)"
-    )
     forecast.set_defaults(**asdict(DEFAULT_OPTIONS))
 
     jobs = commands.add_parser("job", help=_job.__doc__).add_subparsers(required=True, metavar="JOB")
@@ -124,7 +121,6 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
         results_file=args.results_file,
         matchup_file=args.matchup_file,
         stamp=args.stamp,
-        multiline=args.multiline,
     )
     print(json.dumps(asdict(summary)))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchrank.functions.text import BYTE_ORDER_MARK, empty_as_null
 
 _FIRST_RECORD = rf"\A{BYTE_ORDER_MARK}?+(?:[ \t]*+(?:\r?\n|\z))*+([^\n]*?)(?:\r?\n|\z)"
-_CELL_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
+_CELL_AND_COMMA = r'\G((?:"(?:[^"]++|"")*+")?+[^,]*+),'
 
 
 def records(file_text: Column) -> Column:

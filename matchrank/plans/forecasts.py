@@ -18,6 +18,7 @@ from matchrank.operators.hooks import GamesHook, MatchupsHook, add_win_pcts, sco
 from matchrank.operators.requests import resolve_requests
 from matchrank.operators.ridge import RidgeFit
 from matchrank.options import DEFAULT_OPTIONS, MODEL_TYPES, RATING_COLUMNS, ForecastOptions
+from matchrank.scaling.concurrency import together
 from matchrank.scaling.scratch import scratch_scope
 from matchrank.sources.csv_files import find_matchup_file, read_games, read_matchups
 from matchrank.sources.outputs import (
@@ -58,16 +59,18 @@ def run_forecast(
     games_hook: GamesHook | None = None,
     matchups_hook: MatchupsHook | None = None,
     stamp: str | None = None,
-    multiline: bool | None = None,
 ) -> RunSummary:
     """Forecast from the CSV files in ``data_dir``, and publish to the :class:`RunArchive` in ``out_dir``.
 
-    A missing file or required column stops the run before any work is done. To finish a run that
+    A missing file or required column stops the run before any team is rated. To finish a run that
     was stopped, pass its ``stamp`` again.
     """
-    games = read_games(spark, child(data_dir, results_file or RESULTS_FILE), multiline)
-    matchups = read_matchups(spark, find_matchup_file(spark, data_dir, matchup_file), multiline)
     with scratch_scope(spark):
+        games, matchups = together(
+            spark,
+            lambda: read_games(spark, child(data_dir, results_file or RESULTS_FILE)),
+            lambda: read_matchups(spark, find_matchup_file(spark, data_dir, matchup_file)),
+        )
         result = forecast(games, matchups, options, games_hook, matchups_hook)
         return publish(result, RunArchive(spark, out_dir), stamp)
 

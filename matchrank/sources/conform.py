@@ -17,19 +17,18 @@ from matchrank.sources.roles import (
 )
 
 
-def conform_games(table: DataFrame, source: str = "games") -> DataFrame:
+def conform_games(table: DataFrame, source: str = "games", keep_originals: bool = True) -> DataFrame:
     """Games with ``home_team``, ``away_team``, ``home_score`` and ``away_score``.
 
-    Team ids, the game's id, date, conferences and remarks get canonical names if present, and all
-    other columns stay. A bad number becomes null and its row is kept. ``source`` names the table in
-    the error for a missing column.
+    Team ids, the game's id, date, conferences and remarks get canonical columns too if present. A bad
+    number becomes null and its row is kept. ``source`` names the table in the error for a missing column.
     """
-    return _conform(table, GAME_ROLES + GAME_DETAIL_ROLES, source)
+    return conform(table, GAME_ROLES + GAME_DETAIL_ROLES, source, keep_originals)
 
 
-def conform_matchups(table: DataFrame, source: str = "matchups") -> DataFrame:
+def conform_matchups(table: DataFrame, source: str = "matchups", keep_originals: bool = True) -> DataFrame:
     """Matchups with ``team1`` and ``team2``, and ``match_id``, ``team1_id``, ``team2_id`` if present."""
-    return _conform(table, MATCHUP_ROLES + MATCHUP_DETAIL_ROLES, source)
+    return conform(table, MATCHUP_ROLES + MATCHUP_DETAIL_ROLES, source, keep_originals)
 
 
 def parse_cell(text: Column, role: Role) -> Column:
@@ -41,17 +40,33 @@ def parse_cell(text: Column, role: Role) -> Column:
     return empty_as_null(text)
 
 
-def _conform(table: DataFrame, roles: Sequence[Role], source: str) -> DataFrame:
+def conform(table: DataFrame, roles: Sequence[Role], source: str, keep_originals: bool = True) -> DataFrame:
+    """``table`` with a canonical column in the place of each one that plays one of the ``roles``.
+
+    With ``keep_originals`` those columns follow at the end, as they were. Spark ignores case, so an original
+    with its role's own name is left out, unless it is text that had to be parsed: that stays as ``<role>_text``.
+    """
     role_at = {position: role for role, position in resolve_roles(table.columns, roles, source).items()}
     taken = {role.name for role in role_at.values()}
     # Headers may repeat or hold dots, so columns are addressed by position.
     numbered = table.toDF(*[f"_{position}" for position in range(len(table.columns))])
-    columns = []
+
+    def as_given(position: int, header: str, given: DataType) -> Column:
+        name = _unused_name(header, position, taken)
+        taken.add(name.lower())
+        return _typed(numbered[position], given, Role(name, (), "as_given")).alias(name)
+
+    columns, originals = [], []
     for position, field in enumerate(table.schema):
-        role = role_at.get(position) or Role(_unused_name(field.name, position, taken), (), "as_given")
-        taken.add(role.name.lower())
+        if (role := role_at.get(position)) is None:
+            columns.append(as_given(position, field.name, field.dataType))
+            continue
         columns.append(_typed(numbered[position], field.dataType, role).alias(role.name))
-    return numbered.select(*columns)
+        if keep_originals and field.name.lower() != role.name:
+            originals.append(as_given(position, field.name, field.dataType))
+        elif keep_originals and role.kind in ("score", "id") and isinstance(field.dataType, StringType):
+            originals.append(as_given(position, f"{role.name}_text", field.dataType))
+    return numbered.select(*columns, *originals)
 
 
 def _unused_name(header: str, position: int, taken: set[str]) -> str:

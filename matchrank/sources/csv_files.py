@@ -1,23 +1,38 @@
 """Headered CSV files of games and matchups.
 
-A path may name one file or a folder of files with the same header. Each file must keep to one kind of
-line end. Spark can share a file among tasks only if no quoted cell holds a line break. The readers find
-that out themselves where it matters; passing ``multiline`` saves them the scan.
+A path may name one file or a folder of files with the same header. Files of any size are shared among tasks,
+whatever their cells hold. Lines of only spaces and tabs are skipped, missing cells are null and surplus ones are
+ignored. A quote that is never closed is an error.
 """
 
 import csv
-import logging
+import io
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from matchrank.filesystem import PathLike, child, exists, replaceable
-from matchrank.scaling.joins import estimated_bytes
-from matchrank.sources.conform import conform_games, conform_matchups
-from matchrank.sources.roles import ENTRY_ORDER, MATCHUP_FILES, NO_MATCHUP_FILE_MESSAGE
-
-logger = logging.getLogger(__name__)
+from matchrank.functions.csv_text import cell_text, raw_cells
+from matchrank.functions.text import blank_as_null
+from matchrank.scaling.concurrency import together
+from matchrank.sources.conform import conform
+from matchrank.sources.csv_records import first_record, read_records
+from matchrank.sources.roles import (
+    ENTRY_ORDER,
+    GAME_DETAIL_ROLES,
+    GAME_ROLES,
+    MATCHUP_DETAIL_ROLES,
+    MATCHUP_FILES,
+    MATCHUP_ROLES,
+    NO_MATCHUP_FILE_MESSAGE,
+    RESULTS_FILE,
+    Role,
+    resolve_roles,
+)
+from matchrank.sources.tables import SCHEMAS, store
 
 # RFC 4180 quoting. Left to its defaults, Spark trims cells and treats backslashes as escapes.
 READ_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
@@ -28,27 +43,46 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A quoted header cell may hold line breaks, so the header is looked for in this many lines.
-_HEADER_LINES = 100
+_LARGEST_ID = 2**63 - 1
 
 
-def read_games(spark: SparkSession, path: PathLike, multiline: bool | None = None) -> DataFrame:
-    """A results file as canonical games with an ``entry_order`` column.
+def read_games(spark: SparkSession, path: PathLike) -> DataFrame:
+    """A results file with the canonical columns beside its own, and with an ``entry_order``.
 
-    The game id gives the order of entry. Without one, the place in the files does.
+    The game id gives the order of entry. Games whose id is no number come after the others, in file order.
     """
-    source = f"results file {child(path)}"
-    games = conform_games(_read_cells(spark, child(path), source, multiline), source)
-    row = F.monotonically_increasing_id()
-    if "game_id" in games.columns:
-        return games.withColumn(ENTRY_ORDER, F.coalesce("game_id", row))
-    return games.withColumn(ENTRY_ORDER, F.struct("_metadata.file_path", "_metadata.file_block_start", row))
+    return _read_games(spark, path, GAME_ROLES)
+
+
+def read_matchups(spark: SparkSession, path: PathLike) -> DataFrame:
+    """A matchup file with the canonical columns beside its own. The match id stays text."""
+    return _read(spark, child(path), "matchup file", MATCHUP_ROLES + MATCHUP_DETAIL_ROLES).drop(ENTRY_ORDER)
 
 
-def read_matchups(spark: SparkSession, path: PathLike, multiline: bool | None = None) -> DataFrame:
-    """A matchup file as canonical matchups. The match id stays text."""
-    source = f"matchup file {child(path)}"
-    return conform_matchups(_read_cells(spark, child(path), source, multiline), source)
+def import_tables(spark: SparkSession, data_dir: PathLike, tables_dir: PathLike) -> None:
+    """Store the results file of ``data_dir``, and its matchup file if it has one, as the tables that jobs read.
+
+    Scores stay as typed. If the results have no team ids, hashes of the names stand for them in both tables.
+    A game whose id is no number gets its ``entry_order`` as id, and so does such a matchup.
+    """
+    as_typed = [replace(r, name=r.name.replace("score", "pts"), kind="text") if r.kind == "score" else r for r in GAME_ROLES]
+    tables = {"games": _read_games(spark, child(data_dir, RESULTS_FILE), as_typed)}
+    if any(exists(spark, child(data_dir, name)) for name in MATCHUP_FILES):
+        numbered = [replace(r, name="game_id", kind="id") if r.name == "match_id" else r for r in MATCHUP_ROLES]
+        path = find_matchup_file(spark, data_dir)
+        tables["matchups"] = _ordered_by_id(_read(spark, path, "matchup file", [*numbered, *MATCHUP_DETAIL_ROLES]))
+    has_ids = {"home_id", "away_id"} <= set(tables["games"].columns)
+    names = {"home_id": "home_team", "away_id": "away_team", "team1_id": "team1", "team2_id": "team2"}
+
+    def write(table: str) -> None:
+        cells = {name: F.col(f"`{name}`") for name in tables[table].columns} | {"game_id": F.col(ENTRY_ORDER)}
+        if not has_ids:
+            cells |= {key: F.when(blank_as_null(F.col(name)).isNotNull(), F.xxhash64(name)) for key, name in names.items()}
+        fields = StructType.fromDDL(SCHEMAS[table])
+        typed = [cells.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in fields]
+        store(tables[table].select(*typed), child(tables_dir, f"{table}.parquet"))
+
+    together(spark, *[lambda table=table: write(table) for table in tables])
 
 
 def find_matchup_file(spark: SparkSession, data_dir: PathLike, file_name: str | None = None) -> str:
@@ -68,40 +102,29 @@ def write_csv(rows: DataFrame, path: PathLike) -> None:
 
 def read_headers(spark: SparkSession, path: PathLike) -> list[str]:
     """The first record's cells as written; Spark's own header handling renames repeated ones."""
-    lines = spark.read.text(child(path)).where(F.col("value").rlike(r"[^ \t]")).head(_HEADER_LINES)
-    return next(csv.reader(f"{line.value}\n" for line in lines), [""])
+    return next(csv.reader(io.StringIO(first_record(spark, child(path)), newline="")), [""])
+
+
+def _read_games(spark: SparkSession, path: PathLike, roles: Sequence[Role]) -> DataFrame:
+    return _ordered_by_id(_read(spark, child(path), "results file", [*roles, *GAME_DETAIL_ROLES]))
+
+
+def _ordered_by_id(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(ENTRY_ORDER, F.coalesce("game_id", ENTRY_ORDER)) if "game_id" in rows.columns else rows
 
 
-def _read_cells(spark: SparkSession, path: str, source: str, multiline: bool | None) -> DataFrame:
-    """All cells as text, under the file's own headers."""
+def _read(spark: SparkSession, path: str, kind: str, roles: Sequence[Role]) -> DataFrame:
+    """A file's conformed columns. ``entry_order`` rises through the rows and ends at the largest possible id."""
     if not exists(spark, path):
-        raise FileNotFoundError(f"{source} does not exist")
-    if multiline is None:
-        multiline = not _is_worth_splitting(spark, path)
+        raise FileNotFoundError(f"{kind} {path} does not exist")
     headers = read_headers(spark, path)
-    # Spark can check that all files of a folder share the header only if it can serve as a schema.
-    is_checkable = all(headers) and len({header.lower() for header in headers}) == len(headers)
-    positions = [f"_{position}" for position in range(len(headers))]
-    schema = StructType([StructField(name, StringType()) for name in (headers if is_checkable else positions)])
-    options = READ_OPTIONS | {"multiLine": multiline, "enforceSchema": not is_checkable}
-    cells = spark.read.options(**options).schema(schema).csv(path)
-    return _without_blank_lines(cells.toDF(*positions)).toDF(*headers)
-
-
-def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether a file is larger than one task should read, and every line is a whole record."""
-    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    files = spark.read.format("binaryFile").load(path)
-    if estimated_bytes(files) <= task_bytes or files.where(F.col("length") > task_bytes).isEmpty():
-        return False
-    if spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
-        return True
-    logger.warning("%s has line breaks within cells, so each file is read by one task; deliver smaller files", path)
-    return False
-
-
-def _without_blank_lines(cells: DataFrame) -> DataFrame:
-    """Spark skips empty lines, but in multiline mode not those of only spaces and tabs."""
-    first, *others = cells.columns
-    is_blank = (F.btrim(first, F.lit(" \t")) == "") & F.coalesce(*others, F.lit(None)).isNull()
-    return cells.where(~is_blank.eqNullSafe(True))
+    resolve_roles(headers, roles, f"{kind} {path}")
+    records, count = read_records(spark, path)
+    header_cells = F.transform(raw_cells(F.col("record")), lambda cell: F.lower(F.coalesce(cell_text(cell), F.lit(""))))
+    is_same_header = header_cells == F.transform(F.lit(headers), lambda header: F.lower(header))
+    mismatch = F.raise_error(F.concat(F.lit(f"{kind} {path}: a file has another header than {headers}: "), "record"))
+    rows = records.where(F.when(~F.col("is_header"), True).when(is_same_header, False).otherwise(mismatch))
+    split = rows.select("number", raw_cells(F.col("record")).alias("cells"))
+    cells = [cell_text(F.get("cells", position)) for position in range(len(headers))]
+    table = split.select(*cells, F.col("number") + (_LARGEST_ID - count + 1)).toDF(*headers, ENTRY_ORDER)
+    return conform(table, [*roles, Role(ENTRY_ORDER, (ENTRY_ORDER,), "as_given")], kind)

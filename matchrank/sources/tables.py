@@ -51,12 +51,12 @@ def read_table(spark: SparkSession, tables_dir: PathLike, name: str) -> DataFram
 
 def load_games(spark: SparkSession, tables_dir: PathLike) -> DataFrame:
     """Every row of the games table, with canonical columns and parsed scores."""
-    return conform_games(read_table(spark, tables_dir, "games"))
+    return conform_games(read_table(spark, tables_dir, "games"), keep_originals=False)
 
 
 def load_matchups(spark: SparkSession, tables_dir: PathLike) -> DataFrame:
     """Every row of the matchups table, with canonical columns."""
-    return conform_matchups(read_table(spark, tables_dir, "matchups"))
+    return conform_matchups(read_table(spark, tables_dir, "matchups"), keep_originals=False)
 
 
 def output_folder(spark: SparkSession, out_dir: PathLike | None) -> str:

@@ -1,15 +1,19 @@
 """Reading and writing files. The broken headers and cells here are made up for the tests."""
 
+import csv
+import io
 import itertools
+import random
 
 import pyarrow as pa
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from matchrank import conform_games, conform_matchups, read_games, read_matchups
 from matchrank.operators.teams import team_aggregates
 from matchrank.plans import leagues
 from matchrank.sources.csv_files import find_matchup_file, write_csv
+from matchrank.sources.csv_records import MOST_OPEN_BYTES, UnclosedQuoteError
 from matchrank.sources.incremental import AppendTable, UpsertTable
 from matchrank.sources.roles import MissingColumnError
 from matchrank.sources.tables import small_table, store
@@ -22,6 +26,12 @@ def csv_file(folder, text, name="Train.csv"):
     return folder / name
 
 
+@pytest.fixture(params=["7", "128m"])
+def any_split_size(request, spark):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
 def test_the_best_alias_wins_and_of_equal_headers_the_last(spark, tmp_path):
     header = '\ufeff"Home-Team", AWAY TEAM ,home_score,HomePts,AwayPts,awaypts,,Venue.Name'
     games = read_games(spark, csv_file(tmp_path, f"{header}\r\nAsh,NA,1,2,3,4,5,Park\r\n"))
@@ -34,16 +44,19 @@ def test_the_best_alias_wins_and_of_equal_headers_the_last(spark, tmp_path):
         "away_score": 4.0,
         "_7": "5",
         "Venue.Name": "Park",
+        "Home-Team": "Ash",
+        " AWAY TEAM ": "NA",
+        "HomePts": "2",
+        "awaypts_6": "4",
     }
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_blank_lines_are_skipped_and_bad_rows_stay(spark, tmp_path, multiline):
+def test_blank_lines_are_skipped_and_bad_rows_stay(spark, tmp_path, any_split_size):
     path = csv_file(tmp_path, "\nID,GameID,Home,Away,Team1 ID\n\n \t\n1,007,Ash\n,,,,\n2,8, ,Birch,12.0,surplus\n")
     expected = [("1", "007", "Ash", None, None), (None,) * 5, ("2", "8", " ", "Birch", 12)]
-    matchups = read_matchups(spark, path, multiline)
-    assert matchups.columns == ["ID", "match_id", "team1", "team2", "team1_id"]
-    assert_rows(matchups, expected)
+    matchups = read_matchups(spark, path)
+    assert matchups.columns == ["ID", "match_id", "team1", "team2", "team1_id", "GameID", "Home", "Away", "Team1 ID"]
+    assert_rows(matchups.select(*matchups.columns[:5]), expected)
 
 
 def test_all_text_survives_csv(spark, tmp_path):
@@ -56,7 +69,7 @@ def test_all_text_survives_csv(spark, tmp_path):
 def test_typed_columns_are_conformed_too(spark):
     schema = "HomeTeam INT, AwayTeam STRING, HomePts INT, AwayPts DOUBLE, HomeID DOUBLE, AwayID DOUBLE"
     games = conform_games(small_table(spark, [(7, "", 3, float("nan"), 12.0, 12.5)], schema))
-    assert_rows(games, [("7", None, 3.0, None, 12, None)])
+    assert_rows(games.drop("AwayPts"), [("7", None, 3.0, None, 12, None, 7, None, 3, 12.0, 12.5)])
 
 
 def test_a_missing_column_is_named_with_its_aliases_and_the_headers(spark, tmp_path):
@@ -85,7 +98,7 @@ def test_the_named_matchup_file_beats_the_first_customary_one(spark, tmp_path):
 def test_a_folder_whose_files_have_different_headers_is_refused(spark, tmp_path):
     csv_file(tmp_path, "Team1,Team2\nAsh,Birch\n", "a.csv")
     csv_file(tmp_path, "Team2,Team1\nAsh,Birch\n", "b.csv")
-    with pytest.raises(Py4JJavaError, match="header"):
+    with pytest.raises(SparkRuntimeException, match="another header"):
         read_matchups(spark, tmp_path).collect()
 
 
@@ -100,11 +113,53 @@ def test_without_game_ids_the_file_order_picks_a_teams_name(spark, tmp_path):
         assert_rows(teams, [(1, "Was first", 42), (2, "Birch", 42)])
 
 
-def test_a_large_file_with_line_breaks_in_cells_is_not_split(spark, tmp_path, caplog):
-    path = csv_file(tmp_path, "Team1,Team2\n" + "Ash,Birch\n" * 90 + '"Two\nlines",Birch\n')
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        assert_rows(read_matchups(spark, path), [("Ash", "Birch")] * 90 + [("Two\nlines", "Birch")])
-    assert "deliver smaller files" in caplog.text
+def test_games_without_a_numeric_id_keep_its_text_and_come_last(spark, tmp_path):
+    rows = ["G-1,1,Lettered", "101,1,Second", "100,1,First", ",1,Blank", "G-9,3,Earlier", "G-2,3,Also later"]
+    text = "GameID,HomeID,HomeTeam,HomePts,AwayID,AwayTeam,AwayPts\n" + "".join(f"{row},forfeit,2,B,\n" for row in rows)
+    games = read_games(spark, csv_file(tmp_path, text))
+    assert_rows(games.where("home_id = 3").select("GameID", "HomePts"), [("G-9", "forfeit"), ("G-2", "forfeit")])
+    assert_rows(team_aggregates(games).select("team_id", "team"), [(1, "First"), (2, "B"), (3, "Earlier")])
+    twin = read_games(spark, csv_file(tmp_path, text.replace("GameID", "game_id"), "Twin.csv"))
+    assert twin.select("game_id", "game_id_text").first() == (None, "G-1")
+
+
+def test_line_ends_may_be_mixed(spark, tmp_path, any_split_size):
+    text = " \t\n" * 9 + 'Team1,"The\nnote",Team2\r\nA,,B\r\nA,"x\r\n\n \ny",B\nA,,B\rA,,B\r\nA,,B'
+    expected = [("A", None, "B")] * 4 + [("A", "x\r\n\n \ny", "B")]
+    assert_rows(read_matchups(spark, csv_file(tmp_path, text)), expected)
+
+
+def test_a_header_of_very_many_lines(spark, tmp_path):
+    note = "line\n\n" * 300
+    matchups = read_matchups(spark, csv_file(tmp_path, "\n" * 200 + f'"{note}",Team1,Team2\n,A,B\n'))
+    assert matchups.columns == [note, "team1", "team2"] and matchups.count() == 1
+
+
+@pytest.mark.parametrize("text", ['Team1,Team2\nA,B\n"C,D\nE,F\nG,H\n', 'Team1,"Team2\nA,B\n'])
+def test_an_unclosed_quote_is_an_error(spark, tmp_path, any_split_size, text):
+    with pytest.raises(UnclosedQuoteError, match="Train.csv: a quote in (record 3|the header) is never closed"):
+        read_matchups(spark, csv_file(tmp_path, text))
+
+
+def test_a_quote_that_swallows_much_of_a_file_is_an_error(spark, tmp_path):
+    text = 'Team1,Team2\n"A,B\n' + ("x" * 98 + ",\n") * (MOST_OPEN_BYTES // 80) + 'C",D\n'
+    with configured(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        with pytest.raises(SparkRuntimeException, match="not closed within"):
+            read_matchups(spark, csv_file(tmp_path, text)).collect()
+
+
+def test_a_large_file_with_quotes_and_line_breaks_is_split_and_read_exactly(spark, tmp_path):
+    chance, written = random.Random(0), io.StringIO(newline="")
+    remarks = ["".join(chance.choices('",\n\r aé', k=chance.choice([1, 5, 30, 900]))) for _ in range(60)]
+    written.write("HomeTeam,AwayTeam,HomePts,AwayPts,Remarks\n")
+    for number, remark in enumerate(remarks):
+        written.write('9" Nails,')
+        csv.writer(written).writerow(["Ash, Birch", number, 0, remark])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        games = read_games(spark, csv_file(tmp_path, written.getvalue()))
+    assert games.rdd.getNumPartitions() > 20
+    in_order = games.orderBy("entry_order").select("home_team", "away_team", "home_score", "remarks").collect()
+    assert in_order == [('9" Nails', "Ash, Birch", number, remark) for number, remark in enumerate(remarks)]
 
 
 def test_only_an_earlier_table_is_ever_replaced(spark, tmp_path):
