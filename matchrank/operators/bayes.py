@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchrank.functions.calendar import sql_date
 from matchrank.functions.numbers import sql_double
-from matchrank.operators.months import carry_forward, months_of_play, replay_months
+from matchrank.operators.months import months_of_play, replay_months
 from matchrank.operators.sides import game_sides
 from matchrank.scaling.scratch import materialize_measured
 
 # The middle 90% of a normal distribution span this many standard deviations.
 _MIDDLE_RANGE = 3.29
 _PLAUSIBLE_DEVIATIONS = 3.0
-_LONGEST_BREAK_IN_MONTHS = 12
 
 
 def empirical_bayes(games: DataFrame) -> DataFrame:
@@ -81,7 +79,7 @@ def dynamic_ratings(games: DataFrame, skill_share: float = 0.5, yearly_drift: fl
 
     ``skill_share`` is the part of the margins' variance that differences in strength explain, and
     ``yearly_drift`` how far a strength wanders in a year, relative to the spread between teams.
-    Off-seasons are listed; of a break of more than a year in all play, only the first year is.
+    Every month up to the last month of play is listed, also those in which nobody played.
     """
     if not 0 < skill_share < 1:
         raise ValueError(f"skill_share must lie between 0 and 1, not {skill_share!r}")
@@ -118,7 +116,12 @@ def dynamic_ratings(games: DataFrame, skill_share: float = 0.5, yearly_drift: fl
     history = first.limit(0)
     for month, state in zip(months, states, strict=True):
         history = history.union(state.where(f"updated = {sql_date(month)}"))
-    return carry_forward(history.withColumn("month_start", F.col("updated")), _with_breaks(months)).selectExpr(
+    # One row per team and month in which it played.
+    next_update = F.lead("updated").over(Window.partitionBy("team_id").orderBy("updated"))
+    last_idle = F.coalesce(F.add_months(next_update, -1), F.lit(max(months, default=None)).cast("date"))
+    in_force = F.explode(F.sequence("updated", "last_idle", F.expr("INTERVAL 1 MONTH")))
+    listed = history.withColumn("last_idle", last_idle).withColumn("month_start", in_force)
+    return listed.selectExpr(
         "month_start",
         "team_id",
         "games_played",
@@ -126,10 +129,3 @@ def dynamic_ratings(games: DataFrame, skill_share: float = 0.5, yearly_drift: fl
         "strength",
         f"sqrt({variance_now()}) AS strength_sd",
     )
-
-
-def _with_breaks(months: list[date]) -> list[date]:
-    """The months of play and the idle months between them."""
-    numbers = [month.year * 12 + month.month - 1 for month in months]
-    listed = {min(number + idle, numbers[-1]) for number in numbers for idle in range(_LONGEST_BREAK_IN_MONTHS + 1)}
-    return [date(number // 12, number % 12 + 1, 1) for number in sorted(listed)]

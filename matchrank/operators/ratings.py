@@ -70,11 +70,18 @@ def add_ratings(
     start = rated.where("team_id IS NOT NULL").select(*keys, *adjusted)
     state = start.selectExpr("*", *[f"{name} AS {name}_base" for name in adjusted])
     with Graph(edges, state, scope) as graph:
-        for step in range(max(spec.passes for spec in adjusted.values())):
-            if step:
-                state, _ = save_step(state, step)
-            unfinished = {name: spec for name, spec in adjusted.items() if step < spec.passes}
-            state = _schedule_pass(graph, state, unfinished)
+        unfinished = adjusted
+        for step in itertools.count():
+            before = state.withColumns({f"{name}_before": F.col(name) for name in unfinished})
+            state = _schedule_pass(graph, before, unfinished)
+            unfinished = {name: spec for name, spec in unfinished.items() if step + 1 < spec.passes}
+            if unfinished:
+                # Once a pass has changed no value, neither will any later one.
+                moves = {name: f"count_if(NOT {name} <=> {name}_before)" for name in unfinished}
+                state, moved = save_step(state, step, **moves)
+                unfinished = {name: spec for name, spec in unfinished.items() if moved[name]}
+            if not unfinished:
+                break
         return materialize(_with_new_values(rated, state, keys, list(adjusted)))
 
 

@@ -15,9 +15,6 @@ SOS_WEIGHT = 0.3
 SOS_ITERS = 5
 RIDGE_PENALTY = 1.0
 
-# A relative change far below the 2**-53 that a double can register.
-_IMPERCEPTIBLE = 2.0**-80
-
 
 @dataclass(frozen=True)
 class RatingSpec:
@@ -40,17 +37,8 @@ class RatingSpec:
 
     @property
     def passes(self) -> int:
-        """The schedule passes that can affect the rating.
-
-        Pass ``k`` adds a term of relative size ``weight ** k``, so a request for millions of passes
-        gives the same doubles as one that ends where those terms vanish.
-        """
-        weight = abs(self.sos_weight)
-        if weight == 0 or self.sos_iters <= 0:
-            return 0
-        if weight >= 1:
-            return self.sos_iters
-        return min(self.sos_iters, math.ceil(math.log(_IMPERCEPTIBLE * (1 - weight), weight)))
+        """The requested schedule passes; none if the weight is 0."""
+        return max(self.sos_iters, 0) if self.sos_weight else 0
 
 
 @dataclass(frozen=True)
@@ -70,13 +58,17 @@ class ForecastOptions:
             raise ValueError(f"rating_col must be one of {RATING_COLUMNS}, not {self.rating_col!r}")
         RatingSpec(self.alpha, self.sos_weight, self.sos_iters)
 
+    @property
+    def ratings(self) -> dict[str, RatingSpec]:
+        """Both ratings under these options, by column."""
+        adjusted = RatingSpec(self.alpha, self.sos_weight, self.sos_iters)
+        return {"rating_shrunk": RatingSpec.shrunk(self.alpha), "rating_sos": adjusted}
+
     @property
     def rating(self) -> RatingSpec:
         """The rating that these options rank and predict by."""
-        if self.rating_col == "rating_sos":
-            return RatingSpec(self.alpha, self.sos_weight, self.sos_iters)
-        return RatingSpec.shrunk(self.alpha)
+        return self.ratings[self.rating_col]
 
 
 DEFAULT_OPTIONS = ForecastOptions()
-DEFAULT_RATINGS = {"rating_shrunk": RatingSpec.shrunk(), "rating_sos": RatingSpec()}
+DEFAULT_RATINGS = DEFAULT_OPTIONS.ratings

@@ -261,6 +261,20 @@ def test_dynamic_ratings_equal_a_plain_filter(spark):
     assert len(doubts_about_the_newcomer) == 6 and all(np.diff(doubts_about_the_newcomer) > 0)
 
 
+def test_dynamic_ratings_list_every_month_of_a_long_break(spark):
+    games = clean_games_of(spark, [game(1, 1, 9, 2, 3, "1/31/2020"), game(2, 1, 4, 2, 8, "1/5/2023")])
+    listed = dynamic_ratings(games).groupBy("team_id").agg({"month_start": "count", "idle_months": "max"})
+    assert_rows(listed.select("team_id", "count(month_start)", "max(idle_months)"), [(1, 37, 35), (2, 37, 35)])
+
+
+def test_bootstrap_counts_follow_the_whole_poisson_distribution(spark):
+    games = spark.range(2_000_000).toDF("game_id")
+    counts = dict(games.selectExpr(f"{bootstrap.times_drawn('1', seed=0)} AS times").groupBy("times").count().collect())
+    for times in range(9):
+        expected = 2_000_000 / math.e / math.factorial(times)
+        assert counts[times] == pytest.approx(expected, abs=4 * math.sqrt(expected))
+
+
 def test_margin_model_beats_the_rating_difference(spark, test_data, tmp_path):
     tables = str(test_data / "sf0.01")
     result = models.feature_margin_model(spark, tables, str(tmp_path))
