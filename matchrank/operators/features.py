@@ -2,6 +2,8 @@
 
 There are two rules for an unknown team, and they differ on purpose. The baseline rates that side 0
 and keeps the other side's rating. The learned model sets the whole difference to 0.
+
+Where matchups have already been through a lookup, ``base`` is the plain table to find their hot keys in.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -37,7 +39,12 @@ def home_margin() -> Column:
 
 
 def attach_by_name(
-    matchups: DataFrame, stats: DataFrame, columns: Sequence[str], scope: Sequence[str] = (), trim: bool = True
+    matchups: DataFrame,
+    stats: DataFrame,
+    columns: Sequence[str],
+    scope: Sequence[str] = (),
+    trim: bool = True,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``columns`` of the team with each side's name as ``team1_*`` and ``team2_*``.
 
@@ -47,15 +54,17 @@ def attach_by_name(
     by_name = stats.where("team IS NOT NULL").groupBy(*scope, "team").agg(highest_id.alias("chosen"))
     sides = {f"{side}_": [*scope, strip(F.col(side)) if trim else side] for side in MATCHUP_SIDES}
     table = by_name.select(*scope, "team", *[f"chosen.{name}" for name in columns])
-    return lookup(matchups, table, [*scope, "team"], sides)
+    return lookup(matchups, table, [*scope, "team"], sides, base=base)
 
 
-def attach_for_model(matchups: DataFrame, stats: DataFrame, columns: Sequence[str]) -> DataFrame:
+def attach_for_model(
+    matchups: DataFrame, stats: DataFrame, columns: Sequence[str], base: DataFrame | None = None
+) -> DataFrame:
     """Add ``columns`` for both sides: by id if teams and matchups both have ids, else by untrimmed name."""
     teams_have_ids = not isinstance(stats.schema["team_id"].dataType, StringType)
     if teams_have_ids and {"team1_id", "team2_id"} <= set(matchups.columns):
-        return attach_to_matchups(matchups, stats.select("team_id", *columns))
-    return attach_by_name(matchups, stats, columns, trim=False)
+        return attach_to_matchups(matchups, stats.select("team_id", *columns), base)
+    return attach_by_name(matchups, stats, columns, trim=False, base=base)
 
 
 def lookup_ratings(
@@ -76,17 +85,21 @@ def with_baseline_differences(
     return _reduced_to_differences(rated, columns, baseline_difference)
 
 
-def with_model_differences(matchups: DataFrame, stats: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def with_model_differences(
+    matchups: DataFrame, stats: DataFrame, columns: Mapping[str, str], base: DataFrame | None = None
+) -> DataFrame:
     """Add the :func:`model_difference` of several ratings in one lookup; ``columns`` maps new names to them."""
     if not columns:
         return matchups
-    rated = attach_for_model(matchups, _with_copies(stats, columns), list(columns))
+    rated = attach_for_model(matchups, _with_copies(stats, columns), list(columns), base)
     return _reduced_to_differences(rated, columns, model_difference)
 
 
-def matchup_features(matchups: DataFrame, stats: DataFrame, rating_col: str = "rating_shrunk") -> DataFrame:
+def matchup_features(
+    matchups: DataFrame, stats: DataFrame, rating_col: str = "rating_shrunk", base: DataFrame | None = None
+) -> DataFrame:
     """Add the learned model's input ``rating_diff`` to each matchup."""
-    return with_model_differences(matchups, stats, {"rating_diff": rating_col})
+    return with_model_differences(matchups, stats, {"rating_diff": rating_col}, base)
 
 
 def training_features(

@@ -23,9 +23,14 @@ from matchrank.sources.roles import ENTRY_ORDER, GAME_ROLES
 
 @dataclass(frozen=True)
 class Forecast:
-    """The outcome of :func:`forecast`. ``predictions`` are the matchups with three columns added."""
+    """The outcome of :func:`forecast`.
+
+    ``games`` are those that were rated, with every column that the games hook returned. ``predictions`` are
+    the matchups with three columns added.
+    """
 
     options: ForecastOptions
+    games: DataFrame
     game_count: int
     team_stats: DataFrame
     predictions: DataFrame
@@ -49,7 +54,7 @@ def forecast(
     The schedule adjustment is computed only if ``options`` use it. Games that lack a score count in
     the ratings, but are left out of a linear model's fit.
     """
-    games = games_hook(games) if games_hook else games
+    games = hooked = games_hook(games) if games_hook else games
     if options.model_type == "linear" or options.rating.passes:
         games = _parsed_once(games)
     counted = Observation()
@@ -62,7 +67,7 @@ def forecast(
         predictions = predict_linear(matchups, stats, fit, options.rating_col)
     else:
         fit, predictions = None, predict_baseline(matchups, stats, options.rating_col)
-    return Forecast(options, counted.get["games"], stats, predictions, fit)
+    return Forecast(options, hooked, counted.get["games"], stats, predictions, fit)
 
 
 class ForecastVariants:
@@ -111,9 +116,9 @@ class ForecastVariants:
 
     def _margins(self, matchups: DataFrame, variants: Sequence[ForecastOptions]) -> DataFrame:
         baseline, linear = self._margin_sources(variants, "baseline"), self._margin_sources(variants, "linear")
-        matchups = with_baseline_differences(matchups, self.team_stats, baseline)
+        rated = with_baseline_differences(matchups, self.team_stats, baseline)
         predicted = {name: self._fits[rating].predict(F.col(name)) for name, rating in linear.items()}
-        return with_model_differences(matchups, self.team_stats, linear).withColumns(predicted)
+        return with_model_differences(rated, self.team_stats, linear, base=matchups).withColumns(predicted)
 
     def _margin_sources(self, variants: Sequence[ForecastOptions], model_type: str) -> dict[str, str]:
         """The rating column behind each margin column of one model."""

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from matchrank.functions.numbers import two_decimals
 from matchrank.operators.features import with_baseline_differences, with_model_differences
 from matchrank.operators.ridge import RidgeFit
-from matchrank.sources.outputs import PREDICTION_TYPES
 
 OUTCOME_COLUMNS = ("PredictedWinner", "PredictedMargin", "Team1_WinMargin")
 
@@ -43,17 +42,20 @@ def with_outcome(matchups: DataFrame, margin: Column) -> DataFrame:
 
 
 def with_signed_margin(picks: DataFrame) -> DataFrame:
-    """Derive ``Team1_WinMargin`` for picks that only name a ``PredictedWinner`` and ``PredictedMargin``."""
+    """Derive ``Team1_WinMargin`` from the ``PredictedWinner`` and ``PredictedMargin`` of picks.
+
+    A value that is already there is replaced. If both sides share a name, the winner cannot tell them apart;
+    the margin is then team 1's, unless that value is exactly its negative.
+    """
     if missing := [name for name in ("PredictedWinner", "PredictedMargin") if name not in picks.columns]:
         raise ValueError(f"picks lack the columns {missing}; columns found: {picks.columns}")
-    signed = F.expr("if(PredictedWinner <=> team1, PredictedMargin, 0 - PredictedMargin)")
-    return picks.withColumn("Team1_WinMargin", signed)
+    team1_wins = "PredictedWinner <=> team1"
+    if {"team2", "Team1_WinMargin"} <= set(picks.columns):
+        team1_wins += " AND NOT (team1 <=> team2 AND try_cast(Team1_WinMargin AS DOUBLE) <=> -PredictedMargin)"
+    return picks.withColumn("Team1_WinMargin", F.expr(f"if({team1_wins}, PredictedMargin, 0 - PredictedMargin)"))
 
 
 def prediction_report(predictions: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
     """The published prediction columns, between any others. Without a match id there is no ``GameID``."""
-    if "Team1_WinMargin" not in predictions.columns:
-        predictions = with_signed_margin(predictions)
-    renamed = predictions.withColumnsRenamed(_PUBLISHED_NAMES)
-    columns = [name for name in PREDICTION_TYPES if name != "GameID" or "match_id" in predictions.columns]
-    return renamed.select(*before, *columns, *after)
+    named = [F.col(name).alias(published) for name, published in _PUBLISHED_NAMES.items() if name in predictions.columns]
+    return with_signed_margin(predictions).select(*before, *named, *OUTCOME_COLUMNS, *after)

@@ -126,28 +126,24 @@ def fit_ratings(
 def fit_linear(
     rows: DataFrame, features: Sequence[str], label: Column, penalty: float = RIDGE_PENALTY
 ) -> tuple[LinearModel, float] | None:
-    """The ridge fit of ``label`` on ``features`` and its training RMSE, or None without labelled rows.
-
-    The features are differences between two teams. Their means are near 0, so plain sums of products
-    lose no precision, and they are few enough to stay in generated code.
-    """
+    """The ridge fit of ``label`` on ``features`` and its training RMSE, or None without labelled rows."""
     names = [*features, "_label"]
     pairs = list(itertools.combinations_with_replacement(range(len(names)), 2))
-    count, means, products = (
+    count, means, covariances = (
         rows.select(*features, label.alias("_label"))
         .where("_label IS NOT NULL")
         .selectExpr(
             "count(*)",
             f"array({', '.join(f'avg({name})' for name in names)})",
-            f"array({', '.join(f'sum({names[i]} * {names[j]})' for i, j in pairs)})",
+            f"array({', '.join(f'covar_pop({names[i]}, {names[j]})' for i, j in pairs)})",
         )
         .first()
     )
     if count == 0:
         return None
     scatter = np.empty((len(names), len(names)))
-    for (i, j), product in zip(pairs, products, strict=True):
-        scatter[i, j] = scatter[j, i] = product - count * means[i] * means[j]
+    for (i, j), covariance in zip(pairs, covariances, strict=True):
+        scatter[i, j] = scatter[j, i] = count * covariance
     slopes = np.linalg.solve(scatter[:-1, :-1] + penalty * np.eye(len(features)), scatter[:-1, -1])
     residual = np.append(-slopes, 1.0)
     model = LinearModel(dict(zip(features, slopes.tolist(), strict=True)), float(residual @ means))

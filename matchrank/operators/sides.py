@@ -79,6 +79,6 @@ def attach_to_games(
     return lookup(games, teams, [*scope, "team_id"], sides, strategy=strategy)
 
 
-def attach_to_matchups(matchups: DataFrame, teams: DataFrame) -> DataFrame:
+def attach_to_matchups(matchups: DataFrame, teams: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """Add every column ``c`` of ``teams`` to each matchup as ``team1_c`` and ``team2_c``, by team id."""
-    return lookup(matchups, teams, ["team_id"], {"team1_": ["team1_id"], "team2_": ["team2_id"]})
+    return lookup(matchups, teams, ["team_id"], {"team1_": ["team1_id"], "team2_": ["team2_id"]}, base=base)

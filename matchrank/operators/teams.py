@@ -83,29 +83,38 @@ def display_name() -> Column:
 
 def tally_teams(games: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Raw sums per team key. Every game is in ``home_games`` of exactly one row."""
-    venue_sums = []
-    for venue, is_there in (("home", "NOT is_away"), ("away", "is_away")):
-        venue_sums += [
-            f"sum(if({is_there}, games_played, 0)) AS {venue}_games",
-            f"sum(if({is_there}, scored_games, 0)) AS {venue}_scored_games",
-            f"sum(if({is_there}, margin, 0D)) AS {venue}_margin",
-        ]
-    sums = [f"sum({name}) AS {name}" for name in TOTALS] + venue_sums
+    sums = [f"sum({name}) AS {name}" for name in TOTALS] + _venue_sums("games_played", "scored_games")
     spellings = tally_spellings(games, scope)
     return spellings.groupBy(*scope, KEYED_BY_ID, "team_id").agg(display_name().alias("team"), *map(F.expr, sums))
 
 
 def summarise_tally(tally: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Turn :func:`tally_teams` into :data:`TEAM_COLUMNS`, row by row.
+    """Turn :func:`tally_teams` into :data:`TEAM_COLUMNS`, row by row."""
+    return with_averages(tally.where(_IS_TEAM)).withColumns(_venue_columns()).select(*scope, *TEAM_COLUMNS)
 
-    A venue's mean margin is 0 without games there, and null if one of them lacks a score.
-    """
-    venue_columns = {}
+
+def venue_splits(games: DataFrame) -> DataFrame:
+    """:data:`VENUE_COLUMNS` per team key, in one shuffle that carries no names."""
+    sums = map(F.expr, _venue_sums("1", "int(margin IS NOT NULL)"))
+    tally = game_sides(games).where(_IS_TEAM).groupBy("team_id").agg(*sums)
+    return tally.withColumns(_venue_columns()).select("team_id", *VENUE_COLUMNS)
+
+
+def _venue_sums(games: str, scored_games: str) -> list[str]:
+    """Aggregates for both venues, over rows that each stand for so many ``games``."""
+    terms = {"games": games, "scored_games": scored_games, "margin": "margin"}
+    venues = {"home": "NOT is_away", "away": "is_away"}
+    return [f"sum(if({venues[venue]}, {terms[name]}, 0)) AS {venue}_{name}" for venue in venues for name in terms]
+
+
+def _venue_columns() -> dict[str, Column]:
+    """A venue's mean margin is 0 without games there, and null if one of them lacks a score."""
+    columns = {}
     for venue in ("home", "away"):
         mean = f"if({venue}_scored_games = {venue}_games, {venue}_margin / greatest({venue}_games, 1), NULL)"
-        venue_columns[f"{venue}_avg_margin"] = _unless_no_id(mean)
-        venue_columns[f"{venue}_games"] = _unless_no_id(f"{venue}_games")
-    return with_averages(tally.where(_IS_TEAM)).withColumns(venue_columns).select(*scope, *TEAM_COLUMNS)
+        columns[f"{venue}_avg_margin"] = _unless_no_id(mean)
+        columns[f"{venue}_games"] = _unless_no_id(f"{venue}_games")
+    return columns
 
 
 def _unless_no_id(value: str) -> Column:

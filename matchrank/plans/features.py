@@ -25,8 +25,8 @@ def lookup_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def matchup_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both sides' ratings as the baseline finds them by name, and their difference as the ridge does by id."""
-    stats = stored_team_stats(spark, tables_dir, "rating_shrunk")
-    rated = features.matchup_features(features.lookup_ratings(load_matchups(spark, tables_dir), stats), stats)
+    stats, matchups = stored_team_stats(spark, tables_dir, "rating_shrunk"), load_matchups(spark, tables_dir)
+    rated = features.matchup_features(features.lookup_ratings(matchups, stats), stats, base=matchups)
     return rated.select("match_id", "team1_rating", "team2_rating", "rating_diff")
 
 

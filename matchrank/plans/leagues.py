@@ -120,4 +120,4 @@ def _report(folders: DataFrame, path: str) -> DataFrame:
 
 def _store_by_league(rows: DataFrame, path: str) -> DataFrame:
     """Sorted files let a reader skip to one league; a partition per league would be millions of tiny files."""
-    return store(rows.orderBy(*rows.columns[:2]), path)
+    return store(rows.hint("rebalance", "league_id").sortWithinPartitions(*rows.columns[:2]), path)

@@ -124,12 +124,15 @@ def lookup(
     sides: Mapping[str, Keys] | None = None,
     how: str = "left",
     strategy: JoinStrategy | None = None,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Add the other columns of ``table``, which has one row per ``keys``, to ``rows``.
 
     ``sides`` maps a column prefix to the expressions on ``rows`` that stand for ``keys``, and the
     table is looked up once per side. By default there is one side with the same key names and no
     prefix. Added columns replace those of the same name. A null key finds the table's null key.
+    If ``rows`` come from other joins, pass the ``base`` table that their keys come from: hot keys are
+    then found there, without running those joins.
     """
     values = [name for name in table.columns if name not in keys]
     types = [table.schema[key].dataType for key in keys]
@@ -138,7 +141,7 @@ def lookup(
         prefix: [_column(key).cast(key_type) for key, key_type in zip(side, types, strict=True)]
         for prefix, side in (sides or {"": keys}).items()
     }
-    strategy = strategy or JoinStrategy.choose(rows, table, *typed_sides.values())
+    strategy = strategy or JoinStrategy.choose(rows if base is None else base, table, *typed_sides.values())
     row_keys, table_keys = ([f"_{owner}_key{number}" for number in range(len(keys))] for owner in ("row", "table"))
     matches = [f"{own} <=> {other}" for own, other in zip(row_keys, table_keys, strict=True)]
     if strategy.salting.hot_hashes:
