@@ -40,3 +40,17 @@ def finished_partitions(spark: SparkSession, table: PathLike, column: str) -> li
     file_system, markers = hadoop_path(spark, child(table, f"{column}=*", "_SUCCESS"))
     folders = (marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or [])
     return sorted(folder.partition("=")[2] for folder in folders)
+
+
+def rename(spark: SparkSession, path: PathLike, new_path: PathLike) -> None:
+    """Give ``path`` a name that nothing has yet."""
+    file_system, location = hadoop_path(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, hadoop_path(spark, new_path)[1]):
+        raise FileExistsError(f"{child(path)} cannot be renamed to {child(new_path)}")
+
+
+def modified_at(spark: SparkSession, path: PathLike) -> int:
+    """When a file, or the newest entry of a folder, was last changed, in milliseconds; 0 if there is none."""
+    file_system, location = hadoop_path(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return max((entry.getModificationTime() for entry in entries), default=0)

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from matchrank.filesystem import PathLike, child, exists, finished_partitions
+from matchrank.filesystem import PathLike, child, exists, finished_partitions, rename
 from matchrank.scaling.concurrency import together
 from matchrank.scaling.joins import lookup
 from matchrank.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, read_headers, write_csv
@@ -29,6 +29,8 @@ PREDICTION_TYPES = {
 RANKING_TYPES = {"Rank": "BIGINT", "Team": "STRING", "Rating": "DOUBLE"}
 
 LATEST = "latest"
+# Where the next latest run is written, and where the last one stands while the two change places.
+_STANDBY, _OUTGOING = "standby", "outgoing"
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
 
@@ -75,7 +77,8 @@ class RunArchive:
         <path>/latest/rankings/
 
     Each write replaces one folder, so a stopped run can be published again under its stamp without
-    doubling a row or touching another run. The latest is replaced only from a complete run.
+    doubling a row or touching another run. The new latest is written to ``<path>/standby/``, which then
+    changes places with ``latest`` by renaming, so a reader gets both outputs of one run whenever it stops.
     """
 
     def __init__(self, spark: SparkSession, path: PathLike) -> None:
@@ -84,6 +87,7 @@ class RunArchive:
 
     def publish(self, stamp: str, predictions: DataFrame, rankings: DataFrame) -> tuple[int, int]:
         """Store a run, make it the latest unless there is a newer one, and return both row counts."""
+        self._finish_switch()
         stamped_predictions, stamped_rankings = self.folder("predictions", stamp), self.folder("rankings", stamp)
         predicted, ranked = together(
             self._spark,
@@ -95,9 +99,13 @@ class RunArchive:
             as_stored = _csv_reader(self._spark, cells).csv(stamped_predictions)
             together(
                 self._spark,
-                lambda: write_predictions(as_stored, self.folder("predictions")),
-                lambda: write_rankings(self.rankings(stamp), self.folder("rankings")),
+                lambda: write_predictions(as_stored, child(self._path, _STANDBY, "predictions")),
+                lambda: write_rankings(self.rankings(stamp), child(self._path, _STANDBY, "rankings")),
             )
+            if self._has(LATEST):
+                self._rename(LATEST, _OUTGOING)
+            self._rename(_STANDBY, LATEST)
+            self._finish_switch()
         return predicted, ranked
 
     def write_summary(self, stamp: str, summary: Mapping[str, Any]) -> None:
@@ -138,11 +146,25 @@ class RunArchive:
     def folder(self, dataset: str, stamp: str = LATEST) -> str:
         """Where a run's ``predictions``, ``rankings`` or ``summary`` are kept."""
         if stamp == LATEST:
-            return child(self._path, LATEST, dataset)
+            is_switching = not self._has(LATEST) and self._has(_OUTGOING)
+            return child(self._path, _OUTGOING if is_switching else LATEST, dataset)
         if not re.fullmatch(r"\d{8}_\d{6}", stamp):
             raise ValueError(f"a run stamp has the form YYYYMMDD_HHMMSS, not {stamp!r}")
         return child(self._path, "history", dataset, f"run_stamp={stamp}")
 
+    def _finish_switch(self) -> None:
+        """Complete a change of places, also one that a stop has cut short."""
+        if self._has(_OUTGOING):
+            if not self._has(LATEST):
+                self._rename(_STANDBY, LATEST)
+            self._rename(_OUTGOING, _STANDBY)
+
+    def _has(self, name: str) -> bool:
+        return exists(self._spark, child(self._path, name))
+
+    def _rename(self, name: str, new_name: str) -> None:
+        rename(self._spark, child(self._path, name), child(self._path, new_name))
+
 
 class RequestArchive:
     """The outputs of requested runs, as ``<path>/<dataset>/run_id=7/run_stamp=20250520_080000/``."""
