@@ -1,9 +1,10 @@
-"""Row numbers and top lists for groups of any size.
+"""Row numbers, top lists and medians for groups of any size.
 
 A plain ``row_number`` window sorts each group in one task, and a ranking of all teams is one group.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,3 +55,28 @@ def top_rows(rows: DataFrame, count: int, name: str, order: Sequence[Column | st
 
     in_lanes = rows.withColumn("_lane", F.spark_partition_id() % _TOP_LANES)
     return best(best(in_lanes, [*by, "_lane"]), by).drop("_lane")
+
+
+def count_below(bounds: Sequence[int], value: str) -> Column:
+    """How many of the ascending ``bounds`` are below the BIGINT column ``value``, by binary search."""
+    listed = f"array({', '.join(f'{bound}L' for bound in bounds)})"
+    steps = f"array({', '.join(str(1 << bit) for bit in reversed(range(len(bounds).bit_length())))})"
+    return F.expr(f"aggregate({steps}, 0, (low, step) -> if(get({listed}, low + step - 1) < {value}, low + step, low))")
+
+
+def exact_median(rows: DataFrame, column: str) -> float | None:
+    """The median of the values of ``column`` that are not null, or None without any.
+
+    Spark's own ``median`` gathers all distinct values in one task. Here they are counted and range-sorted into
+    slices, and running counts are taken within each slice.
+    """
+    counts = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).count()
+    in_order = materialize(counts.orderBy("value").withColumn("slice", F.spark_partition_id()))
+    sizes = dict(in_order.groupBy("slice").sum("count").collect())
+    if not sizes:
+        return None
+    *before, total = accumulate((sizes.get(number, 0) for number in range(max(sizes) + 1)), initial=0)
+    reached = F.lit(before)[F.col("slice")] + F.sum("count").over(Window.partitionBy("slice").orderBy("value"))
+    middles = [f"min(value) FILTER (WHERE reached >= {place})" for place in ((total + 1) // 2, total // 2 + 1)]
+    lower, upper = in_order.withColumn("reached", reached).selectExpr(*middles).first()
+    return lower / 2 + upper / 2

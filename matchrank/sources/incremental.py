@@ -7,14 +7,20 @@ again replaces that folder, which is what lets a stopped job resume without repe
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchrank.filesystem import PathLike, child, finished_partitions
+from matchrank.filesystem import PathLike, child, exists, finished_partitions
+from matchrank.scaling.ordering import count_below
 from matchrank.sources.tables import small_table
 
+# The most rows in a file of a sorted table, which is the least that a lookup reads.
+FILE_ROWS_SETTING = "spark.matchrank.sortedFileRows"
+DEFAULT_FILE_ROWS = 1_000_000
+
 _ALWAYS_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -26,15 +32,24 @@ class AppendTable:
         self._path = child(path)
         self._schema = schema
         self.columns = StructType.fromDDL(schema).names
+        self._known: set[int] = set()
 
-    def write(self, rows: DataFrame, batch: int) -> None:
+    def write(self, rows: DataFrame, batch: int, **options: str) -> None:
         """Store ``rows`` as batch number ``batch``."""
-        writer = rows.select(*self.columns).write.mode("overwrite").options(**_ALWAYS_MARK_SUCCESS)
+        writer = rows.select(*self.columns).write.mode("overwrite").options(**_ALWAYS_MARK_SUCCESS, **options)
         writer.parquet(self._folder(batch))
+        if self._known:
+            self._known.add(batch)
 
     def batches(self) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        return sorted(map(int, finished_partitions(self._spark, self._path, "batch")))
+        """The numbers of the finished batches, ascending. After one listing, only the next number is looked for."""
+        if not self._known or self.has(max(self._known) + 1):
+            self._known = set(map(int, finished_partitions(self._spark, self._path, "batch")))
+        return sorted(self._known)
+
+    def has(self, batch: int) -> bool:
+        """Whether batch number ``batch`` is finished."""
+        return batch in self._known or exists(self._spark, child(self._folder(batch), "_SUCCESS"))
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
@@ -48,25 +63,76 @@ class AppendTable:
         reader = self._spark.read.schema(schema).option("basePath", self._path)
         return reader.parquet(*map(self._folder, batches))
 
+    def read_files(self, batch: int, names: Sequence[str]) -> DataFrame:
+        """Like :meth:`read_batches`, but only the files with these ``names`` of one batch."""
+        if not names:
+            return self.read_batches([])
+        rows = self._spark.read.schema(self._schema).parquet(*[child(self._folder(batch), name) for name in names])
+        return rows.withColumn("batch", F.lit(batch).cast("bigint"))
+
     def _folder(self, batch: int) -> str:
         return child(self._path, f"batch={batch}")
 
 
+class SortedTable:
+    """Batches that are sorted by a BIGINT ``key``, with an index of each file's range of keys.
+
+    Looking up some keys opens only the files whose range holds one, however large the batch is.
+    """
+
+    def __init__(self, spark: SparkSession, path: PathLike, schema: str, key: str) -> None:
+        self._rows = AppendTable(spark, path, schema)
+        self._index = AppendTable(spark, f"{child(path)}_index", "highest BIGINT, lowest BIGINT, file STRING")
+        self._ranges: dict[int, list] = {}
+        self._key = key
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Store ``rows``, one per non-null key, as batch number ``batch``, unless that is finished already."""
+        if self.has(batch):
+            return
+        file_rows = rows.sparkSession.conf.get(FILE_ROWS_SETTING, str(DEFAULT_FILE_ROWS))
+        self._rows.write(rows.orderBy(self._key), batch, maxRecordsPerFile=file_rows)
+        by_file = self._rows.read_batches([batch]).groupBy(F.col("_metadata.file_name").alias("file"))
+        self._index.write(by_file.agg(F.max(self._key).alias("highest"), F.min(self._key).alias("lowest")), batch)
+
+    def has(self, batch: int) -> bool:
+        """Whether batch number ``batch`` is finished."""
+        return batch in self._ranges or self._index.has(batch)
+
+    def read(self, batch: int, only: DataFrame | None = None) -> DataFrame:
+        """A batch's rows with its number in ``batch``; with the stored table ``only``, just those of its keys."""
+        if not self.has(batch):
+            return self._rows.read_batches([])
+        if only is None:
+            return self._rows.read_batches([batch])
+        if batch not in self._ranges:
+            self._ranges[batch] = sorted(self._index.read_batches([batch]).collect())
+        files = self._ranges[batch]
+        if len(files) > 1:
+            # One row per file at most: the largest wanted key that is not beyond it.
+            number = count_below([file.highest for file in files], self._key)
+            largest = only.groupBy(number).agg(F.max(self._key)).dropna().collect()
+            files = [files[at] for at, key in largest if at < len(files) and key >= files[at].lowest]
+        rows = self._rows.read_files(batch, [file.file for file in files])
+        return rows.join(only.select(self._key), self._key, "left_semi")
+
+
 class UpsertTable:
-    """A table with one row per non-null ``key``, where a batch writes only the rows it changes.
+    """A table with one row per non-null BIGINT ``key``, where a batch writes only the rows it changes.
 
-    A reader lays the changes over the starting rows, which are never written again. Every
-    ``fold_every`` batches the changes so far are folded into one folder, so a reader opens only a few;
-    the older ones are left to the storage's own retention rules. A row is removed by writing a version
-    of it that fails ``keep``.
+    A reader lays the changes over the starting rows, which are never written again. Every ``fold_every``
+    batches the recent changes are folded into one sorted folder, and two folds of equal length into one, like
+    the digits of a binary counter. So a change is rewritten, and a reader opens folders, only a logarithmic
+    number of times; older folders are left to the storage's own retention rules. A row is removed by writing
+    a version of it that fails ``keep``.
     """
 
     def __init__(
         self, spark: SparkSession, path: PathLike, schema: str, key: str, keep: str = "true", fold_every: int = 20
     ) -> None:
-        self._start = AppendTable(spark, child(path, "start"), schema)
+        self._start = SortedTable(spark, child(path, "start"), schema, key)
         self._changes = AppendTable(spark, child(path, "changes"), schema)
-        self._folded = AppendTable(spark, child(path, "folded"), schema)
+        self._folded = SortedTable(spark, child(path, "folded"), schema, key)
         self._key = key
         self._keep = keep
         self._fold_every = fold_every
@@ -79,12 +145,12 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows``, at most one per key, as the changes of batch number ``batch``."""
         self._changes.write(rows, batch)
-        if batch > 0 and batch % self._fold_every == 0 and batch not in self._folded.batches():
-            self._folded.write(self.changed_rows(as_of=batch), batch)
+        if batch > 0 and batch % self._fold_every == 0:
+            self._folded.write(self._newest_changes(self._before_fold(batch), batch), batch)
 
     def last_batch(self) -> int | None:
         """The number of the last finished batch, if there is one."""
-        return max(self._start.batches() + self._folded.batches() + self._changes.batches(), default=None)
+        return max(self._changes.batches(), default=0 if self._start.has(0) else None)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
@@ -93,23 +159,37 @@ class UpsertTable:
     def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or as it was after batch number ``as_of``.
 
-        ``only`` is a stored table with the keys that are wanted, each once. It is applied first, so
-        the rest of a large table is scanned but not shuffled.
+        ``only`` is a stored table with the keys that are wanted, each once. Of the starting rows and the folds,
+        just the files that can hold those keys are read.
         """
         changes = self.changed_rows(as_of, only)
-        unchanged = self._restricted(self._start.read(), only).join(changes.select(self._key), self._key, "left_anti")
-        return unchanged.unionByName(changes).select(*self._start.columns).where(self._keep)
+        unchanged = self._start.read(0, only).drop("batch").join(changes.select(self._key), self._key, "left_anti")
+        return unchanged.unionByName(changes).select(*self._changes.columns).where(self._keep)
 
     def changed_rows(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The newest version of each row that a batch has written, without touching the starting rows."""
-        last = float("inf") if as_of is None else as_of
-        folded = [batch for batch in self._folded.batches() if batch <= last][-1:]
-        since = [batch for batch in self._changes.batches() if max(folded, default=-1) < batch <= last]
-        changes = self._restricted(self._folded.read_batches(folded).union(self._changes.read_batches(since)), only)
-        if len(folded + since) > 1:
+        last = max(self._changes.batches(), default=-1)
+        return self._newest_changes(-1, last if as_of is None else min(as_of, last), only)
+
+    def _before_fold(self, batch: int) -> int:
+        """The last batch that the fold made at ``batch`` does not cover."""
+        count = batch // self._fold_every
+        return (count & (count - 1)) * self._fold_every or -1
+
+    def _newest_changes(self, after: int, last: int, only: DataFrame | None = None) -> DataFrame:
+        finished, folds, unfolded = set(self._changes.batches()), [], []
+        while last > after:
+            if last > 0 and last % self._fold_every == 0 and self._folded.has(last):
+                folds.append(self._folded.read(last, only))
+                last = self._before_fold(last)
+            else:
+                unfolded += [last] if last in finished else []
+                last -= 1
+        changes = self._changes.read_batches(unfolded)
+        if only is not None:
+            changes = changes.join(only.select(self._key), self._key, "left_semi")
+        changes = reduce(DataFrame.unionByName, folds, changes)
+        if len(folds + unfolded) > 1:
             newest = F.max_by(F.struct(*changes.drop(self._key).columns), "batch")
             changes = changes.groupBy(self._key).agg(newest.alias("newest")).select(self._key, "newest.*")
         return changes.drop("batch")
-
-    def _restricted(self, rows: DataFrame, only: DataFrame | None) -> DataFrame:
-        return rows if only is None else rows.join(only.select(self._key), self._key, "left_semi")

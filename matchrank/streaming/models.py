@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 
 from matchrank.filesystem import PathLike, child
 from matchrank.functions.calendar import utc_day
-from matchrank.functions.numbers import or_zero, sql_double
+from matchrank.functions.numbers import sql_double
 from matchrank.operators.features import GAME_SIDES, baseline_difference, home_margin, model_difference
+from matchrank.operators.forecast import Forecast
 from matchrank.operators.prediction import predict_linear, prediction_report
 from matchrank.operators.ratings import rate_teams
 from matchrank.operators.reports import usable_reports
-from matchrank.operators.ridge import FIT_SCHEMA, RidgeFit, fit_ratings
+from matchrank.operators.ridge import FIT_SCHEMA, RidgeFit, fit_ratings, moments
 from matchrank.operators.sides import attach_to_games
 from matchrank.operators.validation import with_scores
 from matchrank.options import DEFAULT_OPTIONS, RIDGE_PENALTY, RatingSpec
 from matchrank.scaling.joins import JoinStrategy, fits_broadcast, lookup, with_real_size
 from matchrank.scaling.scratch import materialize
 from matchrank.sources.conform import conform_matchups
-from matchrank.sources.incremental import AppendTable
+from matchrank.sources.incremental import AppendTable, SortedTable
 from matchrank.sources.tables import small_table, store
 from matchrank.streaming.job import StreamJob
 from matchrank.streaming.reports import first_deliveries
@@ -44,7 +45,15 @@ class FrozenModel:
 
     def store_fit(self, games: DataFrame) -> FrozenModel:
         """Fit the ridge model of ``games`` on the stored ratings."""
-        fit = fit_ratings(games, self.ratings(), ["rating"])["rating"]
+        return self._store_fit(fit_ratings(games, self.ratings(), ["rating"])["rating"])
+
+    def store_forecast(self, result: Forecast) -> FrozenModel:
+        """Keep the ratings, and any fit, of a forecast on games with team ids."""
+        ratings = result.team_stats.select("team_id", F.col(result.options.rating_col).alias("rating"))
+        store(ratings, child(self._path, "ratings"))
+        return self._store_fit(result.fit) if result.fit else self
+
+    def _store_fit(self, fit: RidgeFit) -> FrozenModel:
         store(small_table(self._spark, [astuple(fit)], FIT_SCHEMA), child(self._path, "fit"))
         return self
 
@@ -91,29 +100,30 @@ class PredictionStream(StreamJob):
         return self._predictions.read()
 
 
-class _RunningSumsStream(StreamJob):
-    """Figures from running sums over the results of games that are not among the rated ``games``.
+class _RunningFiguresStream(StreamJob):
+    """Running figures over the results of games that are not among the rated ``games``.
 
     Each scored result counts once. A correction is one more result, and a cancellation takes nothing
-    back. The table has at most one row per day, so every batch stores all of it in ``history``.
+    back. The table has at most one row per day, so every batch stores all of it in ``history``. The ids
+    of the rated games are stored once, sorted, so that a batch reads only the ranges that it names.
     """
 
     table = "result_feed"
 
-    # The grouping columns, the stored table's schema, and SQL for its figures on a row of sums.
-    _keys: ClassVar[tuple[str, ...]]
+    # The stored table's schema, and those of its columns that are the result.
     _schema: ClassVar[str]
-    _figures: ClassVar[dict[str, str]]
+    _figures: ClassVar[tuple[str, ...]]
 
     def __init__(self, spark: SparkSession, out_dir: PathLike, model: FrozenModel, games: DataFrame) -> None:
         super().__init__(spark, out_dir)
         self._model = model
-        self._rated_game_ids = games.select("game_id")
+        self._rated_games = SortedTable(spark, child(out_dir, "rated_games"), "game_id BIGINT", "game_id")
+        self._rated_games.write(games.select("game_id").dropna().distinct(), 0)
         self.history = AppendTable(spark, child(out_dir, "history"), self._schema)
 
     @abstractmethod
-    def _terms(self, results: DataFrame) -> DataFrame:
-        """The keys of each result, which has ``home_rating`` and ``away_rating``, and what it adds to each sum."""
+    def _updated(self, so_far: DataFrame, results: DataFrame) -> DataFrame:
+        """The stored table ``so_far`` after more ``results``, which have ``home_rating`` and ``away_rating``."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
         results = with_scores(usable_reports(stream).where("kind = 'result'")).where(home_margin().isNotNull())
@@ -123,70 +133,77 @@ class _RunningSumsStream(StreamJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         reports = materialize(rows)
         ratings = self._model.ratings_for(reports, "home_id", "away_id").where("team_id IS NOT NULL")
-        terms = self._terms(attach_to_games(self._of_new_games(reports), ratings)).withColumn("reports", F.lit(1))
-        so_far = self.history.read_batches([batch - 1] if batch else []).select(*terms.columns)
-        sums = [or_zero(F.sum(name)).alias(name) for name in terms.columns if name not in self._keys]
-        table = terms.union(so_far).groupBy(*self._keys).agg(*sums)
-        for name, sql in self._figures.items():
-            table = table.withColumn(name, F.expr(sql))
-        self.history.write(table, batch)
+        strategy = JoinStrategy.choose(reports, ratings, ["home_id"], ["away_id"])
+        results = attach_to_games(self.of_new_games(reports), ratings, strategy=strategy)
+        self.history.write(self._updated(self.history.read_batches([batch - 1] if batch else []), results), batch)
 
     def result(self) -> DataFrame:
-        return self.history.read_batches(self.history.batches()[-1:]).select(*self._keys, "reports", *self._figures)
+        return self.history.read_batches(self.history.batches()[-1:]).select(*self._figures)
 
-    def _of_new_games(self, reports: DataFrame) -> DataFrame:
-        # An anti join would shuffle every rated game's id for every batch; this way they are only scanned.
+    def of_new_games(self, reports: DataFrame) -> DataFrame:
+        """Those of the stored ``reports`` that are not about a rated game."""
         reported = with_real_size(reports.select("game_id").distinct())
-        rated = lookup(self._rated_game_ids, reported, ["game_id"], how="inner").distinct()
+        rated = self._rated_games.read(0, only=reported).selectExpr("game_id", "true AS is_rated")
         # There are no more rated ids than reported ones, so the size of those decides.
         strategy = JoinStrategy.choose(reports, reported, ["game_id"])
-        marked = lookup(reports, rated.withColumn("is_rated", F.lit(True)), ["game_id"], strategy=strategy)
-        return marked.where("is_rated IS NULL")
+        return lookup(reports, rated, ["game_id"], strategy=strategy).where("is_rated IS NULL")
 
 
-class ForecastErrorStream(_RunningSumsStream):
+class ForecastErrorStream(_RunningFiguresStream):
     """Track per UTC day of sending how far the rating difference misses the margins of new results.
 
     A late report still counts on its own day, however late, so no day is ever closed.
     """
 
-    _keys = ("report_day",)
     _schema = (
         "report_day DATE, reports BIGINT, bias DOUBLE, mae DOUBLE, rmse DOUBLE, "
         "errors DOUBLE, absolute_errors DOUBLE, squared_errors DOUBLE"
     )
-    _figures = {
-        "bias": "errors / reports",
-        "mae": "absolute_errors / reports",
-        "rmse": "sqrt(squared_errors / reports)",
-    }
+    _figures = ("report_day", "reports", "bias", "mae", "rmse")
 
-    def _terms(self, results: DataFrame) -> DataFrame:
+    def _updated(self, so_far: DataFrame, results: DataFrame) -> DataFrame:
         error = home_margin() - baseline_difference("rating", GAME_SIDES)
-        return results.select(
-            utc_day("reported_at").alias("report_day"),
-            error.alias("errors"),
-            F.abs(error).alias("absolute_errors"),
-            (error * error).alias("squared_errors"),
+        terms = {"reports": F.lit(1), "errors": error, "absolute_errors": F.abs(error), "squared_errors": error * error}
+        return (
+            so_far.select("report_day", *terms)
+            .union(results.select(utc_day("reported_at"), *terms.values()))
+            .groupBy("report_day")
+            .agg(*[F.sum(name).alias(name) for name in terms])
+            .selectExpr(
+                "*",
+                "errors / reports AS bias",
+                "absolute_errors / reports AS mae",
+                "sqrt(squared_errors / reports) AS rmse",
+            )
         )
 
 
-class RidgeRefitStream(_RunningSumsStream):
-    """Refit the ridge model after every batch on all new results so far."""
+class RidgeRefitStream(_RunningFiguresStream):
+    """Refit the ridge model after every batch on all new results so far.
 
-    _keys = ()
-    _schema = "reports BIGINT, slope DOUBLE, intercept DOUBLE, sum_x DOUBLE, sum_y DOUBLE, sum_xx DOUBLE, sum_xy DOUBLE"
-    _figures = {
-        "slope": (
-            "(sum_xy - try_divide(sum_x * sum_y, reports))"
-            f" / (sum_xx - try_divide(sum_x * sum_x, reports) + {sql_double(RIDGE_PENALTY)})"
-        ),
-        "intercept": "try_divide(sum_y - slope * sum_x, reports)",
-    }
+    The state is the means and the centred moments. Those of a batch are merged in as by Chan et al. (1979).
+    """
 
-    def _terms(self, results: DataFrame) -> DataFrame:
-        x, y = model_difference("rating", GAME_SIDES), home_margin()
-        return results.select(x.alias("sum_x"), y.alias("sum_y"), (x * x).alias("sum_xx"), (x * y).alias("sum_xy"))
+    _schema = "reports BIGINT, slope DOUBLE, intercept DOUBLE, mean_x DOUBLE, mean_y DOUBLE, sxx DOUBLE, sxy DOUBLE"
+    _figures = ("reports", "slope", "intercept")
+
+    def _updated(self, so_far: DataFrame, results: DataFrame) -> DataFrame:
+        points = results.select(model_difference("rating", GAME_SIDES).alias("x"), home_margin().alias("y"))
+        new = points.agg(moments("x", "y").alias("m")).select("m.n", "m.mean_x", "m.mean_y", "m.sxx", "m.sxy")
+        # Of two rows, twice the sample covariance is the product of their differences.
+        weight = "try_divide(2D * min(reports) * max(reports), sum(reports))"
+        return (
+            so_far.select("reports", "mean_x", "mean_y", "sxx", "sxy")
+            .union(new)
+            .where("reports > 0")
+            .selectExpr(
+                "ifnull(sum(reports), 0) AS reports",
+                *[f"try_divide(sum(reports * mean_{v}), sum(reports)) AS mean_{v}" for v in "xy"],
+                *[f"sum(sx{v}) + ifnull({weight} * covar_samp(mean_x, mean_{v}), 0) AS sx{v}" for v in "xy"],
+            )
+            .withColumn("slope", F.expr(f"sxy / (sxx + {sql_double(RIDGE_PENALTY)})"))
+            .withColumn("intercept", F.expr("mean_y - slope * mean_x"))
+        )
 
     def result(self) -> DataFrame:
         if self.history.batches():

@@ -12,6 +12,8 @@ from pyspark.errors import StreamingQueryException
 from matchrank.cli import main
 from matchrank.operators.result_store import RatingStore, ResultStore
 from matchrank.plans.feed_sql import MERGED_RESULTS
+from matchrank.scaling.scratch import materialize
+from matchrank.sources.incremental import FILE_ROWS_SETTING
 from matchrank.streaming import (
     CorrectedRatingsStream,
     ForecastErrorStream,
@@ -22,6 +24,7 @@ from matchrank.streaming import (
     TeamRatingsStream,
 )
 from tests.compare import assert_matches_sql, assert_rows
+from tests.conftest import configured
 from tests.made_up import (
     ODD_ROWS,
     SMALL_FIXTURES,
@@ -92,6 +95,22 @@ def test_totals_catch_up_after_a_stop_and_a_wild_score_leaves_no_trace(spark, tm
     assert_rows(teams.ratings(), [(1, 2, 1, -1, -2 / 7), (2, 2, 1, 1, 2 / 7)], tolerance=0)
 
 
+def test_one_report_reads_only_its_part_of_the_stored_games(spark, model, tmp_path):
+    games = frame(spark, "games", [game(10 * number, 1, 3, 2, 1) for number in range(100)])
+    results = ResultStore(spark, tmp_path / "store")
+    with configured(spark, {FILE_ROWS_SETTING: "10"}):
+        results.create(games)
+        errors = ForecastErrorStream(spark, tmp_path / "errors", model, games)
+    assert len(list(tmp_path.glob("store/games/start/*/*.parquet"))) >= 10
+    for merge, (game_id, is_stored) in enumerate([(570, True), (5000, False)], 1):
+        feed = materialize(frame(spark, "result_feed", [report(merge, 0, game(game_id, 1, 0, 2, 8))]))
+        results.merge(feed)
+        taken_back, new = results.changes(merge).where("sign < 0"), errors.of_new_games(feed)
+        assert (taken_back.count(), new.count()) == (is_stored, not is_stored)
+        assert sum("/start/" in path for path in taken_back.inputFiles()) == is_stored
+        assert sum("/rated_games/" in path for path in new.inputFiles()) == is_stored
+
+
 def test_ingest(spark, tmp_path):
     job = run_with_a_crash(lambda: ReportIngestStream(spark, tmp_path), DELIVERIES, tmp_path / "inbox")
     expected = [(1, 20, False), (2, 15, False), (3, None, False), (4, 15, False), (6, 8, False), (7, 0, True)]

@@ -196,6 +196,16 @@ def test_upserts_and_removals_across_a_fold(spark, tmp_path):
     assert folders == {"start/batch=0", "folded/batch=3", "changes/batch=4"}
 
 
+def test_a_fold_rewrites_only_as_many_batches_as_it_joins(spark, tmp_path):
+    schema = "id BIGINT, amount BIGINT"
+    table = UpsertTable(spark, tmp_path, schema, "id", fold_every=1)
+    for batch in range(7):
+        table.upsert(small_table(spark, [(batch, 0), (99, batch)], schema), batch)
+    assert_rows(spark.read.parquet(str(tmp_path / "folded/batch=6")), [(5, 0), (6, 0), (99, 6)])
+    assert_rows(table.read(), [*((batch, 0) for batch in range(7)), (99, 6)])
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=4", "batch=6"}
+
+
 def test_league_outputs_are_retrievable_and_failures_explained(spark, tables, tmp_path):
     leagues.forecast_league_folders(spark, tables, str(tmp_path))
     assert_rows(leagues.read_league(spark, tmp_path / "predictions", 3), [(3, 1, None, "Ash", "Birch", "Ash", 0, 0)])
