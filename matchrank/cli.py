@@ -22,19 +22,24 @@ from matchrank.plans import (
     forecasts,
     leagues,
     models,
+    promotion,
     quality,
     rankings,
     rating_systems,
     ratings,
 )
-from matchrank.scaling.scratch import scratch_scope
+from matchrank.scaling.scratch import scratch_folder, scratch_scope
 from matchrank.session import build_session
+from matchrank.sources.csv_files import import_tables
 from matchrank.sources.roles import MATCHUP_FILES, RESULTS_FILE
 from matchrank.sources.tables import load_games, read_table, store
 
+_CORE_PLANS = (forecasts, promotion, ratings, rankings, leagues, feed)
+_ANALYSIS_PLANS = (quality, features, models, evaluation, rating_systems)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (forecasts, ratings, rankings, leagues, quality, features, models, evaluation, rating_systems, feed)
+    for module in _CORE_PLANS + _ANALYSIS_PLANS
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__ and name[0] != "_" and "tables_dir" in inspect.signature(job).parameters
 }
@@ -80,19 +85,22 @@ def _parser() -> argparse.ArgumentParser:
     forecast = _add(commands, "forecast", _forecast.__doc__, _forecast, "--data-dir", "--out-dir")
     forecast.add_argument("--results-file", help=f"default: {RESULTS_FILE}")
     forecast.add_argument("--matchup-file", help=f"default: the first of {', '.join(MATCHUP_FILES)}")
-    forecast.add_argument("--model-type", choices=MODEL_TYPES, help="default: %(default)s")
-    forecast.add_argument("--rating-col", choices=RATING_COLUMNS, help="default: %(default)s")
-    forecast.add_argument("--alpha", type=float, help="shrinkage towards 0, in games (default: %(default)s)")
-    forecast.add_argument("--sos-weight", type=float, help="weight of the opponents' strength (default: %(default)s)")
-    forecast.add_argument("--sos-iters", type=int, help="passes of the schedule adjustment (default: %(default)s)")
     forecast.add_argument("--stamp", help="YYYYMMDD_HHMMSS; give a stopped run's stamp to finish it (default: now)")
-    forecast.set_defaults(**asdict(DEFAULT_OPTIONS))
+    _add_options(forecast)
+
+    _add(commands, "import", _import.__doc__, _import, "--data-dir", "--tables-dir")
 
     jobs = commands.add_parser("job", help=_job.__doc__).add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(JOBS.items()):
-        _add(jobs, name, job.__doc__, _job, "--tables-dir", "--out-dir").set_defaults(job=job)
+        command = _add(jobs, name, job.__doc__, _job, "--out-dir")
+        command.set_defaults(job=job)
+        _add_source(command)
+        if "options" in inspect.signature(job).parameters:
+            _add_options(command)
 
-    _add(commands, "freeze", _freeze.__doc__, _freeze, "--tables-dir", "--model-dir")
+    freeze = _add(commands, "freeze", _freeze.__doc__, _freeze, "--model-dir")
+    _add_source(freeze)
+    _add_options(freeze)
 
     streams = commands.add_parser("stream", help=_stream.__doc__).add_subparsers(required=True, metavar="STREAM")
     for name, (job, needs) in STREAMS.items():
@@ -111,13 +119,41 @@ def _add(commands, name: str, doc: str, run: Callable, *folders: str) -> argpars
     return command
 
 
+def _add_source(command: argparse.ArgumentParser) -> None:
+    either = command.add_mutually_exclusive_group(required=True)
+    for folder in ("--tables-dir", "--data-dir"):
+        either.add_argument(folder, help=_FOLDER_HELP[folder])
+
+
+def _add_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--model-type", choices=MODEL_TYPES, help="where one model is used (default: %(default)s)")
+    command.add_argument("--rating-col", choices=RATING_COLUMNS, help="where one rating is used (default: %(default)s)")
+    command.add_argument("--alpha", type=float, help="shrinkage towards 0, in games (default: %(default)s)")
+    command.add_argument("--sos-weight", type=float, help="weight of the opponents' strength (default: %(default)s)")
+    command.add_argument("--sos-iters", type=int, help="passes of the schedule adjustment (default: %(default)s)")
+    command.set_defaults(**asdict(DEFAULT_OPTIONS))
+
+
+def _options(args: argparse.Namespace) -> ForecastOptions:
+    return ForecastOptions(**{name: getattr(args, name) for name in asdict(DEFAULT_OPTIONS)})
+
+
+def _tables_dir(spark: SparkSession, args: argparse.Namespace) -> str:
+    """The given tables, or scratch tables made from the given CSV files."""
+    if args.tables_dir:
+        return args.tables_dir
+    tables_dir = scratch_folder(spark, "tables")
+    import_tables(spark, args.data_dir, tables_dir)
+    return tables_dir
+
+
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rate and rank the teams of a results file, and predict a matchup file."""
     summary = forecasts.run_forecast(
         spark,
         args.data_dir,
         args.out_dir,
-        ForecastOptions(args.model_type, args.rating_col, args.alpha, args.sos_weight, args.sos_iters),
+        _options(args),
         results_file=args.results_file,
         matchup_file=args.matchup_file,
         stamp=args.stamp,
@@ -125,18 +161,26 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(asdict(summary)))
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a results file, and any matchup file, as the tables that the batch jobs read."""
+    import_tables(spark, args.data_dir, args.tables_dir)
+    print(f"{read_table(spark, args.tables_dir, 'games').count()} games in {args.tables_dir}")
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a batch job on the input tables, and store what it returns in OUT_DIR/result."""
-    stores_more = "out_dir" in inspect.signature(args.job).parameters
-    result = args.job(spark, args.tables_dir, **({"out_dir": args.out_dir} if stores_more else {}))
+    """Run a batch job on tables or CSV files, and store what it returns in OUT_DIR/result."""
+    accepted = inspect.signature(args.job).parameters
+    extras = {"out_dir": args.out_dir} if "out_dir" in accepted else {}
+    extras |= {"options": _options(args)} if "options" in accepted else {}
     path = child(args.out_dir, "result")
-    print(f"{store(result, path).count()} rows in {path}")
+    print(f"{store(args.job(spark, _tables_dir(spark, args), **extras), path).count()} rows in {path}")
 
 
 def _freeze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the ratings and the ridge model that streams predict with."""
-    games = load_games(spark, args.tables_dir)
-    print(json.dumps(asdict(streaming.FrozenModel(spark, args.model_dir).store_ratings(games).store_fit(games).fit())))
+    games = load_games(spark, _tables_dir(spark, args))
+    model = streaming.FrozenModel(spark, args.model_dir).store_ratings(games, _options(args).rating).store_fit(games)
+    print(json.dumps(asdict(model.fit())))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

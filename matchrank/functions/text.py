@@ -1,5 +1,9 @@
-"""White space and missing text."""
+"""White space, case and missing text."""
 
+import unicodedata
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +32,21 @@ def blank_as_null(text: Column) -> Column:
     return F.when(_starts_visibly(text) | (F.btrim(text, F.lit(WHITE_SPACE)) != ""), text)
 
 
+def caseless_key(text: Column) -> Column:
+    """What the trimmed texts share that Unicode calls a canonical caseless match; null for a blank one.
+
+    Spark has neither full case folding nor normalisation, so texts beyond ASCII go through Python's.
+    """
+
+    def fold(texts: pa.Array) -> pa.Array:
+        is_wide = pc.invert(pc.string_is_ascii(texts)).fill_null(False)
+        decomposed = (unicodedata.normalize("NFD", wide) for wide in texts.filter(is_wide).to_pylist())
+        folded = pa.array([unicodedata.normalize("NFD", wide.casefold()) for wide in decomposed], texts.type)
+        return pc.replace_with_mask(pc.ascii_lower(texts), is_wide, folded)
+
+    return F.arrow_udf(fold, "STRING")(empty_as_null(strip(text)))
+
+
 def _starts_visibly(text: Column) -> Column:
     """A byte comparison that spares nearly all names the much slower trimming by a set of characters."""
     return text.between("!", "~")

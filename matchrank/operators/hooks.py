@@ -17,6 +17,18 @@ def scored_games_only(games: DataFrame) -> DataFrame:
     return games.where("home_score IS NOT NULL AND away_score IS NOT NULL")
 
 
+def describe_cells(games: DataFrame) -> DataFrame:
+    """A games hook for files headed ``HomePts`` and ``AwayPts``: add ``score_state`` and ``same_conference``.
+
+    The state tells a game with both scores from one with junk such as "forfeit" and one with an empty cell.
+    """
+    state = """CASE
+        WHEN home_score IS NOT NULL AND away_score IS NOT NULL THEN 'scored'
+        WHEN HomePts IS NOT NULL AND home_score IS NULL OR AwayPts IS NOT NULL AND away_score IS NULL THEN 'junk'
+        ELSE 'empty' END AS score_state"""
+    return games.selectExpr("*", state, "home_conf = away_conf AS same_conference")
+
+
 def add_win_pcts(matchups: DataFrame, stats: DataFrame, _rating_col: str) -> DataFrame:
     """A matchups hook: add ``team1_win_pct`` and ``team2_win_pct``, null for an unknown team."""
     return attach_for_model(matchups, stats.where("team_id IS NOT NULL"), ["win_pct"])

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchrank.operators.features import attach_by_name
+from matchrank.functions.text import caseless_key, strip
+from matchrank.operators.features import MATCHUP_SIDES, attach_by_name
 from matchrank.operators.sides import attach_to_matchups, both_sides
 from matchrank.operators.teams import display_name, tally_spellings
 from matchrank.scaling.joins import lookup, with_real_size
-from matchrank.scaling.scratch import materialize
+from matchrank.scaling.scratch import materialize, materialize_all
 
 
 def identity_conflicts(games: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def matchup_coverage(matchups: DataFrame, stats: DataFrame) -> DataFrame:
     teams = materialize(stats.where("team_id IS NOT NULL").select("team_id", "team"))
     by_id = attach_to_matchups(matchups, teams.selectExpr("team_id", "true AS is_known"))
     sides = both_sides(
-        attach_by_name(by_id, teams, ["team_id"]),
+        attach_by_name(by_id, teams, ["team_id"], base=matchups),
         "match_id",
         side_no=("1", "2"),
         team_id=("team1_id", "team2_id"),
@@ -59,3 +60,27 @@ def matchup_coverage(matchups: DataFrame, stats: DataFrame) -> DataFrame:
         WHEN id_by_name IS NOT NULL THEN 'name_only'
         ELSE 'unknown' END AS verdict"""
     return sides.selectExpr("match_id", "side_no", "team_id", "id_by_name", verdict)
+
+
+def suggest_team_ids(matchups: DataFrame, stats: DataFrame) -> DataFrame:
+    """For each side whose name the baseline cannot find, the teams named alike but for case, padding or form.
+
+    Of these ``candidates``, the side's own id is suggested if it is among them, else the highest.
+    """
+    key = caseless_key(F.col("team")).alias("key")
+    teams = materialize(stats.where("team_id IS NOT NULL AND team IS NOT NULL").select("team_id", "team", key))
+    keyed, team = teams.where("key IS NOT NULL"), F.struct("team_id", "team")
+    names, alike = materialize_all(
+        teams.selectExpr("team AS name", "true AS is_found").distinct(),
+        keyed.groupBy("key").agg(F.count("*").alias("candidates"), F.max(team).alias("highest")),
+    )
+    sides = both_sides(matchups, "match_id", side_no=("1", "2"), team_id=("team1_id", "team2_id"), team=MATCHUP_SIDES)
+    missed = lookup(sides, names, ["name"], {"": [strip(F.col("team"))]}).where("is_found IS NULL")
+    missed = materialize(missed.select("match_id", "side_no", "team_id", "team", key))
+    own = keyed.select("key", "team_id", team.alias("own"))
+    return lookup(lookup(missed, alike, ["key"]), own, ["key", "team_id"], base=missed).selectExpr(
+        *missed.columns[:-1],
+        "ifnull(candidates, 0) AS candidates",
+        "ifnull(own, highest).team_id AS suggested_id",
+        "ifnull(own, highest).team AS suggested_team",
+    )

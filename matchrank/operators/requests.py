@@ -1,12 +1,12 @@
 """Requests for forecasts, as users put them in the queue."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from matchrank.functions.calendar import run_stamp
 from matchrank.functions.parsing import finite_or_null
 from matchrank.functions.text import empty_as_null
-from matchrank.options import DEFAULT_OPTIONS, MODEL_TYPES, RATING_COLUMNS
+from matchrank.options import DEFAULT_OPTIONS, MODEL_TYPES, RATING_COLUMNS, ForecastOptions
 
 
 def resolve_requests(requests: DataFrame) -> DataFrame:
@@ -26,3 +26,8 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
         *[finite_or_null(F.coalesce(name, defaults[name])).alias(name) for name in ("alpha", "sos_weight")],
         F.coalesce("sos_iters", defaults["sos_iters"]).alias("sos_iters"),
     ).withColumn("status", status)
+
+
+def options_of(request: Row) -> ForecastOptions:
+    """The options of a resolved request."""
+    return ForecastOptions(**{name: request[name] for name in vars(DEFAULT_OPTIONS)})

@@ -71,31 +71,33 @@ def conference_strength(games: DataFrame) -> DataFrame:
 
 
 def projected_standings(matchups: DataFrame, stats: DataFrame, rating_col: str = "rating_shrunk") -> DataFrame:
-    """Each conference's table if every matchup ends as the baseline predicts.
-
-    A team is placed in the conference that its matchups name most often.
-    """
+    """Each conference's table if every matchup ends as the baseline predicts."""
     sides = both_sides(
         with_baseline_differences(matchups, stats, {"predicted": rating_col}),
         team_id=("team1_id", "team2_id"),
         conference=("team1_conf", "team2_conf"),
         is_win=("predicted >= 0", "predicted < 0"),
     )
-    teams = (
+    teams = fixture_totals(sides, predicted_wins="int(is_win)")
+    win_pct = "(coalesce(wins, 0) + predicted_wins) / (coalesce(games_played, 0) + fixtures) AS projected_win_pct"
+    records = stats.select("team_id", "wins", "games_played")
+    projected = teams.join(records, "team_id", "left").selectExpr(*teams.columns, win_pct)
+    return number_rows(projected, "place", [F.desc("projected_win_pct"), "team_id"], ["conference"])
+
+
+def fixture_totals(sides: DataFrame, **terms: str) -> DataFrame:
+    """Per team id of matchup sides: the ``conference`` they name most often, their count, and sums of ``terms``."""
+    terms = {"fixtures": "1", **terms}
+    return (
         sides.where("team_id IS NOT NULL")
         .groupBy("team_id", "conference")
-        .agg(F.expr("count(*) AS fixtures"), F.expr("count_if(is_win) AS predicted_wins"))
+        .agg(*[F.expr(f"sum({term}) AS {name}") for name, term in terms.items()])
         .groupBy("team_id")
         .agg(
             F.expr("min(struct(conference IS NULL, -fixtures, conference)).conference AS conference"),
-            F.expr("sum(fixtures) AS fixtures"),
-            F.expr("sum(predicted_wins) AS predicted_wins"),
+            *[F.sum(name).alias(name) for name in terms],
         )
     )
-    win_pct = "(coalesce(wins, 0) + predicted_wins) / (coalesce(games_played, 0) + fixtures) AS projected_win_pct"
-    records = stats.select("team_id", "wins", "games_played")
-    projected = teams.join(records, "team_id", "left").selectExpr(*teams.columns, win_pct)
-    return number_rows(projected, "place", [F.desc("projected_win_pct"), "team_id"], ["conference"])
 
 
 def schedule_coverage(games: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from itertools import islice
 
@@ -14,12 +14,14 @@ from matchrank.filesystem import PathLike, child
 from matchrank.functions.numbers import two_decimals
 from matchrank.operators import prediction
 from matchrank.operators.forecast import Forecast, ForecastVariants, forecast
-from matchrank.operators.hooks import GamesHook, MatchupsHook, add_win_pcts, scored_games_only
-from matchrank.operators.requests import resolve_requests
+from matchrank.operators.hooks import GamesHook, MatchupsHook, add_win_pcts, describe_cells, scored_games_only
+from matchrank.operators.ratings import rate_teams
+from matchrank.operators.requests import options_of, resolve_requests
 from matchrank.operators.ridge import RidgeFit
+from matchrank.operators.sides import attach_to_games
 from matchrank.options import DEFAULT_OPTIONS, MODEL_TYPES, RATING_COLUMNS, ForecastOptions
 from matchrank.scaling.concurrency import together
-from matchrank.scaling.scratch import scratch_scope
+from matchrank.scaling.scratch import materialize, scratch_scope
 from matchrank.sources.csv_files import find_matchup_file, read_games, read_matchups
 from matchrank.sources.outputs import (
     RequestArchive,
@@ -75,6 +77,24 @@ def run_forecast(
         return publish(result, RunArchive(spark, out_dir), stamp)
 
 
+def enrich_games(
+    spark: SparkSession,
+    results_path: PathLike,
+    out_dir: PathLike | None = None,
+    games_hook: GamesHook = describe_cells,
+    options: ForecastOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Store a results file's games with their own, their canonical and the hook's columns, and both sides' ratings.
+
+    The teams are rated from the games that ``games_hook`` returns, as in a forecast. An unknown side rates 0.
+    """
+    path = child(output_folder(spark, out_dir), "enriched_games")
+    with scratch_scope(spark):
+        games = materialize(games_hook(read_games(spark, results_path)))
+        ratings = rate_teams(games, {"rating": options.rating}).select("team_id", "rating")
+        return store(attach_to_games(games, ratings).fillna({"home_rating": 0.0, "away_rating": 0.0}), path)
+
+
 def publish(result: Forecast, archive: RunArchive, stamp: str | None = None) -> RunSummary:
     """Store a forecast's predictions, rankings and summary under one stamp, by default the current time."""
     stamp = stamp or current_stamp()
@@ -131,7 +151,7 @@ def feature_hooks(
     games, matchups = load_games(spark, tables_dir), load_matchups(spark, tables_dir)
     predictions = forecast(games, matchups, DEFAULT_OPTIONS, games_hook, matchups_hook).predictions
     added = predictions.drop(*matchups.columns, *prediction.OUTCOME_COLUMNS).columns
-    report = prediction.prediction_report(predictions, after=added)
+    report = materialize(prediction.prediction_report(predictions, after=added))
     write_predictions(report, child(output_folder(spark, out_dir), "predictions"))
     return report
 
@@ -167,19 +187,30 @@ def forecast_requested_runs(spark: SparkSession, tables_dir: str, out_dir: str |
     out_dir = output_folder(spark, out_dir)
     archive, requests = RequestArchive(spark, out_dir), validate_run_options(spark, tables_dir)
     games, matchups = load_games(spark, tables_dir), load_matchups(spark, tables_dir)
-    queue = requests.where("status = 'ok'").sortWithinPartitions(*vars(DEFAULT_OPTIONS)).toLocalIterator()
     has_scored_games = True
-    while group := list(islice(queue, _REQUESTS_PER_GROUP)):
+    for group in request_groups(requests):
         with scratch_scope(spark):
             has_scored_games &= _serve(group, games, matchups, archive)
     if not has_scored_games:
         requests = requests.withColumn(
             "status", F.expr("if(status = 'ok' AND model_type = 'linear', 'no_scored_games', status)")
         )
+    return archive.predictions(report_requests(requests, out_dir).where("status = 'ok'"))
+
+
+def request_groups(requests: DataFrame) -> Iterator[list[Row]]:
+    """The acceptable ones of the resolved ``requests``, a few at a time."""
+    queue = requests.where("status = 'ok'").sortWithinPartitions(*vars(DEFAULT_OPTIONS)).toLocalIterator()
+    while group := list(islice(queue, _REQUESTS_PER_GROUP)):
+        yield group
+
+
+def report_requests(requests: DataFrame, out_dir: str) -> DataFrame:
+    """Store the ``requests`` with their status, and warn of those that are not run."""
     outcomes = store(requests, child(out_dir, "requests"))
     for status, count in outcomes.where("status != 'ok'").groupBy("status").count().collect():
         logger.warning("%d requests were not run: %s; see %s", count, status, child(out_dir, "requests"))
-    return archive.predictions(outcomes.where("status = 'ok'"))
+    return outcomes
 
 
 def _forecast(spark: SparkSession, tables_dir: str, options: ForecastOptions = DEFAULT_OPTIONS) -> Forecast:
@@ -188,10 +219,7 @@ def _forecast(spark: SparkSession, tables_dir: str, options: ForecastOptions = D
 
 def _serve(requests: Sequence[Row], games: DataFrame, matchups: DataFrame, archive: RequestArchive) -> bool:
     """Forecast for one group of valid requests; False if a linear model had no game to learn from."""
-    wanted = {
-        (row.run_id, row.run_stamp): ForecastOptions(**{name: row[name] for name in vars(DEFAULT_OPTIONS)})
-        for row in requests
-    }
+    wanted = {(row.run_id, row.run_stamp): options_of(row) for row in requests}
     variants = ForecastVariants(games, wanted.values())
     served = {run: options for run, options in wanted.items() if variants.can_predict(options)}
     if served:

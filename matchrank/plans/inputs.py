@@ -2,26 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchrank.filesystem import child, modified_at
 from matchrank.operators.ratings import add_ratings
 from matchrank.operators.teams import team_aggregates
 from matchrank.operators.validation import RESULT_COLUMNS, clean_games
-from matchrank.options import DEFAULT_RATINGS
+from matchrank.options import DEFAULT_OPTIONS, ForecastOptions
 from matchrank.scaling.scratch import materialize
 from matchrank.sources.tables import load_games, read_table
 
+CLEAN_GAMES = "clean_games"
+
 
 def load_clean_games(spark: SparkSession, tables_dir: str, *details: str) -> DataFrame:
-    """The dates, ids and scores of the clean games and any ``details``, for a job that reads them once."""
-    return clean_games(read_table(spark, tables_dir, "games"), [*RESULT_COLUMNS, *details])
+    """The dates, ids and scores of the clean games and any ``details``, for a job that reads them once.
+
+    If ``validate_games`` has stored them in ``tables_dir`` since the games last changed, they are read from there.
+    """
+    columns = [*RESULT_COLUMNS, *details]
+    if _has_clean_games(spark, tables_dir):
+        return spark.read.parquet(child(tables_dir, CLEAN_GAMES)).select(*columns)
+    return clean_games(read_table(spark, tables_dir, "games"), columns)
 
 
 def stored_clean_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean games, validated once for a job that reads them repeatedly."""
-    return materialize(load_clean_games(spark, tables_dir))
+    games = load_clean_games(spark, tables_dir)
+    return games if _has_clean_games(spark, tables_dir) else materialize(games)
 
 
-def stored_team_stats(spark: SparkSession, tables_dir: str, *rating_cols: str) -> DataFrame:
-    """The aggregates of all teams over all rows of games, with the named default ratings."""
+def stored_team_stats(
+    spark: SparkSession, tables_dir: str, *rating_cols: str, options: ForecastOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """The aggregates of all teams over all rows of games, with the named ratings of ``options``."""
     games = load_games(spark, tables_dir)
-    specs = {name: DEFAULT_RATINGS[name] for name in rating_cols}
-    return add_ratings(team_aggregates(games), games, specs)
+    return add_ratings(team_aggregates(games), games, {name: options.ratings[name] for name in rating_cols})
+
+
+def _has_clean_games(spark: SparkSession, tables_dir: str) -> bool:
+    validated_at = modified_at(spark, child(tables_dir, CLEAN_GAMES, "_SUCCESS"))
+    return validated_at > 0 and validated_at > modified_at(spark, child(tables_dir, "games.parquet"))

@@ -15,7 +15,9 @@ from matchrank.operators.features import GAME_SIDES, home_margin, model_differen
 from matchrank.operators.pregame import pregame_ratings
 from matchrank.operators.ratings import rate_teams
 from matchrank.operators.sides import attach_to_games
-from matchrank.options import DEFAULT_RATINGS, RatingSpec
+from matchrank.operators.teams import team_totals
+from matchrank.operators.title_odds import title_odds
+from matchrank.options import DEFAULT_OPTIONS, DEFAULT_RATINGS, ForecastOptions, RatingSpec
 from matchrank.plans.inputs import stored_clean_games
 from matchrank.scaling.scratch import materialize
 from matchrank.sources.tables import load_games, load_matchups, output_folder, small_table, store
@@ -25,10 +27,10 @@ logger = logging.getLogger(__name__)
 TEAM_STAT_FEATURES = ("rating_shrunk", "rating_sos", "win_pct", "avg_points_for", "avg_points_against")
 
 
-def fit_ridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fit_ridge(spark: SparkSession, tables_dir: str, options: ForecastOptions = DEFAULT_OPTIONS) -> DataFrame:
     """The ridge model of margin on rating difference, with its in-sample quality, for both ratings."""
     games = load_games(spark, tables_dir)
-    fits = ridge.fit_ratings(games, rate_teams(games, DEFAULT_RATINGS), list(DEFAULT_RATINGS))
+    fits = ridge.fit_ratings(games, rate_teams(games, options.ratings), list(options.ratings))
     rows = [(name, *astuple(fit)) for name, fit in fits.items()]
     return small_table(spark, rows, f"rating_col STRING, {ridge.FIT_SCHEMA}")
 
@@ -54,14 +56,17 @@ def fit_ridge_multi(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def win_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Team 1's chance of winning each matchup, by how rating gaps turned into wins in the past."""
-    games = stored_clean_games(spark, tables_dir)
-    model = win_chance.fit_win_model(pregame_ratings(games))
-    stats = rate_teams(games, {"rating_shrunk": RatingSpec.shrunk()})
-    return win_chance.win_probabilities(load_matchups(spark, tables_dir), stats, model).select(
+    chances, model = _win_chances(spark, tables_dir)
+    return chances.select(
         "match_id", "team1_win_prob", F.lit(model.slope).alias("slope"), F.lit(model.home_edge).alias("home_edge")
     )
 
 
+def conference_title_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's chance of finishing first in its conference, if the matchups go by their win probabilities."""
+    return title_odds(_win_chances(spark, tables_dir)[0], team_totals(load_games(spark, tables_dir)))
+
+
 def feature_margin_model(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
@@ -84,3 +89,10 @@ def feature_margin_model(
     )
     logger.info("Held-out errors of the margin model: %s", store(errors, child(out_dir, "errors")).first().asDict())
     return predictions
+
+
+def _win_chances(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, win_chance.WinModel]:
+    games = stored_clean_games(spark, tables_dir)
+    model = win_chance.fit_win_model(pregame_ratings(games))
+    stats = rate_teams(games, {"rating_shrunk": RatingSpec.shrunk()})
+    return win_chance.win_probabilities(load_matchups(spark, tables_dir), stats, model), model

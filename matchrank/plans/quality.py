@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchrank.filesystem import child
-from matchrank.operators import identity, network, standings, validation
+from matchrank.operators import identity, network, score_checks, standings, validation
 from matchrank.operators.teams import team_aggregates
-from matchrank.plans.inputs import load_clean_games
+from matchrank.plans.inputs import CLEAN_GAMES, load_clean_games
 from matchrank.scaling.concurrency import together
 from matchrank.scaling.scratch import materialize
 from matchrank.sources.tables import load_games, load_matchups, output_folder, read_table, store
@@ -19,7 +19,7 @@ def validate_games(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     clean = games.where(F.col("status") == validation.CLEAN).select(*validation.CLEAN_COLUMNS)
     together(
         spark,
-        lambda: store(clean, child(out_dir, "clean_games")),
+        lambda: store(clean, child(out_dir, CLEAN_GAMES)),
         lambda: store(validation.rejected_rows(results, games), child(out_dir, "quarantine")),
     )
     return games.select("game_id", "copies", "status", "played_on")
@@ -31,6 +31,11 @@ def parsed_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.with_scores(results).select("game_id", "home_pts", "home_score", "away_pts", "away_score")
 
 
+def suspect_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores that parse but are negative or far too high, and how far they move the team's mean margin."""
+    return score_checks.suspect_scores(read_table(spark, tables_dir, "games"))
+
+
 def team_identity_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids that carry several names and names that belong to several ids."""
     return identity.identity_conflicts(load_games(spark, tables_dir))
@@ -41,6 +46,11 @@ def matchup_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.matchup_coverage(load_matchups(spark, tables_dir), team_aggregates(load_games(spark, tables_dir)))
 
 
+def suggest_team_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For matchup sides that the baseline cannot find, the team named alike but for case, padding or form."""
+    return identity.suggest_team_ids(load_matchups(spark, tables_dir), team_aggregates(load_games(spark, tables_dir)))
+
+
 def schedule_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The groups of teams that chains of games link. Ratings compare only within such a group."""
     return network.schedule_components(load_games(spark, tables_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchrank.operators import ratings, teams
 from matchrank.operators.sides import game_sides, without_team_ids
-from matchrank.options import DEFAULT_RATINGS, RatingSpec
+from matchrank.options import DEFAULT_OPTIONS, ForecastOptions
 from matchrank.sources.tables import load_games
 
 
@@ -42,39 +42,38 @@ def team_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def venue_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each team's games and mean margin at home and away."""
-    return team_aggregates(spark, tables_dir).select("team_id", *teams.VENUE_COLUMNS)
+    return teams.venue_splits(load_games(spark, tables_dir))
 
 
-def shrunk_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+def shrunk_rating(spark: SparkSession, tables_dir: str, options: ForecastOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Each team's mean margin, plain and pulled towards 0 by how few games it rests on."""
-    return _team_averages(spark, tables_dir).select(
-        "team_id", "games_played", F.col("avg_margin").alias("rating"), ratings.shrunk_rating().alias("rating_shrunk")
-    )
+    rated = F.col("avg_margin").alias("rating"), ratings.shrunk_rating(options.alpha).alias("rating_shrunk")
+    return _team_averages(spark, tables_dir).select("team_id", "games_played", *rated)
 
 
-def sos_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sos_rating(spark: SparkSession, tables_dir: str, options: ForecastOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Each team's shrunk rating before and after the adjustment for its opponents' strength."""
-    return ratings.rate_teams(load_games(spark, tables_dir), DEFAULT_RATINGS).select("team_id", *DEFAULT_RATINGS)
+    return ratings.rate_teams(load_games(spark, tables_dir), options.ratings).select("team_id", *options.ratings)
 
 
-def team_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def team_ratings(spark: SparkSession, tables_dir: str, options: ForecastOptions = DEFAULT_OPTIONS) -> DataFrame:
     """The full team table: the aggregates with the plain, shrunk and schedule-adjusted rating."""
-    return ratings.team_ratings(load_games(spark, tables_dir))
+    return ratings.team_ratings(load_games(spark, tables_dir), **vars(options.ratings["rating_sos"]))
 
 
-def team_ratings_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+def team_ratings_by_name(spark: SparkSession, tables_dir: str, options: ForecastOptions = DEFAULT_OPTIONS) -> DataFrame:
     """The full team table with names as the keys, as for a results file that has no ids."""
-    return ratings.team_ratings(without_team_ids(load_games(spark, tables_dir)))
+    return ratings.team_ratings(without_team_ids(load_games(spark, tables_dir)), **vars(options.ratings["rating_sos"]))
 
 
-def opponent_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+def opponent_strength(spark: SparkSession, tables_dir: str, options: ForecastOptions = DEFAULT_OPTIONS) -> DataFrame:
     """How hard each team's schedule was: the mean shrunk rating of the opponents it met."""
-    return ratings.opponent_strength(load_games(spark, tables_dir))
+    return ratings.opponent_strength(load_games(spark, tables_dir), options.alpha)
 
 
-def sos_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sos_converged(spark: SparkSession, tables_dir: str, options: ForecastOptions = DEFAULT_OPTIONS) -> DataFrame:
     """The schedule-adjusted ratings beside the values they settle on, to show what five passes leave out."""
-    return ratings.converged_ratings(load_games(spark, tables_dir), RatingSpec())
+    return ratings.converged_ratings(load_games(spark, tables_dir), options.ratings["rating_sos"])
 
 
 def _team_averages(spark: SparkSession, tables_dir: str) -> DataFrame:

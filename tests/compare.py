@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from matchrank.sources.tables import SCHEMAS
 
@@ -36,6 +37,12 @@ def assert_matches_sql(result: DataFrame, sql: str, tables_dir: str) -> None:
     assert_rows(result, [tuple(row.values()) for row in expected.to_pylist()])
 
 
+def assert_table(result: DataFrame, schema: str, expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
+    """Fail unless ``result`` has exactly the names and types of ``schema``, and the ``expected`` rows."""
+    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
+    assert_rows(result, expected, tolerance)
+
+
 def assert_rows(result: DataFrame, expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
     """Fail unless ``result`` has the ``expected`` rows in any order, doubles being within ``tolerance``."""
     actual = sorted((tuple(row.values()) for row in rows_of(result)), key=_sort_key)

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from matchrank import ForecastOptions, RatingSpec, RunArchive, forecast, rank_teams, run_forecast, team_ratings
 from matchrank.cli import main
 from matchrank.operators.prediction import prediction_report, with_outcome, with_signed_margin
-from matchrank.operators.ridge import fit_ridge
+from matchrank.operators.ridge import fit_linear, fit_ridge
 from matchrank.operators.sides import without_team_ids
 from matchrank.operators.teams import team_aggregates
 from matchrank.plans import forecasts, quality
+from matchrank.plans.inputs import load_clean_games
+from matchrank.sources import outputs
 from matchrank.sources.outputs import RequestArchive, read_predictions, write_predictions
 from matchrank.sources.tables import small_table
 from tests.compare import assert_rows
@@ -153,6 +155,12 @@ def test_the_ridge_agrees_with_mllib(spark):
     assert_rows(fit_ridge(points), [expected])
 
 
+def test_a_fit_on_features_far_from_zero(spark):
+    points = small_table(spark, [(1e9 + x, 2.0 * x) for x in range(10)], "x DOUBLE, y DOUBLE")
+    model, _ = fit_linear(points, ["x"], F.col("y"))
+    assert model.coefficients["x"] == pytest.approx(165 / 83.5)
+
+
 def test_degenerate_fits(spark):
     points = [("one", 2.0, 3.0), ("none", 1.0, None), ("flat_x", 4.0, 1.0), ("flat_x", 4.0, 3.0)]
     points += [("flat_y", float(x), 0.1) for x in range(30)]
@@ -170,9 +178,65 @@ def test_bad_options_are_refused(options):
         ForecastOptions(**options)
 
 
-def test_only_passes_that_can_change_a_double_are_run():
-    assert [RatingSpec(sos_iters=count).passes for count in (-1, 0, 5, 30, 10**9)] == [0, 0, 5, 30, 47]
-    assert RatingSpec(sos_weight=1.0, sos_iters=500).passes == 500
+def test_every_requested_pass_is_run(spark):
+    rows = [game(team, team, "1e40" if team == 0 else 0, team + 1, 0) for team in range(18)]
+    shrunk = rating = [1e40 / 6, -1e40 / 7] + [0] * 17
+    for _ in range(16):
+        neighbours = [[rating[other] for other in (team - 1, team + 1) if 0 <= other < 19] for team in range(19)]
+        rating = [own + 0.01 * statistics.mean(others) for own, others in zip(shrunk, neighbours, strict=True)]
+    rated = team_ratings(games_of(spark, rows), sos_weight=0.01, sos_iters=16)
+    assert_rows(rated.select("team_id", "rating_sos"), enumerate(rating))
+
+
+def test_passes_end_once_they_change_nothing(spark):
+    rated = team_ratings(games_of(spark, [game(1, 1, 6, 2, 0)]), sos_weight=2.0**-20, sos_iters=10**9)
+    assert_rows(rated.select("rating_sos"), [(1 / (1 + 2.0**-20),), (-1 / (1 + 2.0**-20),)], tolerance=1e-15)
+
+
+def test_a_leftover_signed_margin_is_never_published(spark):
+    schema = "team1 STRING, team2 STRING, PredictedWinner STRING, PredictedMargin DOUBLE, Team1_WinMargin DOUBLE"
+    rows = [("Ash", "Birch", "Birch", 3.0, 999.0), ("Elm", "Elm", "Elm", 2.0, -2.0), ("Elm", "Elm", "Elm", 4.0, -1.0)]
+    assert_rows(prediction_report(small_table(spark, rows, schema)).select("Team1_WinMargin"), [(-3,), (-2,), (4,)])
+
+
+def test_the_latest_run_is_whole_wherever_the_switch_stops(spark, tmp_path, monkeypatch):
+    games, matchups = games_of(spark, SMALL_LEAGUE), matchups_of(spark, SMALL_FIXTURES[:1])
+    first, second = forecast(games, matchups), forecast(games, matchups, ForecastOptions(alpha=10))
+    for renames, expected in enumerate([(3.25, 2.5), (3.25, 2.5), (2, 20 / 13)]):
+        archive, allowed = RunArchive(spark, tmp_path / str(renames)), [outputs.rename] * renames
+
+        def latest(archive=archive):
+            return archive.predictions().first().Team1_WinMargin, archive.rankings().where("Rank = 1").first().Rating
+
+        forecasts.publish(first, archive, STAMP)
+        with monkeypatch.context() as patch, pytest.raises(IndexError):
+            patch.setattr(outputs, "rename", lambda *arguments, allowed=allowed: allowed.pop()(*arguments))
+            forecasts.publish(second, archive, "20250521_080000")
+        assert latest() == pytest.approx(expected)
+        forecasts.publish(second, archive, "20250521_080000")
+        assert latest() == pytest.approx((2, 20 / 13))
+
+
+def test_jobs_and_freezing_start_from_files_and_take_options(spark, data_dir, tmp_path, capsys):
+    def job(name, *arguments):
+        assert main(["job", name, *arguments, "--out-dir", str(tmp_path / name)], spark) == 0
+        return spark.read.parquet(str(tmp_path / name / "result"))
+
+    from_files = ["--data-dir", str(data_dir), "--alpha", "10"]
+    ratings = {"Ash": 20 / 13, "Cedar": -2 / 13, "Birch": -6 / 13, "Dune": -12 / 11}
+    assert_rows(job("rank_teams", *from_files), [(rank, *team) for rank, team in enumerate(ratings.items(), 1)])
+    assert main(["freeze", *from_files, "--model-dir", str(tmp_path / "model")], spark) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "model/ratings")).select("rating"), zip(ratings.values()))
+
+    (data_dir / "Train.csv").write_text(
+        "Date,HomeTeam,AwayTeam,HomePts,AwayPts\n5/1/2023,Ash,Birch,21,10\n5/1/2024,Ash,Birch,15,10\n"
+    )
+    baseline = job("holdout_evaluation", *from_files).where("model_type = 'baseline' AND rating_col = 'rating_shrunk'")
+    assert_rows(baseline.select("test_games", "mae", "winner_accuracy"), [(1, 3, 1)])
+    assert main(["import", "--data-dir", str(data_dir), "--tables-dir", str(tmp_path / "tables")], spark) == 0
+    assert "2 games in" in capsys.readouterr().out
+    met = job("head_to_head", "--tables-dir", str(tmp_path / "tables")).where("meetings > 0")
+    assert_rows(met.select("match_id", "meetings"), [(101, 2)])
 
 
 def test_the_archive_keeps_history_and_survives_a_stopped_run(spark, tmp_path):
@@ -215,3 +279,11 @@ def test_rejected_rows_go_to_quarantine_unchanged(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "clean_games")).select("game_id", "home_score"), [(1, 3)])
     quarantine = spark.read.parquet(str(tmp_path / "quarantine")).select("game_id", "home_pts", "status")
     assert_rows(quarantine, [(2, "", "bad_score"), (2, "", "bad_score"), (3, "1", "same_team")])
+
+
+def test_stored_clean_games_are_used_until_the_games_change(spark, tmp_path):
+    tables = write_tables(tmp_path, games=SMALL_LEAGUE)
+    quality.validate_games(spark, tables, tables)
+    assert all("clean_games" in path for path in load_clean_games(spark, tables).inputFiles())
+    write_tables(tmp_path, games=SMALL_LEAGUE[:2])
+    assert load_clean_games(spark, tables).count() == 2

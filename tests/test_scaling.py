@@ -1,5 +1,6 @@
 """Scratch tables, skew-proof joins and distributed numbering."""
 
+import statistics
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 
 from matchrank.operators.pregame import recent_form
 from matchrank.operators.validation import clean_games
-from matchrank.plans import features_sql, ratings, ratings_sql
+from matchrank.plans import evaluation, features, features_sql, forecasts, quality, ratings, ratings_sql
 from matchrank.plans.inputs import stored_clean_games
 from matchrank.scaling.concurrency import together
 from matchrank.scaling.graph import Graph
-from matchrank.scaling.joins import HOT_KEY_SETTING, join_many_to_many, lookup
-from matchrank.scaling.ordering import number_rows, top_rows
+from matchrank.scaling.joins import HOT_KEY_SETTING, Salting, join_many_to_many, lookup
+from matchrank.scaling.ordering import exact_median, number_rows, top_rows
 from matchrank.scaling.scratch import materialize, materialize_all, save_step, scratch_folder, scratch_scope
 from matchrank.sources.tables import read_table, small_table
 from tests.compare import assert_matches_sql, assert_rows
@@ -159,3 +160,26 @@ def test_filters_on_clean_games_do_not_repeat_the_parsing(spark, tables):
     games = clean_games(read_table(spark, tables, "games"))
     assert plan_of(games.where("home_score > away_score")).count("RLIKE") == plan_of(games).count("RLIKE")
     assert "remarks" not in plan_of(games)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        features.matchup_features,
+        quality.matchup_coverage,
+        forecasts.compare_forecast_variants,
+        evaluation.walk_forward_backtest,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_finding_hot_keys_runs_no_join(spark, tables, as_if_large, monkeypatch, job):
+    plans = []
+    monkeypatch.setattr(Salting, "detect", lambda rows, *_: plans.append(rows._jdf.queryExecution()) or Salting())
+    job(spark, tables)
+    assert plans and not any("Join" in plan.optimizedPlan().toString() for plan in plans)
+
+
+@pytest.mark.parametrize("values", [[7.0], [1.0, 9.0], [3.0] * 40 + [*map(float, range(61))], [*map(float, range(50))]])
+def test_the_median_across_slices(spark, as_if_large, values):
+    rows = small_table(spark, [(value,) for value in [*values, None]], "score DOUBLE")
+    assert exact_median(rows, "score") == statistics.median(values)
