@@ -24,7 +24,8 @@ from matchrank.llm.training_sample import agreed_labels, bounded_sample, descend
 _FEATURE_BITS = 21
 _STEM_BYTES = (4, 6)
 _SENTENCE_MARKS = byte_class(b".!?\n")
-_FIRST_BIAS = -6.0
+_FIRST_BIAS = -8.0
+_SMOOTHING = 0.01
 
 
 @dataclass(frozen=True)
@@ -33,9 +34,9 @@ class ToxicityTraining:
 
     most_documents: int = 8_000
     most_bytes: int = 16_000_000
-    l1_penalty: float = 1.0
-    l2_penalty: float = 0.02
-    steps: int = 150
+    l1_penalty: float = 0.02
+    l2_penalty: float = 0.03
+    steps: int = 300
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit to the 0/1 ``column`` of ``labels``, which are matched with ``docs`` by ``doc_id``.
 
-    Null, conflicting and unmatched labels are ignored, and a repeated row counts once. Without a toxic example,
+    Null, conflicting and unmatched labels are ignored, and copies of a text count once. Without a toxic example,
     the model finds nothing toxic.
     """
     rows = id_and_text(docs)
@@ -61,8 +62,8 @@ def train_toxicity(
     drawn = bounded_sample(labelled.distinct(), training.most_documents).toArrow()
     drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy(), dtype=np.int64) <= training.most_bytes)
     chosen = F.broadcast(docs.sparkSession.createDataFrame(drawn))
-    sample = attach(rows, chosen, "inner").dropDuplicates(list(ROW_KEY)).toArrow()
-    return fit_noisy_or(sample.sort_by([(name, "ascending") for name in ROW_KEY]), training)
+    sample = attach(rows, chosen, "inner").dropDuplicates(["text_hash", "label"]).toArrow()
+    return fit_noisy_or(sample.sort_by([("text_hash", "ascending"), ("label", "ascending")]), training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5) -> DataFrame:
@@ -78,41 +79,61 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
 
 def fit_noisy_or(sample: pa.Table, training: ToxicityTraining) -> ToxicityModel:
     """Maximise the penalised likelihood of a table's ``label`` given its ``text``, by projected gradient steps."""
-    batches = [_Sentences.of(batch["text"]) for batch in slices(sample.to_batches())]
-    sentence_counts = np.concatenate([[], *(np.diff(batch.offsets) for batch in batches)]).astype(np.int64)
-    is_toxic, documents = sample["label"].to_numpy() == 1, arrays.run_numbers(sentence_counts)
+    batches, is_toxic = [_Sentences.of(b["text"]) for b in slices(sample.to_batches())], sample["label"].to_numpy() == 1
+    documents = arrays.run_numbers(np.concatenate([[], *(np.diff(batch.offsets) for batch in batches)]).astype(int))
     if not is_toxic[documents].any():
         return ToxicityModel(-np.inf, np.empty(0, np.int32), np.empty(0))
-    lengths = np.concatenate([batch.lengths for batch in batches])
-    hashed = np.concatenate([batch.features() for batch in batches])
-    # A weight can rise above zero only if the feature is more frequent in toxic documents than in the others.
-    in_toxic = np.repeat(is_toxic[documents], lengths)
-    toxic_counts, clean_counts = (
-        sum(np.bincount(of_kind[side], minlength=1 << _FEATURE_BITS) for of_kind in hashed.T)
-        for side in (in_toxic, ~in_toxic)
-    )
-    is_useful = (toxic_counts > 1) & (toxic_counts * np.sum(~in_toxic) >= 2 * clean_counts * np.sum(in_toxic))
-    is_useful[0] = False
-    features, (words, kinds) = np.flatnonzero(is_useful), np.nonzero(is_useful[hashed])
-    sentences = np.searchsorted(np.cumsum(lengths), words, "right")
-    columns = np.searchsorted(features, hashed[words, kinds])
-    # The bias is the last parameter. Steps shrink with the evidence that a parameter meets.
-    rates = 1 / np.append(4 + toxic_counts[features] + clean_counts[features], 2 * is_toxic.sum())
+    features, sentences, columns, toxic_share = _candidate_features(batches, is_toxic[documents])
+    centres = _evident_weights(documents[sentences], columns, is_toxic, toxic_share)
+    # The bias is the last parameter. Steps shrink with the number of sentences that a parameter is in.
+    rates = 1 / np.append(4 + np.bincount(columns), 2 * is_toxic.sum())
 
     def step_from(parameters: np.ndarray) -> np.ndarray:
-        logits = parameters[-1] + np.bincount(sentences, parameters[columns], len(lengths))
+        logits = parameters[-1] + np.bincount(sentences, parameters[columns], len(documents))
         hazard = np.bincount(documents, np.logaddexp(0, logits), len(is_toxic))
         slopes = sigmoid(logits) * np.where(is_toxic, -1 / np.expm1(np.clip(hazard, 1e-12, 50)), 1)[documents]
-        of_weights = np.bincount(columns, slopes[sentences], len(features))
-        of_weights = of_weights + training.l1_penalty + training.l2_penalty * parameters[:-1]
+        penalties = training.l1_penalty + training.l2_penalty * (parameters[:-1] - centres)
+        of_weights = np.bincount(columns, slopes[sentences], len(features)) + penalties
         moved = parameters - rates * np.append(of_weights, slopes.sum())
         return np.append(np.maximum(moved[:-1], 0), moved[-1])
 
-    fitted = descend(np.append(np.zeros(len(features)), _FIRST_BIAS), step_from, training.steps)
+    fitted = descend(np.append(centres, _FIRST_BIAS), step_from, training.steps)
     is_used = fitted[:-1] > 0
     return ToxicityModel(float(fitted[-1]), features[is_used], fitted[:-1][is_used])
 
 
+def _candidate_features(batches: list[_Sentences], in_toxic: np.ndarray) -> tuple:
+    """The features that are twice as frequent in toxic documents, their occurrences, and the toxic share of words.
+
+    An occurrence is a sentence's number and a place among the features. Other weights would stay at zero.
+    """
+    lengths = np.concatenate([batch.lengths for batch in batches])
+    hashed, in_toxic = np.concatenate([batch.features() for batch in batches]), np.repeat(in_toxic, lengths)
+    toxic, clean = (
+        sum(np.bincount(of_kind[side], minlength=1 << _FEATURE_BITS) for of_kind in hashed.T)
+        for side in (in_toxic, ~in_toxic)
+    )
+    share = in_toxic.sum() / (len(in_toxic) + 1)
+    is_candidate = (toxic > 1) & (toxic * (1 - share) >= 2 * clean * share)
+    is_candidate[0] = False
+    features, (words, kinds) = np.flatnonzero(is_candidate), np.nonzero(is_candidate[hashed])
+    sentences = np.searchsorted(np.cumsum(lengths), words, "right")
+    return features, sentences, np.searchsorted(features, hashed[words, kinds]), share
+
+
+def _evident_weights(documents: np.ndarray, columns: np.ndarray, is_toxic: np.ndarray, share: float) -> np.ndarray:
+    """What each weight is drawn towards: the feature's log odds ratio, as far as chance cannot explain it.
+
+    One sentence is enough to explain a toxic document. With a pull towards zero, the likelihood would therefore
+    settle for the fewest insults that cover the sample, and forget the others.
+    """
+    columns, documents = np.divmod(np.unique(columns * len(is_toxic) + documents), len(is_toxic))
+    toxic, clean = (np.bincount(columns, side[documents]) + _SMOOTHING for side in (is_toxic, ~is_toxic))
+    toxic_lift, clean_lift = np.log(toxic / (toxic + clean) / share), np.log(clean / (toxic + clean) / (1 - share))
+    beyond_chance = toxic * toxic_lift + clean * clean_lift - np.log1p(len(columns))
+    return np.maximum(np.minimum(toxic_lift - clean_lift, beyond_chance), 0)
+
+
 @dataclass(frozen=True)
 class _Sentences:
     """The sentences of a batch, which end at a line break or at a full stop, ! or ? before a space."""
