@@ -57,5 +57,5 @@ def with_signed_margin(picks: DataFrame) -> DataFrame:
 
 def prediction_report(predictions: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
     """The published prediction columns, between any others. Without a match id there is no ``GameID``."""
-    named = [F.col(name).alias(published) for name, published in _PUBLISHED_NAMES.items() if name in predictions.columns]
+    named = [F.col(own).alias(published) for own, published in _PUBLISHED_NAMES.items() if own in predictions.columns]
     return with_signed_margin(predictions).select(*before, *named, *OUTCOME_COLUMNS, *after)

@@ -46,7 +46,8 @@ def title_odds(chances: DataFrame, stats: DataFrame, outcomes: int = 2_000, seed
     teams = materialize(
         lookup(totals, with_real_size(totals.groupBy("conference").agg(lanes)), ["conference"])
         .join(stats.select("team_id", "wins", "games_played"), "team_id", "left")
-        .selectExpr("team_id", "conference", "lanes", "ifnull(wins, 0) wins", "ifnull(games_played, 0) + fixtures games")
+        .fillna({"wins": 0, "games_played": 0})
+        .selectExpr("team_id", "conference", "lanes", "wins", "games_played + fixtures AS games")
     )
     titles = (
         lookup(sides.drop("conference"), teams, ["team_id"])
@@ -94,11 +95,13 @@ def _lane_leaders(lane: pa.Table) -> pa.Table:
         in_order = lane.sort_by("team_id")
         ids, starts, sizes = np.unique(in_order["team_id"], return_index=True, return_counts=True)
         for team_id, start, size in zip(ids, starts, sizes, strict=True):
-            won = sum(_vectors(in_order["won"].slice(start, size), np.uint32), np.int64(in_order["wins"][start].as_py()))
+            wins_so_far = np.int64(in_order["wins"][start].as_py())
+            won = sum(_vectors(in_order["won"].slice(start, size), np.uint32), wins_so_far)
             yield won / in_order["games"][start].as_py(), team_id
 
     shares, leaders = _best(contenders())
-    return pa.table({"conference": lane["conference"][:1], "shares": [shares.tobytes()], "leaders": [leaders.tobytes()]})
+    vectors = {"shares": [shares.tobytes()], "leaders": [leaders.tobytes()]}
+    return pa.table({"conference": lane["conference"][:1], **vectors})
 
 
 def _count_titles(lanes: pa.Table) -> pa.Table:

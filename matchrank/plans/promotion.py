@@ -49,7 +49,8 @@ def promote_best_run(
         result = forecast(load_games(spark, tables_dir), load_matchups(spark, tables_dir), options_of(best))
         FrozenModel(spark, child(out_dir, "model", publish(result, archive).stamp)).store_forecast(result)
     choice = zip(_CHOICE_TYPES, (best.run_id, candidates.count(), best.mae, best.winner_accuracy), strict=True)
-    return archive.predictions(id_type="BIGINT").withColumns({name: F.lit(cell).cast(types[name]) for name, cell in choice})
+    published = archive.predictions(id_type="BIGINT")
+    return published.withColumns({name: F.lit(cell).cast(types[name]) for name, cell in choice})
 
 
 def _holdout_scores(games: DataFrame, requests: DataFrame, test_from: date) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 from matchrank.filesystem import PathLike, child, exists, replaceable
 from matchrank.functions.csv_text import cell_text, raw_cells
 from matchrank.functions.text import blank_as_null
-from matchrank.scaling.concurrency import together
 from matchrank.sources.conform import conform
 from matchrank.sources.csv_records import first_record, read_records
 from matchrank.sources.roles import (
@@ -45,6 +44,13 @@ WRITE_OPTIONS = {
 
 _LARGEST_ID = 2**63 - 1
 
+# The roles that have another name and kind in the stored tables.
+_IN_TABLES = {
+    "home_score": {"name": "home_pts", "kind": "text"},
+    "away_score": {"name": "away_pts", "kind": "text"},
+    "match_id": {"name": "game_id", "kind": "id"},
+}
+
 
 def read_games(spark: SparkSession, path: PathLike) -> DataFrame:
     """A results file with the canonical columns beside its own, and with an ``entry_order``.
@@ -65,24 +71,13 @@ def import_tables(spark: SparkSession, data_dir: PathLike, tables_dir: PathLike)
     Scores stay as typed. If the results have no team ids, hashes of the names stand for them in both tables.
     A game whose id is no number gets its ``entry_order`` as id, and so does such a matchup.
     """
-    as_typed = [replace(r, name=r.name.replace("score", "pts"), kind="text") if r.kind == "score" else r for r in GAME_ROLES]
-    tables = {"games": _read_games(spark, child(data_dir, RESULTS_FILE), as_typed)}
+    games = _read_games(spark, child(data_dir, RESULTS_FILE), _for_tables(GAME_ROLES))
+    has_ids = {"home_id", "away_id"} <= set(games.columns)
+    _store_table(games, tables_dir, "games", {} if has_ids else {"home_id": "home_team", "away_id": "away_team"})
     if any(exists(spark, child(data_dir, name)) for name in MATCHUP_FILES):
-        numbered = [replace(r, name="game_id", kind="id") if r.name == "match_id" else r for r in MATCHUP_ROLES]
-        path = find_matchup_file(spark, data_dir)
-        tables["matchups"] = _ordered_by_id(_read(spark, path, "matchup file", [*numbered, *MATCHUP_DETAIL_ROLES]))
-    has_ids = {"home_id", "away_id"} <= set(tables["games"].columns)
-    names = {"home_id": "home_team", "away_id": "away_team", "team1_id": "team1", "team2_id": "team2"}
-
-    def write(table: str) -> None:
-        cells = {name: F.col(f"`{name}`") for name in tables[table].columns} | {"game_id": F.col(ENTRY_ORDER)}
-        if not has_ids:
-            cells |= {key: F.when(blank_as_null(F.col(name)).isNotNull(), F.xxhash64(name)) for key, name in names.items()}
-        fields = StructType.fromDDL(SCHEMAS[table])
-        typed = [cells.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in fields]
-        store(tables[table].select(*typed), child(tables_dir, f"{table}.parquet"))
-
-    together(spark, *[lambda table=table: write(table) for table in tables])
+        roles = _for_tables(MATCHUP_ROLES + MATCHUP_DETAIL_ROLES)
+        matchups = _ordered_by_id(_read(spark, find_matchup_file(spark, data_dir), "matchup file", roles))
+        _store_table(matchups, tables_dir, "matchups", {} if has_ids else {"team1_id": "team1", "team2_id": "team2"})
 
 
 def find_matchup_file(spark: SparkSession, data_dir: PathLike, file_name: str | None = None) -> str:
@@ -105,6 +100,20 @@ def read_headers(spark: SparkSession, path: PathLike) -> list[str]:
     return next(csv.reader(io.StringIO(first_record(spark, child(path)), newline="")), [""])
 
 
+def _for_tables(roles: Sequence[Role]) -> list[Role]:
+    return [replace(role, **_IN_TABLES.get(role.name, {})) for role in roles]
+
+
+def _store_table(rows: DataFrame, tables_dir: PathLike, table: str, ids_from_names: dict[str, str]) -> None:
+    cells = {"game_id": F.col(ENTRY_ORDER)}
+    for key, name in ids_from_names.items():
+        cells[key] = F.when(blank_as_null(F.col(name)).isNotNull(), F.xxhash64(name))
+    fields = StructType.fromDDL(SCHEMAS[table])
+    filled = rows.withColumns({name: F.lit(None) for name in fields.names if name not in rows.columns} | cells)
+    typed = filled.select(*[F.col(field.name).cast(field.dataType) for field in fields])
+    store(typed, child(tables_dir, f"{table}.parquet"))
+
+
 def _read_games(spark: SparkSession, path: PathLike, roles: Sequence[Role]) -> DataFrame:
     return _ordered_by_id(_read(spark, child(path), "results file", [*roles, *GAME_DETAIL_ROLES]))
 

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from matchrank import ForecastOptions, RatingSpec, RunArchive, forecast, rank_teams, run_forecast, team_ratings
+from matchrank import ForecastOptions, RunArchive, forecast, rank_teams, run_forecast, team_ratings
 from matchrank.cli import main
 from matchrank.operators.prediction import prediction_report, with_outcome, with_signed_margin
 from matchrank.operators.ridge import fit_linear, fit_ridge

@@ -28,7 +28,8 @@ PREDICTIONS = (
 PLAYED = results(GAMES)
 ROWS = {
     "games": [
-        game(g.id, g.home, 50 + g.margin, g.away, 50, f"{g.day:%m/%d/%Y}", home_team=f"T{g.home}", away_team=f"T{g.away}")
+        game(g.id, g.home, 50 + g.margin, g.away, 50, f"{g.day:%m/%d/%Y}")
+        | {"home_team": f"T{g.home}", "away_team": f"T{g.away}"}
         for g in GAMES
     ],
     "matchups": [
@@ -61,7 +62,7 @@ def margins_against(team, opponent):
 def test_a_run_from_files(spark, tmp_path, model, rating_col, dropped):
     for name, rows in (("Train.csv", ROWS["games"]), ("Test.csv", ROWS["matchups"])):
         with (tmp_path / name).open("w", newline="") as file:
-            writer = csv.DictWriter(file, [header for header in rows[0] if header not in dropped], extrasaction="ignore")
+            writer = csv.DictWriter(file, [key for key in rows[0] if key not in dropped], extrasaction="ignore")
             writer.writeheader()
             writer.writerows(rows)
     run_forecast(spark, tmp_path, tmp_path / "out", ForecastOptions(model, rating_col))
@@ -160,7 +161,8 @@ def test_win_graph_ratings(spark, league):
         for team, heirs in winners.items():
             for heir in heirs or PLAYED:
                 credit[heir] += 0.85 * before[team] / len(heirs or PLAYED)
-    expected, schema = [(t, len(winners[t]), credit[t]) for t in PLAYED], "team_id BIGINT, defeats BIGINT, credit DOUBLE"
+    expected = [(team, len(winners[team]), credit[team]) for team in PLAYED]
+    schema = "team_id BIGINT, defeats BIGINT, credit DOUBLE"
     assert_table(rating_systems.win_graph_ratings(spark, league), schema, expected)
 
 
@@ -260,7 +262,8 @@ def test_title_odds_against_every_possible_outcome(spark, league, monkeypatch):
         expected_wins[team] += chance
     odds = models.conference_title_odds(spark, league)
     exact = [(team, plain.conference(team), fixtures[team], expected_wins[team]) for team in fixtures]
-    assert_table(odds.drop("title_prob"), "team_id BIGINT, conference STRING, fixtures BIGINT, expected_wins DOUBLE", exact)
+    schema = "team_id BIGINT, conference STRING, fixtures BIGINT, expected_wins DOUBLE"
+    assert_table(odds.drop("title_prob"), schema, exact)
     for team, chance in odds.select("team_id", "title_prob").collect():
         assert chance == pytest.approx(titles[team], abs=1e-9 + 0.1 * math.sqrt(abs(titles[team] * (1 - titles[team]))))
     monkeypatch.setattr(title_odds, "FIXTURES_PER_LANE", 2)
@@ -299,9 +302,10 @@ def test_suspect_scores(spark, tmp_path):
 
 
 def test_suggest_team_ids(spark, tmp_path):
-    names = {1: "Straße", 2: " STRASSE　", 3: "Caf\xe9 Όσος", 4: " ", 5: None}
+    names = {1: "Straße", 2: " STRASSE\u3000", 3: "Caf\xe9 Όσος", 4: " ", 5: None}
     games = [game(team, team, 1, None, 0, home_team=name, away_team="Nobody") for team, name in names.items()]
-    sides = [(1, "strasse"), (9, "strasse"), (None, "CAFÉ ΌΣΟΣ "), (3, "Cafe Όσος"), (4, " "), (5, ""), (7, "Nobody")]
+    sides = [(1, "strasse"), (9, "strasse"), (None, "CAFE\u0301 ΌΣΟΣ "), (3, "Cafe Όσος")]
+    sides += [(4, " "), (5, ""), (7, "Nobody")]
     matchups = [matchup(number, 1, team, team1=" Straße", team2=name) for number, (team, name) in enumerate(sides)]
     found = [(2, 1, names[1]), (2, 2, names[2]), (1, 3, names[3])] + [(0, None, None)] * 4
     expected = [(number, 2, team, name or None, *found[number]) for number, (team, name) in enumerate(sides)]
