@@ -1,5 +1,7 @@
 """NumPy idioms for ragged data: many short runs of values, laid end to end in one array."""
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -65,6 +67,39 @@ def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, n
     return starts[opens], reach[np.roll(opens, -1)]
 
 
+def sort_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows of unsigned ``columns``, the first of which counts most.
+
+    NumPy sorts plain integers many times faster than it sorts indirectly. So this is a radix sort with digits as
+    wide as fit into one integer together with the row's number.
+    """
+    numbers = np.arange(len(columns[0]), dtype=np.uint64)
+    number_bits, order = len(numbers).bit_length(), None
+    for digit in _digits(columns, 64 - number_bits) if len(numbers) else ():
+        keys = (digit if order is None else digit.take(order)) << np.uint64(number_bits)
+        keys |= numbers
+        keys.sort()
+        keys &= np.uint64((1 << number_bits) - 1)
+        order = keys.view(np.int64) if order is None else order.take(keys.view(np.int64))
+    return numbers.view(np.int64) if order is None else order
+
+
+def _digits(columns: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
+    """The columns' varying bits, from the least significant on, in the low ``width`` bits of each digit."""
+    digit, filled = None, 0
+    for column in reversed(columns):
+        rest = (column - column.min()).astype(np.uint64, copy=False)
+        left = int(rest.max()).bit_length()
+        while left > 0:
+            digit, taken = digit | rest << np.uint64(filled) if filled else rest, min(left, width - filled)
+            filled, left = (filled + taken) % width, left - taken
+            if not filled:
+                yield digit
+                rest = rest >> np.uint64(taken)
+    if filled:
+        yield digit
+
+
 def is_repeated(keys: np.ndarray) -> np.ndarray:
     """Whether each key occurs more than once."""
     order = np.argsort(keys)
@@ -81,7 +116,7 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
 
 def binary_array(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
     """An Arrow column whose rows are the raw bytes of the runs of ``values`` between ``offsets``."""
-    byte_offsets = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+    byte_offsets = pa.py_buffer(offsets.astype(np.int32) * values.itemsize)
     buffers = [None, byte_offsets, pa.py_buffer(np.ascontiguousarray(values))]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 

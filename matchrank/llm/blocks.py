@@ -9,13 +9,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchrank.llm import arrays
-from matchrank.llm.exchange import Layout, bucket_count, by_bucket, parcels
+from matchrank.llm.exchange import Layout, bucket_count, by_bucket, parcels, unpack_parcels
 from matchrank.llm.staging import Staged, discard, stage
 
 # A row of a table of blocks: its number under "block", and the bytes of each other column.
@@ -24,25 +27,32 @@ Block = dict[str, np.ndarray]
 # Splitters and notes are a few numbers per bucket, which this bounds; beyond it, the buckets grow instead.
 MOST_BUCKETS = 1 << 18
 
-# With so many buckets, they are served in two halves, so that only half the records are on disk at a time.
-_BUCKETS_FOR_HALVES = 64
+Columns = Sequence[np.ndarray]
+Filler = Callable[[Block, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+_PARCELS = "bucket BIGINT, records BINARY, block BIGINT"
 
 
 @dataclass(frozen=True)
 class Inquiry:
     """What blocks ask and how buckets answer.
 
-    ``route`` gives the bucket of each of a block's records, and ``records`` the columns of the chosen ones.
-    ``answer`` turns a bucket's columns into one number per record and a short list of numbers, the bucket's note.
+    ``deal`` gets a block and a range of buckets. It marks the elements that go there, and gives the bucket and the
+    columns of each. ``answer`` turns a bucket's columns into one number per record and a short list of numbers,
+    the bucket's note. The buckets are served in ``shares``, of which only one is on disk at a time.
     """
 
     buckets: int
+    shares: int
     layout: Layout
-    route: Callable[[Block], np.ndarray]
-    records: Callable[[Block, np.ndarray], Sequence[np.ndarray]]
-    answer: Callable[[list[np.ndarray]], tuple[np.ndarray, Sequence[int]]]
+    deal: Callable[[Block, range], tuple[np.ndarray, np.ndarray, Columns]]
+    answer: Callable[[Columns], tuple[np.ndarray, Sequence[int]]]
     answer_type: str = "<u4"
 
+    def share(self, number: int) -> range:
+        """The buckets of one share."""
+        return range(self.buckets * number // self.shares, self.buckets * (number + 1) // self.shares)
+
 
 @dataclass(frozen=True)
 class Answers:
@@ -79,64 +89,62 @@ def block_schema(columns: Iterable[str]) -> str:
 
 def ask(blocks: Staged, inquiry: Inquiry) -> Answers:
     """Send all records to their buckets and store the answers."""
-    tables, shares = [], 2 if inquiry.buckets >= _BUCKETS_FOR_HALVES else 1
-    for share in range(shares):
-        sent = blocks.rows.mapInArrow(
-            partial(_send, inquiry, share, shares), "bucket BIGINT, records BINARY, block BIGINT"
-        )
-        answered = sent.groupBy("bucket").applyInArrow(
-            lambda bucket: _answer(inquiry, bucket), "block BIGINT, bucket BIGINT, answers BINARY, note BINARY"
-        )
+    tables = []
+    for share in map(inquiry.share, range(inquiry.shares)):
+        sent = blocks.rows.mapInArrow(partial(_send, inquiry, share), _PARCELS)
+        answered = sent.groupBy("bucket").applyInArrow(lambda own: _answer(inquiry, own), f"{_PARCELS}, note BINARY")
         tables.append(stage(answered, notes="collect_list(note)"))
     notes = sorted(np.frombuffer(note, "<u8").tolist() for table in tables for note in table.totals["notes"])
     return Answers(inquiry, tables, {bucket: note for bucket, *note in notes})
 
 
-def absorb(
-    blocks: Staged, answers: Answers, update: Callable[[Block, np.ndarray, np.ndarray], Block], columns: Sequence[str]
-) -> Staged:
-    """New blocks with these ``columns``. The old blocks and the answers are discarded.
+def absorb(blocks: Staged, answers: Answers, kept: Sequence[str], column: str, fill: Filler) -> Staged:
+    """New blocks with the ``kept`` columns and one more. The old blocks and the answers are discarded.
 
-    ``update`` gets a block and the bucket and answer of each of its records, and returns the cells that change.
+    ``fill`` makes its cell from the kept ones and from the element, bucket and answer of each record.
     """
-    inquiry, returned = answers.inquiry, reduce(DataFrame.union, [table.rows for table in answers.tables])
-    together = blocks.rows.groupBy("block").cogroup(returned.drop("note").groupBy("block"))
-    updated = together.applyInArrow(
-        lambda block, own: _absorb(inquiry, update, columns, block, own), block_schema(columns)
-    )
-    stored = stage(updated)
+    shares = [table.rows.drop("note").withColumn("share", F.lit(share)) for share, table in enumerate(answers.tables)]
+    returned = reduce(DataFrame.union, shares).groupBy("block")
+    together = blocks.rows.select("block", *kept).groupBy("block").cogroup(returned)
+    update = partial(_absorb, answers.inquiry, column, fill)
+    stored = stage(together.applyInArrow(lambda row, own: update(row, own), block_schema([*kept, column])))
     discard(blocks, *answers.tables)
     return stored
 
 
-def _send(inquiry: Inquiry, share: int, shares: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    low, high = (inquiry.buckets * edge // shares for edge in (share, share + 1))
+def _send(inquiry: Inquiry, share: range, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's parcels. Under negative buckets, it also mails itself which element went where."""
     for block in read_blocks(batches):
-        buckets = inquiry.route(block)
-        chosen = np.flatnonzero((buckets >= low) & (buckets < high))
-        order = by_bucket(buckets[chosen])
-        sent = parcels(buckets[chosen[order]], inquiry.layout.pack(inquiry.records(block, chosen)).take(order))
-        yield pa.record_batch({**sent, "block": np.full(len(sent["bucket"]), block["block"])})
-
-
-def _answer(inquiry: Inquiry, bucket: pa.Table) -> pa.Table:
-    offsets, data = arrays.binary_values(bucket["records"].combine_chunks())
-    answers, note = inquiry.answer(inquiry.layout.unpack(data))
-    numbered_note = np.array([bucket["bucket"][0].as_py(), *note], "<u8").tobytes()
-    return pa.table(
-        {
-            "block": bucket["block"],
-            "bucket": bucket["bucket"],
-            "answers": arrays.binary_array(offsets // inquiry.layout.size, answers.astype(inquiry.answer_type)),
-            "note": pa.array([numbered_note] + [None] * (len(bucket) - 1), pa.binary()),
+        is_sent, buckets, columns = inquiry.deal(block, share)
+        routes = (buckets - share.start).astype(np.min_scalar_type(len(share)))
+        order = by_bucket(routes)
+        receipts = {
+            "bucket": pa.array([-2 * block["block"] - 2, -2 * block["block"] - 1], pa.int64()),
+            "records": [np.packbits(is_sent).tobytes(), routes.tobytes()],
         }
-    )
+        for sent in (receipts, parcels(buckets.take(order), inquiry.layout.pack(columns).take(order))):
+            yield pa.record_batch({**sent, "block": np.full(len(sent["bucket"]), block["block"])})
 
 
-def _absorb(inquiry: Inquiry, update: Callable, columns: Sequence[str], row: pa.Table, own: pa.Table) -> pa.Table:
-    (block,) = read_blocks(row.to_batches())
-    buckets = inquiry.route(block)
-    answers = np.empty(len(buckets), inquiry.answer_type)
-    returned = own.sort_by("bucket")["answers"].combine_chunks()
-    answers[by_bucket(buckets)] = arrays.binary_values(returned, inquiry.answer_type)[1]
-    return pa.table(block_row(block | update(block, buckets, answers), columns))
+def _answer(inquiry: Inquiry, bucket: pa.Table) -> pa.Table:
+    number, notes = bucket["bucket"][0].as_py(), [None] * len(bucket)
+    if number >= 0:
+        answers, note = inquiry.answer(unpack_parcels(bucket, inquiry.layout))
+        offsets = arrays.offsets_of(pc.binary_length(bucket["records"]).to_numpy()) // inquiry.layout.dtype.itemsize
+        packed = arrays.binary_array(offsets, answers.astype(inquiry.answer_type, copy=False))
+        bucket, notes[0] = bucket.set_column(1, "records", packed), np.array([number, *note], "<u8").tobytes()
+    return bucket.append_column("note", pa.array(notes, pa.binary()))
+
+
+def _absorb(inquiry: Inquiry, column: str, fill: Filler, row: pa.Table, own: pa.Table) -> pa.Table:
+    (block,), returned = read_blocks(row.to_batches()), []
+    own = own.sort_by([("share", "ascending"), ("bucket", "ascending")])
+    cells, starts = own["records"].combine_chunks(), np.searchsorted(own["share"], range(inquiry.shares + 1))
+    for number, (start, end) in enumerate(pairwise(starts)):
+        share, (is_sent, routes) = inquiry.share(number), cells[start : start + 2].to_pylist()
+        routes = np.frombuffer(routes, np.min_scalar_type(len(share)))
+        elements, order = np.flatnonzero(np.unpackbits(np.frombuffer(is_sent, np.uint8)).view(bool)), by_bucket(routes)
+        answers = arrays.binary_values(cells[start + 2 : end], inquiry.answer_type)[1]
+        returned.append((elements.take(order), routes.take(order).astype(np.int64) + share.start, answers))
+    cell = fill(block, *map(np.concatenate, zip(*returned, strict=True)))
+    return row.append_column(column, pa.array([cell.tobytes()], pa.binary()))

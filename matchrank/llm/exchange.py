@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,25 +27,34 @@ class Layout:
 
     widths: tuple[int, ...]
 
-    @property
-    def size(self) -> int:
-        """The bytes of one record."""
-        return sum(self.widths)
+    @cached_property
+    def dtype(self) -> np.dtype:
+        """One record. A column whose width is no power of two takes several fields."""
+        return np.dtype([(name, f"<u{size}") for parts in self._parts for name, size, _ in parts])
 
     def pack(self, columns: Sequence[np.ndarray]) -> np.ndarray:
-        """One record per row of ``columns``."""
-        count, stride = len(columns[0]), self.size + 8
-        buffer = np.empty((count + 1) * stride, np.uint8)
-        for column, offset in zip(columns, accumulate(self.widths[:-1], initial=0), strict=True):
-            np.ndarray(count, "<u8", buffer, offset, (stride,))[:] = column
-        return np.ndarray(count, f"V{self.size}", buffer, 0, (stride,)).copy()
+        """One opaque record per row of ``columns``."""
+        records = np.empty(len(columns[0]), self.dtype)
+        for column, parts in zip(columns, self._parts, strict=True):
+            for name, _, shift in parts:
+                records[name] = column >> shift if shift else column
+        return records.view(f"V{self.dtype.itemsize}")
 
     def unpack(self, data: np.ndarray) -> list[np.ndarray]:
-        """The columns of the records in the bytes ``data``."""
-        count, buffer = len(data) // self.size, np.concatenate([data, np.zeros(self.size + 8, np.uint8)])
+        """The columns of the records in the bytes ``data``, each in the narrowest type that holds it."""
+        records, columns = data.view(self.dtype), []
+        for width, ((lowest, _, _), *higher) in zip(self.widths, self._parts, strict=True):
+            columns.append(records[lowest].astype(np.min_scalar_type(256**width - 1)))
+            for name, _, shift in higher:
+                columns[-1] |= records[name].astype(columns[-1].dtype) << shift
+        return columns
+
+    @cached_property
+    def _parts(self) -> list[list[tuple[str, int, int]]]:
+        """For each column, the name, the bytes and the first bit of its fields."""
         return [
-            np.ndarray(count, "<u8", buffer, offset, (self.size,)) & np.uint64(256**width - 1)
-            for width, offset in zip(self.widths, accumulate(self.widths[:-1], initial=0), strict=True)
+            [(f"{column}.{size}", size, 8 * (width % size)) for size in (1, 2, 4, 8) if width & size]
+            for column, width in enumerate(self.widths)
         ]
 
 
@@ -72,29 +80,40 @@ def parcels(buckets: np.ndarray, records: np.ndarray) -> dict[str, pa.Array]:
     return {"bucket": pa.array(buckets[starts].astype(np.int64)), "records": packed}
 
 
+def unpack_parcels(bucket: pa.Table, layout: Layout) -> list[np.ndarray]:
+    """The columns of all ``records`` that a bucket has received."""
+    return layout.unpack(arrays.binary_values(bucket["records"].combine_chunks())[1])
+
+
 def shared_places(texts: DataFrame, sign: Signer, expected_keys: float) -> DataFrame:
-    """The ``(owner, place)`` of every key that ``sign`` finds in the ``text`` of two different ``owner`` values.
+    """Per ``owner``, the ascending ``places`` of the keys that ``sign`` also finds in another owner's ``text``.
 
-    Rows with one owner must have the same keys, and a place has 40 bits. No shared key is missed. A row can be
-    repeated, and since keys travel in short form, one in some thousands of the others is reported too.
+    Rows with one owner must have the same keys, and a place has 40 bits. No shared key is missed. Since keys
+    travel in short form, one in some thousands of the others is reported too.
     """
     buckets = bucket_count(texts, expected_keys)
-    dealt = texts.select("owner", "text").mapInArrow(partial(_deal, sign, buckets), "bucket BIGINT, records BINARY")
-    return dealt.groupBy("bucket").applyInArrow(_shared_in_bucket, "owner BIGINT, place BIGINT")
+    dealt = texts.select("owner", "text").mapInArrow(partial(_deal, sign, buckets), _PARCELS)
+    shared = dealt.groupBy("bucket").applyInArrow(lambda bucket: _shared_in_bucket(bucket, buckets), _PARCELS)
+    return shared.groupBy("bucket").applyInArrow(_places_by_owner, "owner BIGINT, places ARRAY<BIGINT>")
+
 
+_PARCELS = "bucket BIGINT, records BINARY"
 
-# A key's low bits, the place, whether the key is already known to be shared, and the owner.
-_SIGHTING = Layout((4, 5, 1, 8))
+# A key's low bits, the place, whether the key is already known to be shared, and the owner; then place and owner.
+_SIGHTING, _HIT = Layout((4, 5, 1, 8)), Layout((5, 8))
+
+# Texts are signed in slices that fit the processor's cache.
+_SIGNED_BYTES = 1 << 17
 
 
 def _deal(sign: Signer, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending, seen = [], set()
-    for batch in slices(batches):
+    for batch in slices(batches, _SIGNED_BYTES):
         fresh = {owner: row for row, owner in enumerate(batch["owner"].to_pylist()) if owner not in seen}
         seen.update(fresh)
         rows, keys, places = sign(batch["text"].take(np.fromiter(fresh.values(), np.int64)))
         pending.append((keys, places, np.fromiter(fresh, np.int64).view(np.uint64)[rows]))
-        if sum(len(keys) for keys, _, _ in pending) + len(seen) >= 2 * DEFAULT_BUCKET_ROWS:
+        if sum(len(keys) for keys, _, _ in pending) + len(seen) >= DEFAULT_BUCKET_ROWS:
             yield _sightings(*map(np.concatenate, zip(*pending, strict=True)), buckets)
             pending, seen = [], set()
     if pending:
@@ -108,27 +127,46 @@ def _sightings(keys: np.ndarray, places: np.ndarray, owners: np.ndarray, buckets
     are scattered, which keeps a very common key from filling a bucket.
     """
     order, heads, is_shared = _group_by_key(keys, owners, np.zeros(len(keys), bool))
-    settled = np.empty(len(keys), bool)
-    settled[order] = is_shared
+    settled = np.zeros(len(keys), bool)
+    settled[order[is_shared]] = True
     scattered = order[is_shared & ~heads]
     keys[scattered] = arrays.mix(keys[scattered] ^ owners[scattered])
-    bucket = (keys >> np.uint64(32)) % np.uint64(buckets)
-    order = by_bucket(bucket)
-    return pa.record_batch(parcels(bucket[order], _SIGHTING.pack([keys, places, settled, owners])[order]))
+    return pa.record_batch(_by_hash(keys, _SIGHTING.pack([keys, places, settled, owners]), buckets))
 
 
-def _shared_in_bucket(bucket: pa.Table) -> pa.Table:
-    keys, places, settled, owners = _SIGHTING.unpack(arrays.binary_values(bucket["records"].combine_chunks())[1])
+def _shared_in_bucket(bucket: pa.Table, buckets: int) -> pa.Table:
+    """Each distinct shared sighting, in parcels for the buckets of the owners."""
+    keys, places, settled, owners = unpack_parcels(bucket, _SIGHTING)
     order, _, is_shared = _group_by_key(keys, owners, settled > 0)
-    shared = np.sort(order[is_shared])
-    return pa.table({"owner": owners[shared].view(np.int64), "place": places[shared].view(np.int64)})
+    owners, places = _distinct_rows(owners[order[is_shared]], places[order[is_shared]])
+    return pa.table(_by_hash(owners, _HIT.pack([places, owners]), buckets))
+
+
+def _places_by_owner(bucket: pa.Table) -> pa.Table:
+    owners, places = _distinct_rows(*reversed(unpack_parcels(bucket, _HIT)))
+    starts = np.flatnonzero(arrays.run_heads(owners))
+    listed = arrays.list_array(np.append(starts, len(owners)), places.view(np.int64))
+    return pa.table({"owner": owners[starts].view(np.int64), "places": listed})
+
+
+def _by_hash(hashes: np.ndarray, records: np.ndarray, buckets: int) -> dict[str, pa.Array]:
+    bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    order = by_bucket(bucket)
+    return parcels(bucket[order], records.take(order))
+
+
+def _distinct_rows(*columns: np.ndarray) -> list[np.ndarray]:
+    order = arrays.sort_order(*columns)
+    distinct = order[arrays.run_heads(*(column[order] for column in columns))]
+    return [column[distinct] for column in columns]
 
 
 def _group_by_key(keys: np.ndarray, owners: np.ndarray, settled: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The order of ``keys`` and, in that order, whether a sighting is its key's first and whether the key is shared."""
-    order = np.argsort(keys)
+    """The sightings that are settled or whose key recurs: their order by key, each key's first, and the shared."""
+    order = arrays.sort_order(keys)
     heads = arrays.run_heads(keys[order])
-    groups = np.cumsum(heads) - 1
-    is_shared = np.zeros(len(keys), bool)
+    is_notable = ~(heads & np.roll(heads, -1)) | settled[order]
+    order, heads = order[is_notable], heads[is_notable]
+    groups, is_shared = np.cumsum(heads) - 1, np.zeros(len(order), bool)
     is_shared[groups[settled[order] | (arrays.run_heads(owners[order]) & ~heads)]] = True
     return order, heads, is_shared[groups]

@@ -122,7 +122,8 @@ def _nodes(rows: DataFrame, sets: Staged, similarity: Similarity, partition: Uni
     expected_subsets = sets.totals["shingles"] * 5 * (101 - similarity.percent) / (100 + similarity.percent)
     shared = (
         shared_places(rows.withColumn("owner", F.xxhash64("text")), subsets, expected_subsets)
-        .groupBy(F.col("owner").alias("text_hash"), F.shiftright("place", 32).alias("shared_band"))
+        .selectExpr("owner AS text_hash", "explode(places) AS place")
+        .groupBy("text_hash", F.shiftright("place", 32).alias("shared_band"))
         .agg(F.count("*").alias("shared"))
     )
     suspects = stage(

@@ -26,8 +26,15 @@ _WHILE_WRITING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
-# A cell can hold megabytes, so the writer has to look at its buffer after every few rows.
-_PARQUET = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 4}
+# These tables are read once or twice and whole, and a cell can hold megabytes.
+_PARQUET = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 4,
+}
 
 
 @dataclass(frozen=True)

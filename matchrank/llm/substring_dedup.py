@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchrank.llm import arrays
-from matchrank.llm.blocks import Block, Inquiry, absorb, ask, block_row, block_schema, buckets_for, read_blocks
+from matchrank.llm.blocks import Block, Columns, absorb, block_row, block_schema, read_blocks
 from matchrank.llm.documents import ROW_KEY, attach, id_and_text, restore, with_text_hash
-from matchrank.llm.exchange import Layout, shared_places, width_for
+from matchrank.llm.exchange import shared_places, width_for
 from matchrank.llm.staging import Staged, discard, stage
-from matchrank.llm.suffix_array import rank_suffixes, suffix_ranks, wanted_bytes
+from matchrank.llm.suffix_array import Visitor, byte_positions, visit_suffixes
 from matchrank.llm.texts import Texts, byte_window_hashes, derive, slices
 
 MIN_BYTES = 50
@@ -87,11 +87,11 @@ class _Turns:
 
 
 def _with_spans(rows: DataFrame, min_bytes: int) -> DataFrame:
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be at least 1")
+    if min_bytes < 2:
+        raise ValueError("min_bytes must be at least 2")
     rows = rows.withColumn("n_bytes", F.expr("bigint(ifnull(octet_length(text), 0))"))
     texts = rows.select("doc_id", "text", "n_bytes").where(F.col("n_bytes") >= min_bytes)
-    by_text = with_text_hash(texts).groupBy("text_hash", "n_bytes", F.unhex(F.sha2("text", 256)).alias("digest"))
+    by_text = with_text_hash(texts).groupBy("text_hash", "n_bytes", F.xxhash64("n_bytes", "text").alias("digest"))
     firsts = stage(
         by_text.agg(F.min("doc_id").alias("doc_id")).drop("digest"),
         n_bytes="ifnull(sum(n_bytes), 0)",
@@ -100,8 +100,7 @@ def _with_spans(rows: DataFrame, min_bytes: int) -> DataFrame:
     )
     turns = _Turns(firsts.totals["lowest"], firsts.totals["highest"] - firsts.totals["lowest"] + 1)
     blocks = _blocks_to_sort(texts, firsts, turns, min_bytes)
-    n_bytes = blocks.totals["n_bytes"]
-    blocks = _compare_neighbours(rank_suffixes(blocks, n_bytes, min_bytes), n_bytes, turns, min_bytes)
+    blocks = _compare_neighbours(blocks, turns, min_bytes)
 
     found = blocks.rows.mapInArrow(
         partial(_covered_spans, turns, min_bytes), "doc_id BIGINT, text_hash BIGINT, start BIGINT, end BIGINT"
@@ -119,8 +118,7 @@ def _blocks_to_sort(texts: DataFrame, firsts: Staged, turns: _Turns, min_bytes:
     """Blocks of the stretches of the ``firsts`` whose anchors another text shares."""
     expected_anchors = firsts.totals["n_bytes"] * 4 / (min_bytes + 3)
     owned = texts.withColumn("owner", F.xxhash64("text"))
-    shared = shared_places(owned, partial(_anchors, min_bytes), expected_anchors)
-    places = shared.groupBy(F.col("owner").alias("text_hash")).agg(F.collect_set("place").alias("places"))
+    places = shared_places(owned, partial(_anchors, min_bytes), expected_anchors).toDF("text_hash", "places")
     suspects = stage(firsts.rows.select(*ROW_KEY).join(places, "text_hash"))
     cut = attach(texts.drop("n_bytes"), suspects.rows, "inner").mapInArrow(
         partial(_cut_blocks, turns, min_bytes), block_schema(_BLOCK_COLUMNS)
@@ -173,51 +171,45 @@ def _cut_blocks(turns: _Turns, min_bytes: int, batches: Iterable[pa.RecordBatch]
             yield block_row({"block": number, **cells}, _BLOCK_COLUMNS)
 
 
-def _compare_neighbours(blocks: Staged, n_bytes: int, turns: _Turns, min_bytes: int) -> Staged:
-    """Blocks with the bits ``repeats``: whether an earlier document is in the run of equal windows of a suffix.
+def _compare_neighbours(blocks: Staged, turns: _Turns, min_bytes: int) -> Staged:
+    """Blocks with a bit per byte, ``repeats``: whether an earlier document has the window that starts there.
 
-    A bucket is a stretch of the suffix array. Prefixes travel there as 64-bit hashes; only neighbours are
-    compared, so the chance of a mistake is 2 ** -64 per suffix however large the corpus is.
+    Prefixes travel to their stretch of the suffix array as 64-bit hashes. Only neighbours are compared, so the
+    chance of a mistake is 2 ** -64 per suffix however large the corpus is.
     """
-    buckets = buckets_for(blocks, n_bytes)
 
-    def window_turns(block: Block) -> np.ndarray:
+    def payload(block: Block, positions: np.ndarray) -> Columns:
         regions = block["regions"].view(_REGION)
-        return np.repeat(regions["turn"], regions["length"] - min_bytes + 1)
+        of_bytes = np.repeat(regions["turn"].astype(np.min_scalar_type(turns.of_null)), regions["length"])
+        return [byte_window_hashes(block["text"], min_bytes, positions), of_bytes.take(positions)]
 
-    def route(block: Block) -> np.ndarray:
-        return (suffix_ranks(block, n_bytes) // np.uint64(n_bytes // buckets + 1)).view(np.int64)
-
-    def records(block: Block, chosen: np.ndarray) -> list[np.ndarray]:
-        prefixes = byte_window_hashes(block["text"], min_bytes)[np.flatnonzero(wanted_bytes(block))[chosen]]
-        return [suffix_ranks(block, n_bytes)[chosen], prefixes, window_turns(block)[chosen]]
-
-    def update(block: Block, bucket: np.ndarray, verdicts: np.ndarray) -> Block:
-        repeats, own_turns = verdicts & _IS_REPEAT > 0, window_turns(block)
+    def repeats(block: Block, elements: np.ndarray, stretches: np.ndarray, verdicts: np.ndarray) -> np.ndarray:
+        is_repeat, size = verdicts & _IS_REPEAT > 0, block["regions"].view(_REGION)["length"].sum()
+        positions, regions = byte_positions(size, elements), block["regions"].view(_REGION)
         for side, flag in enumerate((_IN_FIRST_RUN, _IN_LAST_RUN)):
-            at_edge = np.flatnonzero(verdicts & flag)
-            repeats[at_edge] |= own_turns[at_edge] > earliest[bucket[at_edge], side]
-        return {"repeats": np.packbits(repeats)}
-
-    layout = Layout((width_for(n_bytes), 8, width_for(turns.of_null)))
-    answers = ask(blocks, Inquiry(buckets, layout, route, records, _judge_runs, "u1"))
-    earliest = _earliest_at_edges(answers.notes, buckets)
-    return absorb(blocks, answers, update, ["regions", "repeats"])
-
-
-def _judge_runs(records: list[np.ndarray]) -> tuple[np.ndarray, list[int]]:
-    """A bucket's verdicts, and as its note the prefix and the earliest turn of its first and of its last run."""
-    ranks, prefixes, turns = records
-    places = (ranks - ranks.min()).view(np.int64)
-    order = np.empty_like(places)
-    order[places] = np.arange(len(places))
-    prefixes, turns = prefixes[order], turns[order]
-    starts = np.flatnonzero(arrays.run_heads(prefixes))
-    sizes, earliest = np.diff(starts, append=len(order)), np.minimum.reduceat(turns, starts)
-    verdicts = (turns > np.repeat(earliest, sizes)) * np.uint8(_IS_REPEAT)
-    verdicts[: sizes[0]] |= _IN_FIRST_RUN
-    verdicts[starts[-1] :] |= _IN_LAST_RUN
-    return verdicts[places], [prefixes[0], earliest[0], prefixes[-1], earliest[-1]]
+            at_edge = np.flatnonzero(verdicts & flag > 0)
+            own_turns = regions["turn"][np.searchsorted(np.cumsum(regions["length"]), positions[at_edge], "right")]
+            is_repeat[at_edge] |= own_turns > earliest[stretches[at_edge], side]
+        by_byte = np.zeros(size, bool)
+        by_byte[positions] = is_repeat
+        return np.packbits(by_byte)
+
+    visitor = Visitor((8, width_for(turns.of_null)), payload, _judge_runs, "u1")
+    blocks, answers = visit_suffixes(blocks, blocks.totals["n_bytes"], min_bytes, visitor)
+    earliest = _earliest_at_edges(answers.notes, answers.inquiry.buckets)
+    return absorb(blocks, answers, ["regions"], "repeats", repeats)
+
+
+def _judge_runs(suffixes: Columns) -> tuple[np.ndarray, list[int]]:
+    """A stretch's verdicts, and as its note the prefix and the earliest turn of its first and of its last run."""
+    prefixes, turns = suffixes
+    heads = arrays.run_heads(prefixes)
+    runs, earliest = np.cumsum(heads) - 1, turns.take(np.flatnonzero(heads))
+    np.minimum.at(earliest, runs, turns)
+    verdicts = (turns > earliest.take(runs)) * np.uint8(_IS_REPEAT)
+    verdicts[runs == 0] |= _IN_FIRST_RUN
+    verdicts[runs == runs[-1]] |= _IN_LAST_RUN
+    return verdicts, [prefixes[0], earliest[0], prefixes[-1], earliest[-1]]
 
 
 def _earliest_at_edges(notes: dict[int, list[int]], buckets: int) -> np.ndarray:
@@ -233,11 +225,8 @@ def _earliest_at_edges(notes: dict[int, list[int]], buckets: int) -> np.ndarray:
 def _covered_spans(turns: _Turns, min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in read_blocks(batches):
         regions = block["regions"].view(_REGION)
-        windows = regions["length"] - min_bytes + 1
-        # One unused place after each region keeps runs from crossing into the next.
-        offsets = arrays.offsets_of(windows + 1)
-        repeats = np.unpackbits(block["repeats"], count=int(windows.sum())).view(bool)
-        starts, ends = arrays.true_runs(np.insert(repeats, np.cumsum(windows), False))
+        offsets = arrays.offsets_of(regions["length"])
+        starts, ends = arrays.true_runs(np.unpackbits(block["repeats"]).view(bool))
         owners = np.searchsorted(offsets, starts, "right") - 1
         shift = regions["start"][owners] - offsets[owners]
         yield pa.record_batch(

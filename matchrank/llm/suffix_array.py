@@ -6,13 +6,14 @@ This is DC3 (Kärkkäinen and Sanders, 2003) with every sort a sample sort, afte
 2. Sort the suffixes of the string of names in the same way. They are the sampled suffixes.
 3. Merge in the remaining suffixes. One or two symbols on, any two suffixes both stand at sampled positions.
 
-A level's names cover three times the bytes of the level above, so the recursion ends as soon as they cover the
-depth that the caller needs. A first-level symbol is two bytes, which saves a level: the suffixes at even and at
+A level's names cover three times the bytes of the level above, so the recursion ends as soon as a triple covers
+the depth that the caller needs. A first-level symbol is two bytes, which saves a level: the suffixes at even and at
 odd bytes form two strings, and both are sorted together.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -21,216 +22,255 @@ import numpy as np
 import pyarrow as pa
 
 from matchrank.llm import arrays
-from matchrank.llm.blocks import Answers, Block, Inquiry, absorb, ask, buckets_for, read_blocks
-from matchrank.llm.exchange import Layout, width_for
+from matchrank.llm.blocks import Answers, Block, Columns, Inquiry, absorb, ask, buckets_for, read_blocks
+from matchrank.llm.exchange import Layout, unpack_parcels, width_for
 from matchrank.llm.staging import Staged
 
-_SAMPLES_PER_BUCKET = 24
+_SAMPLES_PER_BUCKET = 32
 
-Columns = Sequence[np.ndarray]
+# From so many buckets on, splitters are drawn from a part of the blocks, and the buckets are served in shares.
+_MANY_BUCKETS = 128
+_SAMPLED_BLOCKS = 1 / 6
 
+# A share holds about so many bytes of records per byte of text.
+_SHARE_BYTES = 8.5
 
-def rank_suffixes(blocks: Staged, n_bytes: int, depth: int) -> Staged:
-    """Add the inverse suffix array to ``blocks``, which hold ``n_bytes`` of ``text`` and are discarded.
 
-    The bits ``wanted`` mark the suffixes to sort; each must have ``depth`` bytes within its block. They get the
-    distinct ranks from 0 that :func:`suffix_ranks` reads. Those that agree on ``depth`` bytes come in any order.
+@dataclass(frozen=True)
+class Visitor:
+    """What to do with the suffix array.
+
+    ``payload`` gives columns of these ``widths`` for the suffixes at some bytes of a block. ``visit`` gets them
+    for one stretch of the suffix array, in order, and returns an answer per suffix and the stretch's note.
     """
-    return _sort(blocks, _Level(number=0, symbol_bytes=2, length=n_bytes, rank_bytes=_rank_bytes(n_bytes)), depth)
 
+    widths: tuple[int, ...]
+    payload: Callable[[Block, np.ndarray], Columns]
+    visit: Callable[[Columns], tuple[np.ndarray, Sequence[int]]]
+    answer_type: str
 
-def suffix_ranks(block: Block, n_bytes: int) -> np.ndarray:
-    """The ranks of a sorted block's wanted suffixes, in the order of the text."""
-    positions = np.flatnonzero(wanted_bytes(block))
-    ranks = np.empty(len(positions), np.uint64)
-    even_then_odd = np.argsort(positions.astype(np.uint8) & 1, kind="stable")
-    (ranks[even_then_odd],) = Layout((_rank_bytes(n_bytes),)).unpack(block["ranks"])
-    return ranks
 
+def visit_suffixes(blocks: Staged, n_bytes: int, depth: int, visitor: Visitor) -> tuple[Staged, Answers]:
+    """Sort the suffixes of ``blocks``, which hold ``n_bytes`` of ``text``, and take ``visitor`` through them.
 
-def wanted_bytes(block: Block) -> np.ndarray:
-    """Whether the suffix at each byte of a block's text is wanted."""
-    return np.unpackbits(block["wanted"], count=len(block["text"])).view(bool)
+    The bits ``wanted`` mark the suffixes to sort; each must have ``depth`` bytes within its block. Those that
+    agree on so many bytes come in any order. The blocks are replaced by the returned ones. In the answers, the
+    buckets are the stretches in order, and :func:`byte_positions` says where an element's suffix starts.
+    """
+    # The padding of a very short block can outnumber its bytes.
+    top = _Level(n_bytes, rank_bytes=width_for(max(2 * n_bytes, 1 << 24)))
+    blocks = _rank_samples(blocks, top, depth)
+    return blocks, _merge(blocks, top, visitor)
 
 
-def _rank_bytes(n_bytes: int) -> int:
-    # The padding of a very short block can outnumber its bytes.
-    return width_for(max(2 * n_bytes, 1 << 16))
+def byte_positions(size: int, elements: np.ndarray) -> np.ndarray:
+    """Where the suffixes that are these ``elements`` of the last merge start in a text of ``size`` bytes."""
+    even, odd = (np.arange(first, size, 2, dtype=np.int32) for first in (0, 1))
+    return _by_residue([even, odd]).take(elements)
 
 
 @dataclass(frozen=True)
 class _Level:
-    """One string of the recursion, about ``length`` symbols long in all blocks together.
+    """One string of the recursion. A block holds it as three rows, one for each position modulo 3.
 
     While three symbols fit into one integer, that integer is the triple's name and nothing has to be stored.
     Otherwise the names are in the blocks' ``column``.
     """
 
-    number: int
-    symbol_bytes: int
-    length: int
+    n_bytes: int
     rank_bytes: int
+    number: int = 0
+    symbol_bytes: int = 2
     above: _Level | None = None
-    column: str | None = None
+    column: str = "text"
+
+    @property
+    def length(self) -> int:
+        """About how many symbols all blocks have together."""
+        return math.ceil(self.n_bytes * (2 / 3) ** self.number)
 
-    def below(self, symbol_bytes: int, column: str | None = None) -> _Level:
+    def below(self, symbol_bytes: int, column: str = "text") -> _Level:
         """The string of the names of this level's sampled triples: those at 1 modulo 3, then those at 2."""
-        deeper = replace(self, number=self.number + 1, length=2 * self.length // 3, above=self)
-        return replace(deeper, symbol_bytes=symbol_bytes, column=column)
+        return replace(self, number=self.number + 1, symbol_bytes=symbol_bytes, above=self, column=column)
 
     def symbols(self, block: Block) -> np.ndarray:
         """A block's part of the string."""
-        if self.column:
-            return _padded(Layout((self.symbol_bytes,)).unpack(block[self.column]))
+        if self.column != "text":
+            return _by_residue(Layout((self.symbol_bytes,)).unpack(block[self.column]))
         if self.above:
-            first, second, third = self.above.triples(block)
-            bits = np.uint64(8 * self.above.symbol_bytes)
-            return _padded([(first.astype(np.uint64) << bits | second) << bits | third])
+            names, *others = self.above.triples(block, (1, 2))
+            names = names.astype(np.uint64)
+            for symbols in others:
+                names <<= np.uint64(8 * self.above.symbol_bytes)
+                names |= symbols
+            return _by_residue([names])
         pairs = block["text"].astype(np.uint16) << 8
         pairs[:-1] |= block["text"][1:]
-        return _padded([pairs[0::2], pairs[1::2]])
+        return _by_residue([pairs[0::2], pairs[1::2]])
 
-    def triples(self, block: Block) -> Columns:
-        """The three symbols from each sampled position on."""
+    def triples(self, block: Block, residues: Sequence[int]) -> Columns:
+        """The three symbols from each position with one of these ``residues`` on."""
         symbols = self.symbols(block)
-        return [_sampled(symbols, shift) for shift in range(3)]
+        return [np.concatenate([_row(symbols, residue + step) for residue in residues]) for step in range(3)]
 
     def wanted(self, block: Block) -> np.ndarray:
         """Whether each suffix of the string needs a rank."""
         if self.above:
-            return _padded([self.above.wanted_samples(block)])
-        wanted = wanted_bytes(block)
-        return _padded([wanted[0::2], wanted[1::2]])
+            return _by_residue(self.above.wanted_samples(block))
+        wanted = np.unpackbits(block["wanted"], count=len(block["text"])).view(bool)
+        return _by_residue([wanted[0::2], wanted[1::2]])
 
     def wanted_samples(self, block: Block) -> np.ndarray:
         """Whether each sampled suffix needs a rank, which it does up to two symbols after a wanted one."""
-        wanted = self.wanted(block)
-        return _sampled(wanted | np.roll(wanted, 1) | np.roll(wanted, 2))
+        zero, one, two = self.wanted(block)
+        return np.stack([np.roll(two, 1) | zero | one, zero | one | two])
 
     def sample_ranks(self, block: Block) -> np.ndarray:
-        """By position in the string, the ranks that the level below has given to the sampled suffixes."""
-        is_ranked = self.wanted_samples(block)
-        of_samples = np.zeros(len(is_ranked), np.uint64)
-        (of_samples[is_ranked],) = Layout((self.rank_bytes,)).unpack(block["ranks"])
-        ranks = np.zeros(len(of_samples) // 2 * 3 + 3, np.uint64)
-        ranks[1:-3:3], ranks[2:-3:3] = np.split(of_samples, 2)
+        """The ranks that the level below has given to the suffixes at 1 and at 2 modulo 3."""
+        is_ranked, (stored,) = self.wanted_samples(block), Layout((self.rank_bytes,)).unpack(block["ranks"])
+        ranks = np.zeros(is_ranked.shape, stored.dtype)
+        ranks[is_ranked] = stored
         return ranks
 
 
-def _padded(parts: Columns) -> np.ndarray:
-    """The ``parts`` end to end, with zeros up to a multiple of three and three more, which are never sampled."""
-    return np.concatenate([*parts, np.zeros(-sum(map(len, parts)) % 3 + 3, parts[0].dtype)])
+def _by_residue(parts: Columns) -> np.ndarray:
+    """The ``parts`` end to end and filled up with zeros, as one row for each position modulo 3."""
+    padding = np.zeros(-sum(map(len, parts)) % 3 + 3, parts[0].dtype)
+    return np.ascontiguousarray(np.concatenate([*parts, padding]).reshape(-1, 3).T)
 
 
-def _sampled(values: np.ndarray, shift: int = 0) -> np.ndarray:
-    """The ``values`` that stand ``shift`` places after each sampled position."""
-    end = len(values) - 3 + shift
-    return np.concatenate([values[1 + shift : end : 3], values[2 + shift : end : 3]])
+def _row(rows: np.ndarray, offset: int) -> np.ndarray:
+    """The values that stand ``offset`` places after each multiple of three."""
+    return rows[offset] if offset < 3 else np.roll(rows[offset - 3], -1)
 
 
-def _sort(blocks: Staged, level: _Level, depth: int) -> Staged:
-    """The blocks with the ``ranks`` of the wanted suffixes of ``level``."""
-    if 2 * 3 ** (level.number + 1) >= depth:
-        blocks = _rank_triples(blocks, level)
-    elif 3 * level.symbol_bytes <= 8:
-        blocks = _sort(blocks, level.below(3 * level.symbol_bytes), depth)
+def _rank_samples(blocks: Staged, level: _Level, depth: int) -> Staged:
+    """The blocks with the ``ranks`` of the sampled suffixes of ``level``: name their triples, and sort the names."""
+    if 3 * level.symbol_bytes <= 8:
+        names = level.below(3 * level.symbol_bytes)
     else:
         names = level.below(level.rank_bytes, f"names{level.number}")
-        blocks = _sort(_name_triples(blocks, level, names.column), names, depth)
-    return _merge(blocks, level)
+        blocks = _name_triples(blocks, level, names.column)
+    if 2 * 3 ** (names.number + 1) >= depth:
+        # Three names cover the depth, so the order of their triples is that of the suffixes.
+        answers = _sort_triples(blocks, names, (0, 1, 2), names.wanted, lambda keys: _places(arrays.sort_order(*keys)))
+    else:
+        blocks = _rank_samples(blocks, names, depth)
+        answers = _merge(blocks, names)
+    firsts = arrays.offsets_of([answers.notes.get(bucket, [0])[0] for bucket in range(answers.inquiry.buckets)])
+
+    def ranks(block: Block, elements: np.ndarray, buckets: np.ndarray, places: np.ndarray) -> np.ndarray:
+        wanted = names.wanted(block)
+        numbers = np.empty(wanted.shape, np.min_scalar_type(firsts[-1]))
+        numbers.put(elements, firsts.take(buckets) + places)
+        return Layout((level.rank_bytes,)).pack([np.column_stack(numbers)[np.column_stack(wanted)]])
+
+    obsolete = {"block", "ranks", names.column} - {"text"}
+    return absorb(blocks, answers, [name for name in blocks.rows.columns if name not in obsolete], "ranks", ranks)
 
 
 def _name_triples(blocks: Staged, level: _Level, column: str) -> Staged:
     """Store the sampled triples' names, which are equal for equal triples and keep their order."""
 
     def name(triples: Columns) -> tuple[np.ndarray, list[int]]:
-        names = _dense_ranks(_sort_key(triples))
-        lowest, highest = ([symbols[row] for symbols in triples] for row in (names.argmin(), names.argmax()))
-        return names, [names.max() + 1, *lowest, *highest]
+        order, names = arrays.sort_order(*triples), np.empty(len(triples[0]), np.uint32)
+        names[order] = np.cumsum(arrays.run_heads(*(symbols.take(order) for symbols in triples))) - 1
+        return names, [names[order[-1]] + 1, *(symbols[row] for row in order[[0, -1]] for symbols in triples)]
+
+    def names(_block: Block, elements: np.ndarray, buckets: np.ndarray, own: np.ndarray) -> np.ndarray:
+        numbers = np.empty(len(elements), np.min_scalar_type(used))
+        numbers[elements] = firsts.take(buckets) + own
+        return Layout((level.rank_bytes,)).pack([numbers])
 
-    answers = _sort_triples(blocks, level, level.triples, name)
-    firsts, used, highest = np.zeros(answers.inquiry.buckets, np.uint64), 0, None
+    answers = _sort_triples(blocks, level, (1, 2), None, name)
+    firsts, used, highest = np.zeros(answers.inquiry.buckets, np.int64), 0, None
     for bucket, (count, *ends) in answers.notes.items():
         # A very common triple spans buckets, and keeps its name from one to the next.
         firsts[bucket] = used - (ends[:3] == highest)
         used, highest = int(firsts[bucket]) + count, ends[3:]
-    return _store_numbers(blocks, level, answers, firsts, column)
-
-
-def _rank_triples(blocks: Staged, level: _Level) -> Staged:
-    """End the recursion: these triples cover the depth, so their order is that of the sampled suffixes."""
-
-    def wanted_triples(block: Block) -> Columns:
-        is_wanted = level.wanted_samples(block)
-        return [symbols[is_wanted] for symbols in level.triples(block)]
-
-    answers = _sort_triples(blocks, level, wanted_triples, lambda triples: _places(np.argsort(_sort_key(triples))))
-    return _store_numbers(blocks, level, answers, _first_ranks(answers), "ranks")
-
+    return absorb(blocks, answers, blocks.rows.columns[1:], column, names)
 
-def _sort_triples(blocks: Staged, level: _Level, triples: Callable[[Block], Columns], answer: Callable) -> Answers:
-    """Deal ``triples`` to ascending buckets. The block breaks ties, so no triple is too common to be split."""
 
-    def keys(block: Block) -> Columns:
-        columns = triples(block)
-        return [*columns, np.broadcast_to(np.uint64(block["block"]), len(columns[0]))]
+def _sort_triples(
+    blocks: Staged, level: _Level, residues: Sequence[int], wanted: Callable | None, answer: Callable
+) -> Answers:
+    """Deal the ``wanted`` triples to ascending buckets. The block breaks ties, so none is too common to be split."""
 
-    def route(block: Block) -> np.ndarray:
-        return _count_below(splitters, keys(block))
+    def keys(block: Block) -> tuple[Columns, np.ndarray]:
+        triples = level.triples(block, residues)
+        is_wanted = wanted(block).ravel() if wanted else np.ones(len(triples[0]), bool)
+        return [*triples, np.broadcast_to(np.uint64(block["block"]), len(is_wanted))], is_wanted
 
-    def records(block: Block, chosen: np.ndarray) -> Columns:
-        return [symbols[chosen] for symbols in triples(block)]
+    def deal(block: Block, share: range) -> tuple[np.ndarray, np.ndarray, Columns]:
+        columns, is_wanted = keys(block)
+        is_sent, at, buckets = _route(splitters, columns, is_wanted, share)
+        return is_sent, buckets, [symbols.take(at) for symbols in columns[:3]]
 
-    splitters = _splitters(blocks, level, keys, 4)
-    return ask(blocks, Inquiry(len(splitters[0]) + 1, Layout((level.symbol_bytes,) * 3), route, records, answer))
+    length = level.length * len(residues) // 3
+    splitters, layout = _splitters(blocks, length, keys, 4), Layout((level.symbol_bytes,) * 3)
+    return ask(blocks, Inquiry(len(splitters[0]) + 1, _shares(level, splitters, length, layout), layout, deal, answer))
 
 
-def _merge(blocks: Staged, level: _Level) -> Staged:
-    """Replace the ranks of the sampled suffixes by those of all wanted suffixes.
+def _merge(blocks: Staged, level: _Level, visitor: Visitor | None = None) -> Answers:
+    """Merge the remaining suffixes with the sampled ones. The answers are the visitor's, or else their places.
 
     The splitters are suffixes at 1 modulo 3. A sampled suffix compares with them by its rank, and a remaining
     one by its first symbol and the rank after that.
     """
 
-    def splitter_keys(block: Block) -> Columns:
-        at, ranks = 1 + 3 * np.flatnonzero(level.wanted(block)[1::3]), level.sample_ranks(block)
-        return [ranks[at], level.symbols(block)[at], ranks[at + 1]]
-
-    def route(block: Block) -> np.ndarray:
-        wanted, ranks = level.wanted(block), level.sample_ranks(block)
-        buckets = np.empty(len(wanted), np.int32)
-        remaining, *sampled = (residue + 3 * np.flatnonzero(wanted[residue::3]) for residue in range(3))
-        buckets[remaining] = _count_below(by_symbol, [level.symbols(block)[remaining], ranks[remaining + 1]])
-        for at in sampled:
-            buckets[at] = _count_below([by_rank], [ranks[at]])
-        return buckets[wanted]
-
-    def records(block: Block, chosen: np.ndarray) -> Columns:
-        at = np.flatnonzero(level.wanted(block))[chosen]
-        residue, symbols, ranks = at - at // 3 * 3, level.symbols(block), level.sample_ranks(block)
-        second = symbols[at + 1] * (residue != 1)
-        return [residue, second, symbols[at], ranks[at + (residue == 0)], ranks[at + 2 - (residue == 1)]]
-
-    by_rank, *symbol_and_rank = _splitters(blocks, level, splitter_keys, 3)
+    def splitter_keys(block: Block) -> tuple[Columns, np.ndarray]:
+        at_one, at_two = level.sample_ranks(block)
+        return [at_one, level.symbols(block)[1], at_two], level.wanted(block)[1]
+
+    def deal(block: Block, share: range) -> tuple[np.ndarray, np.ndarray, Columns]:
+        symbols, wanted, (at_one, at_two) = level.symbols(block), level.wanted(block), level.sample_ranks(block)
+        dealt = []
+        for residue, (near, far) in enumerate([(at_one, at_two), (at_one, at_two), (at_two, np.roll(at_one, -1))]):
+            splitters, keys = ([by_rank], [near]) if residue else (by_symbol, [symbols[0], near])
+            is_sent, at, buckets = _route(splitters, keys, wanted[residue], share)
+            second = np.zeros(len(at), symbols.dtype) if residue == 1 else _row(symbols, residue + 1).take(at)
+            columns = second, symbols[residue].take(at), near.take(at), far.take(at)
+            dealt.append((is_sent, buckets, np.full(len(at), residue, np.uint8), *columns))
+        is_sent, buckets, *columns = map(np.concatenate, zip(*dealt, strict=True))
+        payload = visitor.payload(block, byte_positions(len(block["text"]), np.flatnonzero(is_sent))) if visitor else []
+        return is_sent, buckets, [*columns, *payload]
+
+    def answer(records: Columns) -> tuple[np.ndarray, Sequence[int]]:
+        order = _merged_order(*records[:5])
+        if not visitor:
+            return _places(order)
+        answers = np.empty(len(order), visitor.answer_type)
+        answers[order], note = visitor.visit([column.take(order) for column in records[5:]])
+        return answers, note
+
+    by_rank, *symbol_and_rank = _splitters(blocks, level.length, splitter_keys, 3)
     by_symbol = _sorted_rows(symbol_and_rank)
-    layout = Layout((1, level.symbol_bytes, level.symbol_bytes, level.rank_bytes, level.rank_bytes))
-    answers = ask(blocks, Inquiry(len(by_rank) + 1, layout, route, records, _merge_bucket))
-    return _store_numbers(blocks, level, answers, _first_ranks(answers), "ranks", obsolete=level.column)
-
-
-def _merge_bucket(records: Columns) -> tuple[np.ndarray, list[int]]:
-    """Order a bucket's suffixes, given two symbols and the ranks at the first two sampled positions of each."""
-    residue, second, first, near, far = records
-    first = _dense_ranks(first) if first.max() >> 16 else first
-    after_one = _sort_key([first, np.where(residue == 0, near, far)])
-    after_two = _sort_key([first, second, far])
-    sampled, remaining = np.flatnonzero(residue != 0), np.flatnonzero(residue == 0)
-    sampled, remaining = sampled[np.argsort(near[sampled])], remaining[np.argsort(after_one[remaining])]
-    is_one = residue[sampled] == 1
-    smaller = np.searchsorted(after_one[sampled[is_one]], after_one[remaining])
-    smaller += np.searchsorted(after_two[sampled[~is_one]], after_two[remaining])
+    widths = 1, level.symbol_bytes, level.symbol_bytes, level.rank_bytes, level.rank_bytes
+    layout = Layout((*widths, *visitor.widths) if visitor else widths)
+    shares = _shares(level, by_symbol, level.length, layout)
+    answer_type = visitor.answer_type if visitor else "<u4"
+    return ask(blocks, Inquiry(len(by_rank) + 1, shares, layout, deal, answer, answer_type))
+
+
+def _merged_order(
+    residue: np.ndarray, second: np.ndarray, first: np.ndarray, near: np.ndarray, far: np.ndarray
+) -> np.ndarray:
+    """The order of a bucket's suffixes, given two symbols and the ranks at the first two sampled positions of each."""
+    zeros, ones, twos = (np.flatnonzero(residue == value) for value in range(3))
+    with_ones, with_twos, sampled = np.append(zeros, ones), np.append(zeros, twos), np.append(ones, twos)
+    after_one = arrays.sort_order(first.take(with_ones), np.append(near.take(zeros), far.take(ones)))
+    after_two = arrays.sort_order(first.take(with_twos), second.take(with_twos), far.take(with_twos))
+    samples_before = np.zeros(len(zeros), np.int64)
+    for order in (after_two, after_one):
+        places = np.flatnonzero(order < len(zeros))
+        remaining = order.take(places)
+        samples_before[remaining] += places - np.arange(len(zeros))
     # Suffixes that agree to the full depth may compare either way, so the counts can dip among them.
-    return _places(np.insert(sampled, np.maximum.accumulate(smaller), remaining))
+    places = np.maximum.accumulate(samples_before.take(remaining)) + np.arange(len(zeros))
+    merged, is_free = np.empty(len(residue), np.int64), np.ones(len(residue), bool)
+    merged[places], is_free[places] = zeros.take(remaining), False
+    merged[np.flatnonzero(is_free)] = sampled.take(arrays.sort_order(near.take(sampled)))
+    return merged
 
 
 def _places(order: np.ndarray) -> tuple[np.ndarray, list[int]]:
@@ -240,84 +280,76 @@ def _places(order: np.ndarray) -> tuple[np.ndarray, list[int]]:
     return places, [len(order)]
 
 
-def _first_ranks(answers: Answers) -> np.ndarray:
-    counts = [answers.notes.get(bucket, [0])[0] for bucket in range(answers.inquiry.buckets)]
-    return arrays.offsets_of(np.array(counts)).view(np.uint64)
+def _shares(level: _Level, splitters: Columns, records: int, layout: Layout) -> int:
+    if len(splitters[0]) < _MANY_BUCKETS:
+        return 1
+    return math.ceil(records * layout.dtype.itemsize / (_SHARE_BYTES * level.n_bytes))
 
 
-def _store_numbers(
-    blocks: Staged, level: _Level, answers: Answers, firsts: np.ndarray, column: str, obsolete: str | None = None
-) -> Staged:
-    """Put the answers into ``column``, each counted on from the first number of its bucket."""
-
-    def update(_block: Block, buckets: np.ndarray, numbers: np.ndarray) -> Block:
-        return {column: Layout((level.rank_bytes,)).pack([firsts[buckets] + numbers])}
-
-    kept = [name for name in blocks.rows.columns if name not in ("block", column, obsolete)]
-    return absorb(blocks, answers, update, [*kept, column])
-
-
-def _splitters(blocks: Staged, level: _Level, keys: Callable[[Block], Columns], key_count: int) -> Columns:
-    """Ascending keys that cut all ``keys`` into even buckets. The sample steers only the load."""
-    buckets, layout = buckets_for(blocks, level.length * 2 // 3), Layout((8,) * key_count)
+def _splitters(blocks: Staged, records: int, keys: Callable, key_count: int) -> Columns:
+    """Ascending keys that cut the wanted ``keys`` into even buckets. The sample steers only the load."""
+    buckets, layout = buckets_for(blocks, records), Layout((8,) * key_count)
     if buckets == 1:
         return [np.empty(0, np.uint64)] * key_count
-    rate = min(1.0, 3 * _SAMPLES_PER_BUCKET * buckets / level.length)
-    drawn = blocks.rows.mapInArrow(partial(_draw, keys, layout, rate), "keys BINARY").toArrow()["keys"]
-    sample = _sorted_rows(layout.unpack(arrays.binary_values(drawn.combine_chunks())[1]))
+    part = _SAMPLED_BLOCKS if min(buckets, blocks.rows.count()) >= _MANY_BUCKETS else 1.0
+    draw = partial(_draw, keys, layout, min(1.0, 3 * _SAMPLES_PER_BUCKET * buckets / (part * records)))
+    drawn = blocks.rows.sample(fraction=part, seed=0).mapInArrow(draw, "records BINARY")
+    sample = _sorted_rows(unpack_parcels(drawn.toArrow(), layout))
     cuts = np.flatnonzero(np.diff(np.arange(len(sample[0])) * buckets // max(len(sample[0]), 1)))
     return [column[cuts] for column in sample]
 
 
-def _draw(
-    keys: Callable[[Block], Columns], layout: Layout, rate: float, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _draw(keys: Callable, layout: Layout, rate: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in read_blocks(batches):
-        columns, random = keys(block), np.random.default_rng(block["block"])
-        chosen = random.choice(len(columns[0]), random.binomial(len(columns[0]), rate))
-        yield pa.record_batch({"keys": [layout.pack([column[chosen] for column in columns]).tobytes()]})
+        (columns, is_wanted), random = keys(block), np.random.default_rng(block["block"])
+        chosen = random.choice(len(is_wanted), random.binomial(len(is_wanted), rate))
+        drawn = layout.pack([column[chosen[is_wanted[chosen]]] for column in columns])
+        yield pa.record_batch({"records": [drawn.tobytes()]})
 
 
 def _sorted_rows(columns: Columns) -> Columns:
-    order = np.lexsort(columns[::-1])
+    order = arrays.sort_order(*columns)
     return [column[order] for column in columns]
 
 
-def _count_below(splitters: Columns, keys: Columns) -> np.ndarray:
-    """For each row of ``keys``, how many rows of the ascending ``splitters`` are smaller."""
-    counts = np.searchsorted(splitters[0], keys[0])
-    if len(keys) == 1 or not len(splitters[0]):
+def _route(splitters: Columns, keys: Columns, is_wanted: np.ndarray, share: range) -> tuple[np.ndarray, ...]:
+    """The wanted rows of ``keys`` whose bucket is in ``share``, as a mask and by number, and those buckets."""
+    lowest, highest = np.concatenate([np.uint64([0]), splitters[0], ~np.uint64([0])])[[share.start, share.stop]]
+    is_sent = is_wanted & (keys[0] >= int(lowest)) & (keys[0] <= int(highest))
+    at = np.flatnonzero(is_sent)
+    buckets = _count_below(splitters, keys, at)
+    is_outside = (buckets < share.start) | (buckets >= share.stop)
+    if not is_outside.any():
+        return is_sent, at, buckets
+    is_sent[at[is_outside]] = False
+    return is_sent, at[~is_outside], buckets[~is_outside]
+
+
+def _count_below(splitters: Columns, keys: Columns, at: np.ndarray) -> np.ndarray:
+    """For the rows ``at`` of ``keys``, how many rows of the ascending ``splitters`` are smaller.
+
+    All rows take each step of their binary searches together: first by one column, then the tied ones by all.
+    """
+    firsts, steps = keys[0].take(at), len(splitters[0]).bit_length()
+    bounds = np.full(1 << steps, np.iinfo(firsts.dtype).max, firsts.dtype)
+    bounds[: len(splitters[0])] = splitters[0]
+    counts = np.zeros(len(at), np.int64)
+    for step in reversed(range(steps)):
+        is_above = bounds[(1 << step) - 1 :: 2 << step].take(counts) < firsts
+        counts += counts
+        counts += is_above
+    if len(keys) == 1:
         return counts
-    tied = np.flatnonzero(splitters[0].take(counts, mode="clip") == keys[0])
+    tied = np.flatnonzero((bounds.take(counts) == firsts) & (counts < len(splitters[0])))
     low = counts[tied]
     high = np.searchsorted(splitters[0], splitters[0], "right")[low]
     while len(tied):
-        middle, is_smaller = (low + high) >> 1, np.zeros(len(tied), bool)
+        middle, rows, is_smaller = (low + high) >> 1, at[tied], np.zeros(len(tied), bool)
         for of_splitters, of_keys in zip(splitters[:0:-1], keys[:0:-1], strict=True):
-            splitter, key = of_splitters[middle], of_keys[tied]
+            splitter, key = of_splitters[middle], of_keys[rows]
             is_smaller = (splitter < key) | ((splitter == key) & is_smaller)
         low, high = np.where(is_smaller, middle + 1, low), np.where(is_smaller, high, middle)
         counts[tied] = low
         is_open = np.flatnonzero(low < high)
         tied, low, high = tied[is_open], low[is_open], high[is_open]
     return counts
-
-
-def _sort_key(columns: Columns) -> np.ndarray:
-    """One integer per row that orders the rows as their ``columns`` do."""
-    key = columns[0] - columns[0].min()
-    for column in columns[1:]:
-        if _bits(key) + _bits(column) > 64:
-            key = _dense_ranks(key)
-        if _bits(key) + _bits(column) > 64:
-            column = _dense_ranks(column)
-        key = key << np.uint64(_bits(column)) | column
-    return key
-
-
-def _bits(values: np.ndarray) -> int:
-    return int(values.max()).bit_length()
-
-
-def _dense_ranks(values: np.ndarray) -> np.ndarray:
-    return np.unique(values, return_inverse=True)[1].view(np.uint64)

@@ -122,19 +122,17 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return arrays.mix(combined)
 
 
-def byte_window_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` consecutive bytes. Each step joins the hashes of two windows of half the size."""
-    covered = min(width, 8)
-    hashes = (eight_byte_view(data)[: max(len(data) - covered + 1, 0)] & _LOW_BYTES[covered]) * arrays.GOLDEN
-    while covered < width:
-        step = min(covered, width - covered)
-        joined = hashes[:-step] >> np.uint64(29)
-        joined ^= hashes[:-step]
-        joined *= arrays.GOLDEN
-        joined ^= joined >> np.uint64(32)
-        joined += hashes[step:]
-        joined *= arrays.GOLDEN
-        hashes, covered = joined, covered + step
+def byte_window_hashes(data: np.ndarray, width: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """A well-mixed hash of the ``width`` bytes from each of ``starts`` on, or a quick one of all such windows."""
+    eights = eight_byte_view(data) & _LOW_BYTES[min(width, 8)]
+    count = max(len(data) - width + 1, 0) if starts is None else len(starts)
+    chosen, hashes = slice(count) if starts is None else starts.astype(np.int64), np.zeros(count, np.uint64)
+    for offset in sorted({*range(0, width - 7, 8), max(width - 8, 0)}):
+        hashes ^= hashes >> np.uint64(29)
+        hashes += eights[offset:][chosen]
+        hashes *= arrays.GOLDEN
+        if starts is not None:
+            hashes = arrays.mix(hashes)
     return hashes
 
 

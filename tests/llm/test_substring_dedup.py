@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from matchrank.llm.blocks import block_row, read_blocks
+from matchrank.llm.arrays import offsets_of
+from matchrank.llm.blocks import absorb, block_row, read_blocks
 from matchrank.llm.staging import stage
 from matchrank.llm.substring_dedup import remove_repeats, strip_repeats
-from matchrank.llm.suffix_array import rank_suffixes, suffix_ranks, wanted_bytes
+from matchrank.llm.suffix_array import Visitor, byte_positions, visit_suffixes
 from tests.compare import rows_of
 from tests.llm.corpus import LONG_TEXT, prose, table
 
@@ -49,14 +50,21 @@ def test_suffixes_are_ranked_in_order_across_blocks(spark, small_buckets, depth)
         wanted = (np.arange(len(text)) + depth <= len(text)) & (chance.random(len(text)) < 0.9)
         cells = {"text": text.astype(np.uint8), "wanted": np.packbits(wanted)}
         rows.append(block_row({"block": number, **cells}, cells))
-    n_bytes = sum(map(len, texts))
-    ranked = rank_suffixes(stage(spark.createDataFrame(pa.Table.from_batches(rows))), n_bytes, depth)
-    suffixes = sorted(
-        (int(rank), block["text"][at : at + depth].tobytes())
-        for block in read_blocks(ranked.rows.toArrow().to_batches())
-        for at, rank in zip(np.flatnonzero(wanted_bytes(block)), suffix_ranks(block, n_bytes), strict=True)
-    )
-    ranks, prefixes = map(list, zip(*suffixes, strict=True))
+    visitor = Visitor((1,), lambda _, at: [at], lambda seen: (np.arange(len(seen[0])), [len(seen[0])]), "<u4")
+    blocks = stage(spark.createDataFrame(pa.Table.from_batches(rows)))
+    blocks, answers = visit_suffixes(blocks, sum(map(len, texts)), depth, visitor)
+    firsts = offsets_of([answers.notes.get(stretch, [0])[0] for stretch in range(answers.inquiry.buckets)])
+
+    def ranks_and_positions(block, elements, stretches, places):
+        return np.column_stack([firsts[stretches] + places, byte_positions(len(block["text"]), elements)])
+
+    suffixes = []
+    ranked = absorb(blocks, answers, ["text", "wanted"], "found", ranks_and_positions)
+    for block in read_blocks(ranked.rows.toArrow().to_batches()):
+        found = block["found"].view(np.int64).reshape(-1, 2)
+        assert sorted(found[:, 1]) == list(np.flatnonzero(np.unpackbits(block["wanted"])))
+        suffixes += [(rank, block["text"][at : at + depth].tobytes()) for rank, at in found.tolist()]
+    ranks, prefixes = map(list, zip(*sorted(suffixes), strict=True))
     assert ranks == list(range(len(ranks))) and prefixes == sorted(prefixes)
 
 
