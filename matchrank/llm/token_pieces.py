@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
@@ -21,8 +23,11 @@ from matchrank.llm.texts import SLICE_BYTES, Texts, slices
 ID_TYPE = "<u4"
 
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
-_MOST_CACHED_WORDS = 500_000
+_MOST_CACHED_WORDS = 700_000
 _SPACING_PROBE = " It's  two\twords,\n\nor 12 (é) .\v\f\r x "
+_LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.lower().isalpha())
+_ONLY_LETTERS = re.compile(f"[{_LETTERS}]+")
+_MARKS = b'.,;:!?")]#$%&*'
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: PathLike, max_length: int, end_id: int = 0) -> DataFrame:
@@ -39,42 +44,64 @@ def cut_pieces(docs: DataFrame, tokenizer_file: PathLike, max_length: int, end_i
 
 
 class _Encoder:
-    """A tokenizer. If it treats words apart and ignores the space between them, each word is encoded only once."""
+    """A tokenizer with two shortcuts, each taken only if it gives the tokenizer's own ids on a probe.
+
+    If white space does nothing but separate words, each distinct word is encoded once. If a run of Latin letters
+    is normalised letter by letter and is split from the marks after it, it goes straight to the tokenizer's model.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_word = [token for word in _SPACING_PROBE.split() for token in self._encode_whole(word)]
-        self._is_wordwise = by_word == self._encode_whole(_SPACING_PROBE)
-        self._cache: dict[bytes, bytes] = {}
+        self._tokenize = self._tokenizer.model.tokenize
+        self._words: dict[bytes, bytes] = {}
+        self._is_wordwise = b"".join(map(self._in_full, _SPACING_PROBE.split())) == self._in_full(_SPACING_PROBE)
+        self._spelling = self._letter_spelling() if self._is_wordwise else {}
+        probes = [_LETTERS, *(f"Word{mark}{_MARKS.decode()}" for mark in _MARKS.decode())]
+        probes += [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if any(self._encode_word(probe.encode()) != self._in_full(probe) for probe in probes):
+            self._spelling, self._words = {}, {}
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and the ids of the texts."""
         if not self._is_wordwise:
-            ids = pa.array([self._encode_whole(text or "") for text in column.to_pylist()], pa.list_(pa.uint32()))
-            return ids.offsets.to_numpy().astype(np.int64), ids.values.to_numpy()
+            ids = pa.array([self._in_full(text or "") for text in column.to_pylist()], pa.binary())
+            return arrays.binary_values(ids, ID_TYPE)
+        if len(self._words) > _MOST_CACHED_WORDS:
+            self._words.clear()
         words = Texts(column).words()
-        coded = pc.dictionary_encode(words.values())
-        offsets, ids = arrays.binary_values(self._encode_words(coded.dictionary).take(coded.indices), ID_TYPE)
+        coded, cached = pc.dictionary_encode(words.values()), self._words.get
+        ids = [cached(word) or self._encode_word(word) for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        offsets, ids = arrays.binary_values(pa.array(ids, pa.binary()).take(coded.indices), ID_TYPE)
         return offsets[words.offsets], ids
 
-    def _encode_whole(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        if len(self._cache) > _MOST_CACHED_WORDS:
-            self._cache.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        unseen = [word for word in words if word not in self._cache]
-        for first in range(0, len(unseen), 1000):
-            group = unseen[first : first + 1000]
-            strings = [word.decode(errors="replace") for word in group]
-            tokens = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(tokens.word_ids, np.arange(len(group) + 1))
-            ids = arrays.binary_array(offsets, np.array(tokens.ids, ID_TYPE))
-            self._cache.update(zip(group, ids.to_numpy(zero_copy_only=False), strict=True))
-        return pa.array([self._cache[word] for word in words], pa.binary())
+    def _in_full(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _encode_word(self, word: bytes) -> bytes:
+        stem = word.rstrip(_MARKS)
+        letters = stem.decode(errors="replace")
+        if not (self._spelling and _ONLY_LETTERS.fullmatch(letters)):
+            ids = self._in_full(word.decode(errors="replace"))
+        elif len(stem) < len(word):
+            ids = b"".join(self._words.get(part) or self._encode_word(part) for part in (stem, word[len(stem) :]))
+        else:
+            ids = _packed([token.id for token in self._tokenize(letters.translate(self._spelling))])
+        self._words[word] = ids
+        return ids
+
+    def _letter_spelling(self) -> dict[int, str]:
+        """What each letter has become when it reaches the model."""
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normaliser is None or splitter is None:
+            return {}
+        split = {letter: splitter.pre_tokenize_str(normaliser.normalize_str(letter)) for letter in _LETTERS}
+        return {ord(letter): "".join(part for part, _ in parts) for letter, parts in split.items()}
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _cut(

@@ -50,7 +50,8 @@ def test_best_fit_on_counts_equals_best_fit_piece_by_piece(lengths):
         if fullest:
             loads.remove(fullest)
         loads.append(fullest + length)
-    assert sorted(sum(held) for held, repeats in best_fit(Counter(lengths), 40) for _ in range(repeats)) == sorted(loads)
+    patterns = best_fit(Counter(lengths), 40)
+    assert sorted(sum(held) for held, repeats in patterns for _ in range(repeats)) == sorted(loads)
 
 
 def test_exact_complements_beat_best_fit():
@@ -77,6 +78,15 @@ def test_documents_come_back_from_their_sequences(spark, as_if_large, sample_row
         assert sequences[row["sequence_id"]][4 * row["offset"] :].startswith(row["ids"])
 
 
+def test_shortcuts_give_the_ids_of_the_tokenizer(spark):
+    chance = random.Random(0)
+    parts = [*map(chr, range(0x190)), *"  ..,'!\u0301\u030c\u2003Σǰ漢😀" * 9]
+    parts += ["'s", "<|endoftext|>", *["Word", "the"] * 60]
+    rows = [(number, "".join(chance.choices(parts, k=200))) for number in range(400)]
+    pieces = cut_pieces(table(spark, rows), tokenizer_file(PACKING_TOKENIZER), 2048)
+    assert_rows(pieces, plain_pieces(rows, PACKING_TOKENIZER, 2048))
+
+
 def test_a_tokenizer_that_keeps_white_space(spark):
     pieces = cut_pieces(table(spark, ODD_ROWS[:-1]), tokenizer_file("byte_bpe_50k.json"), 16)
     assert_rows(pieces, plain_pieces(ODD_ROWS[:-1], "byte_bpe_50k.json", 16))
