@@ -65,7 +65,7 @@ def test_saved_steps_are_reliable_and_keep_size_estimates_small(spark):
 def test_passes_survive_the_loss_of_all_cached_blocks_and_shuffle_files(spark, tables, as_if_large, monkeypatch):
     context, lost_caches = spark.sparkContext._jsc, []
 
-    def save_and_lose_the_executor(state, step):
+    def save_and_lose_the_executor(state, step, **totals):
         saved, environment = save_step(state, step), context.sc().env()
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
         for cached in context.getPersistentRDDs():
