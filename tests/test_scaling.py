@@ -66,7 +66,7 @@ def test_passes_survive_the_loss_of_all_cached_blocks_and_shuffle_files(spark, t
     context, lost_caches = spark.sparkContext._jsc, []
 
     def save_and_lose_the_executor(state, step, **totals):
-        saved, environment = save_step(state, step), context.sc().env()
+        saved, environment = save_step(state, step, **totals), context.sc().env()
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
         for cached in context.getPersistentRDDs():
             environment.blockManager().master().removeRdd(cached, True)
