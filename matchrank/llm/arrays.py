@@ -10,6 +10,14 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def keep_freed_memory() -> None:
+    """Make this process reuse the memory of temporary arrays instead of faulting in fresh pages for each.
+
+    The C library returns freed blocks to the system unless it has seen a larger one freed, up to 32 MB.
+    """
+    np.empty(31 << 20, np.uint8)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of 64-bit integers."""
     mixed = values.astype(np.uint64)

@@ -70,6 +70,7 @@ def buckets_for(blocks: Staged, records: int) -> int:
 
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """The blocks in ``batches``."""
+    arrays.keep_freed_memory()
     for batch in batches:
         names = [name for name in batch.column_names if name != "block"]
         for row, number in enumerate(batch["block"].to_numpy()):

@@ -103,7 +103,7 @@ _PARCELS = "bucket BIGINT, records BINARY"
 _SIGHTING, _HIT = Layout((4, 5, 1, 8)), Layout((5, 8))
 
 # Texts are signed in slices that fit the processor's cache.
-_SIGNED_BYTES = 1 << 17
+_SIGNED_BYTES = 96 << 10
 
 
 def _deal(sign: Signer, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

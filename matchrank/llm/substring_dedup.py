@@ -4,7 +4,7 @@ A window is a string of ``min_bytes`` bytes. In suffix order, equal windows are
 prefixes finds them all, and the earliest document of each run keeps its own.
 
 Sorting is dear, so two exact steps come first. Of identical texts, only the first is sorted. And a window is
-left out if its anchor, the half-window in it with the lowest hash, is an anchor of no other text.
+left out if its anchor, a part of it that its own content picks, is an anchor of no other text.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from matchrank.llm.documents import ROW_KEY, attach, id_and_text, restore, with_
 from matchrank.llm.exchange import shared_places, width_for
 from matchrank.llm.staging import Staged, discard, stage
 from matchrank.llm.suffix_array import Visitor, byte_positions, visit_suffixes
-from matchrank.llm.texts import Texts, byte_window_hashes, derive, slices
+from matchrank.llm.texts import Texts, byte_window_hashes, derive, eight_byte_view, slices
 
 MIN_BYTES = 50
 
@@ -116,7 +116,7 @@ def _with_spans(rows: DataFrame, min_bytes: int) -> DataFrame:
 
 def _blocks_to_sort(texts: DataFrame, firsts: Staged, turns: _Turns, min_bytes: int) -> Staged:
     """Blocks of the stretches of the ``firsts`` whose anchors another text shares."""
-    expected_anchors = firsts.totals["n_bytes"] * 4 / (min_bytes + 3)
+    expected_anchors = firsts.totals["n_bytes"] * 5 / (min_bytes + 3)
     owned = texts.withColumn("owner", F.xxhash64("text"))
     places = shared_places(owned, partial(_anchors, min_bytes), expected_anchors).toDF("text_hash", "places")
     suspects = stage(firsts.rows.select(*ROW_KEY).join(places, "text_hash"))
@@ -129,21 +129,38 @@ def _blocks_to_sort(texts: DataFrame, firsts: Staged, turns: _Turns, min_bytes:
 
 
 def _anchors(min_bytes: int, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of windows with the same anchor (winnowing; Schleimer et al., 2003): text, anchor and place."""
-    texts, anchor_bytes = Texts(column), max(1, (min_bytes - 1) // 2)
-    lowest, covered = byte_window_hashes(texts.data, anchor_bytes), anchor_bytes
-    while covered < min_bytes:
-        step = min(covered - anchor_bytes + 1, min_bytes - covered)
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    heads = arrays.run_heads(lowest)
+    """The runs of windows with the same anchor: the text, the anchor's hash and the place of each run."""
+    texts = Texts(column)
+    anchor_starts, anchor_bytes = _pick_anchors(texts.data, min_bytes)
+    heads = arrays.run_heads(anchor_starts)
     first_windows, window_ends = texts.offsets[:-1], texts.offsets[1:] - min_bytes
     cuts = -(-np.maximum(window_ends - first_windows, 0) // _ANCHOR_RUN)
     heads[np.repeat(first_windows, cuts) + _ANCHOR_RUN * arrays.ranges(0, cuts)] = True
     starts = np.flatnonzero(heads)
     owners = arrays.run_numbers(np.diff(np.searchsorted(starts, texts.offsets)))
-    further = np.minimum(np.append(starts[1:], len(lowest)), window_ends[owners]) - starts - 1
+    further = np.minimum(np.append(starts[1:], len(heads)), window_ends[owners]) - starts - 1
     starts, owners, further = (values[further >= 0] for values in (starts, owners, further))
-    return owners, arrays.mix(lowest[starts]), (starts - first_windows[owners]) * _ANCHOR_RUN + further
+    keys = byte_window_hashes(texts.data, anchor_bytes, anchor_starts[starts])
+    return owners, keys, (starts - first_windows[owners]) * _ANCHOR_RUN + further
+
+
+def _pick_anchors(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, int]:
+    """Where each window's anchor starts, and the length of anchors.
+
+    This is the mod-minimizer (Groot Koerkamp and Pibiri, 2024): the offset of the window's lowest short seed,
+    modulo the number of possible anchors. Anchors are long, and yet neighbouring windows mostly agree on one.
+    """
+    choices, windows = max(1, (min_bytes - 5) // 3), np.arange(max(len(data) - min_bytes + 1, 0), dtype=np.uint32)
+    if choices == 1:
+        return windows, min_bytes
+    seed_bytes, covered = min_bytes - 3 * choices + 1, 1
+    lowest = (eight_byte_view(data) << np.uint64(64 - 8 * seed_bytes)) * arrays.GOLDEN
+    lowest.view("<u4")[0::2] = np.arange(len(lowest), dtype=np.uint32)
+    while covered < 3 * choices:
+        step = min(covered, 3 * choices - covered)
+        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+    seeds = lowest[: len(windows)].astype(np.uint32)
+    return seeds - (seeds - windows) // np.uint32(choices) * np.uint32(choices), min_bytes - choices + 1
 
 
 def _cut_blocks(turns: _Turns, min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,11 +28,11 @@ from matchrank.llm.staging import Staged
 
 _SAMPLES_PER_BUCKET = 32
 
-# From so many buckets on, splitters are drawn from a part of the blocks, and the buckets are served in shares.
-_MANY_BUCKETS = 128
-_SAMPLED_BLOCKS = 1 / 6
+# Splitters are drawn from at least so many files. Blocks are dealt to files by hash, so any of them will do.
+_SAMPLED_FILES = 8
 
-# A share holds about so many bytes of records per byte of text.
+# From so many buckets on, they are served in shares with about so many bytes of records per byte of text.
+_MANY_BUCKETS = 128
 _SHARE_BYTES = 8.5
 
 
@@ -291,9 +291,11 @@ def _splitters(blocks: Staged, records: int, keys: Callable, key_count: int) ->
     buckets, layout = buckets_for(blocks, records), Layout((8,) * key_count)
     if buckets == 1:
         return [np.empty(0, np.uint64)] * key_count
-    part = _SAMPLED_BLOCKS if min(buckets, blocks.rows.count()) >= _MANY_BUCKETS else 1.0
-    draw = partial(_draw, keys, layout, min(1.0, 3 * _SAMPLES_PER_BUCKET * buckets / (part * records)))
-    drawn = blocks.rows.sample(fraction=part, seed=0).mapInArrow(draw, "records BINARY")
+    files = sorted(blocks.rows.inputFiles())
+    chosen = files[:: min(len(files) // _SAMPLED_FILES or 1, _SAMPLES_PER_BUCKET)]
+    rate = min(1.0, 3 * _SAMPLES_PER_BUCKET * buckets * len(files) / (len(chosen) * records))
+    some_blocks = blocks.rows.sparkSession.read.schema(blocks.rows.schema).parquet(*chosen)
+    drawn = some_blocks.mapInArrow(partial(_draw, keys, layout, rate), "records BINARY")
     sample = _sorted_rows(unpack_parcels(drawn.toArrow(), layout))
     cuts = np.flatnonzero(np.diff(np.arange(len(sample[0])) * buckets // max(len(sample[0]), 1)))
     return [column[cuts] for column in sample]

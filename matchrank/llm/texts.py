@@ -122,17 +122,13 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return arrays.mix(combined)
 
 
-def byte_window_hashes(data: np.ndarray, width: int, starts: np.ndarray | None = None) -> np.ndarray:
-    """A well-mixed hash of the ``width`` bytes from each of ``starts`` on, or a quick one of all such windows."""
-    eights = eight_byte_view(data) & _LOW_BYTES[min(width, 8)]
-    count = max(len(data) - width + 1, 0) if starts is None else len(starts)
-    chosen, hashes = slice(count) if starts is None else starts.astype(np.int64), np.zeros(count, np.uint64)
+def byte_window_hashes(data: np.ndarray, width: int, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the ``width`` bytes from each of ``starts`` on."""
+    eights, starts = eight_byte_view(data) & _LOW_BYTES[min(width, 8)], starts.astype(np.int64)
+    hashes = np.zeros(len(starts), np.uint64)
     for offset in sorted({*range(0, width - 7, 8), max(width - 8, 0)}):
-        hashes ^= hashes >> np.uint64(29)
-        hashes += eights[offset:][chosen]
-        hashes *= arrays.GOLDEN
-        if starts is not None:
-            hashes = arrays.mix(hashes)
+        hashes += eights[offset:].take(starts)
+        hashes = arrays.mix(hashes)
     return hashes
 
 
@@ -157,6 +153,7 @@ def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices with about ``size`` bytes of text or list items. No row is cut."""
+    arrays.keep_freed_memory()
     for batch in batches:
         weights = np.full(batch.num_rows, 16, np.int64)
         for column in batch.columns:
