@@ -7,7 +7,7 @@ of the most frequent words are broadcast, up to a fixed size, and those of all o
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from matchrank.llm import arrays
 from matchrank.llm.documents import ROW_KEY, attach, id_and_text, with_text_hash
-from matchrank.llm.piece_model import PieceModel, WordSplitter
+from matchrank.llm.piece_model import LONGEST_WORD, PieceModel, WordSplitter
 from matchrank.llm.staging import Staged, settings, stage
 from matchrank.llm.texts import SLICE_BYTES, derive, slices
 
@@ -28,31 +28,34 @@ DICTIONARY_BYTES = 32_000_000
 _WORDS_PER_TASK = 30_000
 _MOST_TALLIED_WORDS = 1_000_000
 
-# Edges come in order of their end. ``best[n]`` is the last edge, with the total score, of the best path to n.
-_VITERBI = """aggregate(
-    edges,
-    array(named_struct('total', 0D, 'start', 0, 'id', 0)),
-    (best, edge) -> if(
-        size(best) = edge.stop OR best[edge.start].total + edge.score > best[edge.stop].total,
-        concat(
-            slice(best, 1, edge.stop),
-            array(named_struct('total', best[edge.start].total + edge.score, 'start', edge.start, 'id', edge.id))
-        ),
-        best
-    )
-)"""
-
-_BACKTRACK = """aggregate(
+# An edge is one BIGINT, which Spark groups, sorts and folds far faster than a struct. From the top, it holds the
+# place where it stops (9 bits), its cost (28), 64 less its length (6) and its id (20, all set if it has none).
+_STOP, _COST, _LENGTH, _NO_ID = 54, 26, 20, (1 << 20) - 1
+_COST_UNITS = 1 << 16
+
+# Edges come in order of their stop. ``best[n]`` is the last edge of the cheapest path to n, with that path's cost
+# in the place of stop and cost. An edge either opens the next place or competes for the last one.
+_BEFORE = f"best[int(shiftright(edge, {_STOP}) + (shiftright(edge, {_LENGTH}) & 63)) - 64]"
+_EXTENDED = f"({_BEFORE} & {-1 << _COST}L) + (edge & {(1 << _STOP) - 1}L)"
+_VITERBI = f"""aggregate(edges, array(0L), (best, edge) -> CASE
+    WHEN size(best) = shiftright(edge, {_STOP}) THEN concat(best, array({_EXTENDED}))
+    WHEN {_EXTENDED} < element_at(best, -1) THEN concat(slice(best, 1, size(best) - 1), array({_EXTENDED}))
+    ELSE best END)"""
+
+# A path is the place that it has reached, followed by the ids from there on.
+_BACKTRACK = f"""aggregate(
     sequence(size(best) - 1, 1, -1),
-    named_struct('at', size(best) - 1, 'ids', CAST(array() AS ARRAY<INT>)),
+    array(size(best) - 1),
     (path, stop) -> if(
-        stop = path.at,
-        named_struct(
-            'at', best[stop].start, 'ids', concat(if(best[stop].id < 0, {unknown}, array(best[stop].id)), path.ids)
+        stop = path[0],
+        concat(
+            array(stop + int(shiftright(best[stop], {_LENGTH}) & 63) - 64),
+            if(best[stop] & {_NO_ID} = {_NO_ID}, {{unknown}}, array(int(best[stop] & {_NO_ID}))),
+            slice(path, 2, size(path))
         ),
         path
     ),
-    path -> path.ids
+    path -> slice(path, 2, size(path))
 )"""
 
 _BYTE_FALLBACK = """transform(
@@ -63,33 +66,43 @@ _BYTE_FALLBACK = """transform(
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """The distinct rows of ``words`` with the ``ids`` of the likeliest pieces of their non-empty ``word``.
 
-    Of equally likely paths, the one with the longer last piece wins. A character without a piece becomes its
-    bytes' ids or, if the model has none, the unknown id. The table of pieces is as large as the model file.
+    Scores count to 16 binary places; of equally likely paths, the one with the longer last piece wins. A character
+    without a piece becomes its bytes' ids or, if the model has none, the unknown id. A word has at most
+    :data:`LONGEST_WORD` characters. The broadcast table of pieces is as large as the model file.
     """
-    longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
-    substrings = (
-        words.where("word != ''")
-        .selectExpr("word", "struct(*) AS row", "explode(sequence(1, length(word))) AS stop")
-        .withColumn("start", F.expr(f"explode(sequence(greatest(stop - {longest}, 0), stop - 1))"))
-        .withColumn("piece", F.expr("substr(word, start + 1, stop - start)"))
-    )
-    edges = substrings.join(F.broadcast(words.sparkSession.createDataFrame(model.pieces)), "piece", "left")
-    edge = f"struct(stop, start, ifnull(id, -1) AS id, ifnull(score, {model.unknown_score}D) AS score)"
+    lengths, scores = pc.utf8_length(model.pieces["piece"]).to_numpy(), model.pieces["score"].to_numpy()
+    if lengths.max() > 64 or len(model.surfaces) > _NO_ID or not -4000 < model.unknown_score < scores.max() <= 0:
+        raise ValueError("The model's pieces, ids or scores do not fit into an edge")
+
+    def edge(score: np.ndarray | float, length: np.ndarray | int, number: np.ndarray | int) -> np.ndarray:
+        return np.int64(np.rint(-score * _COST_UNITS)) << _COST | (64 - length) << _LENGTH | number
+
+    pieces = pa.table({"piece": model.pieces["piece"], "edge": edge(scores, lengths, model.pieces["id"].to_numpy())})
+    stops = f"sequence(1, if(length(word) > {LONGEST_WORD}, raise_error('A word is too long'), length(word)))"
+    edges = f"shiftleft(bigint(_stop), {_STOP}) | ifnull(edge, {edge(model.unknown_score, 1, _NO_ID)}L)"
     lattices = (
-        edges.where("id IS NOT NULL OR stop = start + 1")
-        .groupBy("word", "row")
-        .agg(F.expr(f"sort_array(collect_list({edge})) AS edges"))
+        words.where("word != ''")
+        .withColumn("_stop", F.expr(f"explode({stops})"))
+        .withColumn("_tail", F.expr(f"right(left(word, _stop), {lengths.max()})"))
+        .withColumn("_first", F.expr(f"explode(sequence(1, least(_stop, {lengths.max()})))"))
+        .join(F.broadcast(words.sparkSession.createDataFrame(pieces)), F.expr("substr(_tail, _first) = piece"), "left")
+        .where(f"edge IS NOT NULL OR _first = least(_stop, {lengths.max()})")
+        .groupBy(*words.columns)
+        .agg(F.expr(f"sort_array(collect_list({edges})) AS edges"))
     )
     byte_ids = ", ".join(map(str, model.byte_ids))
     unknown = _BYTE_FALLBACK.format(byte_ids=byte_ids) if byte_ids else f"array({model.unknown_id})"
-    folded = lattices.selectExpr("word", "row", f"{_VITERBI} AS best")
-    return folded.selectExpr("row.*", f"{_BACKTRACK.format(unknown=unknown)} AS ids")
+    folded = lattices.withColumn("best", F.expr(_VITERBI))
+    return folded.selectExpr(*words.columns, f"{_BACKTRACK.format(unknown=unknown)} AS ids")
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, dictionary_bytes: int = DICTIONARY_BYTES) -> DataFrame:
-    """Per row of ``docs``: the ``ids`` of its whole text, which are empty for a null or empty one, and ``text_hash``.
+def encode_pieces(
+    docs: DataFrame, model: PieceModel, dictionary_bytes: int = DICTIONARY_BYTES, verify: bool = False
+) -> DataFrame:
+    """Per row of ``docs``, the ``ids`` of its whole text, which are empty for a null or empty one.
 
-    ``dictionary_bytes`` bounds what is broadcast, and has no effect on the result.
+    With ``verify`` they are decoded again at once, and ``round_trip`` says whether that gives the text back;
+    otherwise it is null. ``dictionary_bytes`` bounds what is broadcast, and has no effect on the result.
     """
     rows, context = id_and_text(docs), docs.sparkSession.sparkContext
     rules = context.broadcast((model.proto, model.joined_pairs()))
@@ -101,8 +114,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, dictionary_bytes: int = DI
     in_order = F.expr("sort_array(collect_set(struct(place, ids))).ids AS rare")
     rare = stage(wanted.join(lexicon.rows, "word").groupBy(*ROW_KEY).agg(in_order))
     lexicon.discard()
-    assemble = partial(_assemble, rules, dictionary)
-    return attach(rows, rare.rows).mapInArrow(assemble, "doc_id BIGINT, text_hash BIGINT, ids ARRAY<INT>")
+    assemble = partial(_assemble, rules, dictionary, _decoder(model) if verify else None)
+    return attach(rows, rare.rows).mapInArrow(assemble, "doc_id BIGINT, ids ARRAY<INT>, round_trip BOOLEAN")
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -111,7 +124,8 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     Null or empty ids give an empty text, and null elements are skipped. Bytes that are no UTF-8 become U+FFFD.
     An id that the model lacks is an error.
     """
-    return derive(encoded, partial(_decode, model.surfaces, model.adds_space), "text STRING")
+    decode = _decoder(model)
+    return derive(encoded, lambda batch: {"text": decode(batch["ids"])}, "text STRING")
 
 
 def _lexicon(rows: DataFrame, model: PieceModel, rules: Broadcast) -> Staged:
@@ -143,51 +157,68 @@ def _tally_words(rules: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterato
         yield from summed()
 
 
-def _frequent_words(lexicon: DataFrame, most_bytes: int) -> pa.RecordBatch:
-    """The ``word`` and ``ids`` of all words above the lowest count at which they fit into ``most_bytes``."""
+def _frequent_words(lexicon: DataFrame, most_bytes: int) -> bytes:
+    """As a compressed batch, ``word`` and ``ids`` of all words above the lowest count that fits ``most_bytes``."""
     level, size = F.expr("floor(4 * log2(count))"), F.expr("sum(octet_length(word) + 4 * size(ids) + 8)")
     levels = np.array(sorted(lexicon.groupBy(level).agg(size).collect(), reverse=True), np.int64).reshape(-1, 2)
     fitting = levels[np.cumsum(levels[:, 1]) <= most_bytes, 0].tolist()
     frequent = lexicon.where(level.isin(fitting)).select("word", "ids").toArrow()
-    return pa.record_batch({name: frequent[name].combine_chunks() for name in frequent.column_names})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, frequent.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(pa.record_batch([column.combine_chunks() for column in frequent], frequent.schema))
+    return sink.getvalue().to_pybytes()
 
 
 def _looked_up(
     rules: Broadcast, dictionary: Broadcast, batches: Iterable[pa.RecordBatch]
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.Array, np.ndarray]]:
-    """Slices of ``batches``, their words' offsets, the words, and each one's row in the dictionary, or -1."""
-    splitter = WordSplitter(*rules.value)
-    for batch in slices(batches, 2 * SLICE_BYTES):
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.DictionaryArray, pa.ListArray]]:
+    """Slices of ``batches``, their words' offsets, the words, and each distinct one's ids; null if rare."""
+    splitter, frequent = WordSplitter(*rules.value), pa.ipc.open_stream(dictionary.value).read_next_batch()
+    for batch in slices(batches, 3 * SLICE_BYTES):
         offsets, words = splitter.split(batch["text"])
         coded = pc.dictionary_encode(words)
-        codes = pc.index_in(dictionary.value["word"], coded.dictionary).fill_null(-1).to_numpy()
+        codes = pc.index_in(frequent["word"], coded.dictionary).fill_null(-1).to_numpy()
         entries = np.full(len(coded.dictionary), -1)
-        entries[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
-        yield batch, offsets, words, entries[coded.indices.to_numpy()]
+        present = np.flatnonzero(codes >= 0)
+        entries[codes.take(present)] = present
+        yield batch, offsets, coded, frequent["ids"].take(pa.array(entries, mask=entries < 0))
+
+
+def _places_of_rare(words: pa.DictionaryArray, frequent: pa.ListArray) -> np.ndarray:
+    return np.flatnonzero(frequent.is_null().to_numpy(zero_copy_only=False).take(words.indices))
 
 
 def _rare_words(rules: Broadcast, dictionary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, offsets, words, entries in _looked_up(rules, dictionary, batches):
-        rare = np.flatnonzero(entries < 0)
+    for batch, offsets, words, frequent in _looked_up(rules, dictionary, batches):
+        rare = _places_of_rare(words, frequent)
         owners = np.searchsorted(offsets, rare, "right") - 1
         keys = {name: batch[name].take(owners) for name in ROW_KEY}
-        yield pa.record_batch({**keys, "place": rare - offsets[owners], "word": words.take(rare)})
-
-
-def _assemble(rules: Broadcast, dictionary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, offsets, _, entries in _looked_up(rules, dictionary, batches):
-        frequent, rare = dictionary.value["ids"], batch["rare"].flatten()
-        entries[entries < 0] = len(frequent) + np.arange(len(rare))
-        known = pa.concat_arrays([frequent, rare.cast(frequent.type)])
-        bounds = known.offsets.to_numpy()
-        sizes = bounds[entries + 1] - bounds[entries]
-        ids = known.values.to_numpy()[arrays.ranges(bounds[entries], sizes)]
-        keys = {name: batch[name] for name in ROW_KEY}
-        yield pa.record_batch({**keys, "ids": arrays.list_array(arrays.offsets_of(sizes)[offsets], ids)})
-
-
-def _decode(surfaces: pa.Array, adds_space: bool, batch: pa.RecordBatch) -> dict:
-    offsets = arrays.offsets_of(batch["ids"].value_lengths().fill_null(0).to_numpy())
-    byte_offsets, data = arrays.binary_values(surfaces.take(batch["ids"].flatten()).fill_null(b""))
-    spelled, added = arrays.binary_array(byte_offsets[offsets], data).to_pylist(), b" " * adds_space
-    return {"text": [text.removeprefix(added).decode(errors="replace") for text in spelled]}
+        yield pa.record_batch({**keys, "place": rare - offsets[owners], "word": words.take(rare).dictionary_decode()})
+
+
+def _assemble(
+    rules: Broadcast, dictionary: Broadcast, decode: Callable | None, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch, offsets, words, frequent in _looked_up(rules, dictionary, batches):
+        rare = batch["rare"].flatten()
+        known, codes = pa.concat_arrays([frequent, rare.cast(frequent.type)]), np.array(words.indices)
+        codes[_places_of_rare(words, frequent)] = len(frequent) + np.arange(len(rare))
+        of_words = arrays.binary_array(known.offsets.to_numpy(), known.values.to_numpy()).take(codes)
+        word_offsets, values = arrays.binary_values(of_words, np.int32)
+        ids, round_trip = arrays.list_array(word_offsets[offsets], values), pa.nulls(len(batch), pa.bool_())
+        if decode:
+            round_trip = pc.equal(decode(ids), batch["text"].fill_null(""))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trip": round_trip})
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
+    """A function from a column of lists of ids to their texts."""
+    surfaces, added = model.surfaces, b" " * model.adds_space
+
+    def decode(ids: pa.Array) -> pa.Array:
+        offsets = arrays.offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+        byte_offsets, data = arrays.binary_values(surfaces.take(ids.flatten()))
+        spelled = arrays.binary_array(byte_offsets[offsets], data).to_pylist()
+        return pa.array([text.removeprefix(added).decode(errors="replace") for text in spelled], pa.string())
+
+    return decode

@@ -13,16 +13,20 @@ from sentencepiece import SentencePieceProcessor
 
 from matchrank.filesystem import PathLike
 from matchrank.llm import arrays
+from matchrank.llm.texts import slices
 
 # How pieces spell a space, and what the library takes off the lowest score for a character without a piece.
 SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 
 # A longer word is encoded in parts of this many characters, since a fold's cost grows with the square of it.
-LONGEST_WORD = 512
+LONGEST_WORD = 511
 
 _PAIR_SLOTS = 1 << 22
 
+# Texts are split in slices that fit the processor's cache.
+_SPLIT_BYTES = 1 << 17
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -81,6 +85,11 @@ class WordSplitter:
 
     def split(self, column: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """The offsets of the texts' words, and the words."""
+        parts = [self._split(part["text"]) for part in slices([pa.record_batch([column], ["text"])], _SPLIT_BYTES)]
+        counts, words = zip(*parts, strict=True)
+        return arrays.offsets_of(np.concatenate(counts)), pa.concat_arrays(words)
+
+    def _split(self, column: pa.Array) -> tuple[np.ndarray, pa.Array]:
         raw = column.cast(pa.binary()).fill_null(b"").to_pylist()
         normalised = [self._model.normalize(text.decode(errors="replace")) for text in raw]
         text_starts, whole = arrays.offsets_of([len(text) for text in normalised]), "".join(normalised)
@@ -93,7 +102,7 @@ class WordSplitter:
             is_cut[cuts[word] : cuts[word + 1] : LONGEST_WORD] = True
         cuts, data = np.flatnonzero(is_cut), np.frombuffer(whole.encode() + b" ", np.uint8)
         words = arrays.binary_array(np.flatnonzero(data & 0xC0 != 0x80)[cuts], data)
-        return np.searchsorted(cuts, text_starts), words.view(pa.string())
+        return np.diff(np.searchsorted(cuts, text_starts)), words.view(pa.string())
 
 
 def _pair_slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:

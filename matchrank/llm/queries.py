@@ -12,7 +12,7 @@ from matchrank.filesystem import PathLike, child
 from matchrank.llm.jaccard_join import Similarity, jaccard_components
 from matchrank.llm.licenses import scan_licenses
 from matchrank.llm.packing import pack_documents
-from matchrank.llm.piece_lattice import decode_pieces, encode_pieces
+from matchrank.llm.piece_lattice import encode_pieces
 from matchrank.llm.piece_model import PieceModel
 from matchrank.llm.pii import find_pii
 from matchrank.llm.pii_patterns import IDENTIFIERS
@@ -54,16 +54,10 @@ def ngram_jaccard_join(spark: SparkSession, tables_dir: PathLike) -> DataFrame:
 def sentencepiece_lattice(
     spark: SparkSession, tables_dir: PathLike, tokenizer_dir: PathLike | None = None
 ) -> DataFrame:
-    """Each document's piece ids, a digest of the text that they decode to, and whether that is the original."""
+    """Each document's piece ids, and whether they decode to its text."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    encoded = encode_pieces(read_documents(spark, tables_dir).fillna({"text": ""}), model)
-    return decode_pieces(encoded, model).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        F.sha2("text", 256).alias("decoded_sha256"),
-        (F.xxhash64("text") == F.col("text_hash")).alias("round_trip"),
-    )
+    encoded = encode_pieces(read_documents(spark, tables_dir), model, verify=True)
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "round_trip")
 
 
 def quality_rules(spark: SparkSession, tables_dir: PathLike) -> DataFrame:

@@ -25,11 +25,12 @@ def unigram_model(path, with_bytes):
     """Write a unigram model with made-up pieces and scores."""
     chance, text = random.Random(0), prose(50, 3000)
     words = [SPACE_MARK + word for word in text.split()]
-    common = Counter(word[at : at + size] for word in words for size in range(2, 7) for at in range(len(word) - size + 1))
+    common = Counter(word[at : at + n] for word in words for n in range(2, 7) for at in range(len(word) - n + 1))
     plain = sorted({*text, SPACE_MARK} - {*" \nö"}) + [piece for piece, _ in common.most_common(900)]
     pieces = [("<unk>", 0, UNKNOWN), *[(f"<0x{value:02X}>", 0, BYTE) for value in range(256 * with_bytes)]]
     pieces += [(piece, -chance.randrange(256, 3000) / 256, NORMAL) for piece in plain]
-    listed = [field(1, field(1, name.encode()) + struct.pack("<BfBB", 21, score, 24, kind)) for name, score, kind in pieces]
+    described = [field(1, name.encode()) + struct.pack("<BfBB", 21, score, 24, kind) for name, score, kind in pieces]
+    listed = [field(1, piece) for piece in described]
     path.write_bytes(b"".join(listed) + field(2, bytes([24, 1, 152, 2, with_bytes])) + field(3, field(1, b"identity")))
     return path
 
@@ -45,10 +46,10 @@ def test_a_unigram_model_gives_the_ids_of_the_library(spark, as_if_large, tmp_pa
 
 def test_samples_and_odd_rows_come_back_exactly(spark, sample_rows):
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
-    decoded = rows_of(decode_pieces(encode_pieces(table(spark, sample_rows), model, 100_000), model))
+    decoded = rows_of(decode_pieces(encode_pieces(table(spark, sample_rows), model, 100_000, verify=True), model))
     assert Counter((row["doc_id"], row["text"]) for row in decoded) == Counter((i, t or "") for i, t in sample_rows)
     library = SentencePieceProcessor(model_proto=model.proto)
-    assert all(library.decode(row["ids"]) == row["text"] for row in decoded)
+    assert all(library.decode(row["ids"]) == row["text"] and row["round_trip"] for row in decoded)
     assert sum(len(row["ids"]) for row in decoded) <= 1.02 * sum(len(library.encode(row["text"])) for row in decoded)
 
 
