@@ -43,6 +43,10 @@ class Similarity:
     shingle_words: int = 5
     percent: int = 80
 
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1 or not 50 <= self.percent <= 100:
+            raise ValueError("A shingle needs at least one word, and the similarity must be from 50 to 100 percent")
+
 
 def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row of ``docs``: ``n_shingles``, and the smallest id and the number of rows that links connect it with.
@@ -72,18 +76,33 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return restore(kept, docs, F.col("text"))
 
 
+def jaccard_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """Every link between two different sets of shingles, and which set each row of ``docs`` has.
+
+    A set is named by its digest. The links have ``one``, ``other`` and their exact ``jaccard``, with the lesser
+    digest first. The rows have ``doc_id``, ``digest`` and ``n_links``, the number of other rows that they are
+    linked with. A family of near copies has quadratically many links, which :func:`jaccard_components` avoids.
+    """
+    sets, nodes = _sets_and_nodes(id_and_text(docs), similarity)
+    probes, members = _probes_and_members(nodes.rows, similarity)
+    selves = nodes.rows.selectExpr("node", "node AS leader", "n_shingles", "bitmap")
+    verified = _verify(_across_leaders(probes.rows, members.rows, selves, similarity.percent), nodes.rows, similarity)
+    names = nodes.rows.select("node", "digest")
+    named = lookup(stage(verified.where("is_linked")).rows, names, ["node"], {"a_": ["node"], "b_": ["other"]})
+    in_order = named.selectExpr("least(a_digest, b_digest) AS one", "greatest(a_digest, b_digest) AS other", "jaccard")
+    links = stage(in_order).rows
+    discard(nodes, probes, members)
+    copies = stage(sets.rows.where("n_shingles > 0").groupBy("digest").count()).rows
+    reached = links.selectExpr("stack(2, one, other, other, one) AS (own, digest)").join(copies, "digest")
+    counts = copies.selectExpr("digest", "count - 1 AS n").union(reached.select("own", "count")).groupBy("digest")
+    counted = lookup(sets.rows, stage(counts.agg(F.sum("n").alias("n"))).rows, ["digest"])
+    return links, counted.selectExpr("doc_id", "digest", "ifnull(n, 0) AS n_links")
+
+
 def _grouped(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's key and ``n_shingles``; if it has words, also the ``first`` key and the ``members`` of its group."""
-    if similarity.shingle_words < 1:
-        raise ValueError("A shingle needs at least one word")
-    partition = UniversePartition(similarity.percent)
-    describe = partial(_describe_sets, similarity.shingle_words, partition)
-    sets = stage(
-        derive(with_text_hash(rows), describe, "n_shingles BIGINT, digest BINARY, band BIGINT, spare ARRAY<BIGINT>"),
-        shingles="ifnull(sum(n_shingles), 0)",
-    )
-    nodes = _nodes(rows, sets, similarity, partition)
-    labels = _link_nodes(nodes.rows, similarity, partition)
+    sets, nodes = _sets_and_nodes(rows, similarity)
+    labels = _link_nodes(nodes.rows, similarity)
     # A group is named after the digest of the node that labels it.
     names = nodes.rows.select("node", "digest")
     groups = stage(lookup(labels, names, ["node"], {"group_": ["label"]}).join(names, "node").drop("node", "label"))
@@ -112,13 +131,19 @@ def _describe_sets(width: int, partition: UniversePartition, batch: pa.RecordBat
     }
 
 
-def _nodes(rows: DataFrame, sets: Staged, similarity: Similarity, partition: UniversePartition) -> Staged:
-    """One numbered text for each distinct set that shares more subsets than it can spare in one of its bands."""
+def _sets_and_nodes(rows: DataFrame, similarity: Similarity) -> tuple[Staged, Staged]:
+    """Each row's set, and a numbered text for each distinct one that shares more subsets than it can spare."""
+    partition = UniversePartition(similarity.percent)
 
     def subsets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         segments = partition.split(*shingle_sets(column, similarity.shingle_words))
         return segments.owners, arrays.mix(segments.keys), (segments.bands << 32) + segments.numbers
 
+    describe = partial(_describe_sets, similarity.shingle_words, partition)
+    sets = stage(
+        derive(with_text_hash(rows), describe, "n_shingles BIGINT, digest BINARY, band BIGINT, spare ARRAY<BIGINT>"),
+        shingles="ifnull(sum(n_shingles), 0)",
+    )
     expected_subsets = sets.totals["shingles"] * 5 * (101 - similarity.percent) / (100 + similarity.percent)
     shared = (
         shared_places(rows.withColumn("owner", F.xxhash64("text")), subsets, expected_subsets)
@@ -140,7 +165,7 @@ def _nodes(rows: DataFrame, sets: Staged, similarity: Similarity, partition: Uni
     mapped = derive(texts, partial(_bitmaps, similarity.shingle_words), "bitmap ARRAY<BIGINT>", drop=())
     nodes = stage(mapped.withColumn("node", F.monotonically_increasing_id()))
     suspects.discard()
-    return nodes
+    return sets, nodes
 
 
 def _bitmaps(width: int, batch: pa.RecordBatch) -> dict:
@@ -151,17 +176,25 @@ def _bitmaps(width: int, batch: pa.RecordBatch) -> dict:
     return {"bitmap": arrays.list_array(np.arange(batch.num_rows + 1) * _BITMAP_WORDS, words)}
 
 
-def _link_nodes(nodes: DataFrame, similarity: Similarity, partition: UniversePartition) -> DataFrame:
-    """A ``label`` for each ``node`` that has a link, equal within its connected group."""
-    index = _index(nodes, similarity, partition)
+def _probes_and_members(nodes: DataFrame, similarity: Similarity) -> tuple[Staged, Staged]:
+    """The lists that each ``node`` probes, and the nodes in each ``list`` that is probed."""
+    index = _index(nodes, similarity)
     probes = stage(_allocate(index.rows))
-    # A node without probes has no partner. The more its probes cost, the more typical it is of its family.
-    weights = stage(probes.rows.groupBy("node").agg(F.sum("cost").alias("weight")))
     listed = index.rows.selectExpr("key ^ bigint(is_deletion) AS list", "node")
-    members = stage(listed.join(probes.rows.select("list").distinct(), "list").join(weights.rows, "node"))
+    # A node without probes has no partner.
+    for key in ("list", "node"):
+        listed = listed.join(probes.rows.select(key).distinct(), key)
+    members = stage(listed)
     index.discard()
+    return probes, members
+
 
-    pivots = members.rows.groupBy("list").agg(F.expr("max(struct(weight, node)) AS pivot"))
+def _link_nodes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """A ``label`` for each ``node`` that has a link, equal within its connected group."""
+    probes, members = _probes_and_members(nodes, similarity)
+    # The more a node's probes cost, the more typical it is of its family.
+    weights = stage(probes.rows.groupBy("node").agg(F.sum("cost").alias("weight")))
+    pivots = members.rows.join(weights.rows, "node").groupBy("list").agg(F.expr("max(struct(weight, node)) AS pivot"))
     stars = probes.rows.join(pivots, "list").selectExpr("node", "pivot.node AS other", "pivot")
     tried = stage(_verify(stars.where("node != other").distinct(), nodes, similarity))
     leaders = stage(
@@ -179,12 +212,12 @@ def _link_nodes(nodes: DataFrame, similarity: Similarity, partition: UniversePar
     return labels
 
 
-def _index(nodes: DataFrame, similarity: Similarity, partition: UniversePartition) -> Staged:
+def _index(nodes: DataFrame, similarity: Similarity) -> Staged:
     """The nodes' subsets and deletions that can meet another, with the number of each kind under their ``key``."""
 
     def entries(are_deletions: bool) -> DataFrame:
         signed = nodes.select("node", "text").mapInArrow(
-            partial(_signatures, similarity.shingle_words, partition, are_deletions),
+            partial(_signatures, similarity.shingle_words, UniversePartition(similarity.percent), are_deletions),
             "key BIGINT, node BIGINT, band BIGINT, segment BIGINT, spare_units BIGINT",
         )
         return signed.withColumn("is_deletion", F.lit(are_deletions))
@@ -264,10 +297,11 @@ def _across_leaders(probes: DataFrame, members: DataFrame, leaders: DataFrame, p
 
 
 def _verify(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add ``is_linked`` to pairs ``(node, other)``."""
+    """Add ``is_linked`` and ``jaccard`` to pairs ``(node, other)``."""
     texts = nodes.select("node", "text")
     both = pairs.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
-    return derive(both, partial(_compare_texts, similarity), "is_linked BOOLEAN", drop=("text", "other_text"))
+    compare = partial(_compare_texts, similarity)
+    return derive(both, compare, "is_linked BOOLEAN, jaccard DOUBLE", drop=("text", "other_text"))
 
 
 def _compare_texts(similarity: Similarity, batch: pa.RecordBatch) -> dict:
@@ -276,9 +310,6 @@ def _compare_texts(similarity: Similarity, batch: pa.RecordBatch) -> dict:
         words = text.lower().split()
         return set(zip(*(words[step:] for step in range(min(similarity.shingle_words, len(words)))), strict=False))
 
-    def is_linked(first: set, second: set) -> bool:
-        common = len(first & second)
-        return 100 * common >= similarity.percent * (len(first) + len(second) - common)
-
     sides = (map(shingles, batch[name].cast(pa.binary()).to_pylist()) for name in ("text", "other_text"))
-    return {"is_linked": list(map(is_linked, *sides))}
+    common, total = np.array([(len(one & other), len(one) + len(other)) for one, other in zip(*sides, strict=True)]).T
+    return {"is_linked": 100 * common >= similarity.percent * (total - common), "jaccard": common / (total - common)}

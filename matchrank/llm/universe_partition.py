@@ -49,10 +49,6 @@ class UniversePartition:
 
     percent: int
 
-    def __post_init__(self) -> None:
-        if not 50 <= self.percent <= 100:
-            raise ValueError("The similarity must be from 50 to 100 percent")
-
     @cached_property
     def band_limits(self) -> np.ndarray:
         """The largest size in each band."""

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from matchrank.llm.arrays import mix
-from matchrank.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components
+from matchrank.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components, jaccard_pairs
 from matchrank.llm.universe_partition import UniversePartition
 from tests.compare import assert_rows
 from tests.llm.corpus import LONG_TEXT, prose, shingles, table
@@ -25,7 +26,7 @@ def brute_force(rows, similarity):
             for member in merged:
                 groups[member] = merged
     smallest = [min((rows[n][0] for n in group if rows[n][0] is not None), default=None) for group in groups]
-    return [(row[0], len(own), low, len(group)) for row, own, low, group in zip(rows, sets, smallest, groups, strict=True)]
+    return list(zip([doc_id for doc_id, _ in rows], map(len, sets), smallest, map(len, groups), strict=True))
 
 
 def families(seed):
@@ -65,9 +66,22 @@ def test_families_near_the_threshold(spark, small_buckets, similarity):
     assert_rows(jaccard_components(table(spark, rows), similarity), brute_force(rows, similarity))
 
 
+def test_all_links_and_their_counts(spark):
+    rows = [*families(3), (6000, None), (6001, "")]
+    links, members = jaccard_pairs(table(spark, rows))
+    digests, expected, counts = dict(members.select("doc_id", "digest").collect()), set(), Counter()
+    for (one, first), (other, second) in itertools.combinations([(i, shingles(text, 5)) for i, text in rows], 2):
+        if (common := len(first & second)) and 100 * common >= 80 * len(first | second):
+            counts.update([one, other])
+            expected.add((*sorted([digests[one], digests[other]]), common / len(first | second)))
+    assert_rows(links, [link for link in expected if link[2] < 1])
+    assert_rows(members.drop("digest"), [(doc_id, counts[doc_id]) for doc_id, _ in rows])
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(40, 300), prose(41, 300)
-    docs = table(spark, [(5, text), (3, text + " more"), (3, text + " more"), (None, text), (4, other), (6, None), (7, "")])
+    copies = [(5, text), (3, text + " more"), (3, text + " more"), (None, text)]
+    docs = table(spark, [*copies, (4, other), (6, None), (7, "")])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id", "text"), [(3, text + " more"), (4, other), (6, None), (7, "")])
