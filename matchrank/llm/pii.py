@@ -60,9 +60,8 @@ def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy
         .withColumn("document", F.monotonically_increasing_id()),
         documents="count(*)",
     )
-    terms = stage(
-        rows.select(F.explode(_terms_in(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("of_term"))
-    )
+    used = rows.select(F.explode(_terms_in("text")).alias("term"))
+    terms = stage(used.groupBy("term").agg(F.count("*").alias("of_term")))
     seen = sightings.rows.select("document", F.inline("mentions")).toDF("document", "entity", "context")
     entities = stage(seen.groupBy("entity").agg(F.count_distinct("document").alias("of_entity")))
     pairs = stage(
@@ -162,11 +161,13 @@ def _with_spans(rows: DataFrame, revealing: DataFrame, policy: DisclosurePolicy)
 
 def _without_covered_terms(spans: Column) -> Column:
     """``spans`` without the terms that lie within an identifier."""
+
+    def stands_alone(span: Column, reached: Column) -> Column:
+        return (span["kind"] != "term") | (span["end"] > F.coalesce(reached, F.lit(0)))
+
     return bind(
         running(spans["end"], F.greatest),
-        lambda reach: F.filter(
-            spans, lambda span, at: (span["kind"] != "term") | (span["end"] > F.coalesce(F.get(reach, at - 1), F.lit(0)))
-        ),
+        lambda reach: F.filter(spans, lambda span, at: stands_alone(span, F.get(reach, at - 1))),
     )
 
 

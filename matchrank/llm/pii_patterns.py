@@ -23,8 +23,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """The running sums or maxima of an array of non-negative integers, by doubling, in ``n log n`` steps."""
 
     def scan(start: Column) -> Column:
-        rounds = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(start), F.lit(1)))).cast("int"))
-        return F.aggregate(F.transform(rounds, lambda power: F.pow(2, power).cast("int")), start, double)
+        powers = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(start), F.lit(1)))).cast("int"))
+        return F.aggregate(F.transform(powers, lambda power: F.pow(2, power).cast("int")), start, double)
 
     def double(totals: Column, reach: Column) -> Column:
         return F.transform(totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - reach), F.lit(0))))

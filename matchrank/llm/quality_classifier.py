@@ -80,9 +80,8 @@ def train_quality(
     positives: DataFrame, unlabelled: DataFrame, training: QualityTraining = QualityTraining()
 ) -> QualityModel:
     """Fit to two tables of :func:`quality_features`. The prior is estimated on all their rows."""
-    good, mixed = (
-        bounded_sample(rows, training.most_documents).toArrow()["features"].to_numpy() for rows in (positives, unlabelled)
-    )
+    samples = (bounded_sample(rows, training.most_documents) for rows in (positives, unlabelled))
+    good, mixed = (sample.toArrow()["features"].to_numpy() for sample in samples)
     if not len(good) or not len(mixed):
         return QualityModel()
     good, mixed = np.stack(good).astype(np.float64), np.stack(mixed).astype(np.float64)

@@ -41,7 +41,7 @@ ODD_ROWS: list[Row] = [
     (9004, prose(2, 70)),
     (9004, prose(2, 70)),
     (9004, prose(3, 70)),
-    (9005, "İSTANBUL Straße ǅ 😀😀 漢字かな é \x00 ﻿<|endoftext|> <|ENDOFTEXT|>\r\n\r\nend\n"),
+    (9005, "İSTANBUL Straße ǅ 😀😀 漢字かな\u00a0e\u0301 \x00 \ufeff<|endoftext|> <|ENDOFTEXT|>\r\n\r\nend\n"),
     (9006, "a" * 3000),
     (2**40, LONG_TEXT),
 ]

@@ -59,7 +59,8 @@ def test_identifiers_match_plain_patterns(spark, sample_rows):
 
 def test_disclosure_follows_the_corpus_counts(spark):
     rows = office_corpus()
-    expected = [("quillfeather", 1 + math.log(8 / 9) / math.log((len(rows) + 1) / 8), "qui…"), ("zoo", 1.0, "[REMOVED]")]
+    disclosure = 1 + math.log(8 / 9) / math.log((len(rows) + 1) / 8)
+    expected = [("quillfeather", disclosure, "qui…"), ("zoo", 1.0, "[REMOVED]")]
     assert_rows(revealing_terms(table(spark, rows)), expected)
 
 

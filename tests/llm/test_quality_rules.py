@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from matchrank.llm.quality_rules import judge_quality, keep_quality_documents
+from matchrank.llm.queries import read_documents, read_labels
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, prose, table
 
@@ -52,7 +53,8 @@ def test_each_rule_removes_its_line(spark):
 
 def test_documents_that_lose_too_much_go(spark):
     menu = " | ".join(prose(21, 100).split())
-    docs = table(spark, [(1, f"{BODY}\n\n{prose(22, 20)}\n"), (2, f"Menu\n{BODY}"), (3, f"{BODY}\n{menu}")] + ODD_ROWS[:3])
+    rows = [(1, f"{BODY}\n\n{prose(22, 20)}\n"), (2, f"Menu\n{BODY}"), (3, f"{BODY}\n{menu}")]
+    docs = table(spark, rows + ODD_ROWS[:3])
     kept = keep_quality_documents(docs)
     assert kept.dtypes == docs.dtypes
     texts = {1: f"{BODY}\n\n{prose(22, 20)}\n", 2: BODY}
@@ -61,7 +63,7 @@ def test_documents_that_lose_too_much_go(spark):
 
 
 def test_verdicts_agree_with_the_labels(spark, test_data):
-    docs, labels = (spark.read.parquet(str(test_data / "sf0.01" / f"{name}.parquet")) for name in ("documents", "labels"))
+    docs, labels = read_documents(spark, test_data / "sf0.01"), read_labels(spark, test_data / "sf0.01")
     verdicts = rows_of(judge_quality(docs).where("n_words >= 50").join(labels, "doc_id").select("kept", "quality"))
     assert sum(row["kept"] == row["quality"] for row in verdicts) >= 0.98 * len(verdicts)
 
