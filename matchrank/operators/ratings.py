@@ -23,6 +23,9 @@ from matchrank.scaling.joins import JoinStrategy, lookup
 from matchrank.scaling.scratch import materialize, materialize_all, save_step
 from matchrank.sources.roles import KEYED_BY_ID
 
+# With fewer passes to go, running them all costs less than watching for the values to settle.
+_PASSES_WORTH_WATCHING = 5
+
 
 def shrunk_rating(alpha: float = ALPHA) -> Column:
     """The shrunk rating on a row of team statistics; null for no games and no shrinkage."""
@@ -72,14 +75,15 @@ def add_ratings(
     with Graph(edges, state, scope) as graph:
         unfinished = adjusted
         for step in itertools.count():
-            before = state.withColumns({f"{name}_before": F.col(name) for name in unfinished})
+            # Once a pass has changed no value, neither will any later one.
+            watched = [name for name, spec in unfinished.items() if spec.passes - step > _PASSES_WORTH_WATCHING]
+            before = state.withColumns({f"{name}_before": F.col(name) for name in watched})
             state = _schedule_pass(graph, before, unfinished)
             unfinished = {name: spec for name, spec in unfinished.items() if step + 1 < spec.passes}
             if unfinished:
-                # Once a pass has changed no value, neither will any later one.
-                moves = {name: f"count_if(NOT {name} <=> {name}_before)" for name in unfinished}
+                moves = {name: f"count_if(NOT {name} <=> {name}_before)" for name in watched}
                 state, moved = save_step(state, step, **moves)
-                unfinished = {name: spec for name, spec in unfinished.items() if moved[name]}
+                unfinished = {name: spec for name, spec in unfinished.items() if moved.get(name) != 0}
             if not unfinished:
                 break
         return materialize(_with_new_values(rated, state, keys, list(adjusted)))
