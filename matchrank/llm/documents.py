@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # Ids may be null or repeated, so results find their rows by id and text together.
 ROW_KEY = ("doc_id", "text_hash")
 
+_BITMAP_WORDS = 1 << 20
+
 
 def id_and_text(docs: DataFrame, carry: bool = False) -> DataFrame:
     """``doc_id`` and ``text``. With ``carry``, all columns but the text ride along in the struct ``carried``."""
@@ -31,6 +33,19 @@ def attach(rows: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     return with_text_hash(rows).join(renamed, same_row, how).drop("_doc_id", "_text_hash")
 
 
+def select_few(rows: DataFrame, results: DataFrame) -> DataFrame:
+    """:func:`attach` as an inner join, for stored ``results`` that cover a small part of ``rows``.
+
+    A bitmap of their text hashes keeps most other texts out of the shuffle. It is broadcast, and has a fixed
+    number of words; with very many results it merely lets more texts through.
+    """
+    word = F.expr(f"pmod(shiftright(text_hash, 6), {_BITMAP_WORDS}) AS _word")
+    bit = "shiftleft(1L, int(text_hash & 63))"
+    bitmap = F.broadcast(results.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _bits")))
+    likely = with_text_hash(rows).select("*", word).join(bitmap, "_word").where(f"_bits & {bit} != 0")
+    return attach(likely.select(*rows.columns), results, "inner")
+
+
 def restore(rows: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
     """The columns of ``docs`` again, from ``rows`` that carry them, with a new ``text``.
 

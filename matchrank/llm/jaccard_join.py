@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchrank.llm import arrays
-from matchrank.llm.documents import ROW_KEY, attach, id_and_text, restore, with_text_hash
+from matchrank.llm.documents import ROW_KEY, attach, id_and_text, restore, select_few, with_text_hash
 from matchrank.llm.exchange import shared_places
 from matchrank.llm.staging import Staged, discard, stage
 from matchrank.llm.texts import derive, shingle_sets, slices
@@ -161,7 +161,7 @@ def _sets_and_nodes(rows: DataFrame, similarity: Similarity) -> tuple[Staged, St
         .select(*ROW_KEY, "digest", "n_shingles")
         .distinct()
     )
-    texts = attach(rows, suspects.rows, "inner").dropDuplicates(["digest"]).select("digest", "n_shingles", "text")
+    texts = select_few(rows, suspects.rows).dropDuplicates(["digest"]).select("digest", "n_shingles", "text")
     mapped = derive(texts, partial(_bitmaps, similarity.shingle_words), "bitmap ARRAY<BIGINT>", drop=())
     nodes = stage(mapped.withColumn("node", F.monotonically_increasing_id()))
     suspects.discard()
