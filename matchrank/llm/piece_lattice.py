@@ -38,8 +38,8 @@ _COST_UNITS = 1 << 16
 _BEFORE = f"best[int(shiftright(edge, {_STOP}) + (shiftright(edge, {_LENGTH}) & 63)) - 64]"
 _EXTENDED = f"({_BEFORE} & {-1 << _COST}L) + (edge & {(1 << _STOP) - 1}L)"
 _VITERBI = f"""aggregate(edges, array(0L), (best, edge) -> CASE
-    WHEN size(best) = shiftright(edge, {_STOP}) THEN concat(best, array({_EXTENDED}))
-    WHEN {_EXTENDED} < element_at(best, -1) THEN concat(slice(best, 1, size(best) - 1), array({_EXTENDED}))
+    WHEN size(best) = shiftright(edge, {_STOP}) THEN array_append(best, {_EXTENDED})
+    WHEN {_EXTENDED} < element_at(best, -1) THEN array_append(slice(best, 1, size(best) - 1), {_EXTENDED})
     ELSE best END)"""
 
 # A path is the place that it has reached, followed by the ids from there on.
@@ -48,11 +48,11 @@ _BACKTRACK = f"""aggregate(
     array(size(best) - 1),
     (path, stop) -> if(
         stop = path[0],
-        concat(
+        flatten(array(
             array(stop + int(shiftright(best[stop], {_LENGTH}) & 63) - 64),
             if(best[stop] & {_NO_ID} = {_NO_ID}, {{unknown}}, array(int(best[stop] & {_NO_ID}))),
             slice(path, 2, size(path))
-        ),
+        )),
         path
     ),
     path -> slice(path, 2, size(path))
