@@ -3,6 +3,9 @@
 Each distinct word of the corpus is segmented once, in SQL: its substrings are joined to the table of pieces, the
 edges are grouped by word, and ``aggregate`` folds Viterbi over them. The ids then go back to the documents. Those
 of the most frequent words are broadcast, up to a fixed size, and those of all other words come by a join.
+
+A BPE model has no likelihoods to add up. There a step is either allowed or not, as :mod:`matchrank.llm.piece_merges`
+works out, and the longest allowed edge wins each place.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from matchrank.llm import arrays
 from matchrank.llm.documents import ROW_KEY, attach, id_and_text, with_text_hash
+from matchrank.llm.piece_merges import merge_conditions
 from matchrank.llm.piece_model import LONGEST_WORD, PieceModel, WordSplitter
 from matchrank.llm.staging import Staged, settings, stage
 from matchrank.llm.texts import SLICE_BYTES, derive, slices
@@ -42,6 +46,16 @@ _VITERBI = f"""aggregate(edges, array(0L), (best, edge) -> CASE
     WHEN {_EXTENDED} < element_at(best, -1) THEN array_append(slice(best, 1, size(best) - 1), {_EXTENDED})
     ELSE best END)"""
 
+# With a BPE model, an edge holds its length and its number where the cost would be. Its guard sorts alike: the stop
+# (9 bits), the length (8), how far to look back (6), and the size (20) and the start (20) of the range of numbers.
+_GUARD_LENGTH, _BACK, _RANGE = 46, 40, 20
+_LOOKED_BACK = f"element_at(best, -1 - int(shiftright(step.guards, {_BACK}) & 63))"
+_GUARDED_VITERBI = f"""aggregate(arrays_zip(edges, guards), array(0L), (best, step) -> CASE
+    WHEN size(best) = shiftright(step.edges, {_STOP}) THEN array_append(best, step.edges)
+    WHEN ((shiftright({_LOOKED_BACK}, {_COST}) - step.guards) & {_NO_ID})
+        <= (shiftright(step.guards, {_RANGE}) & {_NO_ID}) THEN array_append(slice(best, 1, size(best) - 1), step.edges)
+    ELSE best END)"""
+
 # A path is the place that it has reached, followed by the ids from there on.
 _BACKTRACK = f"""aggregate(
     sequence(size(best) - 1, 1, -1),
@@ -64,35 +78,35 @@ _BYTE_FALLBACK = """transform(
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The distinct rows of ``words`` with the ``ids`` of the likeliest pieces of their non-empty ``word``.
+    """The distinct rows of ``words`` with the ``ids`` of the pieces of their non-empty ``word``.
 
-    Scores count to 16 binary places; of equally likely paths, the one with the longer last piece wins. A character
-    without a piece becomes its bytes' ids or, if the model has none, the unknown id. A word has at most
-    :data:`LONGEST_WORD` characters. The broadcast table of pieces is as large as the model file.
+    A BPE model gives the pieces of its merges. A unigram model gives the likeliest ones: scores count to 16 binary
+    places, and of equally likely paths, the one with the longer last piece wins. A character without a piece
+    becomes its bytes' ids or, if the model has none, the unknown id. A word has at most :data:`LONGEST_WORD`
+    characters. The broadcast table of pieces is as large as the model file.
     """
-    lengths, scores = pc.utf8_length(model.pieces["piece"]).to_numpy(), model.pieces["score"].to_numpy()
-    if lengths.max() > 64 or len(model.surfaces) > _NO_ID or not -4000 < model.unknown_score < scores.max() <= 0:
-        raise ValueError("The model's pieces, ids or scores do not fit into an edge")
-
-    def edge(score: np.ndarray | float, length: np.ndarray | int, number: np.ndarray | int) -> np.ndarray:
-        return np.int64(np.rint(-score * _COST_UNITS)) << _COST | (64 - length) << _LENGTH | number
-
-    pieces = pa.table({"piece": model.pieces["piece"], "edge": edge(scores, lengths, model.pieces["id"].to_numpy())})
+    longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
+    if longest > 64 or len(model.surfaces) > _NO_ID:
+        raise ValueError("The model's pieces or ids do not fit into an edge")
+    pieces, of_unknown = _merge_edges(model) if model.is_bpe else _scored_edges(model)
     stops = f"sequence(1, if(length(word) > {LONGEST_WORD}, raise_error('A word is too long'), length(word)))"
-    edges = f"shiftleft(bigint(_stop), {_STOP}) | ifnull(edge, {edge(model.unknown_score, 1, _NO_ID)}L)"
+    in_order = [
+        F.expr(f"sort_array(collect_list(shiftleft(bigint(_stop), {_STOP}) | ifnull({name}, {value}L))) AS {name}s")
+        for name, value in of_unknown.items()
+    ]
     lattices = (
         words.where("word != ''")
         .withColumn("_stop", F.expr(f"explode({stops})"))
-        .withColumn("_tail", F.expr(f"right(left(word, _stop), {lengths.max()})"))
-        .withColumn("_first", F.expr(f"explode(sequence(1, least(_stop, {lengths.max()})))"))
+        .withColumn("_tail", F.expr(f"right(left(word, _stop), {longest})"))
+        .withColumn("_first", F.expr(f"explode(sequence(1, least(_stop, {longest})))"))
         .join(F.broadcast(words.sparkSession.createDataFrame(pieces)), F.expr("substr(_tail, _first) = piece"), "left")
-        .where(f"edge IS NOT NULL OR _first = least(_stop, {lengths.max()})")
+        .where(f"edge IS NOT NULL OR _first = least(_stop, {longest})")
         .groupBy(*words.columns)
-        .agg(F.expr(f"sort_array(collect_list({edges})) AS edges"))
+        .agg(*in_order)
     )
     byte_ids = ", ".join(map(str, model.byte_ids))
     unknown = _BYTE_FALLBACK.format(byte_ids=byte_ids) if byte_ids else f"array({model.unknown_id})"
-    folded = lattices.withColumn("best", F.expr(_VITERBI))
+    folded = lattices.withColumn("best", F.expr(_GUARDED_VITERBI if model.is_bpe else _VITERBI))
     return folded.selectExpr(*words.columns, f"{_BACKTRACK.format(unknown=unknown)} AS ids")
 
 
@@ -128,6 +142,31 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return derive(encoded, lambda batch: {"text": decode(batch["ids"])}, "text STRING")
 
 
+def _edge(cost: np.ndarray | int, length: np.ndarray | int, piece_id: np.ndarray | int) -> np.ndarray:
+    return np.int64(cost) << _COST | (64 - length) << _LENGTH | piece_id
+
+
+def _scored_edges(model: PieceModel) -> tuple[pa.Table, dict[str, int]]:
+    """The ``edge`` of each ``piece`` of a unigram model, and that of an unknown character."""
+    lengths, scores = pc.utf8_length(model.pieces["piece"]).to_numpy(), model.pieces["score"].to_numpy()
+    if not -4000 < model.unknown_score < scores.max() <= 0:
+        raise ValueError("The model's scores do not fit into an edge")
+    edges = _edge(np.rint(-scores * _COST_UNITS), lengths, model.pieces["id"].to_numpy())
+    unknown = _edge(round(-model.unknown_score * _COST_UNITS), 1, _NO_ID)
+    return pa.table({"piece": model.pieces["piece"], "edge": edges}), {"edge": unknown}
+
+
+def _merge_edges(model: PieceModel) -> tuple[pa.Table, dict[str, int]]:
+    """The ``edge`` and ``guard`` of each ``piece`` of a BPE model, and those of an unknown character."""
+    names, ids, scores = (model.pieces[name].to_pylist() for name in ("piece", "id", "score"))
+    pieces, *conditions = zip(*merge_conditions(dict(zip(names, scores, strict=True))), strict=True)
+    length, number, back, low, high = np.array([list(map(len, pieces)), *conditions], np.int64)
+    id_of = dict(zip(names, ids, strict=True))
+    edges = _edge(length << _LENGTH | number, length, np.array([id_of.get(piece, _NO_ID) for piece in pieces]))
+    guards = length << _GUARD_LENGTH | back << _BACK | (high - low) << _RANGE | low
+    return pa.table({"piece": pieces, "edge": edges, "guard": guards}), {"edge": _edge(0, 1, _NO_ID), "guard": 0}
+
+
 def _lexicon(rows: DataFrame, model: PieceModel, rules: Broadcast) -> Staged:
     """Every distinct ``word``, its ``count`` and its ``ids``."""
     tallies = rows.select("text").mapInArrow(partial(_tally_words, rules), "word STRING, count BIGINT")

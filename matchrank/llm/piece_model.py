@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -32,8 +31,8 @@ _SPLIT_BYTES = 1 << 17
 class PieceModel:
     """What encoding and decoding need of a model file.
 
-    ``pieces`` has ``piece``, ``id`` and ``score``, a log probability. A BPE model stores merge ranks instead;
-    these become log probabilities by Zipf's law, so its segmentations are valid but not those of its merges.
+    ``pieces`` has ``piece``, ``id`` and ``score``. A unigram model's scores are log probabilities. Those of a BPE
+    model are whole numbers, which give the order of its merges.
     """
 
     proto: bytes
@@ -43,6 +42,7 @@ class PieceModel:
     byte_ids: tuple[int, ...]
     surfaces: pa.Array
     adds_space: bool
+    is_bpe: bool
 
     @classmethod
     def load(cls, model_file: PathLike) -> PieceModel:
@@ -53,8 +53,6 @@ class PieceModel:
         special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
         plain = [number for number in ids if not any(test(number) for test in special)]
         scores = [model.get_score(number) for number in plain]
-        if all(score.is_integer() for score in scores):
-            scores = [-math.log(rank * math.log(len(plain) + 2)) for rank in range(1, len(plain) + 1)]
         byte_ids = tuple(model.piece_to_id(f"<0x{value:02X}>") for value in range(256))
         return cls(
             proto,
@@ -64,6 +62,7 @@ class PieceModel:
             byte_ids if all(map(model.is_byte, byte_ids)) else (),
             pa.array([_surface(model, number) for number in ids], pa.binary()),
             model.normalize("a").startswith(SPACE_MARK),
+            all(score.is_integer() for score in scores),
         )
 
     def joined_pairs(self) -> np.ndarray:

@@ -4,10 +4,12 @@ import random
 import struct
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from matchrank.llm.piece_lattice import decode_pieces, encode_pieces
+from matchrank.llm.piece_merges import merge_conditions
 from matchrank.llm.piece_model import SPACE_MARK, PieceModel
 from matchrank.llm.queries import PIECE_MODEL, tokenizer_file
 from tests.compare import assert_rows, rows_of
@@ -44,6 +46,27 @@ def test_a_unigram_model_gives_the_ids_of_the_library(spark, as_if_large, tmp_pa
     assert_rows(encoded.select("doc_id", "ids"), [(doc_id, library.encode(text or "")) for doc_id, text in rows])
 
 
+def test_a_bpe_model_gives_the_ids_of_the_library(spark, test_data):
+    model, chance = PieceModel.load(tokenizer_file(PIECE_MODEL)), random.Random(0)
+    library, pieces = SentencePieceProcessor(model_proto=model.proto), model.pieces["piece"].to_pylist()
+    texts = pq.read_table(test_data / "sf0.001" / "documents.parquet")["text"].to_pylist()
+    # Made-up junk in which merges compete: pieces run together, runs of one character, and few letters at random.
+    texts += ["".join(chance.choices(pieces, k=40)).replace(SPACE_MARK, "") for _ in range(200)]
+    texts += [f"a{character * length}b" for character in " =-.a*" for length in range(1, 70)]
+    texts += ["".join(chance.choices("aelns ", k=200)) for _ in range(100)] + ["😀 \x00\tü漢字", "", None]
+    encoded = encode_pieces(table(spark, list(enumerate(texts))), model, 50_000)
+    assert_rows(encoded.select("doc_id", "ids"), [(n, library.encode(text or "")) for n, text in enumerate(texts)])
+
+
+def test_pieces_that_merging_cannot_reach_are_left_out():
+    assert {merge.piece for merge in merge_conditions({"ab": -1, "xyz": -2})} == {*"abxyz", "ab"}
+
+
+def test_a_piece_that_merges_before_its_half_is_refused():
+    with pytest.raises(ValueError, match="before its halves"):
+        merge_conditions({"abc": -1, "ab": -2})
+
+
 def test_samples_and_odd_rows_come_back_exactly(spark, sample_rows):
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
     decoded = rows_of(decode_pieces(encode_pieces(table(spark, sample_rows), model, 100_000, verify=True), model))
