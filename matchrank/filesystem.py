@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 PathLike = str | os.PathLike
 
+# What Spark puts into the folder of a table, as a glob.
+_TABLE_ENTRIES = "{_SUCCESS,_temporary,part-*,*=*,.*.crc,.spark-staging-*}"
+
 
 def child(folder: PathLike, *names: str) -> str:
     """The path of ``names`` below ``folder``. Unlike ``pathlib``, this keeps a URI's ``//``."""
@@ -29,8 +32,9 @@ def exists(spark: SparkSession, path: PathLike) -> bool:
 def replaceable(spark: SparkSession, path: PathLike) -> str:
     """``path``, once it is certain that writing a table there replaces nothing but an earlier table."""
     file_system, location = hadoop_path(spark, path)
-    if file_system.exists(location) and len(file_system.listStatus(location)) > 0:
-        if not file_system.globStatus(location.suffix("/{_SUCCESS,_temporary,part-*,*=*}")):
+    if file_system.exists(location):
+        of_table = file_system.globStatus(location.suffix(f"/{_TABLE_ENTRIES}")) or []
+        if len(of_table) < len(file_system.listStatus(location)):
             raise FileExistsError(f"{child(path)} is not a table that Spark has written, so it is not replaced")
     return child(path)
 
