@@ -1,7 +1,7 @@
 """Information-theoretic sanitisation of personal data (after Sánchez and Batet, 2016), in SQL functions alone.
 
 The protected entities are the identifiers in the corpus, and any names that the caller lists. Hiding an entity
-is not enough if a term beside it gives it away. An entity c holds ``-log P(c)`` of information, and a term t
+is not enough if a term in its documents gives it away. An entity c holds ``-log P(c)`` of information, and a term t
 discloses ``PMI(c; t) = log(P(c | t) / P(c))`` of it. Their ratio, the *disclosure*, is 1 if the term never
 appears away from the entity. The probabilities are shares of all documents of the corpus.
 
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchrank.llm.documents import ROW_KEY, attach, id_and_text, restore, with_text_hash
+from matchrank.llm.documents import ROW_KEY, attach, id_and_text, restore, select_few, with_text_hash
 from matchrank.llm.pii_patterns import IDENTIFIERS, Identifier, bind, find_matches, running
 from matchrank.llm.staging import discard, stage
 from matchrank.scaling.joins import lookup
@@ -31,9 +31,10 @@ REMOVED = "[REMOVED]"
 class DisclosurePolicy:
     """What is protected, and when a term counts as revealing.
 
-    A term must reach ``threshold`` for some entity, and have been seen beside it in ``min_contexts`` different
-    contexts: one sighting, however often it was copied, proves nothing. ``names`` are matched as whole words in
-    any case. A term is generalised to its first ``stem_letters``.
+    A term must reach ``threshold`` for some entity, and have been seen with it in ``min_contexts`` different
+    texts, at any distance: one sighting, however often it was copied, proves nothing. A word of the entity itself
+    is seen only where it stands outside identifiers. ``names`` are matched as whole words in any case. A term is
+    generalised to its first ``stem_letters``.
     """
 
     threshold: float = 0.9
@@ -53,34 +54,45 @@ class DisclosurePolicy:
 def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """Each revealing ``term`` in lower case, with its highest ``disclosure`` and its ``replacement``."""
     rows = _valid_texts(docs)
-    mentions = _mentions(F.col("text"), policy)
-    sightings = stage(
-        rows.select(F.transform(mentions, lambda m: F.struct(F.lower(m["value"]).alias("entity"), m["context"])))
-        .toDF("mentions")
-        .withColumn("document", F.monotonically_increasing_id()),
-        documents="count(*)",
-    )
+    mentioned = F.array_distinct(F.transform(_mentions(F.col("text"), policy), lambda match: F.lower(match["value"])))
+    sightings = stage(with_text_hash(rows).select(*ROW_KEY, mentioned.alias("entities")), documents="count(*)")
+
+    def disclosure(of_both: str, of_term: str) -> Column:
+        content = F.log((sightings.totals["documents"] + 1) / F.col("of_entity"))
+        return 1 + F.log(F.col(of_both) / F.col(of_term)) / content
+
     used = rows.select(F.explode(_terms_in("text")).alias("term"))
     terms = stage(used.groupBy("term").agg(F.count("*").alias("of_term")))
-    seen = sightings.rows.select("document", F.inline("mentions")).toDF("document", "entity", "context")
-    entities = stage(seen.groupBy("entity").agg(F.count_distinct("document").alias("of_entity")))
+    seen = sightings.rows.select(*ROW_KEY, F.explode("entities").alias("entity"))
+    entities = stage(
+        seen.groupBy("entity")
+        .agg(F.count("*").alias("of_entity"), F.count_distinct("text_hash").alias("contexts"))
+        .where(F.col("contexts") >= policy.min_contexts)
+    )
+    holders = stage(
+        lookup(seen, entities.rows, ["entity"], how="inner")
+        .groupBy(*ROW_KEY)
+        .agg(F.collect_set(F.struct("entity", "of_entity")).alias("entities"))
+    )
+    commonest = holders.rows.select(*ROW_KEY, F.array_max("entities.of_entity").alias("of_entity"))
+    held = stage(_by_term(select_few(rows, commonest), policy).select(*ROW_KEY, "of_entity", "term", "is_outside"))
+    # A pair is in no more documents than its entity, which bounds its disclosure. A document's commonest entity
+    # has the highest bound, so most terms go before any pair is formed.
+    can_reveal = (disclosure("of_entity", "of_term") >= policy.threshold) & (F.col("of_term") >= policy.min_contexts)
+    candidates = stage(lookup(held.rows, terms.rows, ["term"], how="inner").where(can_reveal).drop("of_entity"))
+    is_seen = F.col("is_outside") | ~F.array_contains(_terms_in("entity"), F.col("term"))
     pairs = stage(
-        seen.select("document", "entity", F.xxhash64("context").alias("context"), F.explode(_terms_in("context")))
-        .groupBy("entity", F.col("col").alias("term"))
-        .agg(F.count_distinct("document").alias("of_both"), F.count_distinct("context").alias("contexts"))
+        lookup(candidates.rows, holders.rows, ROW_KEY, how="inner")
+        .select("text_hash", "term", "of_term", "is_outside", F.inline("entities"))
+        .where(can_reveal)
+        .groupBy("entity", "of_entity", "term", "of_term")
+        .agg(F.count("*").alias("of_both"), F.count_distinct(F.when(is_seen, F.col("text_hash"))).alias("contexts"))
         .where(F.col("contexts") >= policy.min_contexts)
     )
     stem = F.left("term", F.lit(policy.stem_letters)).alias("stem")
     # A stem is in at least as many documents as its most frequent term, which bounds what it can disclose.
     stems = stage(terms.rows.groupBy(stem).agg(F.max("of_term").alias("of_stem")))
-    counted = pairs.rows.select("*", stem)
-    for counts, key in ((entities, "entity"), (terms, "term"), (stems, "stem")):
-        counted = counted.join(counts.rows, key)
-
-    def disclosure(of_both: str, of_term: str) -> Column:
-        content = F.log((sightings.totals["documents"] + 1) / F.col("of_entity"))
-        return 1 + F.log(F.col(of_both) / F.col(of_term)) / content
-
+    counted = pairs.rows.select("*", stem).join(stems.rows, "stem")
     is_stem_safe = F.max(disclosure("of_entity", "of_stem")) < policy.threshold
     can_generalise = is_stem_safe & (F.col("stem") != F.col("term"))
     revealing = stage(
@@ -93,7 +105,7 @@ def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy
         )
         .drop("stem")
     )
-    discard(sightings, terms, entities, pairs, stems)
+    discard(sightings, terms, entities, holders, held, candidates, pairs, stems)
     return revealing.rows
 
 
@@ -124,6 +136,24 @@ def _terms_in(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
 
+def _by_term(rows: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """``rows`` once per distinct ``term`` of their whole text, and whether it ever ``is_outside`` the identifiers."""
+
+    def blank(match: Column) -> Column:
+        return F.struct(*[match[name].alias(name) for name in ("first_byte", "value")], F.lit(" ").alias("replacement"))
+
+    def marked(terms: Column, is_outside: bool) -> Column:
+        return F.transform(terms, lambda term: F.struct(term.alias("term"), F.lit(is_outside).alias("is_outside")))
+
+    def split(terms: Column) -> Column:
+        sides = terms["all"], terms["outside"]
+        return F.concat(marked(F.array_intersect(*sides), True), marked(F.array_except(*sides), False))
+
+    blanked = rows.withColumn("spans", F.sort_array(F.transform(_mentions(F.col("text"), policy), blank)))
+    terms = F.struct(_terms_in("text").alias("all"), _terms_in(_sanitised()).alias("outside"))
+    return blanked.select(*rows.columns, F.inline(bind(terms, split)))
+
+
 def _mentions(text: Column, policy: DisclosurePolicy) -> Column:
     """The matches of all identifiers, each with the ``rank`` of its kind."""
     ranked = [_ranked(identifier.find(text), rank) for rank, identifier in enumerate(policy.identifiers)]

@@ -8,10 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MATCH_TYPE = "STRUCT<start: INT, end: INT, first_byte: INT, value: STRING, context: STRING>"
-
-# A match's context is the text on either side, up to the next match or so many characters.
-CONTEXT_CHARACTERS = 200
+MATCH_TYPE = "STRUCT<start: INT, end: INT, first_byte: INT, value: STRING>"
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -48,7 +45,6 @@ def find_matches(text: Column, pattern: Column) -> Column:
             ends["characters"][at].alias("end"),
             (ends["bytes"][at] - F.octet_length(value)).alias("first_byte"),
             value.alias("value"),
-            _context(found["gaps"][at], found["gaps"][at + 1]).alias("context"),
         )
 
     return bind(
@@ -60,15 +56,6 @@ def find_matches(text: Column, pattern: Column) -> Column:
     )
 
 
-def _context(before: Column, after: Column) -> Column:
-    """The text around a match, without the words that the limit would cut."""
-    limit = F.lit(CONTEXT_CHARACTERS)
-    tail = F.regexp_replace(F.right(before, limit), r"^\S++", "")
-    head = F.regexp_replace(F.left(after, limit), r"(?<!\S)\S++\z", "")
-    sides = (F.when(F.length(gap) > limit, cut).otherwise(gap) for gap, cut in ((before, tail), (after, head)))
-    return F.concat_ws(" ", *sides)
-
-
 @dataclass(frozen=True)
 class Identifier:
     """A ``kind`` of personal data: the matches of ``pattern`` that pass ``is_valid``. Each contains ``hint``."""

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -64,6 +65,38 @@ def test_disclosure_follows_the_corpus_counts(spark):
     assert_rows(revealing_terms(table(spark, rows)), expected)
 
 
+def test_a_term_reveals_from_anywhere_in_the_document(spark):
+    body = prose(0, 200)
+    letters = [(n, f"Quillfeather, letter {n}. {body} qf@example.org") for n in range(50)]
+    docs = table(spark, letters + [(n, f"Quiet letter. {body}") for n in range(50, 200)])
+    assert_rows(revealing_terms(docs), [("quillfeather", 1.0, "qui…")])
+    assert sanitise_documents(docs).where("doc_id = 7").first()["text"] == f"qui…, letter 7. {body} [EMAIL]"
+
+
+def test_disclosure_matches_plain_document_shares(spark, as_if_large):
+    rows = [(n, f"Marrowby {prose(n, 90)} room 12, card 4111 1111 1111 1111") for n in range(6)]
+    rows += [(None, f"{'Thistle ' * (n < 13)}{prose(n, 90)} thistle@example.org 10.0.0.{n % 2}") for n in range(10, 30)]
+    rows += rows[:8] + [(n, prose(n, 90)) for n in range(100, 130)]
+    of_term, of_entity, of_both, contexts = Counter(), Counter(), Counter(), defaultdict(set)
+    for _, text in rows:
+        entities = {text[start:end] for _, start, end in plain_spans(text)}
+        rest = re.sub("|".join(map(re.escape, entities)), " ", text)
+        terms, outside = (set(re.findall(r"[^\W\d]+", part.lower())) for part in (text, rest))
+        of_term.update(terms)
+        of_entity.update(entities)
+        for entity, term in ((entity, term) for entity in entities for term in terms):
+            of_both[entity, term] += 1
+            if term in outside or term not in entity:
+                contexts[entity, term].add(text)
+    expected = {}
+    for (entity, term), texts in contexts.items():
+        disclosure = 1 + math.log(of_both[entity, term] / of_term[term]) / math.log((len(rows) + 1) / of_entity[entity])
+        if len(texts) >= 3 and disclosure >= expected.get(term, 0.9):
+            expected[term] = disclosure
+    assert expected["marrowby"] == expected["thistle"] == 1
+    assert_rows(revealing_terms(table(spark, rows)).drop("replacement"), expected.items())
+
+
 def test_revealing_terms_go_and_clean_texts_stay(spark, as_if_large):
     extra = [(600, "é😀 +4111 1111 1111 11 or zoo@10.0.0.1, Ada Example's."), *ODD_ROWS[:3]]
     docs = table(spark, office_corpus() + extra)
