@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from matchrank.llm import arrays
 from matchrank.llm.documents import ROW_KEY, attach, id_and_text, with_text_hash
 from matchrank.llm.piece_merges import merge_conditions
-from matchrank.llm.piece_model import LONGEST_WORD, PieceModel, WordSplitter
+from matchrank.llm.piece_model import PieceModel, WordSplitter
 from matchrank.llm.staging import Staged, settings, stage
 from matchrank.llm.texts import SLICE_BYTES, derive, slices
 
@@ -37,11 +37,16 @@ _MOST_TALLIED_WORDS = 1_000_000
 _STOP, _COST, _LENGTH, _NO_ID = 54, 26, 20, (1 << 20) - 1
 _COST_UNITS = 1 << 16
 
+# A fold's cost grows with the square of its length, so a longer word is folded in windows of this many characters.
+# They overlap by as many places as an edge can reach back, and each takes those states over from the one before.
+_WINDOW, _CARRIED = 511, 64
+_STRIDE = _WINDOW + 1 - _CARRIED
+
 # Edges come in order of their stop. ``best[n]`` is the last edge of the cheapest path to n, with that path's cost
 # in the place of stop and cost. An edge either opens the next place or competes for the last one.
 _BEFORE = f"best[int(shiftright(edge, {_STOP}) + (shiftright(edge, {_LENGTH}) & 63)) - 64]"
 _EXTENDED = f"({_BEFORE} & {-1 << _COST}L) + (edge & {(1 << _STOP) - 1}L)"
-_VITERBI = f"""aggregate(edges, array(0L), (best, edge) -> CASE
+_VITERBI = f"""aggregate({{steps}}, {{start}}, (best, edge) -> CASE
     WHEN size(best) = shiftright(edge, {_STOP}) THEN array_append(best, {_EXTENDED})
     WHEN {_EXTENDED} < element_at(best, -1) THEN array_append(slice(best, 1, size(best) - 1), {_EXTENDED})
     ELSE best END)"""
@@ -49,31 +54,47 @@ _VITERBI = f"""aggregate(edges, array(0L), (best, edge) -> CASE
 # With a BPE model, an edge holds its length and its number where the cost would be. Its guard sorts alike: the stop
 # (9 bits), the length (8), how far to look back (6), and the size (20) and the start (20) of the range of numbers.
 _GUARD_LENGTH, _BACK, _RANGE = 46, 40, 20
+_ZIPPED = "cast(arrays_zip({steps}.edges, {steps}.guards) AS ARRAY<STRUCT<edges: BIGINT, guards: BIGINT>>)"
 _LOOKED_BACK = f"element_at(best, -1 - int(shiftright(step.guards, {_BACK}) & 63))"
-_GUARDED_VITERBI = f"""aggregate(arrays_zip(edges, guards), array(0L), (best, step) -> CASE
+_GUARDED_VITERBI = f"""aggregate({{steps}}, {{start}}, (best, step) -> CASE
     WHEN size(best) = shiftright(step.edges, {_STOP}) THEN array_append(best, step.edges)
     WHEN ((shiftright({_LOOKED_BACK}, {_COST}) - step.guards) & {_NO_ID})
         <= (shiftright(step.guards, {_RANGE}) & {_NO_ID}) THEN array_append(slice(best, 1, size(best) - 1), step.edges)
     ELSE best END)"""
 
+# Costs that are carried into a window count from the lowest of them, so they fit their bits in a word of any length.
+_LAST_STATES = f"slice(element_at(folded, -1), {_STRIDE + 1}, {_CARRIED})"
+_REBASED_STATES = f"transform({_LAST_STATES}, state -> state - (array_min({_LAST_STATES}) & {-1 << _COST}L))"
+_WINDOWED_VITERBI = """aggregate(
+    parts, cast(array() AS ARRAY<ARRAY<BIGINT>>), (folded, part) -> array_append(folded, {fold})
+)"""
+
 # A path is the place that it has reached, followed by the ids from there on.
 _BACKTRACK = f"""aggregate(
-    sequence(size(best) - 1, 1, -1),
-    array(size(best) - 1),
+    sequence(size({{best}}) - 1, {{first}}, -1),
+    array({{last}}),
     (path, stop) -> if(
         stop = path[0],
         flatten(array(
-            array(stop + int(shiftright(best[stop], {_LENGTH}) & 63) - 64),
-            if(best[stop] & {_NO_ID} = {_NO_ID}, {{unknown}}, array(int(best[stop] & {_NO_ID}))),
+            array(stop + int(shiftright({{best}}[stop], {_LENGTH}) & 63) - 64),
+            if({{best}}[stop] & {_NO_ID} = {_NO_ID}, {{unknown}}, array(int({{best}}[stop] & {_NO_ID}))),
             slice(path, 2, size(path))
         )),
         path
-    ),
-    path -> slice(path, 2, size(path))
+    )
 )"""
 
+# From the last window to the first, the path goes on at the place where it left the one after.
+_WINDOWED_BACKTRACK = f"""aggregate(
+    sequence(size(bests) - 1, 0, -1),
+    array(array(size(element_at(bests, -1)) - 1 - {_STRIDE})),
+    (paths, _part) -> array_prepend(paths, {{path}}),
+    paths -> flatten(transform(paths, path -> slice(path, 2, size(path))))
+)"""
+_FIRST_STOP = f"if(_part = 0, 1, {_CARRIED})"
+
 _BYTE_FALLBACK = """transform(
-    regexp_extract_all(hex(substr(word, stop, 1)), '..', 0), byte -> array({byte_ids})[int(conv(byte, 16, 10))]
+    regexp_extract_all(hex(substr({word}, stop, 1)), '..', 0), byte -> array({byte_ids})[int(conv(byte, 16, 10))]
 )"""
 
 
@@ -82,32 +103,21 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
     A BPE model gives the pieces of its merges. A unigram model gives the likeliest ones: scores count to 16 binary
     places, and of equally likely paths, the one with the longer last piece wins. A character without a piece
-    becomes its bytes' ids or, if the model has none, the unknown id. A word has at most :data:`LONGEST_WORD`
-    characters. The broadcast table of pieces is as large as the model file.
+    becomes its bytes' ids or, if the model has none, the unknown id. A word may have any length, but its edges
+    meet in one row. The broadcast table of pieces is as large as the model file.
     """
     longest = pc.max(pc.utf8_length(model.pieces["piece"])).as_py()
     if longest > 64 or len(model.surfaces) > _NO_ID:
         raise ValueError("The model's pieces or ids do not fit into an edge")
     pieces, of_unknown = _merge_edges(model) if model.is_bpe else _scored_edges(model)
-    stops = f"sequence(1, if(length(word) > {LONGEST_WORD}, raise_error('A word is too long'), length(word)))"
-    in_order = [
-        F.expr(f"sort_array(collect_list(shiftleft(bigint(_stop), {_STOP}) | ifnull({name}, {value}L))) AS {name}s")
-        for name, value in of_unknown.items()
-    ]
-    lattices = (
-        words.where("word != ''")
-        .withColumn("_stop", F.expr(f"explode({stops})"))
-        .withColumn("_tail", F.expr(f"right(left(word, _stop), {longest})"))
-        .withColumn("_first", F.expr(f"explode(sequence(1, least(_stop, {longest})))"))
-        .join(F.broadcast(words.sparkSession.createDataFrame(pieces)), F.expr("substr(_tail, _first) = piece"), "left")
-        .where(f"edge IS NOT NULL OR _first = least(_stop, {longest})")
-        .groupBy(*words.columns)
-        .agg(*in_order)
+    lattices = partial(_lattices, words.sparkSession.createDataFrame(pieces), of_unknown, longest)
+    short = (
+        lattices(words.where(F.length("word").between(1, _WINDOW)), "1")
+        .withColumn("best", F.expr(_fold(model, "steps", "array(0L)")))
+        .withColumn("_path", F.expr(_backtrack(model, "word", "best", "1", "size(best) - 1")))
+        .selectExpr(*words.columns, "slice(_path, 2, size(_path)) AS ids")
     )
-    byte_ids = ", ".join(map(str, model.byte_ids))
-    unknown = _BYTE_FALLBACK.format(byte_ids=byte_ids) if byte_ids else f"array({model.unknown_id})"
-    folded = lattices.withColumn("best", F.expr(_GUARDED_VITERBI if model.is_bpe else _VITERBI))
-    return folded.selectExpr(*words.columns, f"{_BACKTRACK.format(unknown=unknown)} AS ids")
+    return short.unionByName(_segment_in_windows(words.where(F.length("word") > _WINDOW), model, lattices))
 
 
 def encode_pieces(
@@ -142,6 +152,60 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return derive(encoded, lambda batch: {"text": decode(batch["ids"])}, "text STRING")
 
 
+def _lattices(pieces: DataFrame, of_unknown: dict[str, int], longest: int, words: DataFrame, first: str) -> DataFrame:
+    """The distinct rows of ``words`` with the ``steps`` to fold: the edges that stop at ``first`` or later."""
+    in_order = [
+        F.expr(f"sort_array(collect_list(shiftleft(bigint(_stop), {_STOP}) | ifnull({name}, {value}L))) AS {name}s")
+        for name, value in of_unknown.items()
+    ]
+    return (
+        words.withColumn("_stop", F.expr(f"explode(sequence({first}, length(word)))"))
+        .withColumn("_tail", F.expr(f"right(left(word, _stop), {longest})"))
+        .withColumn("_first", F.expr(f"explode(sequence(1, least(_stop, {longest})))"))
+        .join(F.broadcast(pieces), F.expr("substr(_tail, _first) = piece"), "left")
+        .where(f"edge IS NOT NULL OR _first = least(_stop, {longest})")
+        .groupBy(*words.columns)
+        .agg(F.struct(*in_order).alias("steps"))
+    )
+
+
+def _fold(model: PieceModel, steps: str, start: str) -> str:
+    """SQL for the states ``start``, followed by the best edge to each place that ``steps`` reach."""
+    if model.is_bpe:
+        return _GUARDED_VITERBI.format(steps=_ZIPPED.format(steps=steps), start=start)
+    return _VITERBI.format(steps=f"{steps}.edges", start=start)
+
+
+def _backtrack(model: PieceModel, word: str, best: str, first: str, last: str) -> str:
+    """SQL for the path from the place ``last`` back to one before ``first``."""
+    byte_ids = ", ".join(map(str, model.byte_ids))
+    unknown = _BYTE_FALLBACK.format(word=word, byte_ids=byte_ids) if byte_ids else f"array({model.unknown_id})"
+    return _BACKTRACK.format(best=best, first=first, last=last, unknown=unknown)
+
+
+def _segment_in_windows(words: DataFrame, model: PieceModel, lattices: Callable) -> DataFrame:
+    """:func:`segment_words` for long words. Their windows find their edges in parallel and are folded in order."""
+    keyed = words.distinct().withColumn("_key", F.sha2("word", 256))
+    overlapping = f"transform(blocks, (block, at) -> block || ifnull(left(get(blocks, at + 1), {_CARRIED - 1}), ''))"
+    windows = (
+        keyed.selectExpr("_key", f"regexp_extract_all(word, '(?s).{{1,{_STRIDE}}}', 0) AS blocks")
+        .selectExpr("_key", f"posexplode({overlapping}) AS (_part, word)")
+        .where(F.length("word") >= _CARRIED)
+        .repartition("_key", "_part")
+        .distinct()
+    )
+    start = f"if(part._part = 0, array(0L), {_LAST_STATES if model.is_bpe else _REBASED_STATES})"
+    path = _backtrack(model, "parts[_part].word", "bests[_part]", _FIRST_STOP, f"paths[0][0] + {_STRIDE}")
+    segmented = (
+        lattices(windows, _FIRST_STOP)
+        .groupBy("_key")
+        .agg(F.expr("sort_array(collect_list(struct(_part, word, steps))) AS parts"))
+        .withColumn("bests", F.expr(_WINDOWED_VITERBI.format(fold=_fold(model, "part.steps", start))))
+        .selectExpr("_key", f"{_WINDOWED_BACKTRACK.format(path=path)} AS ids")
+    )
+    return keyed.join(segmented, "_key").drop("_key")
+
+
 def _edge(cost: np.ndarray | int, length: np.ndarray | int, piece_id: np.ndarray | int) -> np.ndarray:
     return np.int64(cost) << _COST | (64 - length) << _LENGTH | piece_id
 

@@ -18,9 +18,6 @@ from matchrank.llm.texts import slices
 SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 
-# A longer word is encoded in parts of this many characters, since a fold's cost grows with the square of it.
-LONGEST_WORD = 511
-
 _PAIR_SLOTS = 1 << 22
 
 # Texts are split in slices that fit the processor's cache.
@@ -96,9 +93,6 @@ class WordSplitter:
         is_cut = np.ones(len(characters) + 1, bool)
         is_cut[1:-1] = ~self._joined_pairs.take(_pair_slots(characters[:-1], characters[1:]))
         is_cut[text_starts] = True
-        cuts = np.flatnonzero(is_cut)
-        for word in np.flatnonzero(np.diff(cuts) > LONGEST_WORD):
-            is_cut[cuts[word] : cuts[word + 1] : LONGEST_WORD] = True
         cuts, data = np.flatnonzero(is_cut), np.frombuffer(whole.encode() + b" ", np.uint8)
         words = arrays.binary_array(np.flatnonzero(data & 0xC0 != 0x80)[cuts], data)
         return np.diff(np.searchsorted(cuts, text_starts)), words.view(pa.string())

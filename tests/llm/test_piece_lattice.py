@@ -41,7 +41,7 @@ def unigram_model(path, with_bytes):
 def test_a_unigram_model_gives_the_ids_of_the_library(spark, as_if_large, tmp_path, with_bytes, dictionary_bytes):
     path = unigram_model(tmp_path / "made_up.model", with_bytes)
     library = SentencePieceProcessor(model_file=str(path))
-    rows = [(number, prose(number, 150)) for number in range(40)] + (ODD_ROWS[:-2] if with_bytes else [])
+    rows = [(number, prose(number, 150)) for number in range(40)] + (ODD_ROWS[:-1] if with_bytes else [])
     encoded = encode_pieces(table(spark, rows), PieceModel.load(path), dictionary_bytes)
     assert_rows(encoded.select("doc_id", "ids"), [(doc_id, library.encode(text or "")) for doc_id, text in rows])
 
@@ -58,6 +58,18 @@ def test_a_bpe_model_gives_the_ids_of_the_library(spark, test_data):
     assert_rows(encoded.select("doc_id", "ids"), [(n, library.encode(text or "")) for n, text in enumerate(texts)])
 
 
+@pytest.mark.parametrize("is_bpe", [True, False])
+def test_long_runs_without_a_cut_give_the_ids_of_the_library(spark, tmp_path, is_bpe):
+    model = PieceModel.load(tokenizer_file(PIECE_MODEL) if is_bpe else unigram_model(tmp_path / "made_up.model", True))
+    library, chance = SentencePieceProcessor(model_proto=model.proto), random.Random(0)
+    # Made-up runs: one character, a gene, and syllables without spaces, with lengths around the windows' borders.
+    texts = ["a" * 3000, "-" * 3001, f"x{' ' * 1500}y", "".join(chance.choices("ACGT", k=50_000)), "é" * 1201]
+    texts += [("kalomi" * 600)[:length] for length in (*range(509, 515), *range(894, 898), *range(957, 962), 3000)]
+    texts += ["".join(chance.choices(["ka", "lo", "mi", "ne", "ön"], k=1500)) for _ in range(5)]
+    encoded = encode_pieces(table(spark, list(enumerate(texts))), model, 0)
+    assert_rows(encoded.select("doc_id", "ids"), list(enumerate(library.encode(texts))))
+
+
 def test_pieces_that_merging_cannot_reach_are_left_out():
     assert {merge.piece for merge in merge_conditions({"ab": -1, "xyz": -2})} == {*"abxyz", "ab"}
 
