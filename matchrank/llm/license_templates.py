@@ -1,7 +1,8 @@
 """The wording of common licenses and license notices, in template markup.
 
 ``[[...]]`` is an optional region, ``((one|other))`` a choice, and ``<<name:least-most>>`` a replaceable region
-of that many words. Case and punctuation do not count.
+of that many words. ``<<name:least->>`` runs until the fixed wording after it first stands, however far that is.
+Case and punctuation do not count.
 """
 
 # Short phrases that name a license, by label.
@@ -23,10 +24,10 @@ _BSD_CONDITIONS = """
     distribution.
 """
 _BSD_ENDORSEMENT = """
-    <<bullet:0-1>> Neither the name of <<holder:1-12>> nor the names of its contributors may be used to endorse
+    <<bullet:0-1>> Neither the name of <<holder:1->> nor the names of its contributors may be used to endorse
     or promote products derived from this software without specific prior written permission.
 """
-_BSD_DISCLAIMER = 'This software is provided by <<holder:1-12>> "as is"'
+_BSD_DISCLAIMER = 'This software is provided by <<holder:1->> "as is"'
 _GNU_NOTICE = """
     is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as
     published by the Free Software Foundation, [[either]] version {}

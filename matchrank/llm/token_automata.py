@@ -4,25 +4,31 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict, deque
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import takewhile
 
 import numpy as np
 
 from matchrank.llm import arrays
 
-# What an arc reads, other than a word's number: nothing, or any one word.
-_NOTHING, _ANY_WORD = -1, -2
+# What an arc reads, other than a word's number: nothing, any one word, or all words up to some fixed wording.
+_NOTHING, _ANY_WORD, _ANY_WORDS = -1, -2, -3
 
-_MARKUP = re.compile(rb"\[\[|\]\]|\(\(|\)\)|\||<<.*?>>|[0-9a-z\x80-\xff]+")
-_REPLACEABLE = re.compile(rb"<<\w+:(\d+)-(\d+)>>")
+_WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+_MARKUP = re.compile(rb"\[\[|\]\]|\(\(|\)\)|\||<<.*?>>|" + _WORD.pattern)
+_REPLACEABLE = re.compile(rb"<<\w+:(\d+)-(\d*)>>")
 _CLOSERS = {b"[[": b"]]", b"((": b"))"}
 
 
 @dataclass(frozen=True)
 class TokenAutomaton:
-    """``arcs[state]`` lists ``(label, next state)``. Arcs lead only to higher states, and the last one accepts."""
+    """``arcs[state]`` lists ``(label, next state)``. Arcs lead only to higher states, and the last one accepts.
+
+    ``until[state]`` is the wording that ends a replaceable region without an upper bound.
+    """
 
     arcs: list[list[tuple[int, int]]]
+    until: dict[int, list[int]] = field(default_factory=dict)
 
     @classmethod
     def compile(cls, markup: str, vocabulary: dict[bytes, int]) -> TokenAutomaton:
@@ -31,7 +37,7 @@ class TokenAutomaton:
         automaton._extend(automaton._add_sequence(0, marks, vocabulary), _NOTHING)
         if marks:
             raise ValueError(f"{marks[0].decode()} stands outside any region in the template {markup!r}")
-        if _ANY_WORD in automaton._first_labels():
+        if {_ANY_WORD, _ANY_WORDS} & set(automaton._first_labels()):
             raise ValueError(f"A match of the template {markup!r} could be empty or start with a replaceable region")
         return automaton
 
@@ -53,6 +59,8 @@ class TokenAutomaton:
                     moved = threads
                 elif label == _ANY_WORD:
                     moved = unfinished + (0, 1, 0)
+                elif label == _ANY_WORDS:
+                    moved = _skip_to(self.until[state], unfinished, words)
                 else:
                     moved = unfinished[words[unfinished[:, 1]] == label] + (0, 1, 1)
                 if len(moved):
@@ -90,19 +98,36 @@ class TokenAutomaton:
                     raise ValueError(f"A template does not close its {mark.decode()}")
                 state = self._join(ends)
             elif mark.startswith(b"<<"):
-                state = self._add_replaceable(state, mark)
+                state = self._add_replaceable(state, mark, marks, vocabulary)
             else:
                 state = self._extend(state, vocabulary.setdefault(mark, len(vocabulary)))
         return state
 
-    def _add_replaceable(self, state: int, mark: bytes) -> int:
+    def _add_replaceable(self, state: int, mark: bytes, marks: deque[bytes], vocabulary: dict[bytes, int]) -> int:
         bounds = _REPLACEABLE.fullmatch(mark)
-        if not bounds or int(bounds[1]) > int(bounds[2]):
-            raise ValueError(f"{mark.decode()} is not of the form <<name:least-most>>")
+        if not bounds or int(bounds[1]) > int(bounds[2] or bounds[1]):
+            raise ValueError(f"{mark.decode()} is not of the form <<name:least-most>> or <<name:least->>")
         chain = [state]
-        for _ in range(int(bounds[2])):
+        for _ in range(int(bounds[2] or bounds[1])):
             chain.append(self._extend(chain[-1], _ANY_WORD))
-        return self._join(chain[int(bounds[1]) :])
+        if bounds[2]:
+            return self._join(chain[int(bounds[1]) :])
+        wording = [vocabulary.setdefault(word, len(vocabulary)) for word in takewhile(_WORD.fullmatch, marks)]
+        if not wording:
+            raise ValueError(f"{mark.decode()} has no upper bound, so fixed wording must follow it")
+        state = self._extend(chain[-1], _NOTHING)
+        self.until[state] = wording
+        return self._extend(state, _ANY_WORDS)
+
+
+def _skip_to(wording: list[int], threads: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """``threads`` at the next place where all of ``wording`` stands. One that leaves its text can read no more."""
+    places = np.flatnonzero(words == wording[0])
+    places = places[places + len(wording) <= len(words)]
+    for step, word in enumerate(wording):
+        places = places[words[places + step] == word]
+    reached = np.append(places, len(words))[np.searchsorted(places, threads[:, 1])]
+    return np.column_stack([threads[:, 0], reached, threads[:, 2]])
 
 
 def _strongest(arrivals: list[np.ndarray]) -> np.ndarray:

@@ -64,6 +64,28 @@ def test_templates_need_all_mandatory_wording(spark):
     assert_rows(scanned.select("doc_id", "labels"), enumerate(expected.values()))
 
 
+def test_a_bsd_holder_may_have_any_length(spark):
+    # Made-up holders, which contain the first words of the wording after them.
+    holders = ["the Example Team, known as neither North nor the South Lab, Dept. of Tests " * n for n in (1, 300)]
+    notices = {BSD.format(""): "bsd-2-clause", BSD.format(ENDORSEMENT): "bsd-3-clause"}
+    expected = {re.sub("(?i)the example team", name, text): notices[text] for text in notices for name in holders}
+    scanned = scan_licenses(table(spark, enumerate(expected)))
+    assert_rows(scanned.select("doc_id", "labels"), enumerate(expected.values()))
+
+
+def test_an_open_region_ends_at_the_next_wording_of_its_own_text(spark):
+    texts = ["a x e y e f e f", "a x y", "z e f", "a x e", "f", "a e f", "a x e f a y e f"]
+    found = rows_of(match_templates(table(spark, enumerate(texts)).coalesce(1), [("t", "a <<who:1->> e f")]))
+    matches = [(row["doc_id"], m["start"], m["end"], m["fixed_words"]) for row in found for m in row["matches"]]
+    assert sorted(matches) == [(0, 0, 6, 3), (6, 0, 4, 3), (6, 4, 8, 3)]
+
+
+@pytest.mark.parametrize("markup", ["a <<x:1->>", "a <<x:1->> [[b]]", "<<x:0->> a"])
+def test_an_open_region_needs_wording_on_both_sides(markup):
+    with pytest.raises(ValueError):
+        TokenAutomaton.compile(markup, {})
+
+
 def test_optional_and_replaceable_regions(spark):
     texts = ["a x e", "a b c x y e", "a b d x e", "a e", "a x y z e", "z a b x e"]
     found = rows_of(match_templates(table(spark, enumerate(texts)), [("t", "a [[b ((c|d))]] <<who:1-2>> e")]))
