@@ -10,7 +10,9 @@ trusted ones there are no bad ones, so the corpus's share of them over the trust
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +31,17 @@ _SCORE_BINS = 1000
 # The best bin is the one whose bound on the prior is lowest at this risk of error.
 _BOUND_RISK = 0.1
 
+# The corpus is summed anew once its logits have moved this far, as a root mean square. Within that reach, an
+# expansion is off by less than 0.0005 in the mean score.
+_REACH = 0.1
+
 
 @dataclass(frozen=True)
 class QualityTraining:
-    """The weights are fitted on at most ``most_documents`` trusted and as many unlabelled documents."""
+    """The weights are fitted on at most ``most_documents`` trusted documents and on all unlabelled ones.
+
+    A sample of as many unlabelled documents only gives the weights that the fit starts from.
+    """
 
     most_documents: int = 30_000
     l2_penalty: float = 0.01
@@ -79,40 +88,100 @@ def quality_features(docs: DataFrame) -> DataFrame:
 def train_quality(
     positives: DataFrame, unlabelled: DataFrame, training: QualityTraining = QualityTraining()
 ) -> QualityModel:
-    """Fit to two tables of :func:`quality_features`. The prior is estimated on all their rows."""
+    """Fit to two tables of :func:`quality_features`. The prior covers all rows of both, the risk all unlabelled."""
     samples = (bounded_sample(rows, training.most_documents) for rows in (positives, unlabelled))
     good, mixed = (sample.toArrow()["features"].to_numpy() for sample in samples)
     if not len(good) or not len(mixed):
         return QualityModel()
     good, mixed = np.stack(good).astype(np.float64), np.stack(mixed).astype(np.float64)
-    prior = _best_bin_prior(positives, unlabelled, _fit(good, mixed, None, training))
-    return _fit(good, mixed, prior, training)
+    whole = unlabelled if len(mixed) == training.most_documents else None
+    prior = _best_bin_prior(positives, unlabelled, _fit(good, mixed, whole, None, training))
+    return _fit(good, mixed, whole, prior, training)
+
 
+def _fit(
+    good: np.ndarray, mixed: np.ndarray, whole: DataFrame | None, prior: float | None, training: QualityTraining
+) -> QualityModel:
+    """Minimise the non-negative risk under logistic loss. Without a prior, tell the two tables apart instead.
 
-def _fit(good: np.ndarray, mixed: np.ndarray, prior: float | None, training: QualityTraining) -> QualityModel:
-    """Minimise the non-negative risk under logistic loss. Without a prior, tell the two samples apart instead."""
+    If ``mixed`` is only a sample, the fit goes on over the ``whole`` table.
+    """
     centre = mixed.mean(axis=0)
-    good, mixed = (np.column_stack([sample - centre, np.ones(len(sample))]) for sample in (good, mixed))
+    good, mixed = _centred(good, centre), _centred(mixed, centre)
     penalty = np.append(np.full(len(centre), training.l2_penalty / np.sqrt(len(good))), 0)
-    # The curvature of the logistic loss is at most a quarter of the features' second moments.
-    rate = np.linalg.inv((good.T @ good / len(good) + mixed.T @ mixed / len(mixed)) / 4 + np.diag(penalty + 1e-3))
-
-    def step_from(weights: np.ndarray) -> np.ndarray:
-        of_good, of_mixed = good @ weights, mixed @ weights
-        good_as_bad, mixed_as_bad = sigmoid(of_good) @ good / len(good), sigmoid(of_mixed) @ mixed / len(mixed)
-        good_as_good = good_as_bad - good.mean(axis=0)
-        if prior is None:
-            slope = good_as_good + mixed_as_bad
-        elif np.logaddexp(0, of_mixed).mean() >= prior * np.logaddexp(0, of_good).mean():
-            slope = prior * good_as_good + mixed_as_bad - prior * good_as_bad
-        else:
-            slope = prior * good_as_bad - mixed_as_bad
-        return weights - rate @ (slope + penalty * weights)
-
-    *weights, bias = descend(np.zeros(len(penalty)), step_from, training.steps).tolist()
+
+    def fit_from(start: np.ndarray, unlabelled_risk: Callable, moments: np.ndarray) -> np.ndarray:
+        # The curvature of the logistic loss is at most a quarter of the features' second moments.
+        rate = np.linalg.inv((good.T @ good / len(good) + moments) / 4 + np.diag(penalty + 1e-3))
+
+        def step_from(weights: np.ndarray) -> np.ndarray:
+            (of_good, good_as_bad), (of_mixed, mixed_as_bad) = _risk_as_bad(good, weights), unlabelled_risk(weights)
+            good_as_good = good_as_bad - good.mean(axis=0)
+            if prior is None:
+                slope = good_as_good + mixed_as_bad
+            elif of_mixed >= prior * of_good:
+                slope = prior * good_as_good + mixed_as_bad - prior * good_as_bad
+            else:
+                slope = prior * good_as_bad - mixed_as_bad
+            return weights - rate @ (slope + penalty * weights)
+
+        return descend(start, step_from, training.steps)
+
+    fitted = fit_from(np.zeros(len(penalty)), partial(_risk_as_bad, mixed), mixed.T @ mixed / len(mixed))
+    if whole is not None:
+        corpus = _CorpusRisk(whole, centre)
+        fitted = fit_from(fitted, corpus.at, corpus.moments)
+    *weights, bias = fitted.tolist()
     return QualityModel(tuple(weights), float(bias - centre @ weights), 0.5 if prior is None else prior)
 
 
+def _centred(features: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    return np.column_stack([features - centre, np.ones(len(features))])
+
+
+def _risk_as_bad(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean loss of calling ``rows`` bad, and its gradient."""
+    logits = rows @ weights
+    return np.logaddexp(0, logits).mean(), sigmoid(logits) @ rows / len(rows)
+
+
+class _CorpusRisk:
+    """:func:`_risk_as_bad` of every row of a table of features.
+
+    A pass sums the risk, its gradient and its curvature, so it also serves the steps within :data:`_REACH` of it.
+    """
+
+    def __init__(self, rows: DataFrame, centre: np.ndarray) -> None:
+        self._rows, self._centre, self._passes = rows.select("features"), centre, []
+        self.moments = 4 * self._pass_at(np.zeros(len(centre) + 1))[-1]
+
+    def at(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The risk and its gradient at ``weights``."""
+        squares = [(weights - anchor) @ self.moments @ (weights - anchor) for anchor, *_ in self._passes]
+        is_near = min(squares) <= _REACH**2
+        anchor, risk, slope, curvature = self._passes[np.argmin(squares)] if is_near else self._pass_at(weights)
+        move = weights - anchor
+        return risk + move @ (slope + curvature @ move / 2), slope + curvature @ move
+
+    def _pass_at(self, weights: np.ndarray) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
+        parts = self._rows.mapInArrow(partial(_sum_risk, self._centre, weights), "place BIGINT, total DOUBLE")
+        sums = np.array(sorted(parts.groupBy("place").sum("total").collect()))[:, 1]
+        risk, slope, curvature = np.split(sums[1:] / sums[0], [1, 1 + len(weights)])
+        self._passes.append((weights, risk[0], slope, curvature.reshape(len(weights), -1)))
+        return self._passes[-1]
+
+
+def _sum_risk(centre: np.ndarray, weights: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of rows, then the sums of their risk, gradient and curvature."""
+    sums = np.zeros(2 + len(weights) + len(weights) ** 2)
+    for batch in filter(len, batches):
+        rows = _centred(batch["features"].flatten().to_numpy().reshape(len(batch), -1), centre)
+        (risk, slope), scores = _risk_as_bad(rows, weights), sigmoid(rows @ weights)
+        curvature = (rows.T * scores * (1 - scores)) @ rows
+        sums += np.append(len(rows) * np.append([1, risk], slope), curvature)
+    yield pa.record_batch({"place": np.arange(len(sums)), "total": sums})
+
+
 def _best_bin_prior(positives: DataFrame, unlabelled: DataFrame, ranker: QualityModel) -> float:
     """The ratio of the two tables' shares above the score where its upper confidence bound is lowest."""
     shares, slack = [], 0.0

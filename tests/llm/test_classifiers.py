@@ -5,7 +5,7 @@ import random
 import pytest
 
 from matchrank.llm import queries
-from matchrank.llm.quality_classifier import QualityTraining, classify_quality
+from matchrank.llm.quality_classifier import QualityTraining, classify_quality, train_quality
 from matchrank.llm.toxicity import ToxicityTraining, score_toxicity, train_toxicity
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, prose, table
@@ -65,6 +65,19 @@ def test_prior_and_verdicts_without_any_bad_example(spark):
     assert sum(hits) >= 0.99 * 800
 
 
+def test_quality_weights_rest_on_every_unlabelled_row(spark):
+    chance = random.Random(0)
+
+    def features(means):
+        rows = [(n, [chance.gauss(mean, 1), chance.gauss(0, 1)]) for n, mean in enumerate(means)]
+        return spark.createDataFrame(rows, "doc_id BIGINT, features ARRAY<FLOAT>").coalesce(2).cache()
+
+    positives, unlabelled = features([1] * 200), features([1, -1] * 2000)
+    bounded, whole = (train_quality(positives, unlabelled, QualityTraining(most_documents=n)) for n in (200, 5000))
+    assert bounded.prior == pytest.approx(whole.prior, abs=0.002)
+    assert unlabelled.where(~(bounded.score() - whole.score()).between(-0.01, 0.01)).isEmpty()
+
+
 def test_quality_on_held_out_documents(spark, test_data):
     rates = held_out_rates(spark, queries.quality_classifier, test_data / "sf0.1", "quality")
     assert rates[1] >= 0.98 and rates[0] >= 0.9
