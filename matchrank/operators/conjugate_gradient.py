@@ -1,17 +1,20 @@
 """Solving the normal equations of a regression that has one coefficient per team.
 
-There are as many unknowns as teams, so they stay in a table. MLlib's linear models would hold them all
+There are as many unknowns as teams, so they stay in blocks. MLlib's linear models would hold them all
 in one vector on one machine.
 """
 
 import math
+import sys
+from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark import RDD, cloudpickle
 
-from matchrank.functions.numbers import sql_double
-from matchrank.scaling.graph import EDGE, Graph
-from matchrank.scaling.scratch import save_step
+from matchrank.scaling.block_graph import Arrays, BlockGraph
+
+# Executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MOST_STEPS = 5_000
 
@@ -20,49 +23,60 @@ class ConvergenceError(ArithmeticError):
     """An iterative fit did not reach its tolerance."""
 
 
-def solve_on_graph(edges: DataFrame, system: DataFrame, tolerance: float, reduction: float = 0.0) -> DataFrame:
-    """Add the ``solution`` x of ``(diag(diagonal) - weight - tilt tilt') x = residual`` to ``system``.
+def solve_on_graph(graph: BlockGraph, tolerance: float, reduction: float = 0.0, edges: RDD | None = None) -> None:
+    """Give the teams of ``graph`` the ``solution`` x of ``(diag(diagonal) - weight - tilt tilt') x = residual``.
 
-    ``system`` has one row per team and ``edges`` the symmetric ``weight`` between teams; both are
-    stored. This is the conjugate gradient method with a diagonal preconditioner, in the form of
+    The symmetric ``weight`` between teams is a column of the graph's own or the given ``edges``, the others
+    are the teams'. This is the conjugate gradient method with a diagonal preconditioner, in the form of
     Chronopoulos and Gear (1989), whose inner products all come out of the one pass over the edges.
     It ends when no residual exceeds ``tolerance``, or when their norm has shrunk to ``reduction``.
     """
-    state = system.selectExpr("*", "0D AS solution", "0D AS direction", "0D AS image")
     # With these, the first direction is the preconditioned residual itself.
-    last_norm = length = math.inf
+    advance, last_norm, length = _start, math.inf, math.inf
     small_norm = None
-    with Graph(edges.select(*EDGE, "weight"), state) as graph:
-        for step in range(_MOST_STEPS):
-            state, totals = save_step(
-                graph.gather(state, ["residual / diagonal AS probe"], {"from_opponents": "weight * probe"}),
-                step,
-                largest="coalesce(max(abs(residual)), 0D)",
-                norm="coalesce(sum(residual / diagonal * residual), 0D)",
-                curvature="sum(residual / diagonal * (residual - from_opponents))",
-                lean="sum(residual / diagonal * tilt)",
-            )
-            norm = totals["norm"]
-            if not math.isfinite(norm):
-                raise ConvergenceError("the scores are too large to be squared in double precision")
-            small_norm = reduction**2 * norm if small_norm is None else small_norm
-            if totals["largest"] <= tolerance or norm <= small_norm:
-                return state.drop("residual", "direction", "image", "from_opponents")
-            carried, last_norm = norm / last_norm, norm
-            length = norm / (totals["curvature"] - totals["lean"] ** 2 - carried * norm / length)
-            state = _advance(state, carried, length, totals["lean"])
-    raise ConvergenceError(f"a residual is still {totals['largest']} after {_MOST_STEPS} steps")
-
-
-def _advance(state: DataFrame, carried: float, length: float, lean: float) -> DataFrame:
-    """Move ``length`` along a direction that keeps ``carried`` of the last; ``image`` is the matrix times it."""
-    carried, length, lean = map(sql_double, (carried, length, lean))
-    turned = {
-        "direction": F.expr(f"residual / diagonal + {carried} * direction"),
-        "image": F.expr(f"residual - from_opponents - {lean} * tilt + {carried} * image"),
+    for _ in range(_MOST_STEPS):
+        found = graph.step(
+            lambda teams: {"probe": teams["residual"] / teams["diagonal"]},
+            lambda pairings: [("from_opponents", pairings["weight"] * pairings.other("probe"))],
+            lambda _teams, sums: {"from_opponents": sums["from_opponents"]},
+            _inner_products,
+            prepare=advance,
+            edges=edges,
+        )
+        norm, curvature, lean = (sum(found[name].tolist()) for name in ("norm", "curvature", "lean"))
+        if not math.isfinite(norm):
+            raise ConvergenceError("the scores are too large to be squared in double precision")
+        small_norm = reduction**2 * norm if small_norm is None else small_norm
+        if found["largest"].max() <= tolerance or norm <= small_norm:
+            return
+        carried, last_norm = norm / last_norm, norm
+        length = norm / (curvature - lean**2 - carried * norm / length)
+        advance = partial(_advance, carried, length, lean)
+    raise ConvergenceError(f"a residual is still {found['largest'].max()} after {_MOST_STEPS} steps")
+
+
+def _start(teams: Arrays) -> Arrays:
+    return dict.fromkeys(("solution", "direction", "image"), np.zeros(len(teams["residual"])))
+
+
+def _inner_products(teams: Arrays) -> Arrays:
+    residual = teams["residual"]
+    probe = residual / teams["diagonal"]
+    return {
+        "largest": np.abs(residual).max(initial=0),
+        "norm": np.sum(probe * residual),
+        "curvature": np.sum(probe * (residual - teams["from_opponents"])),
+        "lean": np.sum(probe * teams["tilt"]),
     }
-    moved = {
-        "solution": F.expr(f"solution + {length} * direction"),
-        "residual": F.expr(f"residual - {length} * image"),
+
+
+def _advance(carried: float, length: float, lean: float, teams: Arrays) -> Arrays:
+    """Move ``length`` along a direction that keeps ``carried`` of the last; ``image`` is the matrix times it."""
+    direction = teams["residual"] / teams["diagonal"] + carried * teams["direction"]
+    image = teams["residual"] - teams["from_opponents"] - lean * teams["tilt"] + carried * teams["image"]
+    return {
+        "direction": direction,
+        "image": image,
+        "solution": teams["solution"] + length * direction,
+        "residual": teams["residual"] - length * image,
     }
-    return state.withColumns(turned).withColumns(moved).drop("from_opponents")

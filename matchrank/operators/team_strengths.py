@@ -8,6 +8,7 @@ from matchrank.operators.conjugate_gradient import ConvergenceError, solve_on_gr
 from matchrank.operators.network import win_records
 from matchrank.operators.sides import game_sides
 from matchrank.options import ALPHA
+from matchrank.scaling.block_graph import BlockGraph
 from matchrank.scaling.graph import EDGE
 from matchrank.scaling.joins import JoinStrategy, lookup
 from matchrank.scaling.scratch import materialize, materialize_measured
@@ -46,7 +47,9 @@ def least_squares_ratings(games: DataFrame, penalty: float = ALPHA, tolerance: f
         f"home_surplus / sqrt({totals['games']}) AS tilt",
         f"net - home_surplus * {sql_double(mean_margin)} AS residual",
     )
-    solved = solve_on_graph(edges, system, penalty * tolerance)
+    with BlockGraph(edges.select(*EDGE, "weight"), system) as graph:
+        solve_on_graph(graph, penalty * tolerance)
+        solved = graph.table("games_played BIGINT, tilt DOUBLE, solution DOUBLE")
     explained = solved.selectExpr(f"coalesce(sum(tilt * solution), 0D) / sqrt({totals['games']})").first()[0]
     home_edge = F.lit(mean_margin - explained).alias("home_edge")
     return solved.select("team_id", "games_played", F.col("solution").alias("rating"), home_edge)
@@ -67,7 +70,9 @@ def paired_comparison_ratings(games: DataFrame, tolerance: float = 5e-4) -> Data
         if fit["steepest"] <= tolerance:
             return system.selectExpr("team_id", "wins", "defeats", "exp(skill) AS strength")
         # Far from the optimum a rough direction is as good as an exact one.
-        direction, before = solve_on_graph(edges, system, tolerance / 2, reduction=min(0.2, fit["typical"])), fit
+        with BlockGraph(edges.select(*EDGE, "weight"), system) as graph:
+            solve_on_graph(graph, tolerance / 2, reduction=min(0.2, fit["typical"]))
+            direction, before = graph.table("skill DOUBLE, solution DOUBLE"), fit
         for halvings in range(_MOST_HALVINGS):
             skills = direction.selectExpr("team_id", f"skill + solution / {2**halvings} AS skill")
             edges, system, fit = _expand_likelihood(lookup(records, skills, ["team_id"], sides, "inner", strategy))

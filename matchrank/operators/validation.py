@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchrank.functions.parsing import parse_date, parse_score
 from matchrank.functions.text import empty_as_null
-from matchrank.scaling.joins import lookup, with_real_size
+from matchrank.scaling.joins import lookup, split_by_keys, with_real_size
 from matchrank.sources.tables import GAME_CELL_TYPES, GAME_CELLS
 
 # The reasons to reject a game, in the order in which they are tried.
@@ -37,16 +37,18 @@ def with_missing_cells_null(rows: DataFrame) -> DataFrame:
 def distinct_games(results: DataFrame) -> DataFrame:
     """One row per ``game_id`` with its ``copies``, its cells, and whether they are in conflict.
 
-    All copies agree exactly if the smallest equals the largest. Both combine before the shuffle, so
-    a game that is repeated a billion times costs no more than one that is not.
+    The ids are counted first, so that only the cells of games that may be repeated are shuffled. All copies
+    agree exactly if the smallest equals the largest. Both combine before the shuffle, so a game that is
+    repeated a billion times costs no more than one that is repeated once.
     """
-    cells = F.struct(*GAME_CELLS)
+    rows = with_missing_cells_null(results).select("game_id", *GAME_CELLS)
+    suspects, single = split_by_keys(rows, rows.groupBy("game_id").count().where("count > 1"), "game_id")
     return (
-        with_missing_cells_null(results)
-        .select("game_id", cells.alias("cells"))
+        suspects.select("game_id", F.struct(*GAME_CELLS).alias("cells"))
         .groupBy("game_id")
         .agg(F.count("*").alias("copies"), F.min("cells").alias("cells"), F.max("cells").alias("largest"))
         .selectExpr("game_id", "copies", "cells != largest AS is_conflict", "cells.*")
+        .union(single.selectExpr("game_id", "1L", "false", *GAME_CELLS))
     )
 
 

@@ -24,6 +24,7 @@ DEFAULT_HOT_KEY_ROWS = 10_000
 
 _MOST_SALTED_KEYS = 1_000
 _SIGHTINGS_OF_A_HOT_KEY = 100
+_BITMAP_WORDS = 2**19
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -173,5 +174,18 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return left.join(right, [*keys, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``key`` may be among ``keys``, and those whose key certainly is not. No row is shuffled.
+
+    The keys are hashed into a bitmap of a fixed size, which is broadcast. Keys that share a bit make the first
+    part larger than it has to be, so an exact step must follow there. Both columns need the same type.
+    """
+    word = f"shiftrightunsigned(xxhash64({key}), 6) & {_BITMAP_WORDS - 1}"
+    bit = f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    bitmap = F.broadcast(keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits")))
+    is_marked = F.expr(f"({word}) = _word AND (_bits & {bit}) != 0")
+    return rows.join(bitmap, is_marked, "left_semi"), rows.join(bitmap, is_marked, "left_anti")
+
+
 def _column(key: Column | str) -> Column:
     return F.col(key) if isinstance(key, str) else key

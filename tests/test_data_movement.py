@@ -100,3 +100,20 @@ def test_resampling_joins_no_rows_per_pass(ring, joins):
     rated = bootstrap.resampled_ratings(ring.where("game_id = 0"), RatingSpec(0, 0.5, 1), resamples=1, seed=0)
     assert_rows(rated.where("sample = 0"), [(0, 0, 1, 1.5), (1, 0, 1, -1.5)])
     assert not joins_opponents(joins)
+
+
+def test_least_squares_joins_no_rows_per_pass(ring, joins):
+    rated = team_strengths.least_squares_ratings(ring.withColumn("home_score", F.expr("if(home_id = 0, 14D, 10D)")))
+    expected = np.linalg.solve([[11, -3, 0, -3], [-3, 11, -3, 0], [0, -3, 11, -3], [-3, 0, -3, 11]], [12, -12, 0, 0])
+    assert_rows(rated, [(team, 6, rating, 4) for team, rating in enumerate(expected)], tolerance=1e-6)
+    assert not joins_opponents(joins)
+
+
+@pytest.mark.parametrize(("bitmap_words", "most_shuffled"), [(2**19, 4), (1, 100)])
+def test_only_games_that_may_be_repeated_are_shuffled_whole(spark, monkeypatch, bitmap_words, most_shuffled):
+    monkeypatch.setattr("matchrank.scaling.joins._BITMAP_WORDS", bitmap_words, raising=False)
+    cells = [f"CAST(int(id = 1001) AS {sql_type}) AS {name}" for name, sql_type in GAME_CELL_TYPES.items()]
+    games = distinct_games(spark.range(0, 1002, numPartitions=2).selectExpr("nullif(id % 1000, 0) AS game_id", *cells))
+    expected = [(None, 2, False), (1, 2, True), *[(number, 1, False) for number in range(2, 1000)]]
+    assert_rows(games.select("game_id", "copies", "is_conflict"), expected)
+    assert sum(count for columns, count in shuffles(games) if len(columns) > 2) <= most_shuffled
