@@ -1,5 +1,11 @@
 """Ratings that fit one coefficient per team to all clean games at once."""
 
+import math
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +14,13 @@ from matchrank.operators.conjugate_gradient import ConvergenceError, solve_on_gr
 from matchrank.operators.network import win_records
 from matchrank.operators.sides import game_sides
 from matchrank.options import ALPHA
-from matchrank.scaling.block_graph import BlockGraph
+from matchrank.scaling.block_graph import Arrays, BlockGraph, Edges
 from matchrank.scaling.graph import EDGE
-from matchrank.scaling.joins import JoinStrategy, lookup
 from matchrank.scaling.scratch import materialize, materialize_measured
 
+# Executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _MOST_NEWTON_STEPS = 200
 _MOST_HALVINGS = 20
 
@@ -63,50 +71,61 @@ def paired_comparison_ratings(games: DataFrame, tolerance: float = 5e-4) -> Data
     has to fall below ``tolerance``. A step that overshoots is halved.
     """
     records = materialize(win_records(games.where("home_score != away_score")))
-    edges, system, fit = _expand_likelihood(records.selectExpr("*", "0D AS own_skill", "0D AS other_skill"))
-    sides = {"own_": ["team_id"], "other_": ["opponent_id"]}
-    strategy = JoinStrategy.choose(records, system, *sides.values())
-    for _ in range(_MOST_NEWTON_STEPS):
-        if fit["steepest"] <= tolerance:
-            return system.selectExpr("team_id", "wins", "defeats", "exp(skill) AS strength")
-        # Far from the optimum a rough direction is as good as an exact one.
-        with BlockGraph(edges.select(*EDGE, "weight"), system) as graph:
-            solve_on_graph(graph, tolerance / 2, reduction=min(0.2, fit["typical"]))
-            direction, before = graph.table("skill DOUBLE, solution DOUBLE"), fit
-        for halvings in range(_MOST_HALVINGS):
-            skills = direction.selectExpr("team_id", f"skill + solution / {2**halvings} AS skill")
-            edges, system, fit = _expand_likelihood(lookup(records, skills, ["team_id"], sides, "inner", strategy))
-            # Close to the optimum the loss changes only in its last bits, and the gradients have to decide.
-            if fit["loss"] < before["loss"] or fit["typical"] < before["typical"] / 2:
-                break
+    teams = records.groupBy("team_id").agg(F.sum("wins").alias("wins"), F.sum("defeats").alias("defeats"))
+    with BlockGraph(records, teams.selectExpr("*", "0D AS skill", "0D AS solution", "0D AS tilt")) as graph:
+        fit = _expand_likelihood(graph, 0.0)
+        for _ in range(_MOST_NEWTON_STEPS):
+            if fit["steepest"] <= tolerance:
+                skills = graph.table("wins BIGINT, defeats BIGINT, skill DOUBLE")
+                return skills.selectExpr("team_id", "wins", "defeats", "exp(skill) AS strength")
+            weighted, before = graph.reweigh(lambda edges: {"weight": _weight(edges, _chance(edges))}, _skill), fit
+            # Far from the optimum a rough direction is as good as an exact one.
+            solve_on_graph(graph, tolerance / 2, min(0.2, fit["typical"]), weighted)
+            for halvings in range(_MOST_HALVINGS):
+                fit = _expand_likelihood(graph, -(0.5**halvings) if halvings else 1.0)
+                # Close to the optimum the loss changes only in its last bits, and the gradients have to decide.
+                if fit["loss"] < before["loss"] or fit["typical"] < before["typical"] / 2:
+                    break
     raise ConvergenceError(f"a gradient is still {fit['steepest']} after {_MOST_NEWTON_STEPS} Newton steps")
 
 
-def _expand_likelihood(records: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, float]]:
-    """The Newton system around the skills attached to ``records``, and how far they are from optimal."""
-    chance = "1 / (1 + exp(other_skill - own_skill))"
-    edges = materialize(
-        records.selectExpr("*", f"{chance} AS chance").selectExpr(
-            "team_id",
-            "opponent_id",
-            "wins",
-            "defeats",
-            "own_skill AS skill",
-            "chance",
-            "(wins + defeats) * chance * (1 - chance) AS weight",
-        )
+def _expand_likelihood(graph: BlockGraph, move: float) -> dict[str, float]:
+    """Move the skills by ``move`` times the last solution and set up the Newton system; say how good they are."""
+    found = graph.step(
+        _skill,
+        _likelihood_terms,
+        lambda teams, sums: {
+            "diagonal": sums["weight"] + 1,
+            "residual": sums["gradient"] - teams["skill"],
+            "loss": teams["skill"] ** 2 / 2 - sums["likelihood"],
+        },
+        lambda teams: {
+            "teams": len(teams["skill"]),
+            "steepest": np.abs(teams["residual"]).max(initial=0),
+            "norm": np.sum(teams["residual"] / teams["diagonal"] * teams["residual"]),
+            "loss": teams["loss"].sum(),
+        },
+        prepare=lambda teams: {"skill": teams["skill"] + move * teams["solution"]},
+        sides=EDGE,
     )
-    system, fit = materialize_measured(
-        edges.groupBy("team_id").agg(
-            F.expr("sum(wins) AS wins"),
-            F.expr("sum(defeats) AS defeats"),
-            F.expr("max(skill) AS skill"),
-            F.expr("sum(weight) + 1 AS diagonal"),
-            F.expr("sum(wins * (1 - chance) - defeats * chance) - max(skill) AS residual"),
-            F.expr("pow(max(skill), 2) / 2 - sum(wins * ln(greatest(chance, 1e-300D))) AS loss"),
-        ),
-        steepest="coalesce(max(abs(residual)), 0D)",
-        typical="sqrt(avg(residual / diagonal * residual))",
-        loss="sum(loss)",
-    )
-    return edges, system.drop("loss").withColumn("tilt", F.lit(0.0)), fit
+    typical = math.sqrt(found["norm"].sum() / max(found["teams"].sum(), 1))
+    return {"steepest": found["steepest"].max(), "typical": typical, "loss": found["loss"].sum()}
+
+
+def _skill(teams: Arrays) -> Arrays:
+    return {"skill": teams["skill"]}
+
+
+def _chance(records: Edges) -> np.ndarray:
+    return 1 / (1 + np.exp(records.other("skill") - records.own("skill")))
+
+
+def _weight(records: Edges, chance: np.ndarray) -> np.ndarray:
+    return (records["wins"] + records["defeats"]) * chance * (1 - chance)
+
+
+def _likelihood_terms(records: Edges) -> Iterator[tuple[str, np.ndarray]]:
+    chance = _chance(records)
+    yield "weight", _weight(records, chance)
+    yield "gradient", records["wins"] * (1 - chance) - records["defeats"] * chance
+    yield "likelihood", records["wins"] * np.log(np.maximum(chance, 1e-300))

@@ -117,3 +117,10 @@ def test_only_games_that_may_be_repeated_are_shuffled_whole(spark, monkeypatch,
     expected = [(None, 2, False), (1, 2, True), *[(number, 1, False) for number in range(2, 1000)]]
     assert_rows(games.select("game_id", "copies", "is_conflict"), expected)
     assert sum(count for columns, count in shuffles(games) if len(columns) > 2) <= most_shuffled
+
+
+def test_newton_steps_join_no_rows(ring, joins):
+    rated = team_strengths.paired_comparison_ratings(ring.where("game_id = 0"))
+    # The skill s of the winner solves s = 1 / (1 + exp(2 s)).
+    assert_rows(rated, [(0, 1, 0, np.exp(0.337416)), (1, 0, 1, np.exp(-0.337416))], tolerance=1e-3)
+    assert not joins
