@@ -1,13 +1,15 @@
 """The schedule as a network: which teams are linked at all, and who has beaten whom."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchrank.operators.sides import game_sides
+from matchrank.scaling.block_graph import BlockGraph
 from matchrank.scaling.components import component_labels
-from matchrank.scaling.graph import EDGE, Graph
+from matchrank.scaling.graph import EDGE
 from matchrank.scaling.joins import lookup, with_real_size
-from matchrank.scaling.scratch import materialize, materialize_measured, save_step
+from matchrank.scaling.scratch import materialize, materialize_measured
 
 
 def schedule_components(games: DataFrame) -> DataFrame:
@@ -28,23 +30,26 @@ def win_graph_ratings(games: DataFrame, passes: int = 20, damping: float = 0.85)
         teams="greatest(count(*), 1)",
         unbeaten="count_if(defeats = 0)",
     )
-    # A team's credit is the part that all teams get alike, plus the damped credit of those it has beaten.
-    common, won_by_unbeaten = 1 / totals["teams"], 0.0
-    state = teams.withColumn("credit", F.lit(common))
-    with Graph(records.where("wins > 0").drop("defeats"), state) as graph:
-        for step in range(passes):
-            unclaimed = totals["unbeaten"] * common + damping * won_by_unbeaten
-            gathered, sums = save_step(
-                graph.gather(state, ["try_divide(credit, defeats) AS share"], {"won": "wins * share"}).drop("credit"),
-                step,
-                won_by_unbeaten="coalesce(sum(if(defeats = 0, won, 0D)), 0D)",
-            )
-            common, won_by_unbeaten = (1 - damping + damping * unclaimed) / totals["teams"], sums["won_by_unbeaten"]
-            state = gathered.select("team_id", "defeats", (common + damping * F.col("won")).alias("credit"))
-    return state
+    credit = 1 / totals["teams"]
+    unclaimed = totals["unbeaten"] * credit
+    with BlockGraph(records.where("wins > 0").drop("defeats"), teams.withColumn("credit", F.lit(credit))) as graph:
+        for _ in range(passes):
+            unclaimed = _pass_credit(graph, (1 - damping + damping * unclaimed) / totals["teams"], damping)
+        return graph.table("defeats BIGINT, credit DOUBLE")
 
 
 def win_records(games: DataFrame) -> DataFrame:
     """Each team's ``wins`` and ``defeats`` against each of its opponents."""
     counts = F.expr("count_if(margin > 0) AS wins"), F.expr("count_if(margin < 0) AS defeats")
     return game_sides(games).groupBy(*EDGE).agg(*counts)
+
+
+def _pass_credit(graph: BlockGraph, common: float, damping: float) -> float:
+    """Give each team the ``common`` credit plus the damped credit of those it has beaten; return the unbeaten's."""
+    found = graph.step(
+        lambda teams: {"share": teams["credit"] / np.maximum(teams["defeats"], 1)},
+        lambda records: [("won", records["wins"] * records.other("share"))],
+        lambda _teams, sums: {"credit": common + damping * sums["won"]},
+        lambda teams: {"unclaimed": teams["credit"][teams["defeats"] == 0].sum()},
+    )
+    return float(found["unclaimed"].sum())

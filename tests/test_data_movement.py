@@ -124,3 +124,8 @@ def test_newton_steps_join_no_rows(ring, joins):
     # The skill s of the winner solves s = 1 / (1 + exp(2 s)).
     assert_rows(rated, [(0, 1, 0, np.exp(0.337416)), (1, 0, 1, np.exp(-0.337416))], tolerance=1e-3)
     assert not joins
+
+
+def test_passing_credit_broadcasts_nothing(ring, joins):
+    assert_rows(network.win_graph_ratings(ring.where("game_id = 0"), passes=1), [(0, 0, 0.7125), (1, 1, 0.2875)])
+    assert not joins
