@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from matchrank.functions.numbers import or_zero, sql_double
 from matchrank.operators.sides import game_sides
 from matchrank.operators.teams import team_aggregates, team_totals, with_averages
 from matchrank.options import ALPHA, SOS_ITERS, SOS_WEIGHT, RatingSpec
+from matchrank.scaling.block_graph import Arrays, BlockGraph, Edges, OnTeams
 from matchrank.scaling.graph import EDGE, Graph
 from matchrank.scaling.joins import JoinStrategy, lookup
 from matchrank.scaling.scratch import materialize, materialize_all, save_step
@@ -133,21 +135,48 @@ def converged_ratings(games: DataFrame, spec: RatingSpec, tolerance: float = 5e-
     weight = abs(spec.sos_weight)
     if weight >= 1:
         raise ValueError(f"ratings settle only for a sos_weight between -1 and 1, not {spec.sos_weight!r}")
-    boost = sql_double(2 / (1 + math.sqrt(1 - weight**2)))
+    boost = 2 / (1 + math.sqrt(1 - weight**2))
     shrunk = rate_totals(team_totals(games), spec.alpha).select("team_id", "rating_shrunk")
     start, edges = materialize_all(shrunk.where("team_id IS NOT NULL"), schedule_graph(games))
     copies = ("rating_sos", "rating_sos_base", "rating_limit", "rating_limit_base", "guess", "earlier_guess")
     state = start.selectExpr("*", *[f"rating_shrunk AS {name}" for name in copies])
-    # A double cannot hold a huge rating to the tolerance, so a move within its last digits is no move.
-    moved = "max(nanvl(abs(rating_limit - guess) - 1e-12D * (abs(rating_limit) + abs(rating_shrunk)), 0D))"
-    with Graph(edges, state) as graph:
+
+    def guess_ahead(teams: Arrays) -> Arrays:
+        guess = teams["earlier_guess"] + boost * (teams["rating_limit"] - teams["earlier_guess"])
+        return {"rating_limit": guess, "guess": guess, "earlier_guess": teams["guess"]}
+
+    def largest_move(teams: Arrays) -> Arrays:
+        # A double cannot hold a huge rating to the tolerance, so a move within its last digits is no move.
+        noise = 1e-12 * (np.abs(teams["rating_limit"]) + np.abs(teams["rating_shrunk"]))
+        return {"moved": np.fmax.reduce(np.abs(teams["rating_limit"] - teams["guess"]) - noise, initial=0)}
+
+    with BlockGraph(edges, state) as graph:
         for step in itertools.count():
             active = {"rating_limit": spec} | ({"rating_sos": spec} if step < spec.passes else {})
-            state, totals = save_step(_schedule_pass(graph, state, active), step, moved=moved)
-            if step + 1 >= spec.passes and (totals["moved"] or 0) * weight <= tolerance * (1 - weight):
-                return state.select("team_id", "rating_shrunk", "rating_sos", "rating_limit")
-            guess = F.expr(f"earlier_guess + {boost} * (rating_limit - earlier_guess)")
-            state = state.withColumns({"rating_limit": guess, "guess": guess, "earlier_guess": F.col("guess")})
+            moved = _pass_in_blocks(graph, active, step, largest_move, guess_ahead if step else None)["moved"].max()
+            if step + 1 >= spec.passes and moved * weight <= tolerance * (1 - weight):
+                return graph.table("rating_shrunk DOUBLE, rating_sos DOUBLE, rating_limit DOUBLE")
+
+
+def _pass_in_blocks(
+    graph: BlockGraph, specs: Mapping[str, RatingSpec], step: int, measure: OnTeams, prepare: OnTeams | None
+) -> Arrays:
+    """:func:`_schedule_pass` on blocks. The games of each team are counted once, in ``step`` 0."""
+    options = {name: (spec.alpha, spec.sos_weight) for name, spec in specs.items()}
+    counts = () if step else ("meetings", "unidentified")
+
+    def terms(edges: Edges) -> Iterator[tuple[tuple[str, str], np.ndarray]]:
+        yield from ((("count", name), edges[name]) for name in counts)
+        yield from ((("sum", name), edges["meetings"] * edges.other(name)) for name in options)
+
+    def update(teams: Arrays, sums: Arrays) -> Arrays:
+        columns = teams | {("count", name): sums["count", name] for name in counts}
+        for name, (alpha, weight) in options.items():
+            games = columns["count", "meetings"] + (columns["count", "unidentified"] if alpha > 0 else 0)
+            columns[name] = teams[f"{name}_base"] + weight * (sums["sum", name] / np.maximum(games, 1))
+        return columns
+
+    return graph.step(lambda teams: {name: teams[name] for name in options}, terms, update, measure, prepare=prepare)
 
 
 def _schedule_pass(graph: Graph, state: DataFrame, specs: Mapping[str, RatingSpec]) -> DataFrame:

@@ -129,3 +129,9 @@ def test_newton_steps_join_no_rows(ring, joins):
 def test_passing_credit_broadcasts_nothing(ring, joins):
     assert_rows(network.win_graph_ratings(ring.where("game_id = 0"), passes=1), [(0, 0, 0.7125), (1, 1, 0.2875)])
     assert not joins
+
+
+def test_converging_joins_no_rows_per_pass(ring, joins):
+    rated = ratings.converged_ratings(ring.where("game_id = 0"), RatingSpec(0, 0.001, 1))
+    assert_rows(rated, [(0, 3, 2.997, 3 / 1.001), (1, -3, -2.997, -3 / 1.001)])
+    assert not joins
