@@ -21,10 +21,14 @@ from matchrank.operators.teams import team_aggregates, team_totals, with_average
 from matchrank.options import ALPHA, SOS_ITERS, SOS_WEIGHT, RatingSpec
 from matchrank.scaling.block_graph import Arrays, BlockGraph, Edges, OnTeams
 from matchrank.scaling.graph import EDGE, Graph
-from matchrank.scaling.joins import JoinStrategy, lookup
+from matchrank.scaling.joins import JoinStrategy, estimated_bytes, lookup
 from matchrank.scaling.scratch import materialize, materialize_all, save_step
 from matchrank.sources.roles import KEYED_BY_ID
 
+# A stored schedule of at least this size repays the cost of laying it out in blocks.
+BLOCK_GRAPH_SETTING = "spark.matchrank.blockGraphBytes"
+DEFAULT_BLOCK_GRAPH_BYTES = 6_000_000
+
 # With fewer passes to go, running them all costs less than watching for the values to settle.
 _PASSES_WORTH_WATCHING = 5
 
@@ -74,6 +78,9 @@ def add_ratings(
     keys = [*scope, "team_id"]
     start = rated.where("team_id IS NOT NULL").select(*keys, *adjusted)
     state = start.selectExpr("*", *[f"{name} AS {name}_base" for name in adjusted])
+    large = int(games.sparkSession.conf.get(BLOCK_GRAPH_SETTING, str(DEFAULT_BLOCK_GRAPH_BYTES)))
+    if not scope and estimated_bytes(edges) >= large:
+        return materialize(_with_new_values(rated, _adjust_in_blocks(edges, state, adjusted), keys, list(adjusted)))
     with Graph(edges, state, scope) as graph:
         unfinished = adjusted
         for step in itertools.count():
@@ -158,6 +165,27 @@ def converged_ratings(games: DataFrame, spec: RatingSpec, tolerance: float = 5e-
                 return graph.table("rating_shrunk DOUBLE, rating_sos DOUBLE, rating_limit DOUBLE")
 
 
+def _adjust_in_blocks(edges: DataFrame, state: DataFrame, specs: Mapping[str, RatingSpec]) -> DataFrame:
+    """The ratings of ``specs`` after all their passes, or after one that has changed no value."""
+    watched = [name for name, spec in specs.items() if spec.passes > _PASSES_WORTH_WATCHING]
+
+    def remember(teams: Arrays) -> Arrays:
+        return {("before", name): teams[name] for name in watched}
+
+    def is_settled(teams: Arrays) -> Arrays:
+        return {name: np.array_equal(teams[name], teams["before", name], equal_nan=True) for name in watched}
+
+    with BlockGraph(edges, state) as graph:
+        unfinished = specs
+        for step in itertools.count():
+            found = _pass_in_blocks(graph, unfinished, step, is_settled, remember)
+            settled = {name for name in watched if found[name].all()}
+            unfinished = {name: spec for name, spec in unfinished.items() if step + 1 < spec.passes}
+            unfinished = {name: spec for name, spec in unfinished.items() if name not in settled}
+            if not unfinished:
+                return graph.table(", ".join(f"{name} DOUBLE" for name in specs))
+
+
 def _pass_in_blocks(
     graph: BlockGraph, specs: Mapping[str, RatingSpec], step: int, measure: OnTeams, prepare: OnTeams | None
 ) -> Arrays:

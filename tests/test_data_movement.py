@@ -135,3 +135,17 @@ def test_converging_joins_no_rows_per_pass(ring, joins):
     rated = ratings.converged_ratings(ring.where("game_id = 0"), RatingSpec(0, 0.001, 1))
     assert_rows(rated, [(0, 3, 2.997, 3 / 1.001), (1, -3, -2.997, -3 / 1.001)])
     assert not joins
+
+
+@pytest.fixture
+def in_blocks(spark):
+    with configured(spark, {"spark.matchrank.blockGraphBytes": "0"}):
+        yield
+
+
+def test_ratings_of_a_large_schedule_join_no_rows_per_pass(spark, in_blocks, joins):
+    games = games_of(spark, [game(1, 1, 10, 2, 4), game(2, 1, 8, None, 2)])
+    specs = {"bare": RatingSpec(0, 0.5, 1), "twice": RatingSpec(1, 0.5, 2), "settling": RatingSpec(1, 1e-20, 10**9)}
+    rated = ratings.rate_teams(games, specs).select("team_id", *specs)
+    assert_rows(rated, [(1, 3, 3.75, 4), (2, -3, -1.375, -3), (None, None, 0, 0)])
+    assert not joins_opponents(joins)
