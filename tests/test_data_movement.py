@@ -149,3 +149,10 @@ def test_ratings_of_a_large_schedule_join_no_rows_per_pass(spark, in_blocks, joi
     rated = ratings.rate_teams(games, specs).select("team_id", *specs)
     assert_rows(rated, [(1, 3, 3.75, 4), (2, -3, -1.375, -3), (None, None, 0, 0)])
     assert not joins_opponents(joins)
+
+
+def test_scoring_candidates_on_a_large_schedule_joins_no_rows_per_pass(ring, in_blocks, joins):
+    options = ForecastOptions("baseline", "rating_sos", 0, 0.25, 1)
+    scored = evaluation.score_variants(ring.where("home_id = 0"), [options])
+    assert_rows(scored.select("test_games", "mae"), [(1, 1.5)])
+    assert not joins_opponents(joins)
