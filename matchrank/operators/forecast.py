@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from matchrank.operators.features import with_baseline_differences, with_model_differences
 from matchrank.operators.hooks import GamesHook, MatchupsHook
@@ -15,6 +16,7 @@ from matchrank.operators.prediction import predict_baseline, predict_linear, wit
 from matchrank.operators.ranking import rank_by_each, rank_teams
 from matchrank.operators.ratings import add_ratings
 from matchrank.operators.ridge import RidgeFit, fit_ratings
+from matchrank.operators.sides import with_numbers_for_names
 from matchrank.operators.teams import summarise_tally, tally_teams, team_aggregates
 from matchrank.options import DEFAULT_OPTIONS, ForecastOptions, RatingSpec
 from matchrank.scaling.scratch import materialize
@@ -55,15 +57,21 @@ def forecast(
     the ratings, but are left out of a linear model's fit.
     """
     games = hooked = games_hook(games) if games_hook else games
-    if options.model_type == "linear" or options.rating.passes:
+    reads_games_again = options.model_type == "linear" or options.rating.passes > 0
+    if reads_games_again:
         games = _parsed_once(games)
     counted = Observation()
     tally = tally_teams(games).observe(counted, F.expr("coalesce(sum(home_games), 0) AS games"))
     specs = {"rating_shrunk": RatingSpec.shrunk(options.alpha), options.rating_col: options.rating}
-    stats = add_ratings(summarise_tally(tally).withColumn("rating", F.col("avg_margin")), games, specs)
+    teams = summarise_tally(tally).withColumn("rating", F.col("avg_margin"))
+    replaces_names = reads_games_again and isinstance(teams.schema["team_id"].dataType, StringType)
+    if replaces_names:
+        games, teams = with_numbers_for_names(games, materialize(teams))
+    teams = add_ratings(teams, games, specs)
+    stats = teams.withColumn("team_id", F.col("team")) if replaces_names else teams
     matchups = matchups_hook(matchups, stats, options.rating_col) if matchups_hook else matchups
     if options.model_type == "linear":
-        fit = fit_ratings(games, stats, [options.rating_col])[options.rating_col]
+        fit = fit_ratings(games, teams, [options.rating_col])[options.rating_col]
         predictions = predict_linear(matchups, stats, fit, options.rating_col)
     else:
         fit, predictions = None, predict_baseline(matchups, stats, options.rating_col)

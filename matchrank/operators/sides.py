@@ -9,6 +9,9 @@ from matchrank.functions.text import blank_as_null
 from matchrank.scaling.joins import JoinStrategy, lookup
 from matchrank.sources.roles import KEYED_BY_ID
 
+# Columns that, where present, hold the key of each side ready-made.
+_READY_KEYS = {"home": "_home_number", "away": "_away_number"}
+
 
 def has_team_ids(games: DataFrame) -> bool:
     """Teams are told apart by id only if both id columns are there, otherwise by name."""
@@ -27,6 +30,8 @@ def is_keyed_by_id(games: DataFrame) -> Column:
 
 def team_key(games: DataFrame, side: str) -> Column:
     """What identifies the ``home`` or ``away`` team: its id, or its exact name. Null if that is missing."""
+    if _READY_KEYS[side] in games.columns:
+        return F.col(_READY_KEYS[side])
     team_id, name = F.col(f"{side}_id"), F.col(f"{side}_team")
     if KEYED_BY_ID not in games.columns:
         return team_id if has_team_ids(games) else blank_as_null(name)
@@ -34,6 +39,21 @@ def team_key(games: DataFrame, side: str) -> Column:
     return F.when(team_id.isNotNull() | name.isNotNull(), F.struct(team_id.alias("id"), name.alias("name")))
 
 
+def with_numbers_for_names(games: DataFrame, teams: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Games keyed by name and the stored table of all their ``teams``, both keyed by a hash of the name instead.
+
+    Numbers are far cheaper to group, sort and shuffle. Should two names share a hash, the names stay the keys.
+    """
+
+    def number(name: Column) -> Column:
+        return F.when(name.isNotNull(), F.xxhash64(name))
+
+    numbered = teams.withColumn("team_id", number(F.col("team_id")))
+    if not numbered.groupBy("team_id").count().where("count > 1").isEmpty():
+        return games, teams
+    return games.withColumns({name: number(team_key(games, side)) for side, name in _READY_KEYS.items()}), numbered
+
+
 def both_sides(rows: DataFrame, *keep: Column | str, **columns: tuple[str, str]) -> DataFrame:
     """Two rows per row, told apart by ``is_away``; each of ``columns`` gives SQL for (home, away).
 

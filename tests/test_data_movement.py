@@ -156,3 +156,21 @@ def test_scoring_candidates_on_a_large_schedule_joins_no_rows_per_pass(ring, in_
     scored = evaluation.score_variants(ring.where("home_id = 0"), [options])
     assert_rows(scored.select("test_games", "mae"), [(1, 1.5)])
     assert not joins_opponents(joins)
+
+
+def test_a_forecast_by_name_builds_its_schedule_on_numbers(spark, monkeypatch):
+    schedules, build = [], ratings.schedule_graph
+    monkeypatch.setattr(ratings, "schedule_graph", lambda *given: schedules.append(build(*given)) or schedules[-1])
+    schema = "home_team STRING, home_score DOUBLE, away_team STRING, away_score DOUBLE"
+    games = small_table(spark, [("Ash", 10.0, "Birch", 4.0), ("Ash", 8.0, " ", 2.0)], schema)
+    matchups = small_table(spark, [("Ash", "Birch")], "team1 STRING, team2 STRING")
+    result = forecast(games, matchups, ForecastOptions("linear", "rating_sos", 1, 0.5, 1))
+    assert_rows(result.team_stats.select("team_id", "rating_sos"), [("Ash", 2.5), ("Birch", -1)])
+    assert (result.game_count, result.fit.games_used, result.games.columns) == (2, 2, games.columns)
+    assert [dict(schedule.dtypes)["opponent_id"] for schedule in schedules] == ["bigint"]
+
+
+def test_names_that_share_a_hash_stay_the_keys(spark, ring, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    games, teams = sides.without_team_ids(ring), small_table(spark, [(name,) for name in "0123"], "team_id STRING")
+    assert sides.with_numbers_for_names(games, teams) == (games, teams)
