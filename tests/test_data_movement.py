@@ -174,3 +174,11 @@ def test_names_that_share_a_hash_stay_the_keys(spark, ring, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", F.length)
     games, teams = sides.without_team_ids(ring), small_table(spark, [(name,) for name in "0123"], "team_id STRING")
     assert sides.with_numbers_for_names(games, teams) == (games, teams)
+
+
+def test_requested_variants_on_a_large_schedule_join_no_rows_per_pass(ring, in_blocks, joins):
+    options = [ForecastOptions("baseline", "rating_sos", 0, weight, 1) for weight in (0.25, 0.5)]
+    variants = ForecastVariants(ring.where("home_id = 0"), options)
+    rated = variants.team_stats.select("team", *map(variants.rating_column, options))
+    assert_rows(rated, [("0", 2.25, 1.5), ("1", -2.25, -1.5)])
+    assert not joins_opponents(joins)
