@@ -19,7 +19,7 @@ from matchrank.operators.pregame import FORM_GAMES, TEAM_DAY, attach_team_days,
 from matchrank.operators.ridge import LinearModel, fit_linear
 from matchrank.operators.sides import game_sides
 from matchrank.options import ALPHA
-from matchrank.scaling.joins import JoinStrategy, lookup
+from matchrank.scaling.joins import lookup
 from matchrank.scaling.scratch import materialize_all
 from matchrank.sources.tables import small_table, store
 
@@ -41,15 +41,15 @@ def margin_features(games: DataFrame, scale: MarginScale) -> DataFrame:
     steady_margin = F.expr(scale.plausible_margin()).alias("steady_margin")
     games = games.select("*", steady_margin, *unordered_pair("home_id", "away_id"))
     team_days, pair_days = materialize_all(_team_days(games), _pair_days(games))
-    pair_day = [*PAIR, "played_on"]
-    strategy = JoinStrategy.choose(games, pair_days, pair_day)
-    return lookup(attach_team_days(games, team_days), pair_days, pair_day, strategy=strategy).selectExpr(
+    # The one head-to-head value comes first, so that the many team features pass through as few shuffles as can be.
+    with_leads = lookup(games, pair_days, [*PAIR, "played_on"]).drop(*PAIR)
+    return attach_team_days(with_leads, team_days, base=games).selectExpr(
         "game_id",
         "played_on",
         "home_score - away_score AS margin",
         "steady_margin",
         *[f"home_{name} - away_{name} AS {name}_diff" for name in TEAM_FEATURES],
-        "coalesce(if(home_id = low_id, low_lead, -low_lead), 0D) AS head_to_head",
+        "coalesce(if(home_id <= away_id, low_lead, -low_lead), 0D) AS head_to_head",
     )
 
 

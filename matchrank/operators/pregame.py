@@ -28,10 +28,10 @@ def earlier_days(keys: Sequence[str] = ("team_id",), count: int | None = None) -
     return Window.partitionBy(*keys).orderBy("played_on").rowsBetween(start, -1)
 
 
-def attach_team_days(games: DataFrame, team_days: DataFrame) -> DataFrame:
+def attach_team_days(games: DataFrame, team_days: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """Add each side's row of the stored ``team_days`` for the game's date, as ``home_*`` and ``away_*``."""
     sides = {f"{side}_": [f"{side}_id", "played_on"] for side in ("home", "away")}
-    return lookup(games, team_days, TEAM_DAY, sides)
+    return lookup(games, team_days, TEAM_DAY, sides, base=base)
 
 
 def pregame_ratings(games: DataFrame, alpha: float = ALPHA) -> DataFrame:

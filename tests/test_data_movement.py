@@ -182,3 +182,8 @@ def test_requested_variants_on_a_large_schedule_join_no_rows_per_pass(ring, in_b
     rated = variants.team_stats.select("team", *map(variants.rating_column, options))
     assert_rows(rated, [("0", 2.25, 1.5), ("1", -2.25, -1.5)])
     assert not joins_opponents(joins)
+
+
+def test_games_are_never_shuffled_with_the_features_of_both_sides(ring, as_if_large):
+    moved = [columns for columns, _ in shuffles(margin_features(ring, MarginScale(0.0, 10.0)))]
+    assert sum(any("long_form" in name for name in columns) for columns in moved if "game_id" in columns) == 1
