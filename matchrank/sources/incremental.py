@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchrank.filesystem import PathLike, child, exists, finished_partitions
+from matchrank.scaling.joins import fits_broadcast, split_by_keys
 from matchrank.scaling.ordering import count_below
 from matchrank.sources.tables import small_table
 
@@ -163,7 +164,13 @@ class UpsertTable:
         just the files that can hold those keys are read.
         """
         changes = self.changed_rows(as_of, only)
-        unchanged = self._start.read(0, only).drop("batch").join(changes.select(self._key), self._key, "left_anti")
+        start, changed = self._start.read(0, only).drop("batch"), changes.select(self._key)
+        if only is None and not fits_broadcast(changed):
+            # Starting rows that no batch can have touched stay out of the join's shuffle.
+            suspects, untouched = split_by_keys(start, changed, self._key)
+            unchanged = suspects.join(changed, self._key, "left_anti").unionByName(untouched)
+        else:
+            unchanged = start.join(changed, self._key, "left_anti")
         return unchanged.unionByName(changes).select(*self._changes.columns).where(self._keep)
 
     def changed_rows(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:

@@ -187,3 +187,11 @@ def test_requested_variants_on_a_large_schedule_join_no_rows_per_pass(ring, in_b
 def test_games_are_never_shuffled_with_the_features_of_both_sides(ring, as_if_large):
     moved = [columns for columns, _ in shuffles(margin_features(ring, MarginScale(0.0, 10.0)))]
     assert sum(any("long_form" in name for name in columns) for columns in moved if "game_id" in columns) == 1
+
+
+def test_reading_a_merged_table_shuffles_only_rows_that_may_have_changed(spark, tmp_path, as_if_large):
+    table = UpsertTable(spark, tmp_path, "id BIGINT, text STRING", "id")
+    table.create(spark.range(500).selectExpr("id", "'old' AS text"))
+    table.upsert(spark.range(498, 502).selectExpr("id", "'new' AS text"), 1)
+    assert_rows(table.read(), [(key, "old" if key < 498 else "new") for key in range(502)])
+    assert sum(count for columns, count in shuffles(table.read()) if "text" in columns) == 2
