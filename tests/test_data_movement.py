@@ -195,3 +195,11 @@ def test_reading_a_merged_table_shuffles_only_rows_that_may_have_changed(spark,
     table.upsert(spark.range(498, 502).selectExpr("id", "'new' AS text"), 1)
     assert_rows(table.read(), [(key, "old" if key < 498 else "new") for key in range(502)])
     assert sum(count for columns, count in shuffles(table.read()) if "text" in columns) == 2
+
+
+def test_monthly_fits_join_no_histories_to_pairings(spark, joins):
+    sides = "1L AS home_id", "10D AS home_score", "2L AS away_id", "7D AS away_score"
+    games = spark.range(15).selectExpr("add_months(DATE '2023-01-01', int(id)) AS played_on", *sides)
+    scored = evaluation.walk_forward_backtest(materialize(games)).where("model_type = 'linear'")
+    assert_rows(scored.select("train_games", "mae"), [(earlier, 0) for earlier in range(1, 15)])
+    assert not joins
