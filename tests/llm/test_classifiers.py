@@ -65,7 +65,7 @@ def test_prior_and_verdicts_without_any_bad_example(spark):
     assert sum(hits) >= 0.99 * 800
 
 
-def test_quality_weights_rest_on_every_unlabelled_row(spark):
+def test_quality_weights_rest_on_every_unlabelled_row(spark, request):
     chance = random.Random(0)
 
     def features(means):
@@ -73,6 +73,8 @@ def test_quality_weights_rest_on_every_unlabelled_row(spark):
         return spark.createDataFrame(rows, "doc_id BIGINT, features ARRAY<FLOAT>").coalesce(2).cache()
 
     positives, unlabelled = features([1] * 200), features([1, -1] * 2000)
+    request.addfinalizer(positives.unpersist)
+    request.addfinalizer(unlabelled.unpersist)
     bounded, whole = (train_quality(positives, unlabelled, QualityTraining(most_documents=n)) for n in (200, 5000))
     assert bounded.prior == pytest.approx(whole.prior, abs=0.002)
     assert unlabelled.where(~(bounded.score() - whole.score()).between(-0.01, 0.01)).isEmpty()
