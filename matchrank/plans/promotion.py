@@ -46,7 +46,8 @@ def promote_best_run(
         if best is None:
             logger.warning("No request is acceptable, so nothing is published")
             return small_table(spark, [], ", ".join(f"{name} {sql_type}" for name, sql_type in types.items()))
-        result = forecast(load_games(spark, tables_dir), load_matchups(spark, tables_dir), options_of(best))
+        games, matchups = load_games(spark, tables_dir), load_matchups(spark, tables_dir)
+        result = forecast(games, matchups, options_of(best), is_stored=True)
         FrozenModel(spark, child(out_dir, "model", publish(result, archive).stamp)).store_forecast(result)
     choice = zip(_CHOICE_TYPES, (best.run_id, candidates.count(), best.mae, best.winner_accuracy), strict=True)
     published = archive.predictions(id_type="BIGINT")

@@ -1,6 +1,9 @@
 """What the jobs shuffle, store and broadcast on the way to their results."""
 
+from dataclasses import astuple
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -10,15 +13,18 @@ from matchrank.operators import bootstrap, evaluation, network, ratings, sides,
 from matchrank.operators.bayes import MarginScale
 from matchrank.operators.forecast import ForecastVariants
 from matchrank.operators.margin_model import margin_features
+from matchrank.operators.ridge import fit_ratings
 from matchrank.operators.validation import distinct_games
 from matchrank.options import RatingSpec
+from matchrank.plans import promotion
 from matchrank.scaling.block_graph import BlockGraph
 from matchrank.scaling.scratch import materialize
+from matchrank.sources.csv_files import import_tables
 from matchrank.sources.incremental import UpsertTable
 from matchrank.sources.tables import GAME_CELL_TYPES, small_table
 from tests.compare import assert_rows
 from tests.conftest import configured
-from tests.made_up import game, games_of
+from tests.made_up import SMALL_FIXTURES, SMALL_LEAGUE, SPRING, game, games_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +54,25 @@ def joins(spark, monkeypatch):
     return found
 
 
+@pytest.fixture
+def stored_columns(monkeypatch):
+    """The names of the columns of all tables that are saved during a test."""
+    found, save = set(), DataFrameWriter.parquet
+
+    def note_and_save(writer, *arguments, **options):
+        found.update(writer._df.columns)
+        return save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_save)
+    return found
+
+
+@pytest.fixture
+def one_linear_request(spark, tmp_path):
+    requests = [{"run_id": 7, "requested_at": SPRING, "model_type": "linear"}]
+    return write_tables(tmp_path / "tables", games=SMALL_LEAGUE, matchups=SMALL_FIXTURES[:1], run_requests=requests)
+
+
 def joins_opponents(joins):
     return any("opponent_id" in join for join in joins)
 
@@ -203,3 +228,38 @@ def test_monthly_fits_join_no_histories_to_pairings(spark, joins):
     scored = evaluation.walk_forward_backtest(materialize(games)).where("model_type = 'linear'")
     assert_rows(scored.select("train_games", "mae"), [(earlier, 0) for earlier in range(1, 15)])
     assert not joins
+
+
+def test_the_schedule_holds_each_pairing_once(spark):
+    pairs = [(1, 2), (2, 1), (1, 1), (None, 1), (3, None), (None, None)]
+    games = games_of(spark, [game(number, home, 3, away, 1) for number, (home, away) in enumerate(pairs)])
+    pairings = ratings.schedule_graph(games)
+    assert_rows(pairings, [(1, 2, 2, 0), (1, 1, 1, 1), (3, 3, 0, 1)])
+    assert_rows(ratings.both_directions(pairings), [(1, 2, 2, 0), (2, 1, 2, 0), (1, 1, 2, 1), (3, 3, 0, 1)])
+
+
+@pytest.mark.parametrize("home_score", ["nullif(id % 7, 0) + 1e6", "0.1D", "double(NULL)"])
+def test_a_fit_on_many_teams_joins_no_games_and_equals_the_plain_fit(spark, monkeypatch, home_score):
+    ids = "if(id < 60, nullif(id % 6, 0), 1) AS home_id", "int(if(id < 60, id % 5, 2)) AS away_id"
+    games = spark.range(0, 100, numPartitions=2).selectExpr(*ids, f"{home_score} AS home_score", "0D AS away_score")
+    rows = [(None, 0.5, None), (1, 2.0, 1.0), (2, -1.0, None), (3, 4.0, -3.0), (4, 0.0, 7.0)]
+    teams, names = small_table(spark, rows, "team_id BIGINT, plain DOUBLE, patchy DOUBLE"), ["plain", "patchy"]
+    expected = fit_ratings(games, teams, names)
+    monkeypatch.setattr(type(games), "join", lambda *_: pytest.fail("the games were joined"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.matchrank.hotKeyRows": "8"}):
+        fits = fit_ratings(games, teams, names)
+    for name in names:
+        for got, wanted in zip(astuple(fits[name]), astuple(expected[name]), strict=True):
+            assert got == (None if wanted is None else pytest.approx(wanted, rel=1e-9, abs=1e-9))
+
+
+def test_promoting_a_run_does_not_copy_the_stored_games(spark, one_linear_request, stored_columns):
+    assert_rows(promotion.promote_best_run(spark, one_linear_request).select("run_id", "GameID"), [(7, 101)])
+    assert "Rating" in stored_columns and "home_team" not in stored_columns
+
+
+def test_imported_tables_are_compressed_tightly(spark, tmp_path):
+    (tmp_path / "Train.csv").write_text("HomeTeam,AwayTeam,HomePts,AwayPts\nAsh,Birch,21,10\n")
+    import_tables(spark, tmp_path, tmp_path / "tables")
+    files = [pq.read_metadata(path) for path in tmp_path.glob("tables/games.parquet/part-*")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
