@@ -85,14 +85,14 @@ class ForecastVariants:
     """Several forecasts from the same games, sharing every pass over games and matchups.
 
     Each distinct rating is a column of one team table, and each distinct pair of model and rating a
-    column of margins, so equal options cost nothing more.
+    column of margins, so equal options cost nothing more. ``is_stored`` is as in :func:`forecast`.
     """
 
-    def __init__(self, games: DataFrame, variants: Iterable[ForecastOptions]) -> None:
+    def __init__(self, games: DataFrame, variants: Iterable[ForecastOptions], *, is_stored: bool = False) -> None:
         self._variants = list(variants)
         specs = dict.fromkeys(options.rating for options in self._variants)
         self._columns = {spec: f"rating{number}" for number, spec in enumerate(specs)}
-        games = _parsed_once(games)
+        games = games if is_stored else _parsed_once(games)
         ratings = {name: spec for spec, name in self._columns.items()}
         self.team_stats = add_ratings(team_aggregates(games), games, ratings)
         to_fit = list(self._margin_sources(self._variants, "linear").values())

@@ -163,7 +163,7 @@ def compare_forecast_variants(spark: SparkSession, tables_dir: str) -> DataFrame
         for model in MODEL_TYPES
         for rating in RATING_COLUMNS
     }
-    forecasts = ForecastVariants(load_games(spark, tables_dir), variants.values())
+    forecasts = ForecastVariants(load_games(spark, tables_dir), variants.values(), is_stored=True)
     margins = [two_decimals(F.col(forecasts.margin_column(options))).alias(name) for name, options in variants.items()]
     highest, lowest = F.greatest(*variants), F.least(*variants)
     return (
@@ -220,7 +220,7 @@ def _forecast(spark: SparkSession, tables_dir: str, options: ForecastOptions = D
 def _serve(requests: Sequence[Row], games: DataFrame, matchups: DataFrame, archive: RequestArchive) -> bool:
     """Forecast for one group of valid requests; False if a linear model had no game to learn from."""
     wanted = {(row.run_id, row.run_stamp): options_of(row) for row in requests}
-    variants = ForecastVariants(games, wanted.values())
+    variants = ForecastVariants(games, wanted.values(), is_stored=True)
     served = {run: options for run, options in wanted.items() if variants.can_predict(options)}
     if served:
         rows = [(*run, variants.margin_column(served[run]), variants.rating_column(served[run])) for run in served]

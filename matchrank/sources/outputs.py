@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import Any
 
@@ -33,6 +34,9 @@ LATEST = "latest"
 _STANDBY, _OUTGOING = "standby", "outgoing"
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MOST_OPEN_FILES = 32
+
 
 def write_predictions(predictions: DataFrame, path: PathLike) -> None:
     """Replace ``path`` with the standard prediction columns as headered CSV; ``GameID`` is optional."""
@@ -183,11 +187,12 @@ class RequestArchive:
             return by_run.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
         as_csv = writer(predictions, PREDICTION_TYPES).options(**WRITE_OPTIONS)
-        together(
-            self._spark,
-            lambda: as_csv.csv(child(self._path, "predictions")),
-            lambda: writer(rankings, RANKING_TYPES).parquet(child(self._path, "rankings")),
-        )
+        with _one_open_file_per_run(self._spark):
+            together(
+                self._spark,
+                lambda: as_csv.csv(child(self._path, "predictions")),
+                lambda: writer(rankings, RANKING_TYPES).parquet(child(self._path, "rankings")),
+            )
 
     def predictions(self, runs: DataFrame) -> DataFrame:
         """The stored predictions of ``runs``, a table of run ids and stamps."""
@@ -204,6 +209,20 @@ class RequestArchive:
         return read_rankings(self._spark, child(self._path, "rankings", f"run_id={run_id}", f"run_stamp={stamp}"))
 
 
+@contextmanager
+def _one_open_file_per_run(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write each row straight to its run's file, where Spark would first sort, and spill, them all by run.
+
+    A task that meets more runs than it may keep files open sorts the rest.
+    """
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, int(before) or _MOST_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 def _write_counted(write: Callable[[DataFrame, str], None], rows: DataFrame, path: str) -> int:
     counted = Observation()
     write(rows.observe(counted, F.count("*").alias("rows")), path)

@@ -16,11 +16,12 @@ from matchrank.operators.margin_model import margin_features
 from matchrank.operators.ridge import fit_ratings
 from matchrank.operators.validation import distinct_games
 from matchrank.options import RatingSpec
-from matchrank.plans import promotion
+from matchrank.plans import forecasts, promotion
 from matchrank.scaling.block_graph import BlockGraph
 from matchrank.scaling.scratch import materialize
 from matchrank.sources.csv_files import import_tables
 from matchrank.sources.incremental import UpsertTable
+from matchrank.sources.outputs import PREDICTION_TYPES, RANKING_TYPES, RequestArchive
 from matchrank.sources.tables import GAME_CELL_TYPES, small_table
 from tests.compare import assert_rows
 from tests.conftest import configured
@@ -263,3 +264,25 @@ def test_imported_tables_are_compressed_tightly(spark, tmp_path):
     import_tables(spark, tmp_path, tmp_path / "tables")
     files = [pq.read_metadata(path) for path in tmp_path.glob("tables/games.parquet/part-*")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_requested_runs_do_not_copy_the_stored_games(spark, one_linear_request, stored_columns):
+    assert_rows(forecasts.forecast_requested_runs(spark, one_linear_request).select("run_id", "GameID"), [(7, 101)])
+    assert "Rating" in stored_columns and "home_team" not in stored_columns
+
+
+def test_runs_are_written_side_by_side_and_the_session_is_left_as_it_was(spark, tmp_path, monkeypatch):
+    setting, open_files, save = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.csv
+
+    def note_and_save(writer, path):
+        open_files.append(int(spark.conf.get(setting)))
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", note_and_save)
+    cells = [f"CAST(id AS {sql_type}) AS {name}" for name, sql_type in (PREDICTION_TYPES | RANKING_TYPES).items()]
+    rows = spark.range(0, 6, numPartitions=1).selectExpr("id % 2 AS run_id", "'20250520_080000' AS run_stamp", *cells)
+    archive = RequestArchive(spark, tmp_path)
+    archive.write(rows, rows)
+    assert open_files[0] > forecasts._REQUESTS_PER_GROUP and spark.conf.get(setting) == "0"
+    assert_rows(archive.predictions(rows.limit(2)).select("run_id", "GameID"), [(n % 2, n) for n in range(6)])
+    assert_rows(archive.rankings(1, "20250520_080000"), [(n, str(n), n) for n in (1, 3, 5)])
